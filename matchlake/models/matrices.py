@@ -1,0 +1,55 @@
+"""Champion-by-champion matrices, summed over any number of rows.
+
+Each task adds up the matrices of its own rows and Spark adds up those. Only the result, whose size
+depends on the number of champions and not on the data, is brought back to be solved.
+"""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from matchlake.errors import JobError
+
+# A matrix for this many champions takes 200 MB. The game has about a fortieth of them.
+MAX_CHAMPIONS = 5000
+
+
+def champion_index(frame: DataFrame, champions: Column) -> np.ndarray:
+    """The sorted distinct ids in an array column. An id's position is its row in a matrix."""
+    ids = frame.select(F.explode(champions)).distinct().limit(MAX_CHAMPIONS + 1).collect()
+    if len(ids) > MAX_CHAMPIONS:
+        raise JobError(f"There are over {MAX_CHAMPIONS} champion ids. Is the column corrupt?")
+    return np.array(sorted(row[0] for row in ids), dtype=np.int64)
+
+
+def symmetric_inverse(matrix: np.ndarray) -> np.ndarray:
+    """The inverse of a symmetric matrix, by its eigenvalues.
+
+    ``inv`` and ``solve`` use a threaded LU routine that deadlocks in some OpenBLAS builds once
+    the process has forked, which PySpark does to start the JVM.
+    """
+    return np.linalg.pinv(matrix, hermitian=True)
+
+
+def summed_matrix(
+    frame: DataFrame, shape: tuple[int, int], of_batch: Callable[[pa.RecordBatch], np.ndarray]
+) -> np.ndarray:
+    """The sum of ``of_batch`` over all batches of the frame's rows."""
+
+    def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subtotal = sum(map(of_batch, batches), np.zeros(shape)).ravel()
+        cells = np.flatnonzero(subtotal)
+        yield pa.record_batch({"cell": cells, "value": subtotal[cells]})
+
+    totals = (
+        frame.mapInArrow(sum_task, "cell bigint, value double")
+        .groupBy("cell")
+        .agg(F.sum("value").alias("value"))
+        .toArrow()
+    )
+    matrix = np.zeros(shape)
+    matrix.flat[totals["cell"].to_numpy()] = totals["value"].to_numpy()
+    return matrix

@@ -1,0 +1,82 @@
+"""Running aggregates over the warehouse feeds. A row that is delivered twice counts once."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from matchlake.functions.times import utc_date
+from matchlake.operators import gold
+from matchlake.operators.joins import stack
+from matchlake.sources.partitioned import PartitionedTable
+from matchlake.streaming.runner import drain_updates
+
+LATE_AFTER = timedelta(hours=48)
+
+MATCH_VOLUME = {
+    "window_start": "timestamp",
+    "window_end": "timestamp",
+    "queue_id": "int",
+    "matches": "bigint",
+    "total_duration_seconds": "bigint",
+    "late_matches": "bigint",
+    "window_date": "date",
+}
+
+
+def update_gold(participants: DataFrame, table: PartitionedTable, checkpoint: str) -> None:
+    """Keep a gold table current from arriving player rows, upserting the groups that change.
+
+    A streaming aggregate cannot count distinct values. The first row that each match brings to
+    a group is therefore picked out beforehand, and those rows are counted.
+    """
+    rows = gold.gold_input(participants, "participant_id")
+    seats = rows.dropDuplicates(["match_id", "participant_id"]).withColumn("seat", F.lit(1))
+    matches = rows.select(*gold.GOLD_KEY, "match_id").dropDuplicates().withColumn("match", F.lit(1))
+    totals = (
+        stack(seats, matches)
+        .groupBy(*gold.GOLD_KEY)
+        .agg(
+            F.count("seat").alias("player_games"),
+            F.count("match").alias("matches_played"),
+            *gold.result_totals(),
+        )
+    )
+    drain_updates(
+        gold.with_rates(totals), checkpoint, lambda changed, _: table.upsert(changed, gold.GOLD_KEY)
+    )
+
+
+def match_volume_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """The table of ``update_match_volume``, partitioned by the date on which a window starts."""
+    return PartitionedTable(spark, path, MATCH_VOLUME, "window_date")
+
+
+def update_match_volume(matches: DataFrame, table: PartitionedTable, checkpoint: str) -> None:
+    """Keep match counts per queue over three-hour windows of game time that start every hour.
+
+    A late match reopens its three windows, however old they are.
+    """
+    is_late = F.col("loaded_at") - F.col("game_created_at") > F.lit(LATE_AFTER)
+    windows = (
+        matches.where(F.col("game_created_at").isNotNull())
+        .select("match_id", "queue_id", "game_created_at", "game_duration_seconds", "loaded_at")
+        .dropDuplicates(["match_id"])
+        .groupBy(F.window("game_created_at", "3 hours", "1 hour"), "queue_id")
+        .agg(
+            F.count("*").alias("matches"),
+            F.sum("game_duration_seconds").alias("total_duration_seconds"),
+            F.count_if(is_late).alias("late_matches"),
+        )
+        .withColumns(
+            {
+                "window_start": F.col("window.start"),
+                "window_end": F.col("window.end"),
+                "window_date": utc_date("window.start"),
+            }
+        )
+        .select(*MATCH_VOLUME)
+    )
+    drain_updates(
+        windows, checkpoint, lambda changed, _: table.upsert(changed, ["window_start", "queue_id"])
+    )
