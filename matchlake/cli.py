@@ -19,7 +19,7 @@ from matchlake.plans.transform import SilverTables
 from matchlake.queries.index import all_queries
 from matchlake.session import build_session
 from matchlake.sources import catalog, schemas
-from matchlake.sources.partitioned import PartitionedTable
+from matchlake.sources.partitioned import WRITE_MODES, PartitionedTable
 from matchlake.sources.raw_input import read_raw_input
 from matchlake.sources.raw_store import RawStore
 from matchlake.sources.tables import read_parquet, read_table
@@ -225,7 +225,7 @@ _OPTIONS = {
     "--store": {"required": True, "help": "root of the raw store"},
     "--inherit": {"help": "an earlier raw table whose matches count as already stored"},
     "--save": {"help": "folder for the result as Parquet"},
-    "--mode": {"choices": transform.WRITE_MODES, "default": "error", "help": "if output exists"},
+    "--mode": {"choices": WRITE_MODES, "default": "error", "help": "if output exists"},
     "--since": {"required": True, "type": _instant, "help": "when gold was last built"},
     "--clock": {"type": _instant, "help": "the time of the run, ISO 8601 (default: now)"},
     "--resume": {"type": Run, "metavar": "RUN_ID", "help": "finish a run that was stopped"},

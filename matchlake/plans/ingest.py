@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.errors import IngestionError
@@ -100,18 +100,10 @@ def ingest_players(
     wanted = materialize(
         discovery.requested_matches(requests, service.accounts, service.history), "requested"
     )
-    keys = wanted.select(F.col("match_id").alias("match_key")).dropna().distinct()
-    copies = run.stamp(discovery.attach_payloads(keys, service.payloads))
-    store.run_copies.add(copies.withColumn("object_name", run_copy_object_name("match_key")))
-
-    stored = (
-        store.run_copies.read()
-        .where(F.col("run_id") == run.run_id)
-        .select(
-            F.col("match_key").alias("match_id"),
-            "object_name",
-            payload_digest().alias("payload_sha256"),
-        )
+    stored = land_run_copies(wanted, service.payloads, store, run).select(
+        F.col("match_key").alias("match_id"),
+        "object_name",
+        payload_digest().alias("payload_sha256"),
     )
     download = F.when(F.isnull("object_name"), "missing_payload").otherwise("stored")
     return wanted.join(stored, "match_id", "left").select(
@@ -138,18 +130,26 @@ def land_matches(
     )
     matches = wanted.join(stored, "match_id", "left").fillna({"status": "missing"})
     matches = materialize(matches, "statuses")
-    return IngestionResult(matches, run_totals(matches).first().asDict())
+    return IngestionResult(matches, matches.agg(*status_counts()).first().asDict())
 
 
-def run_totals(matches: DataFrame) -> DataFrame:
-    """One row that counts a run's matches in all and by status."""
+def land_run_copies(wanted: DataFrame, payloads: DataFrame, store: RawStore, run: Run) -> DataFrame:
+    """Store and return this run's own copy of each wanted match, whatever earlier runs hold."""
+    keys = wanted.select(F.col("match_id").alias("match_key")).distinct()
+    copies = run.stamp(discovery.attach_payloads(keys, payloads))
+    store.run_copies.add(copies.withColumn("object_name", run_copy_object_name("match_key")))
+    return store.run_copies.read().where(F.col("run_id") == run.run_id)
+
+
+def status_counts() -> list[Column]:
+    """Aggregates that count a run's matches in all and by status."""
     status = F.col("status")
-    return matches.agg(
+    return [
         F.count("*").alias("unique_match_count"),
         F.count_if(status == "new").alias("uploaded_new"),
         F.count_if(status == "skipped").alias("skipped_existing"),
         F.count_if(status == "missing").alias("missing"),
-    )
+    ]
 
 
 def with_stored_fingerprints(matches: DataFrame, store: RawStore) -> DataFrame:

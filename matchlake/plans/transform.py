@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.errors import NoDataError, NoValidMatchError, OutputExistsError
+from matchlake.errors import NoDataError, NoValidMatchError
 from matchlake.operators import quarantine, silver
 from matchlake.operators.joins import stack
 from matchlake.sources import catalog, schemas
@@ -11,8 +11,6 @@ from matchlake.sources.documents import parse_documents
 from matchlake.sources.partitioned import PartitionedTable, write_partitioned
 from matchlake.sources.scratch import materialize
 
-WRITE_MODES = ("error", "overwrite")
-
 
 class SilverTables:
     """The silver folders under one root, each partitioned by ``game_date``."""
@@ -48,11 +46,8 @@ def bronze_to_silver(raw: DataFrame, tables: SilverTables, mode: str = "error")
     The documents are read and parsed once. Nothing is written if no match survives, or if mode
     is ``error`` and either table exists. Mode ``overwrite`` replaces both tables whole.
     """
-    if mode not in WRITE_MODES:
-        raise ValueError(f"The mode must be one of {WRITE_MODES}, not {mode!r}.")
     for table in tables.by_name().values():
-        if mode == "error" and table.exists():
-            raise OutputExistsError(f"{table.path} exists. Use mode 'overwrite' to replace it.")
+        table.check_writable(mode)
 
     pooled = silver.pool_matches(parse_documents(raw)).persist()
     try:

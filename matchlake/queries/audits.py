@@ -101,7 +101,7 @@ headers AS (
 seat_versions AS (
     SELECT source_key,
            count(DISTINCT (puuid, summoner_name, champion_id, won, kills, deaths, assists)) AS n
-    FROM player_entries WHERE json_type(entry) <> 'NULL' GROUP BY source_key, participant_id)
+    FROM player_entries WHERE json_type(entry) = 'OBJECT' GROUP BY source_key, participant_id)
 SELECT source_key AS match_key, copies, distinct_payloads, unreadable_copies, header_versions,
        count(n) AS seats, count(*) FILTER (n > 1) AS conflicting_seats
 FROM texts JOIN headers USING (source_key) LEFT JOIN seat_versions USING (source_key)

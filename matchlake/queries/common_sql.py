@@ -36,7 +36,7 @@ cohort AS (
 wanted AS (
     SELECT match_id, row_number() OVER (ORDER BY min([page_position, recency])) AS seen_order,
            count(*) AS reference_count
-    FROM cohort JOIN recent USING (puuid) GROUP BY match_id)"""
+    FROM cohort JOIN recent USING (puuid) WHERE puuid <> '' GROUP BY match_id)"""
 
 # Needs ``wanted``.
 LANDED_CTE = """

@@ -16,17 +16,20 @@ from matchlake.queries import (
     silver,
     streams,
 )
+from matchlake.queries.steps import aggregation, selection, storage, validation
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (ingestion, silver, gold, audits, champions, match_details, players, streams, models)
+_JOBS = (ingestion, silver, gold, streams)
+_REPORTS = (audits, champions, match_details, players, models)
+_STEPS = (selection, validation, aggregation, storage)
 
 
 def all_queries() -> dict[str, Query]:
     """Every public function of the query modules, in the order of their definition."""
     return {
         name: member
-        for module in _MODULES
+        for module in (*_JOBS, *_REPORTS, *_STEPS)
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__

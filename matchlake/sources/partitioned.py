@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlake.errors import OutputExistsError
 from matchlake.operators.joins import lookup, stack
 from matchlake.session import session_settings
 from matchlake.sources.filesystem import FileSystem
@@ -13,6 +14,7 @@ from matchlake.sources.schemas import Columns, ddl
 from matchlake.sources.scratch import checkpoint
 from matchlake.sources.tables import empty_table
 
+WRITE_MODES = ("error", "overwrite")
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # A small write spends its time opening files, so its folders should not be left to one task.
@@ -80,8 +82,16 @@ class PartitionedTable:
         reader = self.spark.read.schema(ddl(self.columns)).option("pathGlobFilter", "*.parquet")
         return reader.parquet(self.path).select(*self.columns)
 
+    def check_writable(self, mode: str) -> None:
+        """Refuse an unknown mode, and an existing table unless it may be overwritten."""
+        if mode not in WRITE_MODES:
+            raise ValueError(f"The mode must be one of {WRITE_MODES}, not {mode!r}.")
+        if mode == "error" and self.exists():
+            raise OutputExistsError(f"{self.path} exists. Use mode 'overwrite' to replace it.")
+
     def write(self, rows: DataFrame, mode: str = "error") -> None:
         """Write the whole table. Mode ``overwrite`` leaves nothing of an earlier one."""
+        self.check_writable(mode)
         write_partitioned(rows.select(*self.columns), self.path, self.partition, mode=mode)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
