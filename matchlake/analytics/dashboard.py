@@ -1,7 +1,5 @@
 """Precomputed totals for every combination of the dashboard's three filters."""
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,17 +9,17 @@ from matchlake.operators.joins import lookup
 from matchlake.operators.rosters import distinct_matches, rosters
 from matchlake.sources.scratch import checkpoint
 
-FILTERS = ("game_version", "game_mode", "queue_id")
+# The filters, and what each adds to ``rolled_up`` when it is left open.
+FILTERS = {"game_version": 4, "game_mode": 2, "queue_id": 1}
 
-_SUMS = ("matches", "player_games", "team_100_wins")
+_CELL = ("rolled_up", *FILTERS)
 
 
 def dashboard_cube(matches: DataFrame, participants: DataFrame) -> DataFrame:
     """Matches, exact players and the exact median length for all eight subsets of the filters.
 
-    ``rolled_up`` tells a filter that is left open from a real null: 4 for the version, 2 for the
-    mode and 1 for the queue. Rows are reduced at the finest grain first, so only those totals,
-    and not the player rows, are multiplied by eight.
+    ``rolled_up`` tells a filter that is left open from a real null. Rows are reduced at the
+    finest grain first, so only those totals, and not the player rows, are multiplied by eight.
     """
     first_team_won = ((F.col("team_id") == FIRST_TEAM) & F.col("won")).alias("first_team_won")
     per_match = checkpoint(
@@ -34,33 +32,43 @@ def dashboard_cube(matches: DataFrame, participants: DataFrame) -> DataFrame:
             F.array_contains("seats.first_team_won", True).alias("first_team_won"),
         )
     )
-    cell = ("rolled_up", *FILTERS)
-    rolled_up = sum(F.grouping(name) * bit for name, bit in zip(FILTERS, (4, 2, 1), strict=True))
-    rolled_up = rolled_up.cast("int").alias("rolled_up")
-    sums = [F.sum(name).alias(name) for name in _SUMS]
-    subsets = [subset for size in range(len(FILTERS) + 1) for subset in combinations(FILTERS, size)]
-
-    by_length = (
-        per_match.groupBy(*FILTERS, "seconds")
+    by_length = per_match.groupBy(*FILTERS, "seconds").agg(
+        F.count("*").alias("matches"),
+        F.sum(F.coalesce(F.array_size("puuids"), F.lit(0))).alias("player_games"),
+        F.count_if("first_team_won").alias("team_100_wins"),
+    )
+    totals = (
+        cumulative_counts(_in_every_cell(by_length), _CELL, ["seconds"], weight="matches")
+        .groupBy(*_CELL)
         .agg(
-            F.count("*").alias("matches"),
-            F.sum(F.coalesce(F.array_size("puuids"), F.lit(0))).alias("player_games"),
-            F.count_if("first_team_won").alias("team_100_wins"),
+            *[F.sum(name).alias(name) for name in ("matches", "player_games", "team_100_wins")],
+            quantile("seconds", 50).alias("median_duration_seconds"),
         )
-        .groupingSets([(*subset, "seconds") for subset in subsets], *FILTERS, "seconds")
-        .agg(rolled_up, *sums)
     )
-    totals = (
-        cumulative_counts(by_length, cell, "seconds", "matches")
-        .groupBy(*cell)
-        .agg(*sums, quantile("seconds", 50).alias("median_duration_seconds"))
+    return lookup(totals, _players_per_cell(per_match), _CELL).select(
+        *_CELL, "matches", "player_games", "players", "team_100_wins", "median_duration_seconds"
     )
-    players = (
+
+
+def _players_per_cell(per_match: DataFrame) -> DataFrame:
+    """Exact distinct players with one large shuffle, where ``cube`` would take two.
+
+    It gathers the few filter combinations of each player; those are rolled up where they land.
+    """
+    played = (
         per_match.select(*FILTERS, F.explode_outer("puuids").alias("puuid"))
-        .distinct()
-        .cube(*FILTERS)
-        .agg(rolled_up, F.count_distinct("puuid").alias("players"))
-    )
-    return lookup(totals, players, cell).select(
-        *cell, "matches", "player_games", "players", "team_100_wins", "median_duration_seconds"
+        .groupBy("puuid")
+        .agg(F.collect_set(F.struct(*FILTERS)).alias("combinations"))
+        .select("puuid", F.inline("combinations"))
     )
+    return _in_every_cell(played).distinct().groupBy(*_CELL).agg(F.count("puuid").alias("players"))
+
+
+def _in_every_cell(frame: DataFrame) -> DataFrame:
+    """Each row once per subset of the filters, with null for those that are left open."""
+    subsets = F.explode(F.sequence(F.lit(0), F.lit(sum(FILTERS.values()))))
+    kept = {
+        name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name))
+        for name, bit in FILTERS.items()
+    }
+    return frame.withColumn("rolled_up", subsets).withColumns(kept)

@@ -6,10 +6,8 @@ from pyspark.sql import functions as F
 from matchlake.functions import metrics
 from matchlake.functions.ratios import whole_quotient
 from matchlake.functions.times import week_start
-from matchlake.operators.distribution import cumulative_counts
-from matchlake.operators.joins import lookup
+from matchlake.operators.distribution import cumulative_counts, percentile_rank
 from matchlake.operators.rosters import distinct_seats, is_full_length, seats_by_match
-from matchlake.sources.scratch import checkpoint, materialize
 
 TOP_CHAMPIONS = 3
 
@@ -54,26 +52,9 @@ def performance_percentiles(participants: DataFrame) -> DataFrame:
     }
     rates = [(amount / F.col("game_duration_seconds")).alias(n) for n, amount in amounts.items()]
     rows = participants.where(F.col("champion_id").isNotNull() & is_full_length())
-    games = checkpoint(distinct_seats(rows, *peers, *rates))
-
-    counts = (
-        games.unpivot(list(peers), list(amounts), "measure", "rate")
-        .where(F.col("rate").isNotNull())
-        .groupBy(*peers, "measure", "rate")
-        .count()
-    )
-    percentiles = materialize(
-        cumulative_counts(counts, ["measure", *peers], "rate", "count").select(
-            "measure", *peers, "rate", (F.col("at_or_below") / F.col("group_total")).alias("share")
-        ),
-        "percentiles",
-    )
-    for name in amounts:
-        table = percentiles.where(F.col("measure") == name).select(
-            *peers, F.col("rate").alias(name), F.col("share").alias(f"{name}_percentile")
-        )
-        games = lookup(games, table, [*peers, name], "left").drop(name)
-    return games
+    graded = cumulative_counts(distinct_seats(rows, *peers, *rates), peers, list(amounts))
+    percentiles = [percentile_rank(name).alias(f"{name}_percentile") for name in amounts]
+    return graded.select("match_id", "participant_id", *peers, *percentiles)
 
 
 def careers(participants: DataFrame, accounts: DataFrame) -> DataFrame:

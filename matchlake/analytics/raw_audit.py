@@ -79,28 +79,21 @@ def match_lineage(manifests: DataFrame, stored: DataFrame, run_copies: DataFrame
 def landing_delay(stored: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Per game date, how long after the match its documents reached the store."""
     delay = F.unix_seconds("ingested_at") - F.unix_seconds("game_created_at")
-    # A date and a delay leave room for two ingest dates at most, so the extremes name them all.
     delays = (
         parse_documents(stored, player_columns=None)
         .where(F.col("game_created_at").isNotNull())
-        .groupBy("game_date", delay.alias("delay"))
-        .agg(
-            F.count("*").alias("documents"),
-            F.array(F.min(utc_date("ingested_at")), F.max(utc_date("ingested_at"))).alias("days"),
-        )
+        .select("game_date", delay.alias("delay"), utc_date("ingested_at").alias("ingest_date"))
     )
-    late = F.when(F.col("delay") > late_after_seconds, F.col("documents")).otherwise(0)
-    ingest_days = F.size(F.array_distinct(F.flatten(F.collect_set("days"))))
     return (
-        cumulative_counts(delays, ["game_date"], "delay", "documents")
+        cumulative_counts(delays, ["game_date"], ["delay"])
         .groupBy("game_date")
         .agg(
-            F.sum("documents").alias("documents"),
-            F.sum(late).alias("late_documents"),
+            F.count("*").alias("documents"),
+            F.count_if(F.col("delay") > late_after_seconds).alias("late_documents"),
             quantile("delay", 50).alias("median_delay_seconds"),
             quantile("delay", 95).alias("p95_delay_seconds"),
             F.max("delay").alias("max_delay_seconds"),
-            ingest_days.cast("bigint").alias("ingest_days"),
+            F.count_distinct("ingest_date").alias("ingest_days"),
         )
     )
 

@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,44 +40,63 @@ def _count_leaves(stored: DataFrame) -> DataFrame:
     """Partial counts per batch of documents. A row without a path counts the documents.
 
     No Spark expression descends to an unknown depth, so the walk is Python. It runs where the
-    documents are read, and only these counts are shuffled.
+    documents are read, and only these counts are shuffled. Most documents have the same outline,
+    so outlines are counted and each distinct one is spelled out as paths only once.
     """
     json_types = {str: "string", float: "number", bool: "boolean", type(None): "null"}
 
     def reject(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON.")
 
-    def leaves_of(document: dict) -> Iterator[tuple[str, str]]:
-        pending = list(document.items())
+    def outlines(payloads: list[str]) -> Iterator[tuple[str | None, frozenset]]:
+        for payload in filter(None, payloads):
+            try:
+                document = json.loads(payload, parse_int=float, parse_constant=reject)
+            except (ValueError, RecursionError):
+                continue
+            match document:
+                case {"info": {"gameVersion": str(version)}}:
+                    yield version, outline(document)
+                case dict():
+                    yield None, outline(document)
+
+    def outline(document: dict) -> frozenset:
+        """How often each container occurs, by its path and its members' names and types."""
+        containers, pending = Counter(), [((), document)]
         while pending:
-            path, value = pending.pop()
-            if isinstance(value, dict):
-                pending += [(f"{path}.{name}", field) for name, field in value.items()]
-            elif isinstance(value, list):
-                pending += [(f"{path}[]", element) for element in value]
+            path, container = pending.pop()
+            if isinstance(container, dict):
+                names, members = tuple(container), container.values()
             else:
-                yield path, json_types[type(value)]
+                names, members = (None,) * len(container), container
+            kinds = tuple(map(type, members))
+            containers[path, names, kinds] += 1
+            if dict in kinds or list in kinds:
+                pending += [
+                    ((*path, name), member)
+                    for name, member in zip(names, members)
+                    if isinstance(member, dict | list)
+                ]
+        return frozenset(containers.items())
 
-    def version_of(document: dict) -> str | None:
-        match document:
-            case {"info": {"gameVersion": str(version)}}:
-                return version
-        return None
+    def leaves_of(containers: frozenset) -> Counter:
+        leaves = Counter()
+        for (path, names, kinds), count in containers:
+            for name, kind in zip(names, kinds):
+                if kind in json_types:
+                    steps = ["[]" if step is None else f".{step}" for step in (*path, name)]
+                    leaves["".join(steps)[1:], json_types[kind]] += count
+        return leaves
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spelled_out = lru_cache(maxsize=1024)(leaves_of)
         for batch in batches:
             leaves, documents = Counter(), Counter()
-            for payload in batch["payload"].to_pylist():
-                try:
-                    document = json.loads(payload or "", parse_int=float, parse_constant=reject)
-                except (ValueError, RecursionError):
-                    continue
-                if isinstance(document, dict):
-                    version = version_of(document)
-                    documents[version, None, None] += 1
-                    for (path, json_type), count in Counter(leaves_of(document)).items():
-                        leaves[version, path, json_type] += count
-                        documents[version, path, json_type] += 1
+            for (version, shape), alike in Counter(outlines(batch["payload"].to_pylist())).items():
+                documents[version, None, None] += alike
+                for (path, json_type), count in spelled_out(shape).items():
+                    leaves[version, path, json_type] += count * alike
+                    documents[version, path, json_type] += alike
             if documents:
                 # JSON can escape half a surrogate pair, which UTF-8 cannot hold.
                 texts = [

@@ -176,7 +176,7 @@ def ordered_match_ids(order: str) -> Column:
     return F.sort_array(listed)["match_id"]
 
 
-def attach_payloads(wanted: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Add the ``payload`` for each ``match_key``, leaving out keys for which there is none."""
-    available = payloads.where(F.col("payload").isNotNull())
-    return wanted.join(available.withColumnRenamed("match_id", "match_key"), "match_key")
+def available_payloads(payloads: DataFrame) -> DataFrame:
+    """What the match service can deliver, under the ``match_key`` it would be stored by."""
+    delivered = payloads.where(F.col("payload").isNotNull())
+    return delivered.select(F.col("match_id").alias("match_key"), "payload")

@@ -1,26 +1,75 @@
-"""Exact quantiles and percentile ranks, computed from counts per distinct value."""
+"""Exact percentile ranks and quantiles, without sorting a whole group in one task.
+
+Values are put into logarithmic bins, the more of them the larger their group. A small histogram
+says how many rows lie in lower bins, and a window inside each bin counts the rest.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.operators.joins import lookup
-from matchlake.operators.ordering import SortedGroups
+from matchlake.sources.scratch import checkpoint
+
+# Magnitudes below this share the bins next to zero.
+_RESOLUTION = 1e-6
 
 
-def cumulative_counts(counts: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
-    """Add ``at_or_below`` and ``group_total`` to a frame with one row per group and value.
+def cumulative_counts(
+    frame: DataFrame,
+    keys: Sequence[str],
+    values: Sequence[str],
+    weight: str | None = None,
+    rows_per_bin: int = 100_000,
+) -> DataFrame:
+    """For each value column, add ``<value>_at_or_below`` and the group's ``<value>_total``.
 
-    Ties are already folded into ``count`` and the running sum is sliced, so neither a hot value
-    nor a hot group ends up in one task.
+    Rows count once, or ``weight`` times. A null value is not counted and has no place itself.
+    ``rows_per_bin`` is met if a group's values spread over a factor of about three.
     """
-    ordered = SortedGroups.of(counts, keys, [value])
-    totals = ordered.rows.groupBy(*keys).agg(F.sum(count).alias("group_total"))
-    return lookup(ordered.running_total("at_or_below", F.col(count)).rows, totals, keys)
+    frame = checkpoint(frame)
+    sizes = frame.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_bin).alias("_steps"))
+    result = sized = lookup(frame, sizes, keys)
+    for name in values:
+        value = F.col(name).cast("double")
+        amount = F.when(value.isNotNull(), F.col(weight) if weight else F.lit(1))
+        bin_no = F.signum(value) * F.ceil(F.log1p(F.abs(value) / _RESOLUTION) * F.col("_steps"))
+        histogram = _histogram(sized.withColumn("_bin", bin_no), keys, name, amount)
+
+        # A bin of equal values, such as all zeros, needs no sorting and is spread over tasks.
+        salt = F.when(F.col("_all_equal"), F.pmod(F.hash(*frame.columns), F.col("_steps")))
+        in_bin = F.sum(amount).over(Window.partitionBy(*keys, "_bin", salt).orderBy(name))
+        place = F.col("_below") + F.when(F.col("_all_equal"), F.col("_count")).otherwise(in_bin)
+        result = lookup(result.withColumn("_bin", bin_no), histogram, [*keys, "_bin"]).select(
+            *result.columns, place.alias(f"{name}_at_or_below"), f"{name}_total"
+        )
+    return result.drop("_steps")
+
+
+def percentile_rank(value: str) -> Column:
+    """After ``cumulative_counts``: the share of the group that does not exceed the row."""
+    return F.col(f"{value}_at_or_below") / F.col(f"{value}_total")
 
 
 def quantile(value: str, percent: int) -> Column:
-    """An aggregate over cumulative counts: the least value that ``percent`` do not exceed."""
-    reached = F.col("at_or_below") * 100 >= F.col("group_total") * percent
+    """An aggregate after ``cumulative_counts``: the least value that ``percent`` do not exceed."""
+    reached = F.col(f"{value}_at_or_below") * 100 >= F.col(f"{value}_total") * percent
     return F.min(F.when(reached, F.col(value)))
+
+
+def _histogram(binned: DataFrame, keys: Sequence[str], value: str, amount: Column) -> DataFrame:
+    group = Window.partitionBy(*keys)
+    return (
+        binned.groupBy(*keys, "_bin")
+        .agg(
+            F.sum(amount).alias("_count"),
+            F.min(value).eqNullSafe(F.max(value)).alias("_all_equal"),
+        )
+        .withColumns(
+            {
+                "_below": F.sum("_count").over(group.orderBy("_bin")) - F.col("_count"),
+                f"{value}_total": F.sum("_count").over(group),
+            }
+        )
+    )

@@ -1,11 +1,13 @@
 """Joins and unions that stay balanced when one key holds much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_KEYS = 500_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, where a key may be hot, to a table with few rows per key. Null equals null.
@@ -20,6 +22,25 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), matching, how).drop(*renamed.values())
 
 
+def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A cheap way to drop rows whose key is not in the one-column frame ``keys``.
+
+    The filter never shuffles, so it suits tables of payloads, and it may let extra rows through.
+    The keys' range goes down to the scan, which skips most row groups when ids grow with time.
+    The keys themselves are broadcast only if they have been counted and are few.
+    """
+    (column,) = keys.columns
+    count, lowest, highest = keys.agg(F.count(column), F.min(column), F.max(column)).first()
+
+    def narrow(table: DataFrame) -> DataFrame:
+        in_range = table.where(F.col(column).between(lowest, highest))
+        if count > MAX_BROADCAST_KEYS:
+            return in_range
+        return in_range.join(F.broadcast(keys), column, "left_semi")
+
+    return narrow
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of the frames. A column that a frame lacks is null in its rows.
 

@@ -16,9 +16,11 @@ from matchlake.errors import IngestionError
 from matchlake.functions.text import payload_bytes, payload_digest, run_copy_object_name
 from matchlake.operators import discovery
 from matchlake.operators.discovery import Cohort, LadderSlice
+from matchlake.operators.joins import key_filter
 from matchlake.plans.runs import Run, with_manifest_times
+from matchlake.session import in_parallel
 from matchlake.sources.raw_store import RawStore
-from matchlake.sources.scratch import materialize
+from matchlake.sources.scratch import checkpoint, materialize
 from matchlake.sources.tables import read_tables
 
 
@@ -39,10 +41,23 @@ class MatchService:
 
 @dataclass(frozen=True)
 class IngestionResult:
-    """A run's wanted ``matches``, each 'new', 'skipped' or 'missing', and their ``totals``."""
+    """A run's wanted ``matches``, each 'new', 'skipped' or 'missing', and their ``totals``.
+
+    ``stored`` has at least the documents that the store holds for them after the run.
+    """
 
     matches: DataFrame
     totals: dict[str, int]
+    stored: DataFrame
+
+    def with_fingerprints(self) -> DataFrame:
+        """The matches with the size and SHA-256 of their stored payloads, null if missing."""
+        fingerprints = self.stored.select(
+            F.col("match_key").alias("match_id"),
+            payload_bytes().alias("payload_bytes"),
+            payload_digest().alias("payload_sha256"),
+        )
+        return self.matches.join(fingerprints, "match_id", "left")
 
 
 def ingest_cohort(
@@ -83,8 +98,12 @@ def ingest_ladder(
     """
     wanted = discovery.slice_matches(service.ladder, service.history, part, matches_per_player)
     result = land_matches(wanted, service.payloads, store, run)
-    store.set_aside.add(run.stamp(discovery.entries_without_puuid(part.entries(service.ladder))))
-    store.run_log.add(run.stamp(result.matches))
+    unusable = discovery.entries_without_puuid(part.entries(service.ladder))
+    in_parallel(
+        wanted.sparkSession,
+        lambda: store.set_aside.add(run.stamp(unusable)),
+        lambda: store.run_log.add(run.stamp(result.matches)),
+    )
     _write_manifest(result, store, run, id_order="match_id")
     return result
 
@@ -121,22 +140,25 @@ def land_matches(
 ) -> IngestionResult:
     """Store the wanted matches that the store lacks. Only their payloads are fetched."""
     wanted = materialize(wanted, "wanted")
-    unseen = store.matches.unseen(wanted.select(F.col("match_id").alias("match_key")))
-    store.matches.add(run.stamp(discovery.attach_payloads(unseen, payloads)))
-
-    stored = store.matches.read().select(
+    keys = wanted.select(F.col("match_id").alias("match_key"))
+    only_wanted = key_filter(keys)
+    table = store.matches.within(only_wanted)
+    available = only_wanted(discovery.available_payloads(payloads))
+    table.add(run.stamp(table.unseen(keys).join(available, "match_key")))
+
+    stored = table.read()
+    statuses = stored.select(
         F.col("match_key").alias("match_id"),
         F.when(F.col("run_id") == run.run_id, "new").otherwise("skipped").alias("status"),
     )
-    matches = wanted.join(stored, "match_id", "left").fillna({"status": "missing"})
-    matches = materialize(matches, "statuses")
-    return IngestionResult(matches, matches.agg(*status_counts()).first().asDict())
+    matches = checkpoint(wanted.join(statuses, "match_id", "left").fillna({"status": "missing"}))
+    return IngestionResult(matches, matches.agg(*status_counts()).first().asDict(), stored)
 
 
 def land_run_copies(wanted: DataFrame, payloads: DataFrame, store: RawStore, run: Run) -> DataFrame:
     """Store and return this run's own copy of each wanted match, whatever earlier runs hold."""
     keys = wanted.select(F.col("match_id").alias("match_key")).distinct()
-    copies = run.stamp(discovery.attach_payloads(keys, payloads))
+    copies = run.stamp(keys.join(discovery.available_payloads(payloads), "match_key"))
     store.run_copies.add(copies.withColumn("object_name", run_copy_object_name("match_key")))
     return store.run_copies.read().where(F.col("run_id") == run.run_id)
 
@@ -152,16 +174,6 @@ def status_counts() -> list[Column]:
     ]
 
 
-def with_stored_fingerprints(matches: DataFrame, store: RawStore) -> DataFrame:
-    """Add the size and SHA-256 of the payload that the store holds for each match, if any."""
-    fingerprints = store.matches.read().select(
-        F.col("match_key").alias("match_id"),
-        payload_bytes().alias("payload_bytes"),
-        payload_digest().alias("payload_sha256"),
-    )
-    return matches.join(fingerprints, "match_id", "left")
-
-
 def _write_manifest(result: IngestionResult, store: RawStore, run: Run, id_order: str) -> None:
     """Record a finished run. The ids of a very large one are left to the run log."""
     if result.totals["unique_match_count"] <= discovery.MAX_MANIFEST_IDS:

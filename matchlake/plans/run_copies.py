@@ -19,18 +19,18 @@ from matchlake.sources.scratch import materialize
 RETENTION = timedelta(days=90)
 
 
-def land_first_copies(copies: DataFrame, store: RawStore) -> DataFrame:
-    """Store the earliest copy of each match that the store lacks, even if it is broken.
-
-    Returns the ``match_key`` and ``object_name`` of the copies that were chosen.
-    """
+def first_unseen_copies(copies: DataFrame, store: RawStore) -> DataFrame:
+    """For each match that the store lacks, the name of its earliest copy, broken or not."""
     first = copies.groupBy("match_key").agg(
         F.min_by("object_name", F.struct("ingested_at", "object_name")).alias("object_name")
     )
-    chosen = materialize(store.matches.unseen(first), "first-copies")
+    return store.matches.unseen(first)
+
+
+def land_copies(copies: DataFrame, chosen: DataFrame, store: RawStore) -> None:
+    """Append the ``chosen`` copies unchanged, each under the date on which it was ingested."""
     documents = copies.join(chosen.select("object_name"), "object_name", "left_semi")
     store.matches.add(documents.withColumn("ingest_date", utc_date("ingested_at")))
-    return chosen
 
 
 def merge_run_copies(copies: DataFrame, store: RawStore) -> DataFrame:
@@ -38,11 +38,12 @@ def merge_run_copies(copies: DataFrame, store: RawStore) -> DataFrame:
 
     ``same_as_stored`` tells whether a copy equals, byte for byte, what the store holds afterwards.
     """
-    chosen = land_first_copies(copies, store).withColumnRenamed("object_name", "chosen")
+    chosen = materialize(first_unseen_copies(copies, store), "first-copies")
+    land_copies(copies, chosen, store)
     held = (
         store.matches.read()
         .select("match_key", payload_digest().alias("stored_digest"))
-        .join(chosen, "match_key", "left")
+        .join(chosen.withColumnRenamed("object_name", "chosen"), "match_key", "left")
     )
     verdict = (
         F.when(F.isnull("chosen"), "skipped_existing")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from matchlake.errors import NoDataError, NoValidMatchError
 from matchlake.operators import quarantine, silver
 from matchlake.operators.joins import stack
+from matchlake.session import in_parallel
 from matchlake.sources import catalog, schemas
 from matchlake.sources.documents import parse_documents
 from matchlake.sources.partitioned import PartitionedTable, write_partitioned
@@ -54,8 +55,11 @@ def bronze_to_silver(raw: DataFrame, tables: SilverTables, mode: str = "error")
         counts = silver.transform_counts(pooled).first().asDict()
         if not counts["silver_matches"]:
             raise NoValidMatchError(counts)
-        tables.matches.write(silver.match_rows(pooled), mode)
-        tables.participants.write(silver.participant_rows(pooled), mode)
+        in_parallel(
+            raw.sparkSession,
+            lambda: tables.matches.write(silver.match_rows(pooled), mode),
+            lambda: tables.participants.write(silver.participant_rows(pooled), mode),
+        )
         return counts
     finally:
         pooled.unpersist()
@@ -85,16 +89,17 @@ def replace_matches(pooled: DataFrame, tables: SilverTables) -> DataFrame:
     'inserted', 'updated' or 'unchanged'.
     """
     match_ids = pooled.select("match_id")
-    changes = stack(
-        tables.participants.replace_groups(match_ids, silver.participant_rows(pooled)),
-        tables.matches.replace_groups(match_ids, silver.match_rows(pooled)),
+    changes = in_parallel(
+        pooled.sparkSession,
+        lambda: tables.matches.replace_groups(match_ids, silver.match_rows(pooled)),
+        lambda: tables.participants.replace_groups(match_ids, silver.participant_rows(pooled)),
     )
     action = (
         F.when(~F.bool_or("existed"), "inserted")
         .when(F.bool_or("changed"), "updated")
         .otherwise("unchanged")
     )
-    return changes.groupBy("match_id").agg(action.alias("action"))
+    return stack(*changes).groupBy("match_id").agg(action.alias("action"))
 
 
 def upsert_silver(raw: DataFrame, tables: SilverTables) -> DataFrame:

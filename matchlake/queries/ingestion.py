@@ -1,8 +1,5 @@
 """Ingestion runs on a store that starts as ``bronze_matches``, and upkeep of the raw stores."""
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +12,7 @@ from matchlake.plans.runs import Run, manifest_json
 from matchlake.queries import common_sql as sql
 from matchlake.queries.inputs import scratch_store
 from matchlake.queries.season import FIRST_RUN_DATE, LAST_RUN_DATE, RUN_CLOCK
+from matchlake.session import in_parallel
 from matchlake.sources.raw_store import RawStore
 from matchlake.sources.scratch import scratch_folder
 from matchlake.sources.tables import read_table, read_tables
@@ -25,7 +23,7 @@ def ingest_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark, data_dir)
     service = MatchService.read(spark, data_dir)
     result = ingest.ingest_cohort(service, store, Run.start(RUN_CLOCK), strict=False)
-    return ingest.with_stored_fingerprints(result.matches, store).select(
+    return result.with_fingerprints().select(
         *result.matches.columns,
         match_object_name("match_id").alias("object_name"),
         "payload_sha256",
@@ -43,7 +41,7 @@ def ingest_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run at full size: every solo-ladder player's recent matches, and what became of each."""
     store = scratch_store(spark, data_dir)
     result = ingest.ingest_ladder(MatchService.read(spark, data_dir), store, Run.start(RUN_CLOCK))
-    return ingest.with_stored_fingerprints(result.matches, store)
+    return result.with_fingerprints()
 
 
 INGEST_LADDER_SQL = f"""
@@ -91,14 +89,12 @@ def ingest_overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two divisions ingested into one store at once: who wanted and who stored each new match."""
     service, store = MatchService.read(spark, data_dir), scratch_store(spark, data_dir)
 
-    @inheritable_thread_target(spark)
     def run_division(division: str) -> DataFrame:
         part = LadderSlice(tier="GOLD", division=division)
         result = ingest.ingest_ladder(service, store, Run.start(RUN_CLOCK), part)
         return result.matches.withColumn("division", F.lit(division))
 
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        outcomes = stack(*pool.map(run_division, ["I", "II"]))
+    outcomes = stack(*in_parallel(spark, lambda: run_division("I"), lambda: run_division("II")))
     claims = outcomes.groupBy("match_id").agg(
         F.when(F.count("*") > 1, "both").otherwise(F.min("division")).alias("wanted_by"),
         F.min(F.when(F.col("status") == "new", F.col("division"))).alias("stored_by"),

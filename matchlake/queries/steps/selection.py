@@ -101,8 +101,8 @@ EXCEPT SELECT match_key FROM bronze_matches"""
 
 def attach_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payloads that the match service has for the matches that the raw store lacks."""
-    payloads = read_table(spark, data_dir, "match_payloads")
-    return discovery.attach_payloads(skip_existing_matches(spark, data_dir), payloads)
+    available = discovery.available_payloads(read_table(spark, data_dir, "match_payloads"))
+    return skip_existing_matches(spark, data_dir).join(available, "match_key")
 
 
 ATTACH_PAYLOADS_SQL = f"""

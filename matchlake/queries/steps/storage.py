@@ -98,7 +98,7 @@ def land_raw_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that the match service has, offered to the raw store: new, skipped or missing."""
     payloads, store = read_table(spark, data_dir, "match_payloads"), scratch_store(spark, data_dir)
     result = ingest.land_matches(payloads.select("match_id"), payloads, store, Run.start(RUN_CLOCK))
-    return ingest.with_stored_fingerprints(result.matches, store).drop("payload_bytes")
+    return result.with_fingerprints().drop("payload_bytes")
 
 
 LAND_RAW_ONCE_SQL = f"""

@@ -1,10 +1,15 @@
-"""Spark sessions for the command line, and settings that hold for one step only."""
+"""Spark sessions: starting one, changing its settings briefly, and sharing it among threads."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 # No result depends on these: the library also runs in a session that someone else configured.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -22,6 +27,18 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs inside one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def in_parallel(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent actions side by side, so that neither leaves the executors waiting."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block and put the earlier ones back afterwards."""

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,9 +52,14 @@ def partition_values(frame: DataFrame, column: str) -> set:
 
 
 def in_partitions(column: str, values: Collection) -> Column:
-    """A filter for the given partitions, the null one included, that prunes all others."""
-    listed = F.col(column).isin(sorted(value for value in values if value is not None))
-    return listed | F.col(column).isNull() if None in values else listed
+    """A filter for the given dates or numbers, null included, that prunes all other folders."""
+    literals = sorted(
+        f"DATE '{value}'" if isinstance(value, date) else f"{value:d}"
+        for value in values
+        if value is not None
+    )
+    listed = F.expr(f"`{column}` IN ({', '.join(literals)})") if literals else F.lit(False)
+    return listed | F.isnull(column) if None in values else listed
 
 
 @dataclass(frozen=True)
@@ -107,7 +113,8 @@ class PartitionedTable:
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add or replace rows by a key that never moves to another partition."""
         self.recover()
-        self._rewrite(partition_values(rows, self.partition), rows.select(*key), rows)
+        touched = partition_values(rows, self.partition)
+        self._rewrite(self.read(), touched, rows.select(*key), rows)
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the only rows of the groups whose keys ``groups`` lists.
@@ -117,7 +124,8 @@ class PartitionedTable:
         whether it ``existed`` before and whether it ``changed``.
         """
         self.recover()
-        stored = self.read().join(groups, groups.columns, "left_semi")
+        table = self.read()
+        stored = table.join(groups, groups.columns, "left_semi")
         changes = checkpoint(
             stack(stored.withColumn("old", F.lit(1)), rows.withColumn("new", F.lit(1)))
             .groupBy(*self.columns)
@@ -130,7 +138,7 @@ class PartitionedTable:
         )
         touched = partition_values(changes.where("changed"), self.partition)
         arriving = rows.where(in_partitions(self.partition, touched))
-        self._rewrite(touched, groups, arriving, may_empty=True)
+        self._rewrite(table, touched, groups, arriving, may_empty=True)
         return changes
 
     def recover(self) -> None:
@@ -142,7 +150,12 @@ class PartitionedTable:
                 self._publish(staged)
 
     def _rewrite(
-        self, touched: set, replaced: DataFrame, rows: DataFrame, may_empty: bool = False
+        self,
+        table: DataFrame,
+        touched: set,
+        replaced: DataFrame,
+        rows: DataFrame,
+        may_empty: bool = False,
     ) -> None:
         """Rewrite partitions from a staged copy of their new content.
 
@@ -151,7 +164,7 @@ class PartitionedTable:
         """
         if not touched:
             return
-        stored = self.read().where(in_partitions(self.partition, touched))
+        stored = table.where(in_partitions(self.partition, touched))
         kept = lookup(stored, replaced, replaced.columns, "left_anti")
         with self._files.work_folder(self.path, "rewrite", keep_on_error=True) as staged:
             kept.unionByName(rows.select(*self.columns)).write.parquet(f"{staged}/rows")

@@ -1,7 +1,8 @@
 """The raw layer: folders that only ever grow, and in which the first write of a key wins."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,11 @@ class CreateOnlyTable:
     key: Sequence[str]
     file_format: str = "parquet"
     inherited: DataFrame | None = None
+    narrow: Callable[[DataFrame], DataFrame] | None = None
+
+    def within(self, narrow: Callable[[DataFrame], DataFrame]) -> Self:
+        """The same table for a job that deals only in the keys which ``narrow`` lets through."""
+        return replace(self, narrow=narrow)
 
     def read(self) -> DataFrame:
         """The rows stored at this moment. Later appends do not show up in the frame."""
@@ -67,9 +73,9 @@ class CreateOnlyTable:
         else:
             rows = empty_table(self.spark, self.columns)
         rows = rows.select(*self.columns)
-        if self.inherited is None:
-            return rows
-        return self.inherited.select(*self.columns).unionByName(rows)
+        if self.inherited is not None:
+            rows = self.inherited.select(*self.columns).unionByName(rows)
+        return self.narrow(rows) if self.narrow else rows
 
     def _unseen(self, rows: DataFrame, commits: list[int]) -> DataFrame:
         return rows.join(self._read(commits).select(*self.key), list(self.key), "left_anti")
@@ -83,8 +89,6 @@ class RawStore:
     ``manifests``   one JSON audit record per run
     ``run_log``     what each run did with each match it wanted
     ``set_aside``   ladder entries that a run could not use
-
-    A run writes its log and its set-aside entries in one append each, so the run id is their key.
     """
 
     def __init__(self, spark: SparkSession, root: str, inherited: DataFrame | None = None):
@@ -97,7 +101,10 @@ class RawStore:
         self.manifests = CreateOnlyTable(
             spark, f"{root}/ingestion-runs", schemas.RUN_MANIFESTS, ["run_id"], file_format="json"
         )
-        self.run_log = CreateOnlyTable(spark, f"{root}/run-log", schemas.RUN_LOG, ["run_id"])
+        self.run_log = CreateOnlyTable(
+            spark, f"{root}/run-log", schemas.RUN_LOG, ["run_id", "match_id"]
+        )
+        entry_key = [name for name in schemas.SET_ASIDE_ENTRIES if name != "puuid"]
         self.set_aside = CreateOnlyTable(
-            spark, f"{root}/set-aside", schemas.SET_ASIDE_ENTRIES, ["run_id"]
+            spark, f"{root}/set-aside", schemas.SET_ASIDE_ENTRIES, entry_key
         )

@@ -2,10 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.errors import JobError
+from matchlake.session import is_local
+from matchlake.sources.filesystem import FileSystem
 from matchlake.sources.tables import write_and_read
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -16,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise JobError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="matchlake-")
     if context.getCheckpointDir() is None:
@@ -42,3 +46,11 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     join when it is small and the other side is not shuffled at all.
     """
     return write_and_read(frame, scratch_folder(frame.sparkSession, label))
+
+
+@contextmanager
+def materialized(frame: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, but removed after the block, so that a stream leaves no trail."""
+    shared = shared_folder(frame.sparkSession)
+    with FileSystem(frame.sparkSession, shared).work_folder(shared, label) as folder:
+        yield write_and_read(frame, f"{folder}/rows")

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 
 from matchlake.operators import silver
-from matchlake.plans.run_copies import land_first_copies
+from matchlake.plans.run_copies import first_unseen_copies, land_copies
 from matchlake.plans.transform import SilverTables, replace_matches
 from matchlake.sources.documents import parse_documents
 from matchlake.sources.raw_input import keyed_payloads
 from matchlake.sources.raw_store import RawStore
-from matchlake.sources.scratch import materialize
+from matchlake.sources.scratch import materialized
 from matchlake.streaming.runner import AppendedTable, drain
 
 
@@ -18,7 +18,12 @@ def land_arrivals(copies: DataFrame, store: RawStore, checkpoint: str) -> None:
     The store itself is the record of what has been seen, so a batch that is delivered again
     adds nothing and the stream needs no state.
     """
-    drain(copies, checkpoint, lambda batch, _: land_first_copies(batch, store))
+
+    def land(batch: DataFrame, _: int) -> None:
+        with materialized(first_unseen_copies(batch, store), "first-copies") as chosen:
+            land_copies(batch, chosen, store)
+
+    drain(copies, checkpoint, land)
 
 
 def update_silver(copies: DataFrame, tables: SilverTables, checkpoint: str) -> None:
@@ -36,6 +41,7 @@ def update_silver(copies: DataFrame, tables: SilverTables, checkpoint: str) -> N
         candidates.append(best.where("header IS NOT NULL OR player IS NOT NULL"), batch_id)
         touched = candidates.of(batch_id).select("match_id")
         pooled = silver.pool_candidates(candidates.read().join(touched, "match_id", "left_semi"))
-        replace_matches(materialize(pooled, "revised-matches"), tables)
+        with materialized(pooled, "revised-matches") as revised:
+            replace_matches(revised, tables)
 
     drain(copies, checkpoint, revise)

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from matchlake.functions.times import utc_date
 from matchlake.operators.joins import lookup, stack
 from matchlake.operators.quality import SILVER_TESTS
+from matchlake.session import in_parallel
 from matchlake.sources.partitioned import in_partitions, partition_values
 from matchlake.sources.schemas import WAREHOUSE_PARTICIPANTS
+from matchlake.sources.scratch import materialized
 from matchlake.streaming.runner import AppendedTable, drain
 
 ACCEPTED = "accepted"
@@ -46,34 +48,40 @@ class QualityGate:
         )
 
     def _sort_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Judge one batch. Copies share a game date, so only those dates are searched for them."""
-        seen = (
-            stack(
-                self.clean.before(batch_id),
-                self.quarantine.before(batch_id).where(F.col("verdict") != DUPLICATE),
-            )
-            .where(in_partitions("game_date", partition_values(batch, "game_date")))
-            .select(*_SEAT, F.lit(True).alias("seen"))
-        )
-        arrived = batch.groupBy(*batch.columns).agg(F.count("*").alias("arrived"))
+        """Judge one batch. Only the few rows with a repeated key are grouped in full."""
         first_null = [F.when(F.isnull(name), f"null_{name}") for name in SILVER_TESTS.required]
-        firsts = F.isnull("seen").cast("bigint")
-        shares = F.array(
-            F.struct(
-                F.coalesce(*first_null, F.lit(ACCEPTED)).alias("verdict"), firsts.alias("copies")
-            ),
-            F.struct(
-                F.lit(DUPLICATE).alias("verdict"), (F.col("arrived") - firsts).alias("copies")
-            ),
+        with materialized(self._repeated_seats(batch, batch_id), "repeated-seats") as repeats:
+            repeated = lookup(batch, repeats, _SEAT).distinct()
+            firsts = stack(lookup(batch, repeats, _SEAT, "left_anti"), repeated.where("is_new"))
+            judged = firsts.withColumns(
+                {"verdict": F.coalesce(*first_null, F.lit(ACCEPTED)), "copies": F.lit(1)}
+            )
+            refused = stack(
+                judged.where(F.col("verdict") != ACCEPTED),
+                repeated.withColumn("verdict", F.lit(DUPLICATE)),
+            )
+            in_parallel(
+                batch.sparkSession,
+                lambda: self.clean.append(judged.where(F.col("verdict") == ACCEPTED), batch_id),
+                lambda: self.quarantine.append(refused, batch_id),
+            )
+
+    def _repeated_seats(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's seats with surplus ``copies``, and whether each ``is_new`` in this batch.
+
+        Copies are identical, so earlier ones are sought only under the batch's own game dates
+        and load times. That spares the scan nearly all of the two tables.
+        """
+        load_times = batch.agg(F.min(F.unix_micros("loaded_at")), F.max(F.unix_micros("loaded_at")))
+        earliest, latest = (F.timestamp_micros(F.lit(time)) for time in load_times.first())
+        earlier = stack(self.clean.before(batch_id), self.quarantine.before(batch_id)).where(
+            in_partitions("game_date", partition_values(batch, "game_date"))
+            & F.col("loaded_at").between(earliest, latest)
         )
-        judged = (
-            lookup(arrived, seen, _SEAT, "left")
-            .select(*batch.columns, F.inline(shares))
+        is_new = F.count("*") == F.count("arrived")
+        return (
+            stack(batch.select(*_SEAT, F.lit(1).alias("arrived")), earlier.select(*_SEAT))
+            .groupBy(*_SEAT)
+            .agg(is_new.alias("is_new"), (F.count("arrived") - is_new.cast("int")).alias("copies"))
             .where(F.col("copies") > 0)
-            .persist()
         )
-        try:
-            self.clean.append(judged.where(F.col("verdict") == ACCEPTED), batch_id)
-            self.quarantine.append(judged.where(F.col("verdict") != ACCEPTED), batch_id)
-        finally:
-            judged.unpersist()

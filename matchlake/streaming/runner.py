@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.session import session_settings
+from matchlake.session import is_local, session_settings
 from matchlake.sources.filesystem import FileSystem
 from matchlake.sources.partitioned import PartitionedTable, write_partitioned
 from matchlake.sources.schemas import Columns, ddl
@@ -70,7 +70,11 @@ def drain_updates(stream: DataFrame, checkpoint: str, handle: BatchHandler) -> N
             batch.write.parquet(f"{folder}/rows")
             handle(spark.read.schema(batch.schema).parquet(f"{folder}/rows"), batch_id)
 
-    with session_settings(spark, _STATE_ON_DISK):
+    settings = dict(_STATE_ON_DISK)
+    if is_local(spark):
+        # Each shuffle partition is a state store of its own; one process needs one per core.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with session_settings(spark, settings):
         drain(stream, checkpoint, stage, mode="update")
 
 
