@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from matchlake.session import session_settings
 from matchlake.sources.filesystem import FileSystem
 from matchlake.sources.partitioned import PartitionedTable
 from matchlake.sources.schemas import ddl
@@ -20,17 +21,19 @@ def replace_table(frame: DataFrame, name: str, folder: str) -> DataFrame:
 
 
 def register_table(table: PartitionedTable, name: str) -> None:
-    """Create or replace a named table over a partitioned folder, without copying any rows."""
+    """Create or replace a named table over a partitioned folder, without copying any rows.
+
+    Partitions are discovered from the folder names rather than listed in the catalog, because
+    only then does Spark apply the filter that keeps marker files out.
+    """
     spark = table.spark
     location = FileSystem(spark, table.path).qualify(table.path)
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
-    spark.sql(
-        f"""
+    create = f"""
         CREATE TABLE IDENTIFIER(:name) ({ddl(table.columns)})
         USING parquet OPTIONS (pathGlobFilter '*.parquet')
         PARTITIONED BY (`{table.partition}`)
         LOCATION :location
-        """,
-        {"name": name, "location": location},
-    )
-    spark.catalog.recoverPartitions(name)
+    """
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
+    with session_settings(spark, {"spark.sql.hive.manageFilesourcePartitions": "false"}):
+        spark.sql(create, {"name": name, "location": location})

@@ -1,9 +1,11 @@
-"""Comparing a Spark result with the result of a DuckDB statement."""
+"""Spark results and plans in comparable form, and the results of DuckDB statements."""
 
 import inspect
 import math
 from collections.abc import Callable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -27,6 +29,17 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).arrow().read_all()
 
 
+def sql_rows(data_dir: str, statement: str) -> list[tuple]:
+    """A statement's rows in the form that ``rows_of`` gives."""
+    return _sorted_rows(run_sql(data_dir, statement))
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted plain tuples, with timestamps in UTC."""
     return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
