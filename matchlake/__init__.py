@@ -1,3 +1 @@
 """Ingestion, validation and analytics of team-game match data on Apache Spark."""
-
-__version__ = "0.1.0"

@@ -22,7 +22,7 @@ LENGTH_BANDS = {
 
 
 def dimension(participants: DataFrame) -> DataFrame:
-    """One name per champion id, the commonest, with its other spellings and how often they occur."""
+    """The commonest name of each champion id, with its other spellings and their frequency."""
     spellings = (
         distinct_seats(_with_champion(participants), "champion_id", "champion_name", "game_date")
         .groupBy("champion_id", "champion_name")
@@ -135,7 +135,8 @@ def lane_matchups(participants: DataFrame) -> DataFrame:
 
         seat = on_team(rosters.seat_order())
         facts = [
-            F.max(on_team(F.col(fact))).alias(fact) for fact in ("champion_id", "won", "gold_earned")
+            F.max(on_team(F.col(fact))).alias(fact)
+            for fact in ("champion_id", "won", "gold_earned")
         ]
         return F.when(F.min(seat) == F.max(seat), F.struct(*facts)).alias(name)
 

@@ -13,7 +13,7 @@ from matchlake.game import OBJECTIVES, RANKED_SOLO_QUEUE
 from matchlake.operators import silver
 from matchlake.operators.joins import lookup
 from matchlake.sources.documents import ITEM_SLOTS, parse_documents
-from matchlake.sources.scratch import checkpoint
+from matchlake.sources.scratch import checkpoint, materialize
 
 MAX_KILL_LEAD = 3
 
@@ -21,7 +21,8 @@ MAX_KILL_LEAD = 3
 def pick_ban_rates(raw: DataFrame) -> DataFrame:
     """Per version, the share of ranked matches in which each champion was picked or banned."""
     pooled = silver.pool_matches(parse_documents(raw, ["champion_id"], teams=True))
-    drafts = pooled.where(F.col("accepted") & (F.col("header.queue_id") == RANKED_SOLO_QUEUE)).select(
+    ranked = pooled.where(F.col("accepted") & (F.col("header.queue_id") == RANKED_SOLO_QUEUE))
+    drafts = ranked.select(
         "header.game_version",
         F.array_compact("players.champion_id").alias("picks"),
         F.coalesce(F.flatten(silver.match_teams()["banned_champion_ids"]), F.array()).alias("bans"),
@@ -134,7 +135,7 @@ def frequent_item_builds(
     masks = F.sequence(F.lit(3), F.call_function("shiftleft", F.lit(1), F.size("items")) - 1)
     subset = F.filter("items", lambda _, slot: F.getbit("mask", slot) == 1)
     return (
-        lookup(inventories, champions, ["champion_id"])
+        lookup(inventories, materialize(champions, "common-items"), ["champion_id"])
         .select("champion_id", "entries", kept, "games", "wins")
         .where(F.size("items") >= 2)
         .groupBy("champion_id", "entries", "items")

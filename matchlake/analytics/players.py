@@ -17,7 +17,7 @@ def team_contribution(participants: DataFrame) -> DataFrame:
     team = Window.partitionBy("match_id", "team_id")
 
     def share(own: Column, of: str) -> Column:
-        total = F.sum(of).over(team)
+        total = F.sum(F.col(of).cast("double")).over(team)
         return F.when(total > 0, own / total)
 
     by_damage = team.orderBy(

@@ -1,6 +1,7 @@
 """Run ingestion, transform, gold and streaming jobs, or a ready-made query."""
 
 import argparse
+import hashlib
 import logging
 import sys
 from collections.abc import Callable, Mapping, Sequence
@@ -23,7 +24,9 @@ from matchlake.sources.partitioned import WRITE_MODES, PartitionedTable
 from matchlake.sources.raw_input import read_raw_input
 from matchlake.sources.raw_store import RawStore
 from matchlake.sources.tables import read_parquet, read_table
-from matchlake.streaming import aggregates, documents, whole_matches
+from matchlake.streaming import documents, whole_matches
+from matchlake.streaming.live_gold import LiveGold
+from matchlake.streaming.match_volume import MatchVolume
 from matchlake.streaming.player_cards import PlayerCards
 from matchlake.streaming.quality_gate import QualityGate
 from matchlake.streaming.runner import read_arrivals
@@ -143,15 +146,13 @@ def _stream_silver(spark: SparkSession, args: Arguments) -> None:
 def _stream_gold(spark: SparkSession, args: Arguments) -> None:
     """Update a gold table from the arriving player rows."""
     players = read_arrivals(spark, args.input, schemas.WAREHOUSE_PARTICIPANTS)
-    table = PartitionedTable(spark, args.output, schemas.GOLD_CHAMPION_PERFORMANCE)
-    aggregates.update_gold(players, table, args.checkpoint)
+    LiveGold(spark, args.output).update(players, args.checkpoint)
 
 
 def _stream_volume(spark: SparkSession, args: Arguments) -> None:
     """Update the sliding match counts from the arriving match rows."""
     matches = read_arrivals(spark, args.input, schemas.WAREHOUSE_MATCHES)
-    table = aggregates.match_volume_table(spark, args.output)
-    aggregates.update_match_volume(matches, table, args.checkpoint)
+    MatchVolume(spark, args.output).update(matches, args.checkpoint)
 
 
 def _stream_rosters(spark: SparkSession, args: Arguments) -> None:
@@ -200,7 +201,13 @@ def _cohort(args: Arguments) -> Cohort:
 
 
 def _run(args: Arguments, suffix: str | None = None) -> Run:
-    """Start or resume a run. Its id is printed first, so that it is known if the run stops."""
+    """Start or resume a run. Its id is printed first, so that it is known if the run stops.
+
+    Given a clock, the id follows from the arguments, so a scheduler's retry is the same run.
+    """
+    if suffix is None and args.clock:
+        options = sorted(item for item in vars(args).items() if item[0] != "handler")
+        suffix = hashlib.sha256(repr(options).encode()).hexdigest()[:8]
     run = args.resume or Run.start(args.clock, suffix)
     _print({"run_id": run.run_id})
     return run

@@ -43,7 +43,7 @@ def damage_per_minute() -> Column:
 
 
 def log_rate(statistic: str) -> Column:
-    """``log(1 + amount per minute)``, which is about normally spread; null for a negative amount."""
+    """``log(1 + amount per minute)``, which is about normally spread; null if negative."""
     amount = F.when(F.col(statistic) >= 0, F.col(statistic).cast("double"))
     return F.log1p(F.try_divide(amount * 60, "game_duration_seconds"))
 

@@ -64,8 +64,8 @@ class PositionModel:
         )
         curves = self._curves()
         scores = [
-            F.struct(_log_likelihood(position, curves).alias("score"), F.lit(position).alias("name"))
-            for position in curves or POSITIONS
+            F.struct(_log_likelihood(name, curves).alias("score"), F.lit(name).alias("name"))
+            for name in curves or POSITIONS
         ]
         return (
             lookup(_with_features(rows), habits, ["champion_id"], "left")

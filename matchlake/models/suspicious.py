@@ -9,7 +9,7 @@ from matchlake.functions.times import week_start
 from matchlake.game import BOT, CLASSIC_MODE
 from matchlake.operators.joins import lookup
 from matchlake.operators.rosters import dated_matches, is_full_length, rosters
-from matchlake.sources.scratch import checkpoint
+from matchlake.sources.scratch import checkpoint, materialize
 
 # The statistics that make a good game, and whether more (1) or less (-1) is better.
 _MERITS = {"kills": 1, "deaths": -1, "damage_to_champions": 1, "gold_earned": 1}
@@ -84,7 +84,7 @@ def _weekly_totals(games: DataFrame) -> DataFrame:
         for name, sign in _MERITS.items()
     )
     return (
-        lookup(games, norms, peers)
+        lookup(games, materialize(norms, "peer-norms"), peers)
         .groupBy("puuid", "week")
         .agg(
             F.count("*").alias("games"),

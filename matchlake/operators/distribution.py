@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.operators.joins import lookup
-from matchlake.sources.scratch import checkpoint
+from matchlake.sources.scratch import checkpoint, materialize
 
 # Magnitudes below this share the bins next to zero.
 _RESOLUTION = 1e-6
@@ -30,19 +30,20 @@ def cumulative_counts(
     """
     frame = checkpoint(frame)
     sizes = frame.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_bin).alias("_steps"))
-    result = sized = lookup(frame, sizes, keys)
+    result = lookup(frame, materialize(sizes, "group-sizes"), keys)
+    count = F.col(weight) if weight else F.lit(1)
+    histograms = materialize(_histograms(result, keys, values, count), "histograms")
+
+    # A bin of equal values, such as all zeros, needs no sorting and is spread over tasks.
+    salt = F.when(F.col("_all_equal"), F.pmod(F.hash(*frame.columns), F.col("_steps")))
     for name in values:
-        value = F.col(name).cast("double")
-        amount = F.when(value.isNotNull(), F.col(weight) if weight else F.lit(1))
-        bin_no = F.signum(value) * F.ceil(F.log1p(F.abs(value) / _RESOLUTION) * F.col("_steps"))
-        histogram = _histogram(sized.withColumn("_bin", bin_no), keys, name, amount)
-
-        # A bin of equal values, such as all zeros, needs no sorting and is spread over tasks.
-        salt = F.when(F.col("_all_equal"), F.pmod(F.hash(*frame.columns), F.col("_steps")))
-        in_bin = F.sum(amount).over(Window.partitionBy(*keys, "_bin", salt).orderBy(name))
+        histogram = histograms.where(F.col("_column") == name)
+        in_bin = F.sum(count).over(Window.partitionBy(*keys, "_bin", salt).orderBy(name))
         place = F.col("_below") + F.when(F.col("_all_equal"), F.col("_count")).otherwise(in_bin)
-        result = lookup(result.withColumn("_bin", bin_no), histogram, [*keys, "_bin"]).select(
-            *result.columns, place.alias(f"{name}_at_or_below"), f"{name}_total"
+        result = lookup(result.withColumn("_bin", _bin(name)), histogram, [*keys, "_bin"]).select(
+            *result.columns,
+            place.alias(f"{name}_at_or_below"),
+            F.col("_total").alias(f"{name}_total"),
         )
     return result.drop("_steps")
 
@@ -58,18 +59,24 @@ def quantile(value: str, percent: int) -> Column:
     return F.min(F.when(reached, F.col(value)))
 
 
-def _histogram(binned: DataFrame, keys: Sequence[str], value: str, amount: Column) -> DataFrame:
-    group = Window.partitionBy(*keys)
+def _bin(name: str) -> Column:
+    value = F.col(name).cast("double")
+    return F.signum(value) * F.ceil(F.log1p(F.abs(value) / _RESOLUTION) * F.col("_steps"))
+
+
+def _histograms(
+    sized: DataFrame, keys: Sequence[str], values: Sequence[str], count: Column
+) -> DataFrame:
+    """Per group, value column and bin: the rows in it, below it and in the whole group."""
+    group = Window.partitionBy(*keys, "_column")
     return (
-        binned.groupBy(*keys, "_bin")
+        sized.withColumn("_rows", count)
+        .unpivot([*keys, "_steps", "_rows"], list(values), "_column", "_value")
+        .groupBy(*keys, "_column", _bin("_value").alias("_bin"))
         .agg(
-            F.sum(amount).alias("_count"),
-            F.min(value).eqNullSafe(F.max(value)).alias("_all_equal"),
-        )
-        .withColumns(
-            {
-                "_below": F.sum("_count").over(group.orderBy("_bin")) - F.col("_count"),
-                f"{value}_total": F.sum("_count").over(group),
-            }
+            F.sum(F.when(F.isnotnull("_value"), F.col("_rows"))).alias("_count"),
+            F.min("_value").eqNullSafe(F.max("_value")).alias("_all_equal"),
         )
+        .withColumn("_below", F.sum("_count").over(group.orderBy("_bin")) - F.col("_count"))
+        .withColumn("_total", F.sum("_count").over(group))
     )

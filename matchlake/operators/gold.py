@@ -11,6 +11,13 @@ from matchlake.sources.catalog import SILVER_PARTICIPANTS_TABLE
 GOLD_KEY = ("game_date", "game_version", "champion_id", "champion_name")
 AVERAGED = ("kda", "cs", "damage_per_minute")
 
+# What gold's rates are derived from. Totals over different matches can be added up.
+GOLD_TOTALS = {
+    **dict.fromkeys(("player_games", "matches_played", "wins", "losses"), "bigint"),
+    **{f"{name}_total": "double" for name in AVERAGED},
+    **{f"{name}_count": "bigint" for name in AVERAGED},
+}
+
 # The rank is taken after grouping, over one row per champion name.
 _LEADERBOARD = """
     SELECT champion_name,
@@ -40,41 +47,36 @@ def gold_input(participants: DataFrame, *extra: str) -> DataFrame:
     return participants.select(*GOLD_KEY, "match_id", "won", *AVERAGED, *extra)
 
 
-def result_totals() -> list[Column]:
-    """Aggregates for wins, losses and the sums behind the averages. All of them skip nulls."""
-    return [
+def group_totals(rows: DataFrame, *extra: Column) -> DataFrame:
+    """The ``GOLD_TOTALS`` of each group of ``gold_input`` rows, and any ``extra`` aggregates."""
+    return rows.groupBy(*GOLD_KEY).agg(
+        F.count("*").alias("player_games"),
+        F.count_distinct("match_id").alias("matches_played"),
         F.count_if("won").alias("wins"),
         F.count_if(~F.col("won")).alias("losses"),
         *[F.sum(hundredths(F.col(name))).alias(f"{name}_total") for name in AVERAGED],
         *[F.count(name).alias(f"{name}_count") for name in AVERAGED],
-    ]
+        *extra,
+    )
 
 
-def with_rates(totals: DataFrame, *extra: str) -> DataFrame:
-    """Turn per-group totals into the twelve gold columns."""
+def with_rates(totals: DataFrame) -> DataFrame:
+    """Add the win rate and the three averages to per-group totals."""
     averages = {
         f"average_{name}": mean_of_hundredths(F.col(f"{name}_total"), F.col(f"{name}_count"))
         for name in AVERAGED
     }
-    rated = totals.withColumns({"win_rate": metrics.win_rate(), **averages})
-    return rated.select(*schemas.GOLD_CHAMPION_PERFORMANCE, *extra)
+    return totals.withColumns({"win_rate": metrics.win_rate(), **averages})
 
 
-def champion_performance(participants: DataFrame, with_load_times: bool = False) -> DataFrame:
+def champion_performance(participants: DataFrame) -> DataFrame:
     """Games, results and average metrics per date, version, champion id and spelling.
 
     Every row counts, repeats included. An unknown result is neither a win nor a loss but stays
-    in the win rate's divisor. ``with_load_times`` adds each group's first and last ``loaded_at``.
+    in the win rate's divisor. Averages skip nulls.
     """
-    load_times = {"first_loaded_at": F.min, "last_loaded_at": F.max} if with_load_times else {}
-    rows = gold_input(participants, *(["loaded_at"] if with_load_times else []))
-    totals = rows.groupBy(*GOLD_KEY).agg(
-        F.count("*").alias("player_games"),
-        F.count_distinct("match_id").alias("matches_played"),
-        *result_totals(),
-        *[extreme("loaded_at").alias(name) for name, extreme in load_times.items()],
-    )
-    return with_rates(totals, *load_times)
+    totals = group_totals(gold_input(participants))
+    return with_rates(totals).select(*schemas.GOLD_CHAMPION_PERFORMANCE)
 
 
 def win_rate_by_patch(gold: DataFrame) -> DataFrame:

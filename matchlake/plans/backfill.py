@@ -136,7 +136,8 @@ def pending_downloads(history: DataFrame, stored: DataFrame, ladder: DataFrame)
     Matches with the most ladder players come first, then the latest.
     """
     stored_ids = stored.select(F.col("match_key").alias("match_id")).distinct()
-    on_ladder = discovery.WHOLE_LADDER.players(ladder).withColumn("on_ladder", F.lit(True))
+    solo = discovery.WHOLE_LADDER.entries(ladder)
+    on_ladder = solo.select("puuid", F.lit(True).alias("on_ladder")).distinct()
     listings = (
         lookup(history, stored_ids, ["match_id"], "left_anti")
         .select("match_id", "puuid", "game_creation_ms")

@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.errors import DataTestError
-from matchlake.operators.gold import GOLD_KEY, champion_performance
+from matchlake.operators.gold import (
+    GOLD_KEY,
+    champion_performance,
+    gold_input,
+    group_totals,
+    with_rates,
+)
 from matchlake.operators.joins import stack
 from matchlake.operators.quality import GOLD_TESTS, SILVER_TESTS
 from matchlake.sources.catalog import GOLD_TABLE, SILVER_PARTICIPANTS_TABLE, replace_table
@@ -67,12 +73,11 @@ def refresh_gold(
     cannot be added to stored ones. That also makes a rerun safe. Returns the ``refresh_action``,
     'inserted' or 'updated', of each group with new rows.
     """
-    since = F.lit(loaded_since)
-    touched = partition_values(participants.where(F.col("loaded_at") >= since), "game_date")
-    rows = participants.where(in_partitions("game_date", touched))
-    rebuilt = checkpoint(champion_performance(rows, with_load_times=True))
+    is_new = F.col("loaded_at") >= loaded_since
+    touched = partition_values(participants.where(is_new), "game_date")
+    rows = gold_input(participants.where(in_partitions("game_date", touched)), "loaded_at")
+    action = F.when(F.bool_and(is_new), "inserted").when(F.bool_or(is_new), "updated")
+    rebuilt = checkpoint(with_rates(group_totals(rows, action.alias("refresh_action"))))
     if touched:
         gold.overwrite_partitions(rebuilt)
-    action = F.when(F.col("first_loaded_at") >= since, "inserted").otherwise("updated")
-    changed = rebuilt.where(F.col("last_loaded_at") >= since)
-    return changed.select(*GOLD_KEY, action.alias("refresh_action"))
+    return rebuilt.select(*GOLD_KEY, "refresh_action").dropna(subset=["refresh_action"])

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlake.errors import NoValidMatchError
 from matchlake.operators import gold, quality
 from matchlake.operators.joins import lookup
 from matchlake.plans import publish
@@ -18,8 +19,9 @@ from matchlake.queries.inputs import (
 )
 from matchlake.queries.season import GOLD_BUILT_AT, RUN_CLOCK
 from matchlake.sources.partitioned import PartitionedTable
-from matchlake.sources.schemas import GOLD_CHAMPION_PERFORMANCE
+from matchlake.sources.schemas import GOLD_CHAMPION_PERFORMANCE, SILVER_PARTICIPANTS
 from matchlake.sources.scratch import scratch_folder
+from matchlake.sources.tables import empty_table
 
 
 def gold_champion_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,13 +56,12 @@ JOIN loads ON gold_key IS NOT DISTINCT FROM (game_date, game_version, champion_i
 
 def refresh_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after one whole refresh: ingestion, silver, load, gold and data tests."""
-    return refresh(
-        MatchService.read(spark, data_dir),
-        scratch_store(spark, data_dir),
-        scratch_folder(spark, "refresh"),
-        Run.start(RUN_CLOCK),
-        strict=False,
-    ).gold
+    service, store = MatchService.read(spark, data_dir), scratch_store(spark, data_dir)
+    output = scratch_folder(spark, "refresh")
+    try:
+        return refresh(service, store, output, Run.start(RUN_CLOCK), strict=False).gold
+    except NoValidMatchError:
+        return gold.champion_performance(empty_table(spark, SILVER_PARTICIPANTS))
 
 
 REFRESH_END_TO_END_SQL = f"""

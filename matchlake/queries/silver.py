@@ -14,7 +14,7 @@ from matchlake.queries.inputs import raw_documents, scratch_silver
 from matchlake.sources import catalog, schemas
 from matchlake.sources.documents import parse_documents
 from matchlake.sources.partitioned import PartitionedTable
-from matchlake.sources.raw_input import keyed_payloads, read_json_files, write_json_files
+from matchlake.sources.raw_input import read_json_files, write_json_files
 from matchlake.sources.scratch import checkpoint, scratch_folder
 from matchlake.sources.tables import read_table, single_row
 

@@ -14,11 +14,11 @@ from matchlake.queries.inputs import (
     warehouse_matches,
     warehouse_players,
 )
-from matchlake.sources.partitioned import PartitionedTable
-from matchlake.sources.schemas import GOLD_CHAMPION_PERFORMANCE
 from matchlake.sources.scratch import scratch_folder
 from matchlake.sources.tables import read_table
-from matchlake.streaming import aggregates, documents, whole_matches
+from matchlake.streaming import documents, whole_matches
+from matchlake.streaming.live_gold import LiveGold
+from matchlake.streaming.match_volume import MatchVolume
 from matchlake.streaming.player_cards import PlayerCards
 from matchlake.streaming.quality_gate import QualityGate
 from matchlake.streaming.replay import Replay
@@ -64,11 +64,11 @@ FROM match_rows m LEFT JOIN player_rows p ON p.match_id = m.match_id GROUP BY AL
 def stream_gold_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold as kept current from arriving player rows, counting a repeated row once."""
     folder = scratch_folder(spark, "stream")
-    table = PartitionedTable(spark, f"{folder}/gold", GOLD_CHAMPION_PERFORMANCE)
+    gold = LiveGold(spark, f"{folder}/gold")
     players = Replay(warehouse_players(spark, data_dir), "loaded_at", folder)
     while players.deliver():
-        aggregates.update_gold(players.stream, table, f"{folder}/checkpoint")
-    return table.read()
+        gold.update(players.stream, f"{folder}/checkpoint")
+    return gold.read()
 
 
 STREAM_GOLD_PERFORMANCE_SQL = f"""
@@ -79,11 +79,11 @@ SELECT * FROM gold"""
 def stream_match_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live dashboard's match counts per queue, over sliding three-hour windows."""
     folder = scratch_folder(spark, "stream")
-    table = aggregates.match_volume_table(spark, f"{folder}/windows")
+    volume = MatchVolume(spark, f"{folder}/windows")
     matches = Replay(warehouse_matches(spark, data_dir), "loaded_at", folder)
     while matches.deliver():
-        aggregates.update_match_volume(matches.stream, table, f"{folder}/checkpoint")
-    return table.read().drop(table.partition)
+        volume.update(matches.stream, f"{folder}/checkpoint")
+    return volume.read()
 
 
 STREAM_MATCH_VOLUME_SQL = f"""

@@ -1,6 +1,6 @@
 """Parquet tables with one folder per partition value, written whole or a few folders at a time."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.errors import OutputExistsError
-from matchlake.operators.joins import lookup, stack
+from matchlake.operators.joins import stack
 from matchlake.session import session_settings
 from matchlake.sources.filesystem import FileSystem
 from matchlake.sources.schemas import Columns, ddl
 from matchlake.sources.scratch import checkpoint
-from matchlake.sources.tables import empty_table
+from matchlake.sources.tables import empty_table, read_parquet
 
 WRITE_MODES = ("error", "overwrite")
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -62,6 +62,12 @@ def in_partitions(column: str, values: Collection) -> Column:
     return listed | F.isnull(column) if None in values else listed
 
 
+def rows_of_groups(table: DataFrame, groups: DataFrame, partition: str) -> DataFrame:
+    """The rows with a key in ``groups``. Of partitions without any, only the keys are read."""
+    holding = partition_values(table.join(groups, groups.columns, "left_semi"), partition)
+    return table.where(in_partitions(partition, holding)).join(groups, groups.columns, "left_semi")
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A table partitioned by a date or a number. It takes one writer at a time."""
@@ -110,11 +116,30 @@ class PartitionedTable:
             only_present_partitions=True,
         )
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add or replace rows by a key that never moves to another partition."""
-        self.recover()
-        touched = partition_values(rows, self.partition)
-        self._rewrite(self.read(), touched, rows.select(*key), rows)
+    def read_for_update(self) -> DataFrame:
+        """Like ``read``, after finishing any rewrite that a stopped run left halfway."""
+        for name in self._files.names(self.path, "_rewrite-*"):
+            staged = f"{self.path}/{name}"
+            markers = self._files.names(staged)
+            if "ready" in markers and "applied" not in markers:
+                self._publish(staged)
+        return self.read()
+
+    def rewrite(self, rows: DataFrame, may_empty: Collection = ()) -> None:
+        """Like ``overwrite_partitions``, for rows that are derived from ``read_for_update``.
+
+        Spark swaps partitions one by one, dropping the old folder first. A stop at that moment
+        would lose the rows that were meant to stay, so the new content is staged beforehand.
+        Partitions listed in ``may_empty`` are cleared if no row is left for them.
+        """
+        with self._files.work_folder(self.path, "rewrite", keep_on_error=True) as staged:
+            rows.select(*self.columns).write.parquet(f"{staged}/rows")
+            filled = partition_values(self._staged(staged), self.partition) if may_empty else ()
+            for value in set(may_empty).difference(filled):
+                folder = f"{self.partition}={NULL_PARTITION if value is None else value}"
+                self._files.touch(f"{staged}/emptied/{folder}")
+            self._files.touch(f"{staged}/ready")
+            self._publish(staged)
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the only rows of the groups whose keys ``groups`` lists.
@@ -123,9 +148,8 @@ class PartitionedTable:
         rewritten, so repeating the call writes nothing. Returns, per group and partition,
         whether it ``existed`` before and whether it ``changed``.
         """
-        self.recover()
-        table = self.read()
-        stored = table.join(groups, groups.columns, "left_semi")
+        table = self.read_for_update()
+        stored = rows_of_groups(table, groups, self.partition)
         changes = checkpoint(
             stack(stored.withColumn("old", F.lit(1)), rows.withColumn("new", F.lit(1)))
             .groupBy(*self.columns)
@@ -136,47 +160,13 @@ class PartitionedTable:
                 F.bool_or(F.col("old") != F.col("new")).alias("changed"),
             )
         )
-        touched = partition_values(changes.where("changed"), self.partition)
-        arriving = rows.where(in_partitions(self.partition, touched))
-        self._rewrite(table, touched, groups, arriving, may_empty=True)
+        if touched := partition_values(changes.where("changed"), self.partition):
+            merged = stack(table.join(groups, groups.columns, "left_anti"), rows)
+            self.rewrite(merged.where(in_partitions(self.partition, touched)), may_empty=touched)
         return changes
 
-    def recover(self) -> None:
-        """Finish a rewrite that a stopped run left halfway."""
-        for name in self._files.names(self.path, "_rewrite-*"):
-            staged = f"{self.path}/{name}"
-            markers = self._files.names(staged)
-            if "ready" in markers and "applied" not in markers:
-                self._publish(staged)
-
-    def _rewrite(
-        self,
-        table: DataFrame,
-        touched: set,
-        replaced: DataFrame,
-        rows: DataFrame,
-        may_empty: bool = False,
-    ) -> None:
-        """Rewrite partitions from a staged copy of their new content.
-
-        Spark swaps partitions one by one, dropping the old folder first. Without the copy, a
-        stop at that moment would lose the rows that were meant to stay.
-        """
-        if not touched:
-            return
-        stored = table.where(in_partitions(self.partition, touched))
-        kept = lookup(stored, replaced, replaced.columns, "left_anti")
-        with self._files.work_folder(self.path, "rewrite", keep_on_error=True) as staged:
-            kept.unionByName(rows.select(*self.columns)).write.parquet(f"{staged}/rows")
-            if may_empty:
-                for value in touched - partition_values(self._staged(staged), self.partition):
-                    folder = f"{self.partition}={NULL_PARTITION if value is None else value}"
-                    self._files.touch(f"{staged}/emptied/{folder}")
-            self._files.touch(f"{staged}/ready")
-            self._publish(staged)
-
     def _staged(self, staged: str) -> DataFrame:
-        return self.spark.read.schema(ddl(self.columns)).parquet(f"{staged}/rows")
+        return read_parquet(self.spark, f"{staged}/rows", self.columns)
 
     def _publish(self, staged: str) -> None:
         self.overwrite_partitions(self._staged(staged))

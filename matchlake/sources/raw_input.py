@@ -45,8 +45,8 @@ def write_json_files(raw: DataFrame, folder: str, subfolders: int = 16) -> int:
     Spark's text writer would add a line break, so the tasks write the files themselves. A file's
     name depends on its key alone, which makes a retried task harmless.
     """
-    location = FileSystem(raw.sparkSession, folder).qualify(folder)
-    uri = location.removeprefix("file:").replace("s3a://", "s3://", 1)
+    target = FileSystem(raw.sparkSession, folder)
+    uri = target.qualify(folder).removeprefix("file:").replace("s3a://", "s3://", 1)
 
     def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = ArrowFileSystem.from_uri(uri)
@@ -64,4 +64,6 @@ def write_json_files(raw: DataFrame, folder: str, subfolders: int = 16) -> int:
         F.sha2("source_key", 256).alias("name"),
         F.col("payload").cast("binary").alias("content"),
     ).mapInArrow(write_batches, "files bigint")
-    return written.agg(F.sum("files")).first()[0] or 0
+    count = written.agg(F.sum("files")).first()[0] or 0
+    target.touch(f"{folder}/_SUCCESS")
+    return count

@@ -39,8 +39,7 @@ def update_silver(copies: DataFrame, tables: SilverTables, checkpoint: str) -> N
         best = silver.best_per_seat(silver.seat_candidates(parse_documents(keyed_payloads(batch))))
         candidates = AppendedTable(spark, f"{checkpoint}/candidates", dict(best.dtypes))
         candidates.append(best.where("header IS NOT NULL OR player IS NOT NULL"), batch_id)
-        touched = candidates.of(batch_id).select("match_id")
-        pooled = silver.pool_candidates(candidates.read().join(touched, "match_id", "left_semi"))
+        pooled = silver.pool_candidates(candidates.touched_by(batch_id, "match_id"))
         with materialized(pooled, "revised-matches") as revised:
             replace_matches(revised, tables)
 

@@ -1,12 +1,11 @@
 """A current card for every player: totals and latest games, from rows that arrive in any order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.operators.joins import stack
 from matchlake.operators.ordering import top_per_group
-from matchlake.sources.partitioned import PartitionedTable
 from matchlake.streaming.runner import drain_updates
+from matchlake.streaming.running_totals import RunningTotals, rows_so_far
 
 RECENT_GAMES = 20
 
@@ -20,7 +19,6 @@ _CARD = {
         "array<struct<game_date:date,match_id:string,participant_id:int,"
         "champion_id:bigint,summoner_name:string,won:boolean>>"
     ),
-    "last_batch_id": "bigint",
     "bucket": "int",
 }
 
@@ -29,7 +27,7 @@ class PlayerCards:
     """The stored cards, spread over ``buckets`` folders by account. That number must not change."""
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
-        self._table = PartitionedTable(spark, path, _CARD, "bucket")
+        self._cards = RunningTotals(spark, path, _CARD, ["puuid"], "bucket", _merge)
         self._buckets = buckets
 
     def read(self) -> DataFrame:
@@ -38,7 +36,7 @@ class PlayerCards:
         letters = F.transform(
             "recent.won", lambda won: F.when(won, "W").when(~won, "L").otherwise("?")
         )
-        return self._table.read().select(
+        return self._cards.read().select(
             "puuid",
             "games",
             "wins",
@@ -51,48 +49,28 @@ class PlayerCards:
 
     def update(self, participants: DataFrame, checkpoint: str) -> None:
         """Fold arriving player rows into the cards. Rows without a date are left out."""
-        games = (
-            participants.where(F.col("game_date").isNotNull())
-            .select("puuid", *_GAME)
-            .dropDuplicates(["match_id", "participant_id"])
-        )
-        drain_updates(games, checkpoint, self._add_games)
+        dated = participants.where(F.col("game_date").isNotNull()).select("puuid", *_GAME)
+        drain_updates(rows_so_far(dated).where("is_new"), checkpoint, self._add_games)
 
     def _add_games(self, games: DataFrame, batch_id: int) -> None:
-        """Merge one batch. A card remembers its last batch, so a repeated one is not added twice.
-
-        Counts and latest games are both reduced before the shuffle, so even the busiest account
-        brings only a few rows from each task.
-        """
+        """Counts and latest games are reduced in each task, even for the busiest account."""
         totals = games.groupBy("puuid").agg(
             F.count("*").alias("games"), F.count_if("won").alias("wins")
         )
         latest_first = [F.desc(name) for name in _PLAY_ORDER]
-        latest = top_per_group(games, ["puuid"], latest_first, RECENT_GAMES, "recency").select(
-            "puuid", F.array(F.struct(*_GAME)).alias("recent")
-        )
-        self._table.recover()
-        stored = self._table.read().join(totals.select("puuid"), "puuid", "left_semi")
-        merged_games = F.sort_array(F.flatten(F.collect_list("recent")), asc=False)
-        cards = (
-            stack(stored, totals, latest)
+        latest = (
+            top_per_group(games, ["puuid"], latest_first, RECENT_GAMES, "recency")
             .groupBy("puuid")
-            .agg(
-                F.sum("games").alias("games"),
-                F.sum("wins").alias("wins"),
-                F.slice(merged_games, 1, RECENT_GAMES).alias("recent"),
-                F.max("last_batch_id").alias("stored_batch_id"),
-            )
-            .where(~F.col("stored_batch_id").eqNullSafe(batch_id))
-            .withColumns(
-                {
-                    "last_batch_id": F.lit(batch_id).cast("bigint"),
-                    "bucket": F.pmod(F.hash("puuid"), F.lit(self._buckets)),
-                }
-            )
-            .persist()
+            .agg(F.collect_list(F.struct(*_GAME)).alias("recent"))
         )
-        try:
-            self._table.upsert(cards, ["puuid"])
-        finally:
-            cards.unpersist()
+        bucket = F.pmod(F.hash("puuid"), F.lit(self._buckets))
+        self._cards.add(totals.join(latest, "puuid").withColumn("bucket", bucket), batch_id)
+
+
+def _merge(players: GroupedData) -> DataFrame:
+    latest_first = F.sort_array(F.flatten(F.collect_list("recent")), asc=False)
+    return players.agg(
+        F.sum("games").alias("games"),
+        F.sum("wins").alias("wins"),
+        F.slice(latest_first, 1, RECENT_GAMES).alias("recent"),
+    )

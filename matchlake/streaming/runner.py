@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from matchlake.session import is_local, session_settings
 from matchlake.sources.filesystem import FileSystem
-from matchlake.sources.partitioned import PartitionedTable, write_partitioned
+from matchlake.sources.partitioned import PartitionedTable, rows_of_groups, write_partitioned
 from matchlake.sources.schemas import Columns, ddl
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -88,9 +88,11 @@ class AppendedTable:
     def read(self) -> DataFrame:
         return self._table.read().drop("batch_id")
 
-    def of(self, batch_id: int) -> DataFrame:
-        """What one batch appended."""
-        return self._table.read().where(F.col("batch_id") == batch_id).drop("batch_id")
+    def touched_by(self, batch_id: int, key: str) -> DataFrame:
+        """The rows, from any batch, of the keys that one batch appended."""
+        rows = self._table.read()
+        keys = rows.where(F.col("batch_id") == batch_id).select(key).distinct()
+        return rows_of_groups(rows, keys, "batch_id").drop("batch_id")
 
     def before(self, batch_id: int) -> DataFrame:
         """What earlier batches appended, without any leftovers of a first try at this one."""

@@ -68,7 +68,7 @@ def _service_tables(dice: _Dice) -> dict[str, list]:
         for account in [*ACCOUNTS[2:], "", " ", "unlisted"]
         for match_id in dice.sample(MATCH_IDS, dice.choice([1, 2, 4, 40, 80]))
     ]
-    names = ["Ana", "ana", " Ana", "Zoé", "Zoé", ""]
+    names = ["Ana", "ana", " Ana", "Zo\u00e9", "Zoe\u0301", ""]
     return {
         "ladder_entries": dice.with_repeats(ladder),
         "match_history": dice.with_repeats(history),
@@ -100,7 +100,7 @@ def _raw_tables(dice: _Dice) -> dict[str, list]:
     return {
         "bronze_matches": bronze,
         "bronze_run_copies": [
-            (f"copy-{dice.random()}", key, "run", dice.arrival(), payload) for key, payload in copies
+            (f"copy-{dice.random()}", key, "run", dice.arrival(), text) for key, text in copies
         ],
         "run_manifests": [
             {
@@ -128,7 +128,7 @@ def _payload(dice: _Dice, match_id: str) -> str:
             participantId=dice.mostly(place, None, 1, rate=0.01),
             puuid=dice.mostly(dice.choice(ACCOUNTS), None, " ", " p1 ", "\tp1", rate=0.02),
             championId=number(dice.randint(1, 4)),
-            championName=dice.mostly("Kappa", "kappa", " Kappa ", "Kappa ", "", rate=0.03),
+            championName=dice.mostly("Kappa", "kappa", " Kappa ", "K\u00a0", "", rate=0.03),
             win=dice.mostly(place <= 5, None, "true", "false"),
             deaths=number(dice.choice([0, 3, 8])),
             assists=number(dice.randint(0, 9)),
@@ -201,7 +201,7 @@ def _warehouse_tables(dice: _Dice) -> dict[str, list]:
             changes |= {
                 "participant_id": dice.mostly(place, None) if place == 2 else place,
                 "puuid": dice.mostly(ACCOUNTS[place + dice.choice([0, 0, 11])], "BOT", rate=0.33),
-                "champion_name": dice.choice(["Kappa", "Kappa", "kappa", "Kappa "]),
+                "champion_name": dice.choice(["Kappa", "Kappa", "kappa", "Kappa\u00a0"]),
                 "kills": dice.mostly(dice.randint(0, 3), LARGEST_INT, rate=0.01),
                 "deaths": dice.choice([0, 0, 3, 8]),
                 "loaded_at": created + timedelta(hours=dice.mostly(2, 30, 700, rate=0.1)),

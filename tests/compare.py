@@ -46,7 +46,7 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 
 def assert_same_result(frame: DataFrame, expected: pa.Table) -> None:
-    """Names, types and rows must agree. Row order is free and doubles may differ in the last bits."""
+    """Names, types and rows must agree. Row order and the last bits of doubles are free."""
     actual = frame.toArrow()
     assert _signature(actual) == _signature(expected)
     assert actual.num_rows == expected.num_rows

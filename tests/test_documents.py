@@ -43,11 +43,11 @@ def test_a_bad_number_spoils_nothing_but_itself(spark):
 
 
 def test_identifiers_lose_plain_spaces_only(spark):
-    player = entry(1, puuid=" \tp ", championName=" Kappa  ", summonerName=" N ", win="true")
+    player = entry(1, puuid=" \tp ", championName=" Kappa\u00a0 ", summonerName=" N ", win="true")
     parsed = parse_documents(raw(spark, document(" M1 ", gameMode=" X ", participants=[player])))
     columns = ("match_id", "game_mode", "puuid", "champion_name", "summoner_name", "won")
     assert rows_of(player_entries(parsed), *columns) == [
-        ("M1", " X ", "\tp", "Kappa ", " N ", True)
+        ("M1", " X ", "\tp", "Kappa\u00a0", " N ", True)
     ]
 
 

@@ -43,7 +43,7 @@ def test_damage_quantiles_lie_within_their_rank_error(spark, awkward_dir):
         FROM (SELECT DISTINCT * FROM warehouse_participants)
         WHERE champion_id IS NOT NULL AND damage_to_champions IS NOT NULL
           AND game_duration_seconds > 0 GROUP BY ALL"""
-    groups = {(version, champion): rates for version, champion, rates in sql_rows(awkward_dir, exact)}
+    groups = {row[:2]: row[2] for row in sql_rows(awkward_dir, exact)}
     result = rows_of(approx_damage_quantiles(spark, awkward_dir))
     assert {row[:2]: row[2] for row in result} == {key: len(rates) for key, rates in groups.items()}
     for version, champion, games, *estimated in result:

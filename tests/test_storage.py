@@ -73,16 +73,15 @@ def test_a_rename_notices_a_target_that_appears_at_the_last_moment(spark, tmp_pa
 
 def test_a_rewrite_that_stopped_halfway_loses_no_rows(spark, tmp_path):
     stored = PartitionedTable(spark, str(tmp_path / "table"), DATED_PAIR)
-    stored.write(frame(spark, DATED_PAIR, [("stays", 1, day(0)), (None, 1, day(0))]))
+    stored.write(frame(spark, DATED_PAIR, [("stays", 1, day(0)), ("goes", 1, None)]))
     with stopped_at(PartitionedTable, "overwrite_partitions"):
-        stored.upsert(frame(spark, DATED_PAIR, [(None, 2, day(0))]), ["key"])
+        stored.rewrite(stored.read_for_update().where("key = 'stays'"), may_empty=[None])
     # The worst moment: the old folder is gone and the new one is not there yet.
     for path in (tmp_path / "table" / f"game_date={day(0)}").iterdir():
         path.unlink()
 
-    stored.upsert(frame(spark, DATED_PAIR, [("later", 3, day(0))]), ["key"])
-    stored.recover()
-    assert rows_of(stored.read(), "key", "value") == [(None, 2), ("later", 3), ("stays", 1)]
+    stored.rewrite(stored.read_for_update().replace(1, 2))
+    assert rows_of(stored.read_for_update()) == [("stays", 2, day(0))]
 
 
 def test_a_lease_is_exclusive_while_it_is_renewed(spark, tmp_path):

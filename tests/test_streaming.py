@@ -5,12 +5,15 @@ from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from matchlake.plans.transform import SilverTables
 from matchlake.sources import schemas
 from matchlake.sources.partitioned import PartitionedTable
 from matchlake.sources.raw_store import CreateOnlyTable, RawStore
-from matchlake.streaming import aggregates, documents, whole_matches
+from matchlake.streaming import documents, whole_matches
+from matchlake.streaming.live_gold import LiveGold
+from matchlake.streaming.match_volume import MatchVolume
 from matchlake.streaming.player_cards import PlayerCards
 from matchlake.streaming.quality_gate import QualityGate
 from matchlake.streaming.runner import AppendedTable, read_arrivals
@@ -92,11 +95,11 @@ def test_later_copies_complete_move_and_withdraw_matches(spark, tmp_path, copies
 
 
 def test_gold_counts_rows_and_matches_once_across_batches(spark, tmp_path, seats, progress):
-    table = PartitionedTable(spark, str(tmp_path / "gold"), schemas.GOLD_CHAMPION_PERFORMANCE)
-    run = partial(aggregates.update_gold, seats.stream, table, progress)
+    table = LiveGold(spark, str(tmp_path / "gold"))
+    run = partial(table.update, seats.stream, progress)
     same = {"champion_id": None, "champion_name": "Kappa", "game_date": None}
     seats.deliver(seat("M1", 1, **same, participant_id=None))
-    with stopped_at(PartitionedTable, "upsert", after=True):
+    with stopped_at(PartitionedTable, "rewrite", after=True):
         run()
     seats.deliver(
         seat("M1", 1, **same, participant_id=None), seat("M1", 6, **same), seat("M2", 1, **same)
@@ -106,8 +109,8 @@ def test_gold_counts_rows_and_matches_once_across_batches(spark, tmp_path, seats
 
 
 def test_a_late_match_reopens_its_windows(spark, tmp_path, headers, progress):
-    table = aggregates.match_volume_table(spark, str(tmp_path / "windows"))
-    run = partial(aggregates.update_match_volume, headers.stream, table, progress)
+    table = MatchVolume(spark, str(tmp_path / "windows"))
+    run = partial(table.update, headers.stream, progress)
     next_year = NOON + timedelta(days=365)
     headers.deliver(match_row("M1"), match_row("M2", game_created_at=next_year))
     run()
@@ -115,6 +118,9 @@ def test_a_late_match_reopens_its_windows(spark, tmp_path, headers, progress):
     run()
     assert rows_of(table.read(), "matches", "late_matches") == [(1, 0)] * 3 + [(2, 1)] * 3
 
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        table.update(headers.stream, str(tmp_path / "other"))
+
 
 def test_a_whole_match_is_released_exactly_once(spark, tmp_path, headers, seats, progress):
     table = whole_matches.whole_match_table(spark, str(tmp_path / "whole"))
@@ -137,7 +143,7 @@ def test_a_late_game_takes_its_proper_place_on_the_card(spark, tmp_path, seats,
     cards = PlayerCards(spark, str(tmp_path / "cards"))
     latest = seat("M3", 1, game_date=day(3), summoner_name=None)
     seats.deliver(seat("M1", 1, won=None), latest)
-    with stopped_at(PartitionedTable, "upsert", after=True):
+    with stopped_at(PartitionedTable, "rewrite", after=True):
         cards.update(seats.stream, progress)
     seats.deliver(seat("M2", 1, game_date=day(1), won=False), latest)
     cards.update(seats.stream, progress)
