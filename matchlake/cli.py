@@ -7,7 +7,7 @@ import sys
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.errors import IngestionError, JobError
@@ -20,10 +20,11 @@ from matchlake.plans.transform import SilverTables
 from matchlake.queries.index import all_queries
 from matchlake.session import build_session
 from matchlake.sources import catalog, schemas
+from matchlake.sources.filesystem import FileSystem
 from matchlake.sources.partitioned import WRITE_MODES, PartitionedTable
 from matchlake.sources.raw_input import read_raw_input
 from matchlake.sources.raw_store import RawStore
-from matchlake.sources.tables import read_parquet, read_table
+from matchlake.sources.tables import read_parquet, read_table, single_row
 from matchlake.streaming import documents, whole_matches
 from matchlake.streaming.live_gold import LiveGold
 from matchlake.streaming.match_volume import MatchVolume
@@ -61,11 +62,16 @@ def _ingest_ladder(spark: SparkSession, args: Arguments) -> None:
 
 
 def _ingest_players(spark: SparkSession, args: Arguments) -> None:
-    """Store the latest matches of the players named in player_requests, as this run's copies."""
+    """Store the latest matches of one player, or of all in player_requests, as run copies."""
     service, store = MatchService.read(spark, args.data), _store(spark, args)
-    requests = read_table(spark, args.data, "player_requests")
+    if args.player:
+        game_name, tag_line = args.player
+        request = {"game_name": game_name, "tag_line": tag_line, "match_count": args.count}
+        requests = single_row(spark, request, schemas.ddl(schemas.PLAYER_REQUESTS))
+    else:
+        requests = read_table(spark, args.data, "player_requests")
     outcome = ingest.ingest_players(service, requests, store, _run(args, suffix=""))
-    by_status = dict(outcome.groupBy("status").count().collect())
+    by_status = _counts(outcome, "status")
     _print(by_status)
     if set(by_status) - {"stored"}:
         outcome.where(F.col("status") != "stored").select("request_id", "match_id", "status").show()
@@ -76,7 +82,7 @@ def _merge_copies(spark: SparkSession, args: Arguments) -> None:
     """Move run-scoped copies into the create-only store."""
     copies = read_parquet(spark, args.input, schemas.BRONZE_RUN_COPIES)
     verdicts = run_copies.merge_run_copies(copies, _store(spark, args))
-    _print(dict(verdicts.groupBy("verdict").count().collect()))
+    _print(_counts(verdicts, "verdict"))
 
 
 def _expire_copies(spark: SparkSession, args: Arguments) -> None:
@@ -93,10 +99,25 @@ def _transform(spark: SparkSession, args: Arguments) -> None:
     _print(transform.bronze_to_silver(raw, tables, args.mode))
 
 
+def _teams(spark: SparkSession, args: Arguments) -> None:
+    """Build the silver table of teams, with their bans and objectives."""
+    raw, tables = read_raw_input(spark, args.input), SilverTables(spark, args.output)
+    transform.write_teams(raw, tables, args.mode)
+    _print({"silver_teams": tables.teams.read().count()})
+
+
+def _quarantine(spark: SparkSession, args: Arguments) -> None:
+    """Write the documents and player entries that silver rejects, with the reasons."""
+    raw = read_raw_input(spark, args.input)
+    documents_path, entries_path = f"{args.output}/documents", f"{args.output}/participants"
+    _print(_counts(transform.quarantine_documents(raw, documents_path, args.mode), "reason"))
+    _print(_counts(transform.quarantine_entries(raw, entries_path, args.mode), "reason"))
+
+
 def _upsert(spark: SparkSession, args: Arguments) -> None:
     """Merge newly fetched documents into existing silver tables."""
     raw, tables = read_raw_input(spark, args.input), SilverTables(spark, args.output)
-    _print(dict(transform.upsert_silver(raw, tables).groupBy("action").count().collect()))
+    _print(_counts(transform.upsert_silver(raw, tables), "action"))
 
 
 def _load(spark: SparkSession, args: Arguments) -> None:
@@ -121,7 +142,7 @@ def _refresh_gold(spark: SparkSession, args: Arguments) -> None:
     participants = read_parquet(spark, args.input, schemas.WAREHOUSE_PARTICIPANTS)
     table = PartitionedTable(spark, args.output, schemas.GOLD_CHAMPION_PERFORMANCE)
     actions = publish.refresh_gold(participants, table, args.since)
-    _print(dict(actions.groupBy("refresh_action").count().collect()))
+    _print(_counts(actions, "refresh_action"))
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
@@ -175,9 +196,24 @@ def _stream_gate(spark: SparkSession, args: Arguments) -> None:
     QualityGate(spark, args.output).admit(players, args.checkpoint)
 
 
+def _sql(spark: SparkSession, args: Arguments) -> None:
+    """Answer a SQL question about the silver and gold tables in a folder."""
+    transform.load_tables(SilverTables(spark, args.input).by_name())
+    gold = f"{args.input}/{catalog.GOLD_TABLE}"
+    if FileSystem(spark, gold).exists(gold):
+        spark.read.parquet(gold).createOrReplaceTempView(catalog.GOLD_TABLE)
+    try:
+        _deliver(spark.sql(args.statement), args)
+    finally:
+        spark.catalog.dropTempView(catalog.GOLD_TABLE)
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query over the input tables and show or save its result."""
-    result = all_queries()[args.name](spark, args.data)
+    _deliver(all_queries()[args.name](spark, args.data), args)
+
+
+def _deliver(result: DataFrame, args: Arguments) -> None:
     if args.save:
         result.write.parquet(args.save, args.mode)
     else:
@@ -213,6 +249,11 @@ def _run(args: Arguments, suffix: str | None = None) -> Run:
     return run
 
 
+def _counts(frame: DataFrame, outcome: str) -> dict[str, int]:
+    """Rows per value of a column that names one of a few outcomes."""
+    return dict(sorted(frame.groupBy(outcome).count().collect()))
+
+
 def _print(figures: Mapping[str, object]) -> None:
     print(", ".join(f"{name}={value}" for name, value in figures.items()), flush=True)
 
@@ -224,6 +265,7 @@ def _instant(text: str) -> datetime:
 
 _OPTIONS = {
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "statement": {"help": "a Spark SQL query"},
     "--data": {"required": True, "help": "folder of the input tables"},
     "--input": {"required": True, "help": "file or folder to read"},
     "--output": {"required": True, "help": "folder to write"},
@@ -236,10 +278,12 @@ _OPTIONS = {
     "--since": {"required": True, "type": _instant, "help": "when gold was last built"},
     "--clock": {"type": _instant, "help": "the time of the run, ISO 8601 (default: now)"},
     "--resume": {"type": Run, "metavar": "RUN_ID", "help": "finish a run that was stopped"},
-    "--ladder": {"default": WHOLE_LADDER.queue_type},
-    "--tier": {},
-    "--division": {},
-    "--page": {"type": int},
+    "--player": {"nargs": 2, "metavar": ("NAME", "TAG"), "help": "one player's public name"},
+    "--count": {"type": int, "help": "how many of that player's matches, 1 to 5 (default: 3)"},
+    "--ladder": {"default": WHOLE_LADDER.queue_type, "help": "default: %(default)s"},
+    "--tier": {"help": "default: %(default)s"},
+    "--division": {"help": "default: %(default)s"},
+    "--page": {"type": int, "help": "default: %(default)s"},
     "--player-count": {"type": int, "default": DEFAULT_COHORT.player_count},
     "--matches-per-player": {"type": int, "default": DEFAULT_COHORT.matches_per_player},
 }
@@ -263,10 +307,12 @@ def _parser() -> argparse.ArgumentParser:
 
     add("ingest-cohort", _ingest_cohort, *run, *ladder, "--player-count", **daily)
     add("ingest-ladder", _ingest_ladder, *run, *ladder)
-    add("ingest-players", _ingest_players, *run)
+    add("ingest-players", _ingest_players, *run, "--player", "--count")
     add("merge-copies", _merge_copies, "--input", *store)
     add("expire-copies", _expire_copies, *in_out, "--clock")
     add("transform", _transform, *in_out, "--mode")
+    add("teams", _teams, *in_out, "--mode")
+    add("quarantine", _quarantine, *in_out, "--mode")
     add("upsert", _upsert, *in_out)
     add("load", _load, "--input")
     add("gold", _gold, *in_out)
@@ -279,5 +325,6 @@ def _parser() -> argparse.ArgumentParser:
     add("stream-rosters", _stream_rosters, *in_out, "--matches", "--checkpoint")
     add("stream-cards", _stream_cards, *in_out, "--checkpoint")
     add("stream-gate", _stream_gate, *in_out, "--checkpoint")
+    add("sql", _sql, "statement", "--input", "--save", "--mode")
     add("query", _query, "name", "--data", "--save", "--mode")
     return parser

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matchlake.errors import OutputExistsError
 from matchlake.operators.joins import stack
-from matchlake.session import session_settings
+from matchlake.session import is_local, session_settings
 from matchlake.sources.filesystem import FileSystem
 from matchlake.sources.schemas import Columns, ddl
 from matchlake.sources.scratch import checkpoint
@@ -20,6 +20,8 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # A small write spends its time opening files, so its folders should not be left to one task.
 _PARALLEL_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# Listing folders in a Spark job pays off only if there are other machines to do it.
+_LIST_WITHOUT_JOB = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
 
 
 def write_partitioned(
@@ -92,7 +94,8 @@ class PartitionedTable:
         if not self.exists():
             return empty_table(self.spark, self.columns)
         reader = self.spark.read.schema(ddl(self.columns)).option("pathGlobFilter", "*.parquet")
-        return reader.parquet(self.path).select(*self.columns)
+        with session_settings(self.spark, _LIST_WITHOUT_JOB if is_local(self.spark) else {}):
+            return reader.parquet(self.path).select(*self.columns)
 
     def check_writable(self, mode: str) -> None:
         """Refuse an unknown mode, and an existing table unless it may be overwritten."""

@@ -60,8 +60,9 @@ def test_a_refresh_survives_a_stop_and_fails_on_bad_data(spark, run, data):
     with stopped_at(refresh, "load_tables"):
         run(*command, "--player-count", 1)
     assert run(*command, "--player-count", 1)[0] == 0
-    gold = spark.sql("SELECT player_games, win_rate FROM gold_champion_performance")
-    assert rows_of(gold) == [(1, 0.0)] * 5 + [(1, 1.0)] * 5
+    question = "SELECT player_games, win_rate FROM gold_champion_performance"
+    assert rows_of(spark.sql(question)) == [(1, 0.0)] * 5 + [(1, 1.0)] * 5
+    assert run("sql", "--input", data / "lake", question)[1].count("|1.0") == 5
 
     status, printed = run(*command)
     assert status == 1 and "silver_participants.not_null_won (1)" in printed
@@ -70,8 +71,17 @@ def test_a_refresh_survives_a_stop_and_fails_on_bad_data(spark, run, data):
 
 
 def test_requests_that_cannot_be_served_are_reported(run, data):
-    status, printed = run("ingest-players", "--data", data, "--store", data / "raw")
-    assert status == 1 and "stored=1" in printed and "unknown_account=1" in printed
+    command = ("ingest-players", "--data", data, "--store", data / "raw")
+    status, printed = run(*command)
+    assert status == 1 and "stored=1, unknown_account=1" in printed
+    assert run(*command, "--player", "Ann", "T")[0] == 0
+
+
+def test_repeating_a_scheduled_command_is_the_same_run(run, data):
+    command = ("ingest-cohort", "--data", data, "--store", data / "raw", "--clock", "2026-02-02")
+    status, printed = run(*command)
+    assert status == 0 and "uploaded_new=2" in printed
+    assert run(*command) == (0, printed)
 
 
 def test_a_query_can_be_saved(spark, run, awkward_dir, tmp_path):
