@@ -2,61 +2,111 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.game import MAX_SEATS
 from matchlake.operators.graph import connected_components
-from matchlake.operators.joins import lookup
+from matchlake.operators.joins import lookup, stack
 from matchlake.operators.rosters import combinations, rosters
 from matchlake.sources.scratch import materialize
 
+_PAIR = ("puuid_a", "puuid_b")
+# Pairs and activity ask for the same rosters, so that Spark shuffles them only once.
+_SEAT = ("puuid", "team_id", "won")
+
 
 def duos(
     participants: DataFrame, min_matches: int = 5, min_share: Fraction = Fraction(1, 5)
 ) -> DataFrame:
-    """Teammates in at least ``min_matches`` matches and ``min_share`` of the less active one's.
-
-    Pairs come from the few seats of each match and never from joining a player's matches, so the
-    work grows in step with the number of matches however active one account is.
-    """
-    matches = rosters(participants, "puuid", "team_id", "won")
-    activity = (
-        matches.select(F.explode(F.array_distinct("seats.puuid")).alias("puuid"))
-        .groupBy("puuid")
-        .count()
-        .where(F.col("count") >= min_matches)
-    )
-    one, other = F.col("one"), F.col("other")
+    """Teammates in at least ``min_matches`` matches and ``min_share`` of the less active one's."""
     together = F.col("matches_together")
     pairs = (
-        combinations(matches, "seats", "one", "other")
-        .where((one["team_id"] == other["team_id"]) & (one["puuid"] != other["puuid"]))
-        .groupBy(
-            "match_id",
-            F.least(one["puuid"], other["puuid"]).alias("puuid_a"),
-            F.greatest(one["puuid"], other["puuid"]).alias("puuid_b"),
-        )
-        .agg(F.bool_or(one["won"] & other["won"]).alias("won"))
-        .groupBy("puuid_a", "puuid_b")
+        _meetings(participants, min_matches)
+        .groupBy(*_PAIR)
         .agg(F.count("*").alias("matches_together"), F.count_if("won").alias("wins_together"))
         .where(together >= min_matches)
     )
+    activity = (
+        rosters(participants, *_SEAT)
+        .select(F.explode(F.array_distinct("seats.puuid")).alias("puuid"))
+        .groupBy("puuid")
+        .count()
+    )
     for side in "ab":
         pairs = lookup(pairs, activity.toDF(f"puuid_{side}", f"matches_{side}"), [f"puuid_{side}"])
     fewer = F.least("matches_a", "matches_b")
     return pairs.where(together * min_share.denominator >= fewer * min_share.numerator).select(
-        "puuid_a", "puuid_b", "matches_together", "matches_a", "matches_b", "wins_together"
+        *_PAIR, "matches_together", "matches_a", "matches_b", "wins_together"
     )
 
 
 def groups(pairs: DataFrame) -> DataFrame:
     """The circles that chains of duos form, each named after its lowest puuid."""
-    edges = materialize(pairs.select("puuid_a", "puuid_b"), "duos")
+    edges = materialize(pairs.select(*_PAIR), "duos")
     members = connected_components(edges).toDF("puuid", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     partners = (
-        edges.select(F.explode(F.array("puuid_a", "puuid_b")).alias("puuid"))
+        edges.select(F.explode(F.array(*_PAIR)).alias("puuid"))
         .groupBy("puuid")
         .agg(F.count("*").alias("partners"))
     )
     return lookup(members, sizes, ["group_id"]).join(partners, "puuid")
+
+
+def _meetings(participants: DataFrame, min_matches: int) -> DataFrame:
+    """One row per match and pair of teammates, at least for pairs that can reach ``min_matches``.
+
+    Pairs are listed only in matches that are checked to have no more than the game's seats, so
+    the work grows in step with the matches however active one account is.
+    """
+    unusual = participants.where(~F.col("participant_id").between(1, MAX_SEATS))
+    if unusual.isEmpty():
+        return _seat_pairs(participants)
+    oversized = unusual.select("match_id").distinct()
+    regular = _seat_pairs(lookup(participants, oversized, ["match_id"], "left_anti"))
+    rest = lookup(participants, oversized, ["match_id"], "left_semi")
+    return stack(regular, _oversized_meetings(rest, regular.select(*_PAIR), min_matches))
+
+
+def _seat_pairs(participants: DataFrame) -> DataFrame:
+    one, other = F.col("one"), F.col("other")
+    return (
+        combinations(rosters(participants, *_SEAT), "seats", "one", "other")
+        .where((one["team_id"] == other["team_id"]) & (one["puuid"] != other["puuid"]))
+        .groupBy(
+            "match_id",
+            F.least(one["puuid"], other["puuid"]).alias("puuid_a"),
+            F.greatest(one["puuid"], other["puuid"]).alias("puuid_b"),
+        )
+        .agg(_both_won(one["won"], other["won"]))
+    )
+
+
+def _oversized_meetings(rows: DataFrame, known_pairs: DataFrame, min_matches: int) -> DataFrame:
+    """Meetings in matches of any size, found by looking up the pairs that could matter.
+
+    Such a pair has either met in a regular match too, or both are in enough oversized ones.
+    """
+    team = ["match_id", "team_id"]
+    members = rows.dropna(subset=["team_id"]).groupBy(*team, "puuid").agg(F.bool_or("won"))
+    members = materialize(members.toDF(*team, "puuid", "won"), "oversized-teams")
+
+    def side(frame: DataFrame, name: str) -> DataFrame:
+        return frame.toDF(*team, f"puuid_{name}", f"won_{name}")
+
+    often_there = members.groupBy("puuid").count().where(F.col("count") >= min_matches)
+    regulars = lookup(members, often_there, ["puuid"], "left_semi")
+    own_pairs = side(regulars, "a").join(side(regulars, "b"), team).where("puuid_a < puuid_b")
+    return (
+        stack(known_pairs, own_pairs.select(*_PAIR))
+        .distinct()
+        .join(side(members, "a"), "puuid_a")
+        .join(side(members, "b"), [*team, "puuid_b"])
+        .groupBy("match_id", *_PAIR)
+        .agg(_both_won(F.col("won_a"), F.col("won_b")))
+    )
+
+
+def _both_won(one: Column, other: Column) -> Column:
+    return F.bool_or(one & other).alias("won")

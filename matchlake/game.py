@@ -11,6 +11,9 @@ FIRST_TEAM = 100
 SECOND_TEAM = 200
 POSITIONS = ("TOP", "JUNGLE", "MIDDLE", "BOTTOM", "UTILITY")
 
+# Seats are numbered from 1, and no mode has more than this.
+MAX_SEATS = 16
+
 OBJECTIVES = ("baron", "dragon", "tower")
 
 # The account id that all computer players share.

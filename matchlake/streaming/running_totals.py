@@ -24,15 +24,24 @@ def rows_so_far(stream: DataFrame) -> DataFrame:
     In a stream ``current_timestamp`` is the time of the batch, so it marks what came with it.
     """
     row = F.struct(*[name for name in stream.columns if name != "match_id"]).alias("row")
-    earlier = F.filter("sightings", lambda sighting: sighting["batch_time"] != F.col("now"))
+    marked = F.transform(
+        "sightings",
+        lambda sighting: F.struct(
+            sighting["row"].alias("row"), (sighting["batch_time"] == F.col("now")).alias("is_new")
+        ),
+    )
+    # Sorted, a row's earlier sightings come before the one from this batch.
+    first_sightings = F.filter(
+        "marked", lambda item, index: ~item["row"].eqNullSafe(F.get("marked", index - 1)["row"])
+    )
     return (
         stream.withColumn("batch_time", F.current_timestamp())
         .groupBy("match_id")
         .agg(F.collect_set(F.struct(row, "batch_time")).alias("sightings"))
         .withColumn("now", F.current_timestamp())
-        .withColumn("earlier", earlier["row"])
-        .select("match_id", "earlier", F.explode(F.array_distinct("sightings.row")).alias("row"))
-        .select("match_id", "row.*", (~F.array_contains("earlier", F.col("row"))).alias("is_new"))
+        .withColumn("marked", F.sort_array(marked))
+        .select("match_id", F.inline(first_sightings))
+        .select("match_id", "row.*", "is_new")
     )
 
 

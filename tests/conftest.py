@@ -5,6 +5,7 @@ import pytest
 
 from matchlake.session import build_session, session_settings
 from tests.awkward_tables import write_awkward_tables
+from tests.compare import MANY_SLICES
 
 
 @pytest.fixture(scope="session")
@@ -43,10 +44,5 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture
 def many_slices(spark):
-    """Keep small shuffles in many partitions, so that groups are cut as they would be at scale."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "37",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, MANY_SLICES):
         yield

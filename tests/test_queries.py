@@ -1,20 +1,21 @@
-"""Every query that has a DuckDB statement beside it must return the same table."""
+"""Every query that has a DuckDB statement beside it must return the same table.
+
+Small Spark jobs mostly wait on planning, so the cases run side by side, each in a session and a
+database of its own.
+"""
+
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from matchlake.queries.index import all_queries
-from tests.compare import assert_same_result, run_sql, sql_of
+from matchlake.session import session_settings
+from tests.compare import MANY_SLICES, assert_same_result, run_sql, sql_of
 
 WITH_SQL = {name: query for name, query in all_queries().items() if sql_of(query)}
 
-MAIN_JOBS = [
-    "ingest_ladder",
-    "silver_participants",
-    "gold_champion_performance",
-    "top_win_rate",
-    "document_schema_drift",
-]
-SLICED = [
+ALSO_IN_MANY_SLICES = [
     "player_recent_form",
     "player_streaks",
     "player_name_history",
@@ -22,25 +23,41 @@ SLICED = [
     "performance_percentiles",
     "pending_downloads",
 ]
+ALSO_ON_THE_SAMPLE = [
+    "ingest_ladder",
+    "silver_participants",
+    "gold_champion_performance",
+    "top_win_rate",
+    "document_schema_drift",
+]
+CASES = [
+    *[(name, "awkward") for name in WITH_SQL],
+    *[(name, "sliced") for name in ALSO_IN_MANY_SLICES],
+    *[(name, "sample") for name in ALSO_ON_THE_SAMPLE],
+]
 
 
-def check(spark, name, data_dir):
-    query = WITH_SQL[name]
-    expected = run_sql(data_dir, sql_of(query))
-    assert expected.num_rows > 0
-    assert_same_result(query(spark, data_dir), expected)
-
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir, sample_dir):
+    """A running comparison for each case that was selected."""
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+    def compare(name, tables):
+        data_dir = sample_dir(0.01) if tables == "sample" else awkward_dir
+        expected = run_sql(data_dir, sql_of(WITH_SQL[name]))
+        assert expected.num_rows > 0
 
+        session, database = spark.newSession(), f"case_{uuid.uuid4().hex}"
+        session.sql(f"CREATE DATABASE {database}")
+        session.catalog.setCurrentDatabase(database)
+        with session_settings(session, MANY_SLICES if tables == "sliced" else {}):
+            assert_same_result(WITH_SQL[name](session, data_dir), expected)
 
-@pytest.mark.parametrize("name", SLICED)
-def test_with_groups_cut_into_many_slices(spark, awkward_dir, many_slices, name):
-    check(spark, name, awkward_dir)
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", MAIN_JOBS)
-def test_on_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir(0.01))
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_query_equals_its_statement(comparisons, request, name, tables):
+    comparisons[request.node.name].result()
