@@ -1 +1,4 @@
-"""Ratings, predictions and groupings learned from the silver tables."""
+"""Ratings, predictions and groupings learned from the silver tables.
+
+Each training run is given a new folder: a saved model or quality report is never overwritten.
+"""

@@ -44,7 +44,7 @@ class ChurnModel:
         return cls(LogisticRegressionModel.load(path))
 
     def save(self, path: str) -> None:
-        self.regression.write().overwrite().save(path)
+        self.regression.save(path)
 
     def predict(self, snapshots: DataFrame) -> DataFrame:
         """Add each player's ``churn_probability``."""

@@ -62,7 +62,7 @@ class DraftModel:
         return cls(*spark.read.schema(_STORED_MODEL).parquet(path).first())
 
     def save(self, spark: SparkSession, path: str) -> None:
-        single_row(spark, vars(self), _STORED_MODEL).write.parquet(path, "overwrite")
+        single_row(spark, vars(self), _STORED_MODEL).write.parquet(path)
 
     def effect(self, champion_id: Column) -> Column:
         """A champion's effect; zero for one that the model has not seen."""

@@ -27,4 +27,4 @@ def report_quality(spark: SparkSession, quality: Quality, path: str) -> None:
     """Log the figures and store them as one JSON record."""
     log.info("Held-out quality at %s: %s", path, quality)
     record = spark.range(0, 1, numPartitions=1).select(F.lit(json.dumps(quality)))
-    record.write.mode("overwrite").text(path)
+    record.write.text(path)

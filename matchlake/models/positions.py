@@ -19,6 +19,7 @@ from matchlake.models.evaluation import report_quality
 from matchlake.operators.joins import lookup
 from matchlake.operators.rosters import distinct_matches, is_full_length, seats_in
 from matchlake.sources.scratch import checkpoint
+from matchlake.sources.tables import write_and_read
 
 STATISTICS = (*STYLE_STATISTICS, "gold_earned")
 
@@ -50,8 +51,7 @@ class PositionModel:
             .groupBy("champion_id", "known_position")
             .agg(F.count("*").alias("games"), *moments)
         )
-        totals.write.parquet(path, "overwrite")
-        return cls.load(labelled.sparkSession, path)
+        return cls(write_and_read(totals, path))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:

@@ -151,8 +151,8 @@ def resolve_accounts(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     return lookup(requests, directory, name, "left")
 
 
-def requested_matches(requests: DataFrame, accounts: DataFrame, history: DataFrame) -> DataFrame:
-    """One row per request and wanted match of any queue, or one row with its ``problem``."""
+def requested_matches(requests: DataFrame, history: DataFrame) -> DataFrame:
+    """One row per resolved request and wanted match of any queue, or one with its ``problem``."""
     lists = (
         recent_matches(history, MAX_REQUESTED_MATCHES)
         .groupBy("puuid")
@@ -165,7 +165,7 @@ def requested_matches(requests: DataFrame, accounts: DataFrame, history: DataFra
         .when(F.isnull("latest"), "no_matches")
     )
     wanted = F.when(problem.isNull(), F.slice("latest", 1, count))
-    return lookup(resolve_accounts(requests, accounts), lists, ["puuid"], "left").select(
+    return lookup(requests, lists, ["puuid"], "left").select(
         "request_id", F.explode_outer(wanted).alias("match_id"), "puuid", problem.alias("problem")
     )
 

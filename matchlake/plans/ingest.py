@@ -116,9 +116,9 @@ def ingest_players(
     Returns a ``status`` per request and match. A request that cannot be served has a single row
     without a match, whose status says why.
     """
-    wanted = materialize(
-        discovery.requested_matches(requests, service.accounts, service.history), "requested"
-    )
+    resolved = checkpoint(discovery.resolve_accounts(requests, service.accounts))
+    only_requested = key_filter(resolved.select("puuid"))
+    wanted = checkpoint(discovery.requested_matches(resolved, only_requested(service.history)))
     stored = land_run_copies(wanted, service.payloads, store, run).select(
         F.col("match_key").alias("match_id"),
         "object_name",
@@ -158,9 +158,11 @@ def land_matches(
 def land_run_copies(wanted: DataFrame, payloads: DataFrame, store: RawStore, run: Run) -> DataFrame:
     """Store and return this run's own copy of each wanted match, whatever earlier runs hold."""
     keys = wanted.select(F.col("match_id").alias("match_key")).distinct()
-    copies = run.stamp(keys.join(discovery.available_payloads(payloads), "match_key"))
-    store.run_copies.add(copies.withColumn("object_name", run_copy_object_name("match_key")))
-    return store.run_copies.read().where(F.col("run_id") == run.run_id)
+    available = key_filter(keys)(discovery.available_payloads(payloads))
+    copies = run.stamp(available.join(keys, "match_key", "left_semi"))
+    own_copies = store.run_copies.within(lambda rows: rows.where(F.col("run_id") == run.run_id))
+    own_copies.add(copies.withColumn("object_name", run_copy_object_name("match_key")))
+    return own_copies.read()
 
 
 def status_counts() -> list[Column]:

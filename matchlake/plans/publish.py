@@ -36,7 +36,7 @@ class QualityReport:
     def write_offenders(self, folder: str) -> None:
         """Write each failed test's rows to ``<folder>/<table>/<test>``."""
         for table, check in self.failures():
-            self.offenders[table, check].write.parquet(f"{folder}/{table}/{check}", "overwrite")
+            self.offenders[table, check].write.parquet(f"{folder}/{table}/{check}")
 
     def raise_on_failure(self) -> None:
         failed = [f"{table}.{check} ({rows})" for (table, check), rows in self.failures().items()]

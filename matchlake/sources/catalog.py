@@ -1,7 +1,10 @@
 """Named tables, which analysts reach with ``spark.table`` or SQL."""
 
-from pyspark.sql import DataFrame
+import json
 
+from pyspark.sql import DataFrame, SparkSession
+
+from matchlake.errors import OutputExistsError
 from matchlake.session import session_settings
 from matchlake.sources.filesystem import FileSystem
 from matchlake.sources.partitioned import PartitionedTable
@@ -34,6 +37,17 @@ def register_table(table: PartitionedTable, name: str) -> None:
         PARTITIONED BY (`{table.partition}`)
         LOCATION :location
     """
+    if _managed_location(spark, name) == location:
+        raise OutputExistsError(f"Replacing {name} would delete {location}, which it manages.")
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
     with session_settings(spark, {"spark.sql.hive.manageFilesourcePartitions": "false"}):
         spark.sql(create, {"name": name, "location": location})
+
+
+def _managed_location(spark: SparkSession, name: str) -> str | None:
+    """The folder that dropping the table would delete, if there is one."""
+    if not spark.catalog.tableExists(name) or spark.catalog.getTable(name).tableType != "MANAGED":
+        return None
+    details = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name}).first()[0]
+    location = json.loads(details)["location"]
+    return FileSystem(spark, location).qualify(location)

@@ -25,8 +25,8 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def write_and_read(frame: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` and return the stored rows."""
-    frame.write.parquet(path, "overwrite")
+    """Write a new table at ``path`` and return the stored rows."""
+    frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

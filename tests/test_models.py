@@ -129,8 +129,8 @@ def test_churn_is_predicted_without_seeing_the_future(season, sample_dir, tmp_pa
     assert area_under_roc(scored.churned, scored.churn_probability) >= 0.85
 
     past = season[0].where(F.col("game_date") < HOLDOUT_DATE)
-    churn.train_and_score(past, HOLDOUT_DATE, str(tmp_path))
-    blind = churn.ChurnModel.load(str(tmp_path / "model"))
+    churn.train_and_score(past, HOLDOUT_DATE, str(tmp_path / "blind"))
+    blind = churn.ChurnModel.load(str(tmp_path / "blind" / "model"))
     again = blind.predict(churn.activity_snapshots(past, HOLDOUT_DATE))
     assert dict(rows_of(again, "puuid", "churn_probability")) == approx(
         dict(zip(scored.puuid, scored.churn_probability))

@@ -98,3 +98,12 @@ def test_a_load_replaces_ignores_markers_and_needs_data(spark, tmp_path):
     with pytest.raises(NoDataError):
         load_tables({"never_loaded": folder, "loaded": empty})
     assert not spark.catalog.tableExists("never_loaded")
+
+
+def test_a_load_never_drops_the_table_that_owns_its_folder(spark):
+    columns = {"value": "int", "game_date": "date"}
+    frame(spark, columns, [(1, day(0))]).write.partitionBy("game_date").saveAsTable("owner")
+    folder = PartitionedTable(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/owner", columns)
+    with pytest.raises(OutputExistsError):
+        load_tables({"owner": folder})
+    assert rows_of(folder.read()) == [(1, day(0))]
