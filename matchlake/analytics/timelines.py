@@ -4,13 +4,19 @@ One account, that of the computer players, holds a large share of all rows. Its
 into slices like any other long one, so no task ever sorts all of it.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matchlake.functions import metrics
 from matchlake.game import LONGEST_GAME_SECONDS
-from matchlake.operators.ordering import SortedGroups, numbered, numbered_runs
+from matchlake.operators.ordering import Groups, SlicedGroups, WholeGroups, number_runs
 from matchlake.operators.rosters import distinct_matches, seats_in
+from matchlake.sources.scratch import materialize
+
+# An account with more rows than this is not left to a single task.
+LONG_TIMELINE = 50_000
 
 SESSION_BREAK_SECONDS = 1800
 
@@ -32,9 +38,8 @@ def recent_form(participants: DataFrame, matches: DataFrame, games: int = 20) ->
         }
 
     decided = participants.where(F.col("won").isNotNull())
-    seats = _timed_seats(decided, matches, "won", "deaths", metrics.takedowns().alias("takedowns"))
-    with_form = SortedGroups.of(seats, ["puuid"], _play_order()).look_back(games, form)
-    return with_form.rows.select(
+    columns = ["won", "deaths", metrics.takedowns().alias("takedowns")]
+    return _walk(decided, matches, columns, lambda played: played.look_back(games, form)).select(
         *("match_id", "participant_id", "puuid", "game_created_at"),
         *("prior_games", "prior_wins", "prior_kda", "seconds_since_previous"),
     )
@@ -42,10 +47,10 @@ def recent_form(participants: DataFrame, matches: DataFrame, games: int = 20) ->
 
 def streaks(participants: DataFrame, matches: DataFrame) -> DataFrame:
     """Each player's longest runs of wins and of losses, and the current one, negative if lost."""
-    seats = _timed_seats(participants.where(F.col("won").isNotNull()), matches, "won")
+    decided = participants.where(F.col("won").isNotNull())
     length, won = F.col("count"), F.col("won")
     return (
-        numbered_runs(seats, ["puuid"], _play_order(), "won")
+        _walk(decided, matches, ["won"], lambda played: number_runs(played, "won"))
         .groupBy("puuid", "run_no", "won")
         .count()
         .groupBy("puuid")
@@ -62,8 +67,8 @@ def streaks(participants: DataFrame, matches: DataFrame) -> DataFrame:
 def name_history(participants: DataFrame, matches: DataFrame) -> DataFrame:
     """The periods during which each player showed one name. The current one has no ``valid_to``."""
     named = participants.where(F.col("summoner_name") != "")
-    sightings = numbered_runs(
-        _timed_seats(named, matches, "summoner_name"), ["puuid"], _play_order(), "summoner_name"
+    sightings = _walk(
+        named, matches, ["summoner_name"], lambda played: number_runs(played, "summoner_name")
     )
     # The first sighting of a period is also sent to the period before, which it closes.
     period_no, time = F.col("run_no"), F.col("game_created_at")
@@ -128,13 +133,18 @@ def sessions(
 def learning_curve(participants: DataFrame, matches: DataFrame) -> DataFrame:
     """A champion's win rate by the player's ``experience``: games 1, 2-3, 4-7 and so on."""
     decided = participants.dropna(subset=["won", "champion_id"])
-    seats = _timed_seats(decided, matches, "champion_id", "won")
+    numbered = _walk(
+        decided,
+        matches,
+        ["champion_id", "won"],
+        lambda played: played.running_total("game_no", F.lit(1)),
+        per=["puuid", "champion_id"],
+    )
     highest_bit = F.length(F.bin("game_no")) - 1
     experience = F.call_function("shiftleft", F.lit(1).cast("bigint"), highest_bit)
     # Everyone in a band has played its first game exactly once, which counts the players.
     return (
-        numbered(seats, ["champion_id", "puuid"], _play_order(), "game_no")
-        .withColumn("experience", experience)
+        numbered.withColumn("experience", experience)
         .groupBy("champion_id", "experience")
         .agg(
             F.count_if(F.col("game_no") == F.col("experience")).alias("players"),
@@ -144,10 +154,27 @@ def learning_curve(participants: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def _timed_seats(participants: DataFrame, matches: DataFrame, *columns: Column | str) -> DataFrame:
+def _walk(
+    participants: DataFrame,
+    matches: DataFrame,
+    columns: Sequence[Column | str],
+    step: Callable[[Groups], Groups],
+    per: Sequence[str] = ("puuid",),
+) -> DataFrame:
+    """The distinct seats of timed matches, after ``step`` has gone through them in play order.
+
+    Counting rows per account is cheap. It lets all but the busiest accounts take a plain window,
+    which saves them a sort, a shuffle and a checkpoint.
+    """
     timed = distinct_matches(matches.where(F.col("game_created_at").isNotNull()), "game_created_at")
-    return seats_in(timed, participants, "puuid", *columns)
+    order = ["game_created_at", "match_id", F.asc_nulls_last("participant_id")]
 
+    def through(rows: DataFrame, groups: type[Groups]) -> DataFrame:
+        return step(groups.of(seats_in(timed, rows, "puuid", *columns), per, order)).rows
 
-def _play_order() -> list[Column | str]:
-    return ["game_created_at", "match_id", F.asc_nulls_last("participant_id")]
+    sizes = participants.groupBy("puuid").count()
+    busy = materialize(sizes.where(F.col("count") > LONG_TIMELINE), "busy-accounts")
+    if busy.isEmpty():
+        return through(participants, WholeGroups)
+    ordinary = through(participants.join(busy, "puuid", "anti"), WholeGroups)
+    return ordinary.unionByName(through(participants.join(busy, "puuid", "semi"), SlicedGroups))

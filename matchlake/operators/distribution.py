@@ -30,22 +30,11 @@ def cumulative_counts(
     """
     frame = checkpoint(frame)
     sizes = frame.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_bin).alias("_steps"))
-    result = lookup(frame, materialize(sizes, "group-sizes"), keys)
+    sizes = materialize(sizes, "group-sizes")
     count = F.col(weight) if weight else F.lit(1)
-    histograms = materialize(_histograms(result, keys, values, count), "histograms")
-
-    # A bin of equal values, such as all zeros, needs no sorting and is spread over tasks.
-    salt = F.when(F.col("_all_equal"), F.pmod(F.hash(*frame.columns), F.col("_steps")))
-    for name in values:
-        histogram = histograms.where(F.col("_column") == name)
-        in_bin = F.sum(count).over(Window.partitionBy(*keys, "_bin", salt).orderBy(name))
-        place = F.col("_below") + F.when(F.col("_all_equal"), F.col("_count")).otherwise(in_bin)
-        result = lookup(result.withColumn("_bin", _bin(name)), histogram, [*keys, "_bin"]).select(
-            *result.columns,
-            place.alias(f"{name}_at_or_below"),
-            F.col("_total").alias(f"{name}_total"),
-        )
-    return result.drop("_steps")
+    if sizes.where(F.col("_steps") > 1).isEmpty():
+        return _within_groups(frame, keys, values, count)
+    return _within_bins(lookup(frame, sizes, keys), keys, values, count).drop("_steps")
 
 
 def percentile_rank(value: str) -> Column:
@@ -59,6 +48,40 @@ def quantile(value: str, percent: int) -> Column:
     return F.min(F.when(reached, F.col(value)))
 
 
+def _within_groups(
+    frame: DataFrame, keys: Sequence[str], values: Sequence[str], count: Column
+) -> DataFrame:
+    """When no group is larger than a bin may be, plain windows do."""
+    group = Window.partitionBy(*keys)
+    for name in values:
+        known = F.when(F.isnotnull(name), count)
+        frame = frame.withColumns(
+            {
+                f"{name}_at_or_below": F.sum(known).over(group.orderBy(name)),
+                f"{name}_total": F.sum(known).over(group),
+            }
+        )
+    return frame
+
+
+def _within_bins(
+    frame: DataFrame, keys: Sequence[str], values: Sequence[str], count: Column
+) -> DataFrame:
+    histograms = materialize(_histograms(frame, keys, values, count), "histograms")
+    # A bin of equal values, such as all zeros, needs no sorting and is spread over tasks.
+    salt = F.when(F.col("_all_equal"), F.pmod(F.hash(*frame.columns), F.col("_steps")))
+    for name in values:
+        histogram = histograms.where(F.col("_column") == name)
+        in_bin = F.sum(count).over(Window.partitionBy(*keys, "_bin", salt).orderBy(name))
+        place = F.col("_below") + F.when(F.col("_all_equal"), F.col("_count")).otherwise(in_bin)
+        frame = lookup(frame.withColumn("_bin", _bin(name)), histogram, [*keys, "_bin"]).select(
+            *frame.columns,
+            place.alias(f"{name}_at_or_below"),
+            F.col("_total").alias(f"{name}_total"),
+        )
+    return frame
+
+
 def _bin(name: str) -> Column:
     value = F.col(name).cast("double")
     return F.signum(value) * F.ceil(F.log1p(F.abs(value) / _RESOLUTION) * F.col("_steps"))

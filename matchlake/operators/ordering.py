@@ -4,7 +4,7 @@ A plain window hands all rows of a key to a single task. That is fine for the se
 but not for the account that all computer players share, nor for a ranking over a whole table.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -15,6 +15,7 @@ from matchlake.operators.joins import lookup
 from matchlake.sources.scratch import checkpoint
 
 Order = Sequence[Column | str]
+WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
 _SLICE = "_slice"
 _PLACE = "_place"
@@ -33,7 +34,26 @@ def top_per_group(
 
 
 @dataclass(frozen=True)
-class SortedGroups:
+class WholeGroups:
+    """The operations of ``SlicedGroups`` as plain windows, for groups checked to be small."""
+
+    rows: DataFrame
+    window: WindowSpec
+
+    @classmethod
+    def of(cls, frame: DataFrame, keys: Sequence[str], order: Order) -> Self:
+        return cls(frame, Window.partitionBy(*keys).orderBy(*order))
+
+    def running_total(self, name: str, amount: Column) -> Self:
+        total = F.sum(amount).over(self.window.rowsBetween(Window.unboundedPreceding, 0))
+        return replace(self, rows=self.rows.withColumn(name, total))
+
+    def look_back(self, reach: int, columns: WindowColumns) -> Self:
+        return replace(self, rows=self.rows.withColumns(columns(self.window)))
+
+
+@dataclass(frozen=True)
+class SlicedGroups:
     """Rows sorted by group and order, and cut into slices of about equal size.
 
     A large group spans many slices. Windows run inside each slice, and the little that has to
@@ -81,7 +101,7 @@ class SortedGroups:
         total = so_far + F.coalesce("_carried", F.lit(0))
         return replace(self, sliced=joined.withColumn(name, total).drop("_carried"))
 
-    def look_back(self, reach: int, columns: Callable[[WindowSpec], Mapping[str, Column]]) -> Self:
+    def look_back(self, reach: int, columns: WindowColumns) -> Self:
         """Add window expressions that see at most ``reach`` rows before the current one.
 
         Each slice borrows the last rows of the slices before it. A slice holds at least one
@@ -92,19 +112,22 @@ class SortedGroups:
         borrowed = tails.withColumn(_SLICE, later_slices)
         extended = (
             self.sliced.unionByName(borrowed, allowMissingColumns=True)
-            .withColumns(dict(columns(self._window)))
+            .withColumns(columns(self._window))
             .where(F.col("_from_end").isNull())
             .drop("_from_end")
         )
         return replace(self, sliced=extended)
 
 
+Groups = WholeGroups | SlicedGroups
+
+
 def numbered(frame: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number the rows of each group, or of the whole frame, from 1 without gaps."""
-    return SortedGroups.of(frame, keys, order).running_total(name, F.lit(1)).rows
+    return SlicedGroups.of(frame, keys, order).running_total(name, F.lit(1)).rows
 
 
-def numbered_runs(frame: DataFrame, keys: Sequence[str], order: Order, value: str) -> DataFrame:
+def number_runs(groups: Groups, value: str) -> Groups:
     """Add ``run_no``: 1, 2, ... for each stretch of a group's rows with the same ``value``.
 
     ``opens_run`` marks the first row of each stretch. The value must not be null.
@@ -113,9 +136,4 @@ def numbered_runs(frame: DataFrame, keys: Sequence[str], order: Order, value: st
     def opens_run(window: WindowSpec) -> dict[str, Column]:
         return {"opens_run": ~F.lag(value).over(window).eqNullSafe(F.col(value))}
 
-    return (
-        SortedGroups.of(frame, keys, order)
-        .look_back(1, opens_run)
-        .running_total("run_no", F.col("opens_run").cast("int"))
-        .rows
-    )
+    return groups.look_back(1, opens_run).running_total("run_no", F.col("opens_run").cast("int"))

@@ -14,12 +14,6 @@ from pyspark.sql import DataFrame
 
 from matchlake.sources.schemas import INPUT_TABLES
 
-# Small shuffles stay in many partitions, so that groups are cut as they would be at scale.
-MANY_SLICES = {
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.shuffle.partitions": "37",
-}
-
 
 def sql_of(query: Callable) -> str | None:
     """The statement that stands beside a query, if there is one."""

@@ -6,13 +6,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from matchlake.analytics import timelines
 from matchlake.operators.distribution import cumulative_counts
 from matchlake.operators.joins import lookup
-from matchlake.operators.ordering import SortedGroups, numbered_runs
+from matchlake.operators.ordering import SlicedGroups, number_runs
+from matchlake.queries.index import all_queries
 from matchlake.session import session_settings
 from matchlake.sources.partitioned import write_partitioned
 from tests.builders import frame
-from tests.compare import plan_of, rows_of
+from tests.compare import assert_same_result, plan_of, rows_of, run_sql, sql_of
 from tests.faults import data_files
 
 # Thresholds under which a few megabytes behave like a large table.
@@ -33,6 +35,17 @@ def events(spark):
     return frame(spark, {"key": "string", "time": "int", "flag": "int", "value": "bigint"}, rows)
 
 
+@pytest.fixture
+def many_slices(spark):
+    """Keep small shuffles in many partitions, so that groups are cut as they would be at scale."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "37",
+    }
+    with session_settings(spark, settings):
+        yield
+
+
 @pytest.fixture
 def in_order(spark):
     return Window.partitionBy("key").orderBy("time")
@@ -49,7 +62,7 @@ def test_look_backs_and_totals_cross_any_number_of_cuts(events, in_order, many_s
     def earlier_flags(window):
         return {"earlier": F.sum("flag").over(window.rowsBetween(-20, -1))}
 
-    groups = SortedGroups.of(events, ["key"], ["time"])
+    groups = SlicedGroups.of(events, ["key"], ["time"])
     slice_sizes = rows_of(groups.rows.groupBy(F.spark_partition_id()).count(), "count")
     assert max(slice_sizes) < (20,)
 
@@ -61,19 +74,39 @@ def test_look_backs_and_totals_cross_any_number_of_cuts(events, in_order, many_s
 def test_runs_continue_across_cuts(events, in_order, many_slices):
     opens = ~F.lag("flag").over(in_order).eqNullSafe(F.col("flag"))
     plain = events.withColumn("opens", opens).withColumn("run", F.count_if("opens").over(in_order))
-    assert rows_of(numbered_runs(events, ["key"], ["time"], "flag")) == rows_of(plain)
-
-
-def test_cumulative_counts_are_exact_with_many_bins_and_hot_ties(events):
-    group = Window.partitionBy("key")
-    weight = F.when(F.col("value").isNotNull(), F.col("time"))
-    plain = events.select(
-        "*",
-        F.when(weight.isNotNull(), F.sum(weight).over(group.orderBy("value"))),
-        F.sum(weight).over(group),
-    )
-    result = cumulative_counts(events, ["key"], ["value"], weight="time", rows_per_bin=7)
-    assert rows_of(result) == rows_of(plain)
+    groups = SlicedGroups.of(events, ["key"], ["time"])
+    assert rows_of(number_runs(groups, "flag").rows) == rows_of(plain)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "player_recent_form",
+        "player_streaks",
+        "player_name_history",
+        "champion_learning_curve",
+        "pending_downloads",
+    ],
+)
+def test_slicing_changes_no_result(spark, awkward_dir, many_slices, monkeypatch, name):
+    monkeypatch.setattr(timelines, "LONG_TIMELINE", 35)
+    query = all_queries()[name]
+    assert_same_result(query(spark, awkward_dir), run_sql(awkward_dir, sql_of(query)))
+
+
+@pytest.mark.parametrize("rows_per_bin", [7, 1000])
+def test_cumulative_counts_are_exact_with_hot_ties(events, rows_per_bin):
+    rows = rows_of(events)
+
+    def counts(row, column):
+        peers = [peer for peer in rows if peer[0] == row[0] and peer[column] is not None]
+        total = sum(peer[1] for peer in peers)
+        if row[column] is None:
+            return None, total
+        return sum(peer[1] for peer in peers if peer[column] <= row[column]), total
+
+    result = cumulative_counts(events, ["key"], ["value", "flag"], "time", rows_per_bin)
+    assert rows_of(result) == [(*row, *counts(row, 3), *counts(row, 2)) for row in rows]
 
 
 def test_a_lookup_in_an_aggregate_splits_the_hot_key(one_third_hot):
