@@ -10,7 +10,7 @@ from matchlake.session import in_parallel
 from matchlake.sources import catalog, schemas
 from matchlake.sources.documents import parse_documents
 from matchlake.sources.partitioned import PartitionedTable, write_partitioned
-from matchlake.sources.scratch import materialize
+from matchlake.sources.scratch import materialize, materialized
 
 
 class SilverTables:
@@ -50,8 +50,7 @@ def bronze_to_silver(raw: DataFrame, tables: SilverTables, mode: str = "error")
     for table in tables.by_name().values():
         table.check_writable(mode)
 
-    pooled = silver.pool_matches(parse_documents(raw)).persist()
-    try:
+    with materialized(silver.pool_matches(parse_documents(raw)), "pooled-matches") as pooled:
         counts = silver.transform_counts(pooled).first().asDict()
         if not counts["silver_matches"]:
             raise NoValidMatchError(counts)
@@ -60,9 +59,7 @@ def bronze_to_silver(raw: DataFrame, tables: SilverTables, mode: str = "error")
             lambda: tables.matches.write(silver.match_rows(pooled), mode),
             lambda: tables.participants.write(silver.participant_rows(pooled), mode),
         )
-        return counts
-    finally:
-        pooled.unpersist()
+    return counts
 
 
 def write_teams(raw: DataFrame, tables: SilverTables, mode: str = "error") -> None:

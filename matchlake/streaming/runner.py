@@ -13,6 +13,7 @@ from matchlake.session import is_local, session_settings
 from matchlake.sources.filesystem import FileSystem
 from matchlake.sources.partitioned import PartitionedTable, rows_of_groups, write_partitioned
 from matchlake.sources.schemas import Columns, ddl
+from matchlake.sources.tables import read_parquet
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -68,7 +69,7 @@ def drain_updates(stream: DataFrame, checkpoint: str, handle: BatchHandler) -> N
     def stage(batch: DataFrame, batch_id: int) -> None:
         with FileSystem(spark, checkpoint).work_folder(checkpoint, "batch") as folder:
             batch.write.parquet(f"{folder}/rows")
-            handle(spark.read.schema(batch.schema).parquet(f"{folder}/rows"), batch_id)
+            handle(read_parquet(spark, f"{folder}/rows", dict(batch.dtypes)), batch_id)
 
     settings = dict(_STATE_ON_DISK)
     if is_local(spark):
