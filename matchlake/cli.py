@@ -18,7 +18,7 @@ from matchlake.plans.refresh import refresh
 from matchlake.plans.runs import Run
 from matchlake.plans.transform import SilverTables
 from matchlake.queries.index import all_queries
-from matchlake.session import build_session
+from matchlake.session import MANY_SMALL_FILES, build_session
 from matchlake.sources import catalog, schemas
 from matchlake.sources.filesystem import FileSystem
 from matchlake.sources.partitioned import WRITE_MODES, PartitionedTable
@@ -40,8 +40,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("matchlake").setLevel(logging.INFO)
+    spark = spark or build_session(f"matchlake {arguments.command}", MANY_SMALL_FILES)
     try:
-        arguments.handler(spark or build_session(f"matchlake {arguments.command}"), arguments)
+        arguments.handler(spark, arguments)
     except JobError as error:
         print(f"Error: {error}", file=sys.stderr)
         return 1

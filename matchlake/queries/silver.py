@@ -11,6 +11,7 @@ from matchlake.operators.silver import match_rows, participant_rows, pool_matche
 from matchlake.plans import transform
 from matchlake.queries import common_sql as sql
 from matchlake.queries.inputs import raw_documents, scratch_silver
+from matchlake.session import MANY_SMALL_FILES, session_settings
 from matchlake.sources import catalog, schemas
 from matchlake.sources.documents import parse_documents
 from matchlake.sources.partitioned import PartitionedTable
@@ -23,9 +24,11 @@ def scan_match_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw store exported as one JSON file per match and read back as unvalidated headers."""
     folder = scratch_folder(spark, "json")
     write_json_files(raw_documents(spark, data_dir), folder)
-    return parse_documents(read_json_files(spark, folder), player_columns=()).select(
+    headers = parse_documents(read_json_files(spark, folder), player_columns=()).select(
         "readable", *schemas.SILVER_MATCHES, F.array_size("players").alias("player_entries")
     )
+    with session_settings(spark, MANY_SMALL_FILES):
+        return checkpoint(headers)
 
 
 SCAN_MATCH_JSON_SQL = rf"""

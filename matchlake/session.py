@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+# Spark reckons 4 MB for opening a file, which leaves a task only 32 one-match JSON files.
+MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": "256k"}
+
 # No result depends on these: the library also runs in a session that someone else configured.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",

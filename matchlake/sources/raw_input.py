@@ -22,11 +22,15 @@ def keyed_payloads(stored: DataFrame) -> DataFrame:
 
 
 def read_json_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file at or below ``path`` that holds more than white space."""
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.where(F.col("value").rlike(r"\S")).select(
-        F.col("_metadata.file_path").alias("source_key"), F.col("value").alias("payload")
+    """One row per uncompressed file at or below ``path`` that holds more than white space.
+
+    The binary reader is used because the whole-text one spends several times as long per file.
+    """
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    documents = files.select(
+        F.col("path").alias("source_key"), F.col("content").cast("string").alias("payload")
     )
+    return documents.where(F.col("payload").rlike(r"\S"))
 
 
 def read_raw_input(spark: SparkSession, path: str) -> DataFrame:

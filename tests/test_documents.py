@@ -65,6 +65,11 @@ def test_json_files_make_an_exact_round_trip(spark, tmp_path):
     assert rows_of(read_raw_input(spark, str(folder)), "payload") == [(p,) for p in sorted(kept)]
 
 
+def test_a_file_that_is_not_text_is_merely_unreadable(spark, tmp_path):
+    (tmp_path / "noise.json").write_bytes(b'{"info": \xff\xfe\x00')
+    assert rows_of(parse_documents(read_raw_input(spark, str(tmp_path))), "readable") == [(False,)]
+
+
 def test_input_may_be_one_file_or_either_raw_table(spark, tmp_path):
     (tmp_path / "one.json").write_text(document())
     copies = frame(spark, schemas.BRONZE_RUN_COPIES, [run_copy("name", "key", "{}")])
