@@ -72,11 +72,12 @@ def with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
     that is small on disk is broadcast, and then the rows are not shuffled.
     """
     rows = rows.drop(*(name for name in plan.columns if name != "source"))
-    copies = F.col("passes") + (_place() < F.col("threshold")).cast("long")
+    copies = F.col("passes") + (mix_place() < F.col("threshold")).cast("long")
     return lookup(rows, plan, ["source"]).withColumn("copies", copies)
 
 
-def _place() -> Column:
+def mix_place() -> Column:
+    """The hash of ``doc_id`` that is compared with the thresholds."""
     return F.shiftrightunsigned(F.xxhash64(F.lit("mix"), document_id()), 64 - HASH_BITS)
 
 
@@ -101,7 +102,7 @@ def _targets(sources: DataFrame, budget: float, max_passes: int) -> DataFrame:
 
 def _thresholds(sizes: DataFrame, needs: DataFrame, bucket_bits: int) -> DataFrame:
     """For each mix, the hash below which the sizes add up to as near its ``need`` as possible."""
-    inside = sizes.select("source", _place().alias("place"), "size")
+    inside = sizes.select("source", mix_place().alias("place"), "size")
     keys, found = ["source"], []
     for shift in (*range(HASH_BITS - bucket_bits, 0, -bucket_bits), 0):
         histogram = inside.groupBy(*keys, F.shiftright("place", shift).alias("bucket")).agg(

@@ -20,11 +20,9 @@ from pyspark.sql import functions as F
 
 from matchlake.llm.batches import Batches, map_batches, offsets_of, ranges, run_starts
 from matchlake.llm.vectors import is_finite, matrix, norms
+from matchlake.operators.joins import stack
 from matchlake.operators.ordering import top_per_group
 from matchlake.sources.scratch import materialize
-from matchlake.sources.tables import empty_table
-
-RESULT = {"query_id": "long", "rank": "int", "vec_id": "long", "score": "long"}
 
 _LOWEST, _HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 _ROWS_AT_ONCE = 256
@@ -63,13 +61,25 @@ def top_inner_products(
     vector or component take no part, and a short vector counts as filled up with zeros. Repeated
     rows count once. Scores are exact, and stop at the ends of the 64-bit range.
     """
+    asking, offered, join = replicate(queries, data, k, partitioning)
+    tasks = asking.groupBy("group", "slice").cogroup(offered.groupBy("group", "slice"))
+    best = tasks.applyInArrow(
+        lambda asking, offered: join.value.solve(asking, offered),
+        "query_id long, vec_id long, score long",
+    )
+    ranked = top_per_group(best, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+    return ranked.select("query_id", "rank", "vec_id", "score")
+
+
+def replicate(
+    queries: DataFrame, data: DataFrame, k: int, partitioning: Partitioning
+) -> tuple[DataFrame, DataFrame, Broadcast]:
+    """The queries and the data rows of each task (``group``, ``slice``), and the shared bounds."""
     queries, data = _usable(queries), _usable(data)
-    count, width = data.agg(F.count("*"), F.max(F.size("vector"))).first()
-    query_width = queries.agg(F.max(F.size("vector"))).first()[0]
-    if not count or query_width is None:
-        return empty_table(data.sparkSession, RESULT)
+    sizes = stack(queries, data.withColumn("offered", F.lit(True)))
+    count, width = sizes.agg(F.count("offered"), F.max(F.size("vector"))).first()
     context = data.sparkSession.sparkContext
-    pivots = _choose_pivots(data, count, max(width, query_width), partitioning.max_pivots)
+    pivots = _choose_pivots(data, max(1, count), width or 0, partitioning.max_pivots)
     shared_pivots = context.broadcast(pivots)
     queries, data = _with_cells(queries, shared_pivots), _with_cells(data, shared_pivots)
 
@@ -78,13 +88,11 @@ def top_inner_products(
     floors = _floors(pivots, query_cells, data, k)
     join = context.broadcast(_Join(pivots, query_cells, data_cells, floors, k))
     routed = "group long, slice long, vec_id long, cell int, vector array<long>"
-    left = map_batches(queries, partial(_route_queries, join), routed).groupBy("group", "slice")
-    right = map_batches(data, partial(_route_data, join), routed).groupBy("group", "slice")
-    best = left.cogroup(right).applyInArrow(
-        lambda asking, offered: join.value.solve(asking, offered),
-        "query_id long, vec_id long, score long",
+    return (
+        map_batches(queries, partial(_route_queries, join), routed),
+        map_batches(data, partial(_route_data, join), routed),
+        join,
     )
-    return top_per_group(best, ["query_id"], [F.desc("score"), "vec_id"], k, "rank").select(*RESULT)
 
 
 @dataclass(frozen=True)
@@ -142,7 +150,8 @@ class _Join:
         """Queries by data cells: a score that nothing in the cell exceeds."""
         lengths, pivots, radii = norms(vectors), self.pivots[cells], self.data.radii[cells]
         in_ball = vectors @ pivots.T + np.outer(lengths, radii + _SLACK * (norms(pivots) + radii))
-        return np.minimum(in_ball, np.outer(lengths, self.data.norms[cells] * (1 + _SLACK)))
+        by_length = np.outer(lengths, self.data.norms[cells] * (1 + _SLACK))
+        return np.minimum(in_ball, by_length).clip(min=_LOWEST)
 
     def solve(self, asking: pa.Table, offered: pa.Table) -> pa.Table:
         """The best ``k`` of one slice of the data for each query of one group."""
@@ -235,7 +244,8 @@ def _floors(pivots: np.ndarray, query_cells: _Cells, data: DataFrame, k: int) ->
             doubt = length * distances + query_cells.radii[cell] * lengths
             doubt += _SLACK * (doubt + length * (distances + lengths))
             floors[cell] = np.partition((pivots @ pivots[cell])[cells] - doubt, -k - 1)[-k - 1]
-    return floors
+    # Beyond the 64-bit range all scores tie, so a floor out there separates nothing.
+    return np.where(floors <= _LOWEST, -np.inf, floors.clip(max=_HIGHEST))
 
 
 def _routed(
