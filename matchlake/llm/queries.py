@@ -54,9 +54,9 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's bytes, and the pieces of its best segmentation under a 32k vocabulary."""
+    """Every document's tokens under a 32k vocabulary, by best total score and by merging."""
     vocabulary = UnigramVocabulary.from_sentencepiece(tokenizer_file(recipe.COUNTING_VOCABULARY))
-    return count_tokens(read_corpus_table(spark, data_dir, "documents"), vocabulary)
+    return count_tokens(read_corpus_table(spark, data_dir, "documents"), vocabulary, with_bpe=True)
 
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

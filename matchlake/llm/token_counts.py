@@ -3,10 +3,14 @@
 An Aho-Corasick automaton lists every piece that ends at each character. The Viterbi recurrence
 keeps the best score and the number of pieces behind it, and needs no back pointers. Texts are first
 cut wherever no piece can span two characters, so most fragments are answered from a cache.
+
+For a vocabulary that was trained as BPE, a second recurrence over the same matches gives the count
+of its own merge rule, so that the two can be compared.
 """
 
 from dataclasses import dataclass
 from functools import lru_cache, partial
+from itertools import pairwise
 from pathlib import Path
 from typing import Self
 
@@ -33,9 +37,13 @@ from matchlake.llm.words import Fragments
 UNKNOWN_PENALTY = 10.0
 WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
-_CACHED_FRAGMENTS = 400_000
+_CACHED_FRAGMENTS = 300_000
+_CACHED_PAIRS = 200_000
 _SLICE_BYTES = 4 << 20
 
+# The index of a piece's last character; then its length less one, score, tokens and text.
+Match = tuple[int, tuple[int, float, int, str]]
+
 
 @dataclass(frozen=True)
 class UnigramVocabulary:
@@ -61,33 +69,38 @@ class UnigramVocabulary:
         return cls(pieces, any(map(model.is_byte, ids)), proto)
 
 
-def count_tokens(documents: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
+def count_tokens(
+    documents: DataFrame, vocabulary: UnigramVocabulary, with_bpe: bool = False
+) -> DataFrame:
     """For each row: ``doc_id``, ``n_bytes`` and the ``n_tokens`` of its whole ``text``.
 
     Of equally good segmentations, the one with the longest last piece wins, at every position, as
     in the unigram models of ``tokenizers`` and SentencePiece. Scores add up in double precision.
+    ``with_bpe`` adds ``n_bpe_tokens``, the count if the scores rank merges instead.
+
     Null and empty texts have no tokens, repeated rows stay repeated, null ids are kept, and other
     columns are ignored. There is no shuffle.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
     texts = documents.select(document_id(), utf8(F.col("text")))
-    schema = "doc_id long, n_bytes long, n_tokens long"
-    return map_batches(texts, partial(_count_batches, shared), schema)
+    schema = "doc_id long, n_bytes long, n_tokens long" + ", n_bpe_tokens long" * with_bpe
+    return map_batches(texts, partial(_count_batches, shared, with_bpe), schema)
 
 
 class TokenCounter:
     """The automaton and cache of one worker process."""
 
-    def __init__(self, vocabulary: UnigramVocabulary):
-        self.byte_fallback = vocabulary.byte_fallback
+    def __init__(self, vocabulary: UnigramVocabulary, with_bpe: bool = False):
+        self.byte_fallback, self.scores = vocabulary.byte_fallback, dict(vocabulary.pieces)
+        self.recurrences = [self._viterbi, self._by_merges][: 1 + with_bpe]
         proto = vocabulary.normalizer
         self.normalize = SentencePieceProcessor(model_proto=proto).normalize if proto else str
-        self.unknown_score = min(score for _, score in vocabulary.pieces) - UNKNOWN_PENALTY
-        self.known = frozenset(piece for piece, _ in vocabulary.pieces if len(piece) == 1)
+        self.unknown_score = min(self.scores.values()) - UNKNOWN_PENALTY
+        self.known = frozenset(piece for piece in self.scores if len(piece) == 1)
         self.automaton = ahocorasick.Automaton()
         self.separable = np.ones((256, 256), bool)
         for piece, score in vocabulary.pieces:
-            self.automaton.add_word(piece, (len(piece) - 1, score, 1))
+            self.automaton.add_word(piece, (len(piece) - 1, score, 1, piece))
             encoded = list(piece.encode())
             self.separable[encoded[:-1], encoded[1:]] = False
         self.automaton.make_automaton()
@@ -95,49 +108,73 @@ class TokenCounter:
         for opener in (*map(chr, range(128)), WORD_MARK):
             if not (self.byte_fallback or opener in self.known):
                 self.separable[:, opener.encode()[0]] = False
-        self.count_fragment = lru_cache(_CACHED_FRAGMENTS)(self._viterbi)
+        self.count_fragment = lru_cache(_CACHED_FRAGMENTS)(self._count_fragment)
+        self.stay_apart = lru_cache(_CACHED_PAIRS)(self._stay_apart)
 
-    def count(self, texts: list[bytes]) -> np.ndarray:
+    def count(self, texts: list[bytes]) -> list[np.ndarray]:
+        """For each recurrence, the count of every text."""
         prepared = [self.normalize(text.decode(errors="replace")) if text else "" for text in texts]
         data, offsets = flat_bytes(pa.array(prepared, pa.string()))
         opens, mark = data < 128, WORD_MARK.encode()
         opens[:-2] |= (data[:-2] == mark[0]) & (data[1:-1] == mark[1]) & (data[2:] == mark[2])
         fragments = Fragments.of(data, offsets, self.separable[data[:-1], data[1:]] & opens[1:])
-        counts = np.fromiter(map(self.count_fragment, fragments.distinct), np.int64)
-        return np.diff(offsets_of(counts[fragments.codes])[fragments.text_cuts])
+        found = map(self.count_fragment, fragments.distinct)
+        counts = np.fromiter(found, np.dtype((np.int64, (len(self.recurrences),))))
+        return [np.diff(offsets_of(own[fragments.codes])[fragments.text_cuts]) for own in counts.T]
 
-    def _viterbi(self, fragment: bytes) -> int:
+    def _count_fragment(self, fragment: bytes) -> tuple[int, ...]:
         text = fragment.decode()
-        best, counts = [0.0] + [-np.inf] * len(text), [0] * (len(text) + 1)
-        matches = self.automaton.iter(text)
+        matches = list(self.automaton.iter(text))
         if not self.known.issuperset(text):
-            matches = sorted([*matches, *self._unknowns(text)], key=lambda match: match[0])
-        unknown_end = -1
-        # Matches come by their last character, longest first, so a tie keeps the longer piece.
-        for last, (reach, score, tokens) in matches:
-            if (total := best[last - reach] + score) > best[last + 1]:
-                if not tokens:
-                    tokens, unknown_end = unknown_end != last, last + 1
-                best[last + 1], counts[last + 1] = total, counts[last - reach] + tokens
-        return counts[-1]
+            matches = sorted(matches + self._unknowns(text), key=lambda match: match[0])
+        return tuple([recurrence(matches, len(text)) for recurrence in self.recurrences])
 
-    def _unknowns(self, text: str) -> list[tuple[int, tuple[int, float, int]]]:
+    def _unknowns(self, text: str) -> list[Match]:
         """Matches for the characters without a piece. Zero tokens stand for one per run."""
         return [
-            (at, (0, self.unknown_score, len(character.encode()) if self.byte_fallback else 0))
+            (at, (0, self.unknown_score, len(character.encode()) * self.byte_fallback, character))
             for at, character in enumerate(text)
             if character not in self.known
         ]
 
+    def _viterbi(self, matches: list[Match], length: int) -> int:
+        """Matches come by their last character, longest first, so a tie keeps the longer piece."""
+        best, counts, unknown_end = [0.0] + [-np.inf] * length, [0] * (length + 1), -1
+        for last, (reach, score, tokens, _) in matches:
+            if (total := best[last - reach] + score) > best[last + 1]:
+                if not tokens:
+                    tokens, unknown_end = unknown_end != last, last + 1
+                best[last + 1], counts[last + 1] = total, counts[last - reach] + tokens
+        return counts[-1]
+
+    def _by_merges(self, matches: list[Match], length: int) -> int:
+        """Merging ends in the one sequence of pieces in which all neighbours stay apart."""
+        final, counts, unknown_end = [""] * (length + 1), [0] * (length + 1), -1
+        for last, (reach, _, tokens, piece) in matches:
+            if not final[last + 1] and self.stay_apart(final[last - reach], piece):
+                if not tokens:
+                    tokens, unknown_end = unknown_end != last, last + 1
+                final[last + 1], counts[last + 1] = piece, counts[last - reach] + tokens
+        return counts[-1]
+
+    def _stay_apart(self, left: str, right: str) -> bool:
+        """Whether merging their characters, best and leftmost first, gives the two pieces back."""
+        parts = list(left + right)
+        while len(parts) > 1:
+            ranks = [self.scores.get(one + other, -np.inf) for one, other in pairwise(parts)]
+            at = ranks.index(max(ranks))
+            if ranks[at] == -np.inf:
+                break
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return parts == ([left, right] if left else [right])
+
 
-@lru_cache(maxsize=1)
-def _counter(vocabulary: UnigramVocabulary) -> TokenCounter:
-    return TokenCounter(vocabulary)
+_counter = lru_cache(maxsize=1)(TokenCounter)
 
 
-def _count_batches(shared: Broadcast, batches: Batches) -> Batches:
-    counter = _counter(shared.value)
+def _count_batches(shared: Broadcast, with_bpe: bool, batches: Batches) -> Batches:
+    counter = _counter(shared.value, with_bpe)
     for batch in text_slices(batches, _SLICE_BYTES):
         sizes = np.diff(flat_bytes(batch["utf8"])[1])
-        counts = counter.count(batch["utf8"].to_pylist())
-        yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": sizes, "n_tokens": counts})
+        counts = zip(("n_tokens", "n_bpe_tokens"), counter.count(batch["utf8"].to_pylist()))
+        yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": sizes, **dict(counts)})

@@ -18,6 +18,8 @@ TIED_PIECES = st.dictionaries(
     st.text("ab.é▁", min_size=1, max_size=4), st.sampled_from([-1.0, -2.0, -3.0]), min_size=1
 )
 TEXTS = st.lists(st.text("ab.é▁x語", max_size=30), max_size=8)
+# Appended to a model file, this field makes it a BPE model.
+BPE_TYPE = b"\x12\x02\x18\x02"
 
 
 def library_counts(vocabulary: UnigramVocabulary, texts: list[str]) -> list[int]:
@@ -45,26 +47,30 @@ def sentencepiece_model(pieces: dict[str, float]) -> bytes:
 @given(TIED_PIECES, TEXTS, st.booleans())
 def test_ties_and_unknowns_follow_tokenizers(pieces, texts, byte_fallback):
     vocabulary = UnigramVocabulary(tuple(pieces.items()), byte_fallback)
-    counts = TokenCounter(vocabulary).count([text.encode() for text in texts])
+    (counts,) = TokenCounter(vocabulary).count([text.encode() for text in texts])
     assert counts.tolist() == library_counts(vocabulary, texts)
 
 
 @settings(max_examples=150, deadline=None, derandomize=True)
 @given(pieces=TIED_PIECES, texts=TEXTS)
-def test_a_unigram_model_file_counts_as_in_sentencepiece(tmp_path_factory, pieces, texts):
+def test_a_model_file_counts_as_in_sentencepiece(tmp_path_factory, pieces, texts):
     path = tmp_path_factory.mktemp("vocabulary") / "made_up.model"
     path.write_bytes(sentencepiece_model(pieces))
     texts = [text.replace("▁", " ") for text in texts]
-    counter = TokenCounter(UnigramVocabulary.from_sentencepiece(str(path)))
-    expected = [len(SentencePieceProcessor(model_file=str(path)).encode(text)) for text in texts]
-    assert counter.count([text.encode() for text in texts]).tolist() == expected
+    counter = TokenCounter(UnigramVocabulary.from_sentencepiece(str(path)), with_bpe=True)
+    for counts, kind in zip(counter.count([text.encode() for text in texts]), (b"", BPE_TYPE)):
+        model = SentencePieceProcessor(model_proto=path.read_bytes() + kind)
+        assert counts.tolist() == [len(model.encode(text)) for text in texts]
 
 
 def test_a_real_vocabulary_on_prose_and_odd_texts(spark):
     vocabulary = UnigramVocabulary.from_sentencepiece(tokenizer_file(COUNTING_VOCABULARY))
-    rows = [(1, prose(1, 500)), (2, "x = f(1.50)  # “why”\n\n\tdone"), (3, "e" * 5000), *odd_texts()]
+    rows = [(1, prose(1, 500)), (2, "x = f(1.50)   # “why”\n\n\tdone"), (3, "e" * 5000 + " " * 41)]
+    rows += odd_texts()
     texts = [text or "" for _, text in rows]
     sizes = [len(text.encode()) for text in texts]
-    expected = zip((doc_id for doc_id, _ in rows), sizes, library_counts(vocabulary, texts))
-    assert ordered(count_tokens(documents(spark, rows), vocabulary).collect()) == ordered(expected)
+    merged = map(len, SentencePieceProcessor(model_proto=vocabulary.normalizer).encode(texts))
+    expected = zip((doc_id for doc_id, _ in rows), sizes, library_counts(vocabulary, texts), merged)
+    found = count_tokens(documents(spark, rows), vocabulary, with_bpe=True)
+    assert ordered(found.collect()) == ordered(expected)
     assert count_tokens(documents(spark, []), vocabulary).collect() == []
