@@ -32,7 +32,7 @@ PACKING_TOKENIZER = "byte_bpe_50k.json"
 
 def is_held_out() -> Column:
     """Whether a ``doc_id`` is in the fifth whose labels are kept back for evaluation."""
-    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
