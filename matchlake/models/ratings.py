@@ -8,7 +8,7 @@ from matchlake.game import TEAM_SIZE
 from matchlake.operators.joins import lookup, stack
 from matchlake.operators.rosters import dated_matches, decided_lineups
 from matchlake.sources.partitioned import PartitionedTable, partition_values
-from matchlake.sources.scratch import materialize, scratch_folder
+from matchlake.sources.scratch import materialize, scratch_folder, successive_tables
 from matchlake.sources.tables import empty_table
 
 START_RATING = 1500.0
@@ -40,9 +40,10 @@ def weekly_elo(participants: DataFrame, matches: DataFrame) -> DataFrame:
     lineups = by_week.read()
 
     ratings = empty_table(spark, RATINGS)
-    for week in sorted(partition_values(lineups, "week")):
-        ratings = materialize(rate_week(ratings, lineups.where(F.col("week") == week)), "ratings")
-    return ratings
+    with successive_tables("ratings") as store:
+        for week in sorted(partition_values(lineups, "week")):
+            ratings = store(rate_week(ratings, lineups.where(F.col("week") == week)))
+        return materialize(ratings, "ratings")
 
 
 def rate_week(ratings: DataFrame, lineups: DataFrame) -> DataFrame:

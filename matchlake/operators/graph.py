@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.joins import lookup, stack
-from matchlake.sources.scratch import materialize, scratch_folder
+from matchlake.sources.scratch import materialize, scratch_folder, successive_tables
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,11 +18,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("lower"))
-    links = materialize(links.where(F.col("node") != F.col("lower")).distinct(), "links")
-    while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)), "links")
-    centres = links.select(F.col("lower").alias("node"), "lower").distinct()
-    return links.unionByName(centres).withColumnRenamed("lower", "component")
+    with successive_tables("links") as store:
+        links = store(links.where(F.col("node") != F.col("lower")).distinct())
+        while not _is_star_forest(links):
+            links = store(_small_star(_large_star(links)))
+        centres = links.select(F.col("lower").alias("node"), "lower").distinct()
+        return materialize(links.unionByName(centres).toDF("node", "component"), "components")
 
 
 def hops_through_groups(memberships: DataFrame, origins: DataFrame) -> DataFrame:

@@ -3,7 +3,9 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -23,6 +25,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Per session and setting: its original value, followed by those of the open blocks.
+_WANTED_SETTINGS: WeakKeyDictionary[SparkSession, dict[str, list]] = WeakKeyDictionary()
+_SETTINGS_LOCK = Lock()
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, sizing and catalog are left to ``spark-submit``."""
@@ -44,16 +50,25 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resul
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block and put the earlier ones back afterwards."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    changed = [name for name in settings if earlier[name] != settings[name]]
-    for name in changed:
-        spark.conf.set(name, settings[name])
+    """Apply SQL settings for the length of a block and put the earlier ones back afterwards.
+
+    Blocks may overlap in several threads: a setting holds until the last one that wants it ends.
+    """
+    with _SETTINGS_LOCK:
+        wanted = _WANTED_SETTINGS.setdefault(spark, {})
+        for name, value in settings.items():
+            wanted.setdefault(name, [spark.conf.get(name, None)]).append(value)
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in changed:
-            if earlier[name] is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, earlier[name])
+        with _SETTINGS_LOCK:
+            for name, value in settings.items():
+                values = wanted[name]
+                del values[-1 - values[::-1].index(value)]
+                if len(values) == 1:
+                    del wanted[name]
+                if values[-1] is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, values[-1])

@@ -2,8 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,3 +54,18 @@ def materialized(frame: DataFrame, label: str) -> Iterator[DataFrame]:
     shared = shared_folder(frame.sparkSession)
     with FileSystem(frame.sparkSession, shared).work_folder(shared, label) as folder:
         yield write_and_read(frame, f"{folder}/rows")
+
+
+@contextmanager
+def successive_tables(label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` for loops: each table is removed once the next one is written.
+
+    The last is removed after the block, so the loop's result must be stored before that.
+    """
+    with ExitStack() as latest:
+
+        def store(frame: DataFrame) -> DataFrame:
+            with latest.pop_all():
+                return latest.enter_context(materialized(frame, label))
+
+        yield store
