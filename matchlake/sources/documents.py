@@ -1,6 +1,7 @@
 """Match documents: from JSON text to typed columns, without ever failing on a bad value."""
 
-from collections.abc import Collection, Mapping
+import secrets
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,8 +55,9 @@ _TEAM_SHAPE = {
     "objectives": dict.fromkeys(OBJECTIVES, {"first": "boolean", "kills": "int"}),
 }
 
-_AS_TEXT = {"int": "string", "bigint": "string", "boolean": "string"}
-_AS_DECIMAL = {"int": "decimal(38,18)", "bigint": "decimal(38,18)"}
+# A field name that no payload can contain, because it is drawn anew in every process.
+SEAL = f"seal_{secrets.token_hex(12)}"
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -117,43 +119,68 @@ def player_entries(documents: DataFrame, keep_empty: bool = False) -> DataFrame:
     )
 
 
+def sealed(payload: Column) -> Column:
+    """JSON text whose field ``SEAL`` lists the payload and then the object ``{SEAL: true}``.
+
+    Spark's parsers stop after the first value and would overlook text behind it. That list has
+    just these two elements only if the payload is exactly one complete value.
+    """
+    return F.concat(F.lit(f'{{"{SEAL}":['), payload, F.lit(f',{{"{SEAL}":true}}]}}'))
+
+
 def _decode(raw: DataFrame, shape: dict) -> DataFrame:
     """Add the typed ``document``, which is null if the payload is unreadable.
 
-    Spark's parsers stop after the first value and would overlook text behind it. The payload is
-    therefore parsed inside an envelope whose last field is only reached if nothing trails.
-
-    Most documents fit the declared types and are parsed once. The others are read again as a
-    variant, which is slower but lets a bad value spoil nothing except itself.
+    Most documents fit the declared types and are parsed once. The others are read again with
+    every leaf and array element as text, so that a bad value spoils nothing except itself.
     """
-    envelope = {"body": [shape], "envelope_closed": "boolean"}
-    text = F.concat(F.lit('{"body":['), "payload", F.lit('],"envelope_closed":true}'))
-    strict = F.from_json(text, _data_type({**envelope, "misfit": "string"}), _STRICT_JSON)
-    lenient = (
-        F.try_variant_get(F.try_parse_json("strict.misfit"), "$", _data_type(envelope, _AS_TEXT))
-        .try_cast(_data_type(envelope, _AS_DECIMAL))
-        .try_cast(_data_type(envelope))
+    body = {**shape, SEAL: "boolean"}
+    typed = _data_type({SEAL: [body], "misfit": "string"})
+    as_text = _data_type({SEAL: [_with_text_parts(body)]})
+    strict = F.from_json(sealed(F.col("payload")), typed, _STRICT_JSON)
+    lenient = F.transform(
+        F.from_json("strict.misfit", as_text, _STRICT_JSON)[SEAL], lambda part: _typed(part, body)
     )
-    is_whole = F.col("envelope.envelope_closed") & (F.size("envelope.body") == 1)
+    parts = F.when(F.isnull("strict.misfit"), F.col("strict")[SEAL]).otherwise(lenient)
+    is_whole = (F.size("parts") == 2) & F.get("parts", 1)[SEAL]
     return (
-        raw.withColumn("strict", _evaluated_once(strict))
-        .withColumn(
-            "envelope", _evaluated_once(F.coalesce(lenient, F.col("strict").dropFields("misfit")))
-        )
-        .withColumn("document", _evaluated_once(F.when(is_whole, F.get("envelope.body", 0))))
+        raw.withColumn("strict", evaluated_once(strict))
+        .withColumn("parts", evaluated_once(parts))
+        .withColumn("document", evaluated_once(F.when(is_whole, F.get("parts", 0))))
     )
 
 
-def _evaluated_once(value: Column) -> Column:
+def _with_text_parts(shape: dict | list | str) -> dict | list | str:
+    if isinstance(shape, dict):
+        return {name: _with_text_parts(part) for name, part in shape.items()}
+    return ["string"] if isinstance(shape, list) else "string"
+
+
+def _typed(value: Column, shape: dict | list | str) -> Column:
+    """Convert a value that was read ``_with_text_parts``. What does not fit becomes null."""
+    if isinstance(shape, dict):
+        fields = [_typed(value[name], part).alias(name) for name, part in shape.items()]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(shape, list):
+        element_type = _data_type(_with_text_parts(shape[0]))
+
+        def as_object(text: Column) -> Column:
+            return F.when(text.startswith("{"), F.from_json(text, element_type, _STRICT_JSON))
+
+        return F.transform(F.transform(value, as_object), lambda each: _typed(each, shape[0]))
+    if shape in ("int", "bigint"):
+        value = value.try_cast("decimal(38,18)")
+    return value.try_cast(shape)
+
+
+def evaluated_once(value: Column) -> Column:
     """A one-row generator, which keeps the optimizer from copying ``value`` into each use."""
     return F.explode(F.array(value))
 
 
-def _data_type(shape: dict | list | str, leaves: Mapping[str, str] | None = None) -> str:
-    """A shape as a Spark type, optionally with other types for its leaves."""
+def _data_type(shape: dict | list | str) -> str:
+    """A shape as a Spark type."""
     if isinstance(shape, dict):
-        fields = ",".join(f"`{name}`:{_data_type(part, leaves)}" for name, part in shape.items())
+        fields = ",".join(f"`{name}`:{_data_type(part)}" for name, part in shape.items())
         return f"struct<{fields}>"
-    if isinstance(shape, list):
-        return f"array<{_data_type(shape[0], leaves)}>"
-    return (leaves or {}).get(shape, shape)
+    return f"array<{_data_type(shape[0])}>" if isinstance(shape, list) else shape
