@@ -3,6 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Places within the raw store, from a run's ingest date and id.
+RUN_FOLDER_NAME = "match-details/ingest_date=%s/run_id=%s"
+MANIFEST_NAME = "ingestion-runs/ingest_date=%s/run_id=%s.json"
+
 
 def is_filled(column: str) -> Column:
     """Whether a text is neither null nor empty. The answer itself is never null."""
@@ -31,9 +35,10 @@ def match_object_name(match_id: Column | str) -> Column:
 
 def run_copy_object_name(match_id: Column | str) -> Column:
     """The name of a run's own copy of a match, for rows with ``ingest_date`` and ``run_id``."""
-    return F.format_string(
-        "match-details/ingest_date=%s/run_id=%s/match_id=%s.json",
-        F.col("ingest_date").cast("string"),
-        "run_id",
-        match_id,
-    )
+    name = f"{RUN_FOLDER_NAME}/match_id=%s.json"
+    return F.format_string(name, F.col("ingest_date").cast("string"), "run_id", match_id)
+
+
+def manifest_object_name() -> Column:
+    """The name of a run's manifest, for rows with ``ingest_date`` and ``run_id``."""
+    return F.format_string(MANIFEST_NAME, F.col("ingest_date").cast("string"), "run_id")

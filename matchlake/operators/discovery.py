@@ -1,14 +1,15 @@
 """Which matches an ingestion run wants: from ladder entries and public names to match ids."""
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.text import is_filled
 from matchlake.game import RANKED_SOLO_QUEUE, SOLO_LADDER
 from matchlake.operators.joins import lookup
-from matchlake.operators.ordering import top_per_group
+from matchlake.operators.ordering import numbered, top_per_group
 
 SLICE_KEY = ("queue_type", "tier", "division")
 PAGE_KEY = (*SLICE_KEY, "page_no")
@@ -17,9 +18,6 @@ MATCHES_PER_PLAYER = 20
 DEFAULT_REQUESTED_MATCHES = 3
 MAX_REQUESTED_MATCHES = 5
 
-# A manifest is a single JSON record, so it lists no more ids than this.
-MAX_MANIFEST_IDS = 100_000
-
 
 @dataclass(frozen=True)
 class LadderSlice:
@@ -58,8 +56,6 @@ class Cohort:
             raise ValueError("A cohort comes from one page: name its tier, division and number.")
         if min(self.player_count, self.matches_per_player) < 1:
             raise ValueError("A cohort needs at least one player and one match per player.")
-        if self.player_count * self.matches_per_player > MAX_MANIFEST_IDS:
-            raise ValueError("The cohort is too large for one manifest. Ingest the ladder instead.")
 
     def entries(self, ladder: DataFrame) -> DataFrame:
         """The cohort's ladder entries. One without a puuid still takes up a place."""
@@ -102,46 +98,24 @@ def match_references(
     return lookup(players.where(is_filled("puuid")), latest, ["puuid"])
 
 
-def cohort_references(ladder: DataFrame, history: DataFrame, cohort: Cohort) -> DataFrame:
-    """The cohort's entries with their matches. Other players' lists are dropped at the scan."""
-    entries = cohort.entries(ladder)
-    # A cohort has checked that it holds at most MAX_MANIFEST_IDS entries.
-    own_history = history.join(F.broadcast(entries.select("puuid")), "puuid", "left_semi")
-    return match_references(entries, own_history, cohort.matches_per_player)
+def first_entries(entries: DataFrame) -> DataFrame:
+    """For each account, its first entry by tier, division, page and position."""
+    first = F.min(F.struct(*PAGE_KEY, "page_position")).alias("entry")
+    return entries.where(is_filled("puuid")).groupBy("puuid").agg(first).select("entry.*", "puuid")
 
 
-def matches_by_page(references: DataFrame) -> DataFrame:
-    """Each ladder page's distinct matches, numbered by first appearance in ``seen_order``.
+def matches_in_order(references: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The distinct matches with their ``reference_count``, numbered in ``seen_order``.
 
-    The window holds the matches of one page: its entries times the matches per player.
+    That is the order of first appearance, going through the entries and each one's latest matches.
+    Numbering starts anew for each value of the columns ``per``.
     """
-    by_appearance = Window.partitionBy(*PAGE_KEY).orderBy("first_seen")
-    return (
-        references.groupBy(*PAGE_KEY, "match_id")
-        .agg(
-            F.min(F.struct("page_position", "recency")).alias("first_seen"),
-            F.count("*").alias("reference_count"),
-        )
-        .select(
-            *PAGE_KEY,
-            "match_id",
-            F.row_number().over(by_appearance).cast("bigint").alias("seen_order"),
-            "reference_count",
-        )
+    matches = references.groupBy(*per, "match_id").agg(
+        F.min(F.struct(*PAGE_KEY, "page_position", "recency")).alias("first_seen"),
+        F.count("*").alias("reference_count"),
     )
-
-
-def cohort_matches(ladder: DataFrame, history: DataFrame, cohort: Cohort) -> DataFrame:
-    """The cohort's distinct matches with their ``seen_order`` and ``reference_count``."""
-    return matches_by_page(cohort_references(ladder, history, cohort)).drop(*PAGE_KEY)
-
-
-def slice_matches(
-    ladder: DataFrame, history: DataFrame, part: LadderSlice, limit: int = MATCHES_PER_PLAYER
-) -> DataFrame:
-    """The distinct matches of a slice's players, with how many of them want each."""
-    references = match_references(part.players(ladder), history, limit)
-    return references.groupBy("match_id").agg(F.count("*").alias("reference_count"))
+    in_order = numbered(matches, per, ["first_seen"], "seen_order")
+    return in_order.select(*per, "match_id", "seen_order", "reference_count")
 
 
 def resolve_accounts(requests: DataFrame, accounts: DataFrame) -> DataFrame:

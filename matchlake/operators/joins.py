@@ -27,16 +27,21 @@ def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
 
     The filter never shuffles, so it suits tables of payloads, and it may let extra rows through.
     The keys' range goes down to the scan, which skips most row groups when ids grow with time.
-    The keys themselves are broadcast only if they have been counted and are few.
+    The keys are counted, and broadcast if they are few. Otherwise a bitmap of their hashes is,
+    in as many rows of 64 bits each.
     """
     (column,) = keys.columns
     count, lowest, highest = keys.agg(F.count(column), F.min(column), F.max(column)).first()
+    word = F.pmod(F.shiftright(F.xxhash64(column), 6), F.lit(MAX_BROADCAST_KEYS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(column))
 
     def narrow(table: DataFrame) -> DataFrame:
         in_range = table.where(F.col(column).between(lowest, highest))
-        if count > MAX_BROADCAST_KEYS:
-            return in_range
-        return in_range.join(F.broadcast(keys), column, "left_semi")
+        if count <= MAX_BROADCAST_KEYS:
+            return in_range.join(F.broadcast(keys), column, "left_semi")
+        bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        is_marked = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bit) != 0)
+        return in_range.join(F.broadcast(bitmap), is_marked, "left_semi")
 
     return narrow
 

@@ -5,9 +5,11 @@ from datetime import UTC, date, datetime, time
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchlake.errors import IngestionError
 from matchlake.functions.ratios import whole_quotient
 from matchlake.functions.text import is_filled
 from matchlake.functions.times import SECONDS_PER_DAY
+from matchlake.game import SOLO_LADDER
 from matchlake.operators import discovery
 from matchlake.operators.discovery import MATCHES_PER_PLAYER, PAGE_KEY, LadderSlice
 from matchlake.operators.joins import lookup, stack
@@ -32,10 +34,11 @@ def write_page_manifests(
     """Plan one run per ladder page, in ladder order, and write the manifest of each.
 
     A match that the store lacks is new to the first page that wants it; downloads are assumed
-    to succeed. Run ids end in the page's number in that order, so they cannot collide.
+    to succeed. Run ids end in the page's number among all ladder pages, so different slices can
+    be planned with one clock. Planning again fails if a stored run would get other matches.
     """
-    entries = part.entries(ladder)
-    wanted = checkpoint(discovery.matches_by_page(discovery.match_references(entries, history)))
+    references = discovery.match_references(part.entries(ladder), history)
+    wanted = checkpoint(discovery.matches_in_order(references, per=PAGE_KEY))
     listings = wanted.groupBy(*PAGE_KEY).agg(
         F.sum("reference_count").alias("reference_count"),
         discovery.ordered_match_ids("seen_order").alias("unique_match_ids"),
@@ -50,9 +53,11 @@ def write_page_manifests(
         .groupBy(*PAGE_KEY)
         .agg(F.count("*").alias("uploaded_new"))
     )
-    pages = entries.groupBy(*PAGE_KEY).agg(F.count_if(is_filled("puuid")).alias("players"))
+    players = F.count_if(is_filled("puuid")).alias("players")
+    pages = ladder.distinct().groupBy(*PAGE_KEY).agg(players)
+    solo_first = [F.col("queue_type") != SOLO_LADDER, *PAGE_KEY]
     runs = (
-        numbered(pages, ["queue_type"], ["tier", "division", "page_no"], "run_no")
+        part.entries(numbered(pages, [], solo_first, "run_no"))
         .join(listings, list(PAGE_KEY), "left")
         .join(uploads, list(PAGE_KEY), "left")
         .fillna(0, ["reference_count", "unique_match_count", "uploaded_new"])
@@ -60,12 +65,16 @@ def write_page_manifests(
             {
                 "unique_match_ids": F.coalesce("unique_match_ids", F.array()),
                 "skipped_existing": F.col("unique_match_count") - F.col("uploaded_new"),
-                "run_id": F.format_string(Run.start(clock, suffix="%08x").run_id, "run_no"),
+                "run_id": F.format_string(f"{Run.start(clock, '').run_id}-%08x", "run_no"),
             }
         )
     )
     manifests = checkpoint(with_manifest_times(runs.drop("run_no"), clock, clock))
-    store.manifests.add(manifests)
+    stored = store.planned_runs.read().select("run_id", F.col("unique_match_ids").alias("stored"))
+    clash = manifests.join(stored, "run_id").where("stored != unique_match_ids").select("run_id")
+    if taken := clash.first():
+        raise IngestionError(f"Run {taken.run_id} is already recorded with other matches.")
+    store.planned_runs.add(manifests)
     return manifests
 
 

@@ -5,7 +5,7 @@ job again with the same ``Run`` therefore finishes what a stop interrupted, and
 match to an overlapping one reports it as skipped.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from typing import Self
 
@@ -13,15 +13,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.errors import IngestionError
-from matchlake.functions.text import payload_bytes, payload_digest, run_copy_object_name
+from matchlake.functions.ratios import whole_quotient
+from matchlake.functions.text import is_filled, payload_bytes, payload_digest, run_copy_object_name
 from matchlake.operators import discovery
 from matchlake.operators.discovery import Cohort, LadderSlice
-from matchlake.operators.joins import key_filter
+from matchlake.operators.joins import key_filter, stack
 from matchlake.plans.runs import Run, with_manifest_times
 from matchlake.session import in_parallel
+from matchlake.sources import schemas
 from matchlake.sources.raw_store import RawStore
 from matchlake.sources.scratch import checkpoint, materialize
-from matchlake.sources.tables import read_tables
+from matchlake.sources.tables import read_tables, single_row
+
+MANIFEST_PART_IDS = 50_000
 
 
 @dataclass(frozen=True)
@@ -49,6 +53,11 @@ class IngestionResult:
     matches: DataFrame
     totals: dict[str, int]
     stored: DataFrame
+    manifest_location: str | None = None
+
+    def summary(self) -> dict[str, object]:
+        """The totals, and where in the store the run's manifest is."""
+        return {**self.totals, "manifest_location": self.manifest_location}
 
     def with_fingerprints(self) -> DataFrame:
         """The matches with the size and SHA-256 of their stored payloads, null if missing."""
@@ -72,16 +81,15 @@ def ingest_cohort(
     If ``strict``, an entry without a puuid fails the run before anything is stored, and a
     missing payload fails it after the others are stored but without a manifest.
     """
+    entries = checkpoint(cohort.entries(service.ladder))
     if strict:
-        unusable = discovery.entries_without_puuid(cohort.entries(service.ladder)).first()
+        unusable = discovery.entries_without_puuid(entries).first()
         if unusable:
             raise IngestionError(f"Ladder entry {unusable.page_position} has no puuid.")
-    wanted = discovery.cohort_matches(service.ladder, service.history, cohort)
-    result = land_matches(wanted, service.payloads, store, run)
+    result = _land_recent_matches(entries, cohort.matches_per_player, service, store, run)
     if strict and result.totals["missing"]:
         raise IngestionError(f"{result.totals['missing']} wanted matches have no payload.")
-    _write_manifest(result, store, run, id_order="seen_order")
-    return result
+    return _with_manifest(result, store, run)
 
 
 def ingest_ladder(
@@ -96,15 +104,17 @@ def ingest_ladder(
     At this size some input is always faulty, so nothing fails the run: entries without a puuid
     are set aside, and ids without a payload stay in the run log as 'missing'.
     """
-    wanted = discovery.slice_matches(service.ladder, service.history, part, matches_per_player)
-    result = land_matches(wanted, service.payloads, store, run)
-    unusable = discovery.entries_without_puuid(part.entries(service.ladder))
+    entries = part.entries(service.ladder)
+    players = checkpoint(discovery.first_entries(entries))
+    landed = _land_recent_matches(players, matches_per_player, service, store, run)
     in_parallel(
-        wanted.sparkSession,
-        lambda: store.set_aside.add(run.stamp(unusable)),
-        lambda: store.run_log.add(run.stamp(result.matches)),
+        store.spark,
+        lambda: store.set_aside.add(run.stamp(discovery.entries_without_puuid(entries))),
+        lambda: store.run_log.add(run.stamp(landed.matches)),
     )
-    _write_manifest(result, store, run, id_order="match_id")
+    result = _with_manifest(landed, store, run)
+    totals = single_row(store.spark, result.summary(), schemas.ddl(schemas.RUN_TOTALS))
+    store.run_totals.add(run.stamp(totals))
     return result
 
 
@@ -141,10 +151,11 @@ def land_matches(
     """Store the wanted matches that the store lacks. Only their payloads are fetched."""
     wanted = materialize(wanted, "wanted")
     keys = wanted.select(F.col("match_id").alias("match_key"))
-    only_wanted = key_filter(keys)
-    table = store.matches.within(only_wanted)
-    available = only_wanted(discovery.available_payloads(payloads))
-    table.add(run.stamp(table.unseen(keys).join(available, "match_key")))
+    table = store.matches.within(key_filter(keys))
+    additions = table.from_now_on()
+    unseen = materialize(table.unseen(keys), "unseen")
+    available = key_filter(unseen)(discovery.available_payloads(payloads))
+    additions.add(run.stamp(available.join(unseen, "match_key", "left_semi")))
 
     stored = table.read()
     statuses = stored.select(
@@ -160,7 +171,7 @@ def land_run_copies(wanted: DataFrame, payloads: DataFrame, store: RawStore, run
     keys = wanted.select(F.col("match_id").alias("match_key")).distinct()
     available = key_filter(keys)(discovery.available_payloads(payloads))
     copies = run.stamp(available.join(keys, "match_key", "left_semi"))
-    own_copies = store.run_copies.within(lambda rows: rows.where(F.col("run_id") == run.run_id))
+    own_copies = store.run_copies(run.ingest_date, run.run_id)
     own_copies.add(copies.withColumn("object_name", run_copy_object_name("match_key")))
     return own_copies.read()
 
@@ -176,12 +187,32 @@ def status_counts() -> list[Column]:
     ]
 
 
-def _write_manifest(result: IngestionResult, store: RawStore, run: Run, id_order: str) -> None:
-    """Record a finished run. The ids of a very large one are left to the run log."""
-    if result.totals["unique_match_count"] <= discovery.MAX_MANIFEST_IDS:
-        listing = result.matches.agg(discovery.ordered_match_ids(id_order))
-    else:
-        listing = result.matches.sparkSession.range(1).select(F.lit(None).cast("array<string>"))
+def _land_recent_matches(
+    entries: DataFrame, limit: int, service: MatchService, store: RawStore, run: Run
+) -> IngestionResult:
+    """Land what the ladder entries refer to. Other players' lists are dropped at the scan."""
+    players = entries.where(is_filled("puuid")).select("puuid")
+    references = discovery.match_references(entries, key_filter(players)(service.history), limit)
+    count, result = in_parallel(
+        store.spark,
+        players.distinct().count,
+        lambda: land_matches(discovery.matches_in_order(references), service.payloads, store, run),
+    )
+    return replace(result, totals={"players": count, **result.totals})
+
+
+def _with_manifest(result: IngestionResult, store: RawStore, run: Run) -> IngestionResult:
+    """Record a finished run with all its ids in order. A run without any still gets one part."""
+    part = whole_quotient(F.col("seen_order") - 1, MANIFEST_PART_IDS)
+    first_part = single_row(store.spark, {"part": 0}, "part bigint")
+    ids = F.array_compact(discovery.ordered_match_ids("seen_order")).alias("unique_match_ids")
     totals = {name: F.lit(count).cast("bigint") for name, count in result.totals.items()}
-    manifest = listing.toDF("unique_match_ids").withColumns({"run_id": F.lit(run.run_id), **totals})
-    store.manifests.add(with_manifest_times(manifest, run.started_at, datetime.now(UTC)))
+    parts = (
+        stack(result.matches.withColumn("part", part), first_part)
+        .groupBy("part")
+        .agg(ids)
+        .withColumns({"run_id": F.lit(run.run_id), **totals})
+    )
+    parts = with_manifest_times(parts, run.started_at, datetime.now(UTC))
+    location = store.manifests.create(run.ingest_date, run.run_id, parts)
+    return replace(result, manifest_location=location)

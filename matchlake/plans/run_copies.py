@@ -13,7 +13,7 @@ from matchlake.functions.text import payload_bytes, payload_digest
 from matchlake.functions.times import utc_date
 from matchlake.operators.joins import lookup
 from matchlake.sources.partitioned import write_partitioned
-from matchlake.sources.raw_store import RawStore
+from matchlake.sources.raw_store import CreateOnlyTable, RawStore
 from matchlake.sources.scratch import materialize
 
 RETENTION = timedelta(days=90)
@@ -27,10 +27,10 @@ def first_unseen_copies(copies: DataFrame, store: RawStore) -> DataFrame:
     return store.matches.unseen(first)
 
 
-def land_copies(copies: DataFrame, chosen: DataFrame, store: RawStore) -> None:
+def land_copies(copies: DataFrame, chosen: DataFrame, table: CreateOnlyTable) -> None:
     """Append the ``chosen`` copies unchanged, each under the date on which it was ingested."""
     documents = copies.join(chosen.select("object_name"), "object_name", "left_semi")
-    store.matches.add(documents.withColumn("ingest_date", utc_date("ingested_at")))
+    table.add(documents.withColumn("ingest_date", utc_date("ingested_at")))
 
 
 def merge_run_copies(copies: DataFrame, store: RawStore) -> DataFrame:
@@ -38,8 +38,9 @@ def merge_run_copies(copies: DataFrame, store: RawStore) -> DataFrame:
 
     ``same_as_stored`` tells whether a copy equals, byte for byte, what the store holds afterwards.
     """
+    additions = store.matches.from_now_on()
     chosen = materialize(first_unseen_copies(copies, store), "first-copies")
-    land_copies(copies, chosen, store)
+    land_copies(copies, chosen, additions)
     held = (
         store.matches.read()
         .select("match_key", payload_digest().alias("stored_digest"))

@@ -3,7 +3,7 @@
 import re
 import secrets
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +21,7 @@ class Run:
     run_id: str
 
     def __post_init__(self) -> None:
-        if not re.fullmatch(r"\d{8}T\d{6}Z(-.+)?", self.run_id):
+        if not re.fullmatch(r"\d{8}T\d{6}Z(-[\w-]+)?", self.run_id):
             raise ValueError(f"{self.run_id!r} is not a run id.")
 
     @classmethod
@@ -35,13 +35,17 @@ class Run:
     def started_at(self) -> datetime:
         return datetime.strptime(self.run_id.partition("-")[0], RUN_ID_CLOCK).replace(tzinfo=UTC)
 
+    @property
+    def ingest_date(self) -> date:
+        return self.started_at.date()
+
     def stamp(self, rows: DataFrame) -> DataFrame:
         """Mark rows as this run's with ``run_id``, ``ingested_at`` and ``ingest_date``."""
         return rows.withColumns(
             {
                 "run_id": F.lit(self.run_id),
                 "ingested_at": F.lit(self.started_at),
-                "ingest_date": F.lit(self.started_at.date()),
+                "ingest_date": F.lit(self.ingest_date),
             }
         )
 

@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.text import match_object_name, payload_digest
+from matchlake.functions.times import utc_date
 from matchlake.operators.discovery import LadderSlice
-from matchlake.operators.joins import stack
-from matchlake.plans import backfill, ingest, run_copies
+from matchlake.operators.joins import key_filter, lookup, stack
+from matchlake.operators.ordering import numbered
+from matchlake.plans import backfill, ingest, run_copies, upkeep
 from matchlake.plans.ingest import MatchService
 from matchlake.plans.runs import Run, manifest_json
 from matchlake.queries import common_sql as sql
 from matchlake.queries.inputs import scratch_store
 from matchlake.queries.season import FIRST_RUN_DATE, LAST_RUN_DATE, RUN_CLOCK
-from matchlake.session import in_parallel
+from matchlake.session import MANY_SMALL_FILES, in_parallel, session_settings
 from matchlake.sources.raw_store import RawStore
 from matchlake.sources.scratch import scratch_folder
 from matchlake.sources.tables import read_table, read_tables
@@ -41,7 +43,7 @@ def ingest_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run at full size: every solo-ladder player's recent matches, and what became of each."""
     store = scratch_store(spark, data_dir)
     result = ingest.ingest_ladder(MatchService.read(spark, data_dir), store, Run.start(RUN_CLOCK))
-    return result.with_fingerprints()
+    return result.with_fingerprints().drop("seen_order")
 
 
 INGEST_LADDER_SQL = f"""
@@ -56,6 +58,38 @@ SELECT match_id, reference_count, status, strlen(payload) AS payload_bytes,
 FROM landed"""
 
 
+def record_ladder_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored record of a full-size run: every match id in order, beside the run's totals."""
+    store, run = scratch_store(spark, data_dir), Run.start(RUN_CLOCK, suffix="0000002a")
+    ingest.ingest_ladder(MatchService.read(spark, data_dir), store, run)
+    ids = F.posexplode("unique_match_ids").alias("index", "match_id")
+    listed = store.manifests.read(run.ingest_date, run.run_id).select("run_id", "part", ids)
+    seen_order = F.col("part") * ingest.MANIFEST_PART_IDS + F.col("index") + 1
+    return lookup(listed, store.run_totals.read(), ["run_id"]).select(
+        *("match_id", seen_order.alias("seen_order"), "players", "unique_match_count"),
+        *("uploaded_new", "skipped_existing", F.col("missing").alias("missing_payloads")),
+        "manifest_location",
+    )
+
+
+RECORD_LADDER_RUN_SQL = f"""
+WITH {sql.RECENT_CTES},
+solo AS (SELECT * FROM entries WHERE queue_type = 'RANKED_SOLO_5x5' AND puuid <> ''),
+wanted AS (
+    SELECT match_id, row_number() OVER (
+        ORDER BY min((tier, division, page_no, page_position, recency))) AS seen_order
+    FROM solo JOIN recent USING (puuid) GROUP BY match_id),
+{sql.LANDED_CTE}
+SELECT match_id, seen_order, (SELECT count(DISTINCT puuid) FROM solo) AS players,
+       count(*) OVER () AS unique_match_count,
+       count(*) FILTER (status = 'new') OVER () AS uploaded_new,
+       count(*) FILTER (status = 'skipped') OVER () AS skipped_existing,
+       count(*) FILTER (status = 'missing') OVER () AS missing_payloads,
+       'ingestion-runs/ingest_date=2026-05-04/run_id=20260504T180000Z-0000002a.json'
+           AS manifest_location
+FROM landed"""
+
+
 def ingest_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's latest matches as stored by one run, or why it could not be served."""
     return ingest.ingest_players(
@@ -231,3 +265,56 @@ FROM (SELECT CAST({sql.utc("ingested_at")} AS DATE) AS ingest_date, strlen(paylo
                  PARTITION BY match_key ORDER BY ingested_at DESC, object_name DESC) > 1 AS expired
       FROM bronze_run_copies)
 GROUP BY ingest_date"""
+
+
+def compact_raw_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document of a store that began with a file for each, and its file after compaction."""
+    store = RawStore(spark, scratch_folder(spark, "raw"))
+    (
+        read_table(spark, data_dir, "bronze_matches")
+        .withColumn("ingest_date", utc_date("ingested_at"))
+        .repartition(spark.sparkContext.defaultParallelism)
+        .write.option("maxRecordsPerFile", 1)
+        .parquet(f"{store.matches.path}/commit=1", partitionBy="ingest_date")
+    )
+    with session_settings(spark, MANY_SMALL_FILES):
+        upkeep.compact(store)
+    rows = store.matches.stored_files().withColumn("payload_sha256", payload_digest())
+    rows = numbered(rows.drop("payload"), ["ingest_date"], upkeep.WRITE_ORDER, "write_order")
+    return rows.select(
+        *("match_key", "run_id", "ingested_at", "ingest_date"),
+        *("write_order", "payload_sha256", "file_name"),
+    )
+
+
+def repair_raw_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lost or broken document, where it is restored from, and its digest before and after."""
+    names = ("bronze_matches", "run_manifests", "bronze_run_copies", "match_payloads")
+    stored, *others = read_tables(spark, data_dir, *names)
+    repaired = RawStore(spark, scratch_folder(spark, "raw"))
+    verdicts = upkeep.repair(stored, *others, repaired, Run.start(RUN_CLOCK))
+    only_affected = key_filter(verdicts.select("match_key"))
+    for name, documents in (("old_sha256", stored), ("new_sha256", repaired.matches.read())):
+        digests = only_affected(documents).select("match_key", payload_digest().alias(name))
+        verdicts = verdicts.join(digests, "match_key", "left")
+    return verdicts
+
+
+_OWN_ID = """CASE WHEN json_valid(payload) THEN trim(payload ->> '$.metadata.matchId', ' ') END"""
+REPAIR_RAW_STORE_SQL = f"""
+WITH problems AS (
+    SELECT match_key, 'broken' AS problem, payload FROM bronze_matches
+    WHERE run_id IS NOT NULL AND match_key IS DISTINCT FROM {_OWN_ID}
+    UNION SELECT listed, 'lost', NULL
+    FROM (SELECT unnest(unique_match_ids) AS listed FROM run_manifests)
+    WHERE listed IS NOT NULL AND listed NOT IN (SELECT match_key FROM bronze_matches)),
+copies AS (
+    SELECT * FROM bronze_run_copies WHERE match_key = {_OWN_ID}
+    QUALIFY row_number() OVER (PARTITION BY match_key ORDER BY ingested_at, object_name) = 1),
+served AS (SELECT match_id AS match_key, payload FROM match_payloads WHERE match_id = {_OWN_ID})
+SELECT match_key, problem,
+       CASE WHEN c.payload IS NOT NULL THEN 'run_copy' WHEN s.payload IS NOT NULL THEN 'service'
+            ELSE 'none' END AS source,
+       object_name, sha256(p.payload) AS old_sha256,
+       sha256(coalesce(c.payload, s.payload, p.payload)) AS new_sha256
+FROM problems p LEFT JOIN copies c USING (match_key) LEFT JOIN served s USING (match_key)"""

@@ -77,7 +77,7 @@ FROM entries JOIN recent USING (puuid) WHERE queue_type = 'RANKED_SOLO_5x5' AND
 
 def distinct_match_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ladder page's distinct matches in the order in which a run would first see them."""
-    return discovery.matches_by_page(cohort_match_references(spark, data_dir))
+    return discovery.matches_in_order(cohort_match_references(spark, data_dir), per=PAGE_KEY)
 
 
 DISTINCT_MATCH_IDS_SQL = f"""
@@ -100,14 +100,18 @@ EXCEPT SELECT match_key FROM bronze_matches"""
 
 
 def attach_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payloads that the match service has for the matches that the raw store lacks."""
+    """Each match that the raw store lacks with its payload, or the status 'missing'.
+
+    A missing payload is what makes the daily run fail.
+    """
     available = discovery.available_payloads(read_table(spark, data_dir, "match_payloads"))
-    return skip_existing_matches(spark, data_dir).join(available, "match_key")
+    joined = skip_existing_matches(spark, data_dir).join(available, "match_key", "left")
+    return joined.withColumn("status", F.when(F.isnull("payload"), "missing").otherwise("found"))
 
 
 ATTACH_PAYLOADS_SQL = f"""
-SELECT match_id AS match_key, payload FROM match_payloads
-WHERE payload IS NOT NULL AND match_id IN ({SKIP_EXISTING_MATCHES_SQL})"""
+SELECT match_key, payload, if(payload IS NULL, 'missing', 'found') AS status
+FROM ({SKIP_EXISTING_MATCHES_SQL}) LEFT JOIN match_payloads ON match_id = match_key"""
 
 
 def stamp_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,12 +138,13 @@ FROM player_requests LEFT JOIN player_accounts USING (game_name, tag_line) GROUP
 
 
 def object_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each run-scoped copy, the name it ought to have and its match's permanent name."""
+    """For each run-scoped copy, the name it ought to have, its match's and its run's manifest's."""
     copies = read_table(spark, data_dir, "bronze_run_copies")
     return copies.withColumn("ingest_date", utc_date("ingested_at")).select(
         "object_name",
         text.run_copy_object_name("match_key").alias("expected_name"),
         text.match_object_name("match_key").alias("permanent_name"),
+        text.manifest_object_name().alias("manifest_name"),
     )
 
 
@@ -147,7 +152,9 @@ OBJECT_KEYS_SQL = f"""
 SELECT object_name,
        'match-details/ingest_date=' || CAST({sql.utc("ingested_at")} AS DATE) || '/run_id='
            || run_id || '/match_id=' || match_key || '.json' AS expected_name,
-       'matches/match_id=' || match_key || '.json' AS permanent_name
+       'matches/match_id=' || match_key || '.json' AS permanent_name,
+       'ingestion-runs/ingest_date=' || CAST({sql.utc("ingested_at")} AS DATE) || '/run_id='
+           || run_id || '.json' AS manifest_name
 FROM bronze_run_copies"""
 
 

@@ -122,17 +122,20 @@ FROM match_payloads WHERE payload IS NOT NULL"""
 
 
 def ingestion_tally(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals of a run over the whole solo ladder, recounted from its stored run log."""
+    """The players of a run over the whole solo ladder, and its totals recounted from its log."""
     store = scratch_store(spark, data_dir)
-    ingest.ingest_ladder(MatchService.read(spark, data_dir), store, Run.start(RUN_CLOCK))
+    result = ingest.ingest_ladder(MatchService.read(spark, data_dir), store, Run.start(RUN_CLOCK))
     return store.run_log.read().agg(
+        F.lit(result.totals["players"]).cast("bigint").alias("players"),
         F.coalesce(F.sum("reference_count"), F.lit(0)).alias("reference_count"),
         *ingest.status_counts(),
     )
 
 
 INGESTION_TALLY_SQL = f"""
-SELECT CAST(coalesce(sum(reference_count), 0) AS BIGINT) AS reference_count,
+SELECT (SELECT count(DISTINCT puuid) FROM ladder_entries
+        WHERE queue_type = 'RANKED_SOLO_5x5' AND puuid <> '') AS players,
+       CAST(coalesce(sum(reference_count), 0) AS BIGINT) AS reference_count,
        count(*) AS unique_match_count, count(*) FILTER (status = 'new') AS uploaded_new,
        count(*) FILTER (status = 'skipped') AS skipped_existing,
        count(*) FILTER (status = 'missing') AS missing
@@ -144,7 +147,7 @@ def write_run_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     service, store = MatchService.read(spark, data_dir), scratch_store(spark, data_dir)
     run = Run.start(RUN_CLOCK, suffix="")
     ingest.ingest_cohort(service, store, run, discovery.DEFAULT_COHORT, strict=False)
-    return store.manifests.read().drop("completed_at")
+    return store.manifests.read(run.ingest_date, run.run_id).drop("completed_at", "part")
 
 
 WRITE_RUN_MANIFEST_SQL = f"""

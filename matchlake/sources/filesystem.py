@@ -27,15 +27,17 @@ class FileSystem:
         return sorted(status.getPath().getName() for status in found)
 
     def data_files(self, path: str) -> Iterator[str]:
-        """The names of the files at or below a path, without markers. Listed only on demand."""
-        if not self.exists(path):
-            return
-        for status in self._hadoop.listStatus(self._path(path)):
+        """The names of the files at or below a path or glob, without markers. Listed on demand."""
+        for match in self._hadoop.globStatus(self._path(path)) or []:
+            yield from self._files_below(match.getPath())
+
+    def _files_below(self, path) -> Iterator[str]:
+        for status in self._hadoop.listStatus(path):
             name = status.getPath().getName()
             if name.startswith(("_", ".")):
                 continue
             if status.isDirectory():
-                yield from self.data_files(f"{path}/{name}")
+                yield from self._files_below(status.getPath())
             else:
                 yield name
 

@@ -7,12 +7,18 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem as ArrowFileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.errors import NoDataError
 from matchlake.sources import schemas
 from matchlake.sources.filesystem import FileSystem
+from matchlake.sources.raw_store import CreateOnlyTable
+from matchlake.sources.tables import read_parquet
+
+BYTE_ORDER_MARK = "\ufeff"
+# The compression that each file name suffix stands for.
+CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd"}
 
 
 def keyed_payloads(stored: DataFrame) -> DataFrame:
@@ -22,52 +28,80 @@ def keyed_payloads(stored: DataFrame) -> DataFrame:
 
 
 def read_json_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per uncompressed file at or below ``path`` that holds more than white space.
+    """One row per file at or below ``path``, which may be a glob, that is not just white space.
 
-    The binary reader is used because the whole-text one spends several times as long per file.
+    Compressed files are unpacked and byte-order marks dropped. One that cannot be unpacked has a
+    null payload. The binary reader is used because the whole-text one spends several times as long
+    per file, and can only fail on a damaged archive or drop it unseen.
     """
     files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    documents = files.select(
-        F.col("path").alias("source_key"), F.col("content").cast("string").alias("payload")
-    )
-    return documents.where(F.col("payload").rlike(r"\S"))
+    suffix = F.substring_index("_metadata.file_name", ".", -1)
+    contents = files.where(~suffix.isin(*CODECS)).select("path", "content")
+    archives = files.where(suffix.isin(*CODECS))
+    if not archives.select("path").isEmpty():
+        contents = contents.union(archives.select("path", _unpacked(suffix, F.col("content"))))
+    payload = F.ltrim(F.col("content").cast("string"), F.lit(BYTE_ORDER_MARK))
+    documents = contents.select(F.col("path").alias("source_key"), payload.alias("payload"))
+    return documents.where(F.coalesce(F.col("payload").rlike(r"\S"), F.lit(True)))
 
 
 def read_raw_input(spark: SparkSession, path: str) -> DataFrame:
-    """The documents at ``path``: a raw Parquet table, one JSON file or a folder of them."""
-    first_file = next(FileSystem(spark, path).data_files(path), None)
+    """The documents at ``path``: a raw Parquet table, a JSON file, or a folder or glob of them."""
+    files = FileSystem(spark, path)
+    first_file = next(files.data_files(path), None)
     if first_file is None:
         raise NoDataError(f"There are no raw documents at {path}.")
     if not first_file.endswith(".parquet"):
         return read_json_files(spark, path)
-    return keyed_payloads(spark.read.schema(schemas.ddl(schemas.BRONZE_RUN_COPIES)).parquet(path))
+    if files.exists(f"{path}/commit=1"):
+        return keyed_payloads(CreateOnlyTable(spark, path, schemas.BRONZE_RUN_COPIES, []).read())
+    return keyed_payloads(read_parquet(spark, path, schemas.BRONZE_RUN_COPIES))
 
 
 def write_json_files(raw: DataFrame, folder: str, subfolders: int = 16) -> int:
-    """Export each payload, byte for byte, as a file of its own. Returns the number of files.
+    """Export each payload, byte for byte, as a file of its own. Returns the number of files."""
+    subfolder = F.pmod(F.hash("source_key"), F.lit(subfolders))
+    name = F.format_string("%d/%s.json", subfolder, F.sha2("source_key", 256))
+    return write_files(raw.select(name.alias("name"), "payload"), folder)
+
 
-    Spark's text writer would add a line break, so the tasks write the files themselves. A file's
-    name depends on its key alone, which makes a retried task harmless.
+def write_files(files: DataFrame, folder: str) -> int:
+    """Write each ``payload`` under its relative ``name``, compressed if the name says so.
+
+    Spark's text writer would add a line break, so the tasks write the files themselves, through
+    PyArrow. ``folder`` must therefore be on HDFS, an object store or a mount that all executors
+    share. A retried task writes the same files again, which is harmless.
     """
-    target = FileSystem(raw.sparkSession, folder)
+    target = FileSystem(files.sparkSession, folder)
     uri = target.qualify(folder).removeprefix("file:").replace("s3a://", "s3://", 1)
 
     def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = ArrowFileSystem.from_uri(uri)
+        system, root = ArrowFileSystem.from_uri(uri)
         for batch in batches:
-            for subfolder in batch["subfolder"].unique().to_pylist():
-                files.create_dir(f"{root}/{subfolder}")
-            for row in batch.to_pylist():
-                path = f"{root}/{row['subfolder']}/{row['name']}.json"
-                with files.open_output_stream(path) as file:
-                    file.write(row["content"])
+            paths = [f"{root}/{name}" for name in batch["name"].to_pylist()]
+            for parent in {path.rpartition("/")[0] for path in paths}:
+                system.create_dir(parent)
+            for path, content in zip(paths, batch["payload"]):
+                with system.open_output_stream(path, compression="detect") as file:
+                    file.write(content.as_buffer())
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    written = raw.select(
-        F.pmod(F.hash("source_key"), F.lit(subfolders)).alias("subfolder"),
-        F.sha2("source_key", 256).alias("name"),
-        F.col("payload").cast("binary").alias("content"),
-    ).mapInArrow(write_batches, "files bigint")
-    count = written.agg(F.sum("files")).first()[0] or 0
+    contents = files.select("name", F.col("payload").cast("binary"))
+    count = contents.mapInArrow(write_batches, "files bigint").agg(F.sum("files")).first()[0] or 0
     target.touch(f"{folder}/_SUCCESS")
     return count
+
+
+def _unpacked(suffix: Column, content: Column) -> Column:
+    def unpack(suffix: pa.Scalar, content: pa.Scalar) -> bytes | None:
+        try:
+            return pa.input_stream(content.as_buffer(), CODECS[suffix.as_py()]).read()
+        except OSError:
+            return None
+
+    @F.arrow_udf("binary")
+    def unpack_all(suffixes: pa.Array, contents: pa.Array) -> pa.Array:
+        return pa.array(map(unpack, suffixes, contents), pa.binary())
+
+    # Declared non-deterministic, or the filter for blank files would unpack everything twice.
+    return unpack_all.asNondeterministic()(suffix, content)

@@ -1,24 +1,30 @@
 """The raw layer: folders that only ever grow, and in which the first write of a key wins."""
 
+import re
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from matchlake.functions.text import MANIFEST_NAME, RUN_FOLDER_NAME
 from matchlake.sources import schemas
 from matchlake.sources.filesystem import FileSystem
-from matchlake.sources.partitioned import write_partitioned
+from matchlake.sources.partitioned import in_partitions, write_partitioned
 from matchlake.sources.tables import empty_table
 
 
 @dataclass(frozen=True)
 class CreateOnlyTable:
-    """Rows under ``<path>/commit=<n>/ingest_date=<date>/``, never replaced or repeated.
+    """Rows under ``<path>/commit=<n>/``, never changed or repeated.
 
     Each append is written aside and then renamed to the next free number, so it appears whole or
-    not at all. Of two overlapping writers only one gets the number; the other checks its rows
-    again and tries the next. Like a streaming checkpoint, this needs atomic folder renames.
+    not at all. Of two overlapping writers only one gets the number. The other compares its keys
+    with what came in between, and writes again only if some of them did. Like a streaming
+    checkpoint, this needs atomic folder renames.
 
     ``inherited`` are rows that were stored elsewhere earlier. They count as part of the table
     but are neither copied nor changed.
@@ -29,82 +35,184 @@ class CreateOnlyTable:
     columns: schemas.Columns
     key: Sequence[str]
     file_format: str = "parquet"
+    partition_by: Sequence[str] = ("ingest_date",)
     inherited: DataFrame | None = None
     narrow: Callable[[DataFrame], DataFrame] | None = None
+    after_commit: int = 0
 
     def within(self, narrow: Callable[[DataFrame], DataFrame]) -> Self:
         """The same table for a job that deals only in the keys which ``narrow`` lets through."""
         return replace(self, narrow=narrow)
 
+    def from_now_on(self) -> Self:
+        """The table without its present rows, for adding keys that are found unseen after this."""
+        return self._after(self._commits())
+
     def read(self) -> DataFrame:
         """The rows stored at this moment. Later appends do not show up in the frame."""
         return self._read(self._commits())
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not stored."""
-        return self._unseen(rows, self._commits())
+        return self._join_stored(rows, self._commits(), "left_anti")
 
     def add(self, rows: DataFrame) -> None:
-        """Store the rows whose key is new. They must have an ``ingest_date`` column."""
-        files = FileSystem(self.spark, self.path)
-        while True:
-            commits = self._commits()
-            fresh = self._unseen(rows, commits).select(*self.columns, "ingest_date")
-            with files.work_folder(self.path, "staged") as staged:
-                write_partitioned(
-                    fresh, staged, "ingest_date", mode="append", file_format=self.file_format
-                )
-                if not any(files.data_files(staged)):
-                    return
-                if files.rename_if_free(staged, self._folder(max(commits, default=0) + 1)):
+        """Store the rows whose key is new. They must also have the ``partition_by`` columns."""
+        files, commits = FileSystem(self.spark, self.path), self._commits()
+        fresh = self._join_stored(rows, commits, "left_anti")
+        fresh = fresh.select(*self.columns, *self.partition_by)
+        with files.work_folder(self.path, "staged") as staged:
+            write_partitioned(
+                fresh, staged, *self.partition_by, mode="append", file_format=self.file_format
+            )
+            if not any(files.data_files(staged)):
+                return
+            rest = self._after(commits)
+            while not files.rename_if_free(staged, self._folder(rest.after_commit + 1)):
+                written = self.spark.read.load(staged, self.file_format, fresh.schema)
+                commits = rest._commits()
+                if not rest._join_stored(written.select(*self.key), commits, "left_semi").isEmpty():
+                    rest.add(written)
                     return
+                rest = rest._after(commits)
+
+    def stored_files(self) -> DataFrame:
+        """The table's own rows with their ``commit``, ``ingest_date`` and ``file_name``."""
+        return self._scan(self._commits())
+
+    def compacted(self, as_of: int) -> dict[date, tuple[int, int]]:
+        """Per date: its latest compaction up to a commit, and the last commit that it replaces."""
+        files, latest = FileSystem(self.spark, self.path), {}
+        for marker in files.modified_at(self.path, "commit=*/_replaces.*"):
+            commit, through, day = re.search(r"(\d+)/_replaces\.(\d+)\.(.+)$", marker).groups()
+            if int(commit) <= as_of:
+                latest[day] = max(latest.get(day, ()), (int(commit), int(through)))
+        return {date.fromisoformat(day): commits for day, commits in latest.items()}
+
+    def replace_dates(self, rows: DataFrame, through_commit: int) -> None:
+        """Let ``rows``, as they are partitioned, stand for their dates in the commits so far.
+
+        This is an append like any other. What it replaces stays in place for running readers.
+        """
+        files = FileSystem(self.spark, self.path)
+        with files.work_folder(self.path, "staged") as staged:
+            writer = rows.select(*self.columns, "ingest_date").write.partitionBy("ingest_date")
+            writer.save(staged, self.file_format, "append")
+            for folder in files.names(staged, "ingest_date=*"):
+                files.touch(f"{staged}/_replaces.{through_commit}.{folder.partition('=')[2]}")
+            while not files.rename_if_free(staged, self._folder(max(self._commits()) + 1)):
+                continue
 
     def _commits(self) -> list[int]:
         names = FileSystem(self.spark, self.path).names(self.path, "commit=*")
-        return [int(name.removeprefix("commit=")) for name in names]
+        numbers = (int(name.removeprefix("commit=")) for name in names)
+        return [number for number in numbers if number > self.after_commit]
+
+    def _after(self, commits: list[int]) -> Self:
+        return replace(self, inherited=None, after_commit=max(commits, default=self.after_commit))
 
     def _folder(self, commit: int) -> str:
         return f"{self.path}/commit={commit}"
 
+    def _scan(self, commits: list[int]) -> DataFrame:
+        columns = {**self.columns, "commit": "bigint", "ingest_date": "date"}
+        if not commits:
+            return empty_table(self.spark, {**columns, "file_name": "string"})
+        reader = self.spark.read.format(self.file_format).schema(schemas.ddl(columns))
+        rows = reader.load([self._folder(commit) for commit in commits], basePath=self.path)
+        replaced = defaultdict(list)
+        for day, (_, through) in self.compacted(max(commits)).items():
+            replaced[through].append(day)
+        for through, days in replaced.items():
+            rows = rows.where((F.col("commit") > through) | ~in_partitions("ingest_date", days))
+        return rows.withColumn("file_name", F.col("_metadata.file_path"))
+
     def _read(self, commits: list[int]) -> DataFrame:
-        if commits:
-            reader = self.spark.read.format(self.file_format).schema(schemas.ddl(self.columns))
-            rows = reader.load([self._folder(commit) for commit in commits], basePath=self.path)
-        else:
-            rows = empty_table(self.spark, self.columns)
-        rows = rows.select(*self.columns)
+        rows = self._scan(commits).select(*self.columns)
         if self.inherited is not None:
             rows = self.inherited.select(*self.columns).unionByName(rows)
         return self.narrow(rows) if self.narrow else rows
 
-    def _unseen(self, rows: DataFrame, commits: list[int]) -> DataFrame:
-        return rows.join(self._read(commits).select(*self.key), list(self.key), "left_anti")
+    def _join_stored(self, rows: DataFrame, commits: list[int], how: str) -> DataFrame:
+        return rows.join(self._read(commits).select(*self.key), list(self.key), how)
+
+
+@dataclass(frozen=True)
+class Manifests:
+    """The JSON audit records of finished runs, each in a folder named by its date and run id.
+
+    A record is split into ``part=<n>`` folders, written in parallel. Every part repeats the run's
+    times and counts and continues its ordered list of match ids.
+    """
+
+    spark: SparkSession
+    root: str
+
+    def create(self, ingest_date: date, run_id: str, parts: DataFrame) -> str:
+        """Store a run's record unless it has one. Returns its location within the store."""
+        location = MANIFEST_NAME % (ingest_date, run_id)
+        files, target = FileSystem(self.spark, self.root), f"{self.root}/{location}"
+        if not files.exists(target):
+            with files.work_folder(target.rpartition("/")[0], "staged") as staged:
+                record = parts.select(*schemas.RUN_MANIFESTS, "part")
+                record.write.partitionBy("part").json(staged, mode="append")
+                files.rename_if_free(staged, target)
+        return location
+
+    def read(self, ingest_date: date | str = "*", run_id: str = "*") -> DataFrame:
+        """One row per ``part`` of one run's record, or of all. No other folder is opened."""
+        pattern = f"{self.root}/{MANIFEST_NAME % (ingest_date, run_id)}"
+        if not any(FileSystem(self.spark, self.root).data_files(pattern)):
+            return empty_table(self.spark, {**schemas.RUN_MANIFESTS, "part": "bigint"})
+        parts = self.spark.read.json(
+            pattern, schemas.ddl(schemas.RUN_MANIFESTS), recursiveFileLookup=True
+        )
+        number = F.regexp_extract("_metadata.file_path", r"/part=(\d+)/[^/]*$", 1)
+        return parts.withColumn("part", number.cast("bigint"))
 
 
 class RawStore:
     """Everything that ingestion writes under one root.
 
-    ``matches``     one document per match
-    ``run_copies``  documents fetched for named players, one per match and run
-    ``manifests``   one JSON audit record per run
-    ``run_log``     what each run did with each match it wanted
-    ``set_aside``   ladder entries that a run could not use
+    ``matches``       one document per match
+    ``run_copies``    documents fetched for named players, in a folder per date and run
+    ``manifests``     the audit record of each finished run
+    ``planned_runs``  the audit records of runs that were planned together in one job
+    ``run_log``       what each run did with each match it wanted
+    ``run_totals``    the counts of each large run, and where its manifest is
+    ``set_aside``     ladder entries that a run could not use
+    ``superseded``    the earlier versions of documents that a repair replaced
+    ``unrestored``    the keys that a repair found no sound document for
     """
 
     def __init__(self, spark: SparkSession, root: str, inherited: DataFrame | None = None):
+        self.spark, self.root = spark, root
         self.matches = CreateOnlyTable(
             spark, f"{root}/matches", schemas.BRONZE_MATCHES, ["match_key"], inherited=inherited
         )
-        self.run_copies = CreateOnlyTable(
-            spark, f"{root}/match-details", schemas.BRONZE_RUN_COPIES, ["object_name"]
-        )
-        self.manifests = CreateOnlyTable(
-            spark, f"{root}/ingestion-runs", schemas.RUN_MANIFESTS, ["run_id"], file_format="json"
+        self.manifests = Manifests(spark, root)
+        self.planned_runs = CreateOnlyTable(
+            spark, f"{root}/ingestion-runs/planned", schemas.RUN_MANIFESTS, ["run_id"], "json"
         )
         self.run_log = CreateOnlyTable(
             spark, f"{root}/run-log", schemas.RUN_LOG, ["run_id", "match_id"]
         )
+        self.run_totals = CreateOnlyTable(
+            spark, f"{root}/run-totals", schemas.RUN_TOTALS, ["run_id"], "json"
+        )
         entry_key = [name for name in schemas.SET_ASIDE_ENTRIES if name != "puuid"]
         self.set_aside = CreateOnlyTable(
             spark, f"{root}/set-aside", schemas.SET_ASIDE_ENTRIES, entry_key
         )
+        self.superseded = CreateOnlyTable(
+            spark, f"{root}/superseded", schemas.BRONZE_MATCHES, ["match_key"]
+        )
+        self.unrestored = CreateOnlyTable(
+            spark, f"{root}/unrestored", schemas.UNRESTORED_KEYS, ["match_key"]
+        )
+
+    def run_copies(self, ingest_date: date, run_id: str) -> CreateOnlyTable:
+        """One run's own copies. All runs together read as the Parquet table ``match-details``."""
+        folder = f"{self.root}/{RUN_FOLDER_NAME % (ingest_date, run_id)}"
+        columns = schemas.BRONZE_RUN_COPIES
+        return CreateOnlyTable(self.spark, folder, columns, ["object_name"], partition_by=())

@@ -51,6 +51,16 @@ RUN_LOG = {
     "reference_count": "bigint",
     "status": "string",
 }
+RUN_TOTALS = {
+    "run_id": "string",
+    "players": "bigint",
+    "unique_match_count": "bigint",
+    "uploaded_new": "bigint",
+    "skipped_existing": "bigint",
+    "missing": "bigint",
+    "manifest_location": "string",
+}
+UNRESTORED_KEYS = {"run_id": "string", "match_key": "string", "problem": "string"}
 SET_ASIDE_ENTRIES = {"run_id": "string", **LADDER_ENTRIES}
 
 SILVER_MATCHES = {
@@ -106,6 +116,15 @@ SILVER_TEAMS = {
     "first_dragon": "boolean",
     "first_tower": "boolean",
 }
+QUARANTINED_DOCUMENTS = {
+    "source_key": "string",
+    "reason": "string",
+    "match_id": "string",
+    "game_mode": "string",
+    "game_duration_seconds": "bigint",
+    "roster_size": "bigint",
+    "payload": "string",
+}
 
 WAREHOUSE_MATCHES = {**SILVER_MATCHES, "loaded_at": "timestamp"}
 WAREHOUSE_PARTICIPANTS = {

@@ -1,10 +1,15 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from matchlake.queries.index import all_queries
 from matchlake.session import build_session
+from matchlake.sources.schemas import INPUT_TABLES
 from tests.awkward_tables import write_awkward_tables
+from tests.builders import arrow_table
+from tests.compare import rows_of
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +36,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The folder of a sample of the input tables, by its scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return lambda scale: str(Path(os.environ["TEST_DATA_DIR"], f"sf{scale}"))
 
 
@@ -39,3 +46,16 @@ def awkward_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(folder, seed=7)
     return str(folder)
+
+
+@pytest.fixture
+def ask(spark, tmp_path_factory):
+    """Run a ready-made query on the given rows. The tables that are not named are empty."""
+
+    def sorted_result(query, **tables):
+        folder = tmp_path_factory.mktemp("tables")
+        for name, columns in INPUT_TABLES.items():
+            pq.write_table(arrow_table(columns, tables.get(name, [])), folder / f"{name}.parquet")
+        return rows_of(all_queries()[query](spark, str(folder)))
+
+    return sorted_result

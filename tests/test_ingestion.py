@@ -1,20 +1,24 @@
 """Ingestion runs: what they store and record, when they fail, and how they restart."""
 
 import json
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
 
+from matchlake.analytics.raw_audit import manifest_audit, match_lineage
 from matchlake.errors import IngestionError
-from matchlake.operators import discovery, joins
+from matchlake.operators import joins
 from matchlake.operators.discovery import Cohort, LadderSlice
+from matchlake.plans import ingest
+from matchlake.plans.backfill import write_page_manifests
 from matchlake.plans.ingest import MatchService, ingest_cohort, ingest_ladder, ingest_players
 from matchlake.plans.run_copies import expire_run_copies
 from matchlake.plans.runs import Run
 from matchlake.queries.common_sql import RECENT_CTES
 from matchlake.queries.ingestion import ingest_overlapping_runs
 from matchlake.sources import schemas
-from matchlake.sources.raw_store import CreateOnlyTable, RawStore
+from matchlake.sources.raw_store import Manifests, RawStore
 from matchlake.sources.tables import read_parquet
 from tests.builders import NOON, frame, run_copy
 from tests.compare import assert_same_result, rows_of, run_sql
@@ -42,11 +46,12 @@ def store(spark, tmp_path):
 
 def test_a_cohort_run_stores_once_and_leaves_one_manifest(spark, store, tmp_path):
     service, run = service_with(spark, "ann", "bob", None), Run.start(NOON)
-    ingest_cohort(service, store, run, Cohort(player_count=2))
+    summary = ingest_cohort(service, store, run, Cohort(player_count=2)).summary()
 
-    (path,) = (tmp_path / "ingestion-runs").rglob("*.json")
+    location = f"ingestion-runs/ingest_date=2026-02-02/run_id={run.run_id}.json"
+    assert (summary["players"], summary["manifest_location"]) == (2, location)
+    (path,) = (tmp_path / location).rglob("*.json")
     manifest = json.loads(path.read_text())
-    assert path.parent.name == "ingest_date=2026-02-02"
     assert list(manifest) == sorted(manifest)
     assert datetime.fromisoformat(manifest.pop("completed_at")) >= NOON
     assert manifest == {
@@ -82,10 +87,9 @@ def test_a_missing_payload_fails_the_run_without_a_manifest(spark, store):
 
 
 def test_a_restarted_large_run_ends_like_an_unbroken_one(spark, store, monkeypatch):
-    monkeypatch.setattr(discovery, "MAX_MANIFEST_IDS", 3)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 3)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 2)
     service, run = service_with(spark, "ann", None, "bob", "cyd"), Run.start(NOON)
-    with stopped_at(CreateOnlyTable, "add", when=lambda table, _: table is store.manifests):
+    with stopped_at(Manifests, "create"):
         ingest_ladder(service, store, run)
     result = ingest_ladder(service, store, Run(run.run_id))
 
@@ -93,16 +97,81 @@ def test_a_restarted_large_run_ends_like_an_unbroken_one(spark, store, monkeypat
     assert rows_of(result.matches, "match_id", "status") == statuses
     assert rows_of(store.run_log.read(), "match_id", "status") == statuses
     assert rows_of(store.set_aside.read(), "page_position") == [(2,)]
-    assert rows_of(store.manifests.read(), "uploaded_new", "unique_match_ids") == [(2, None)]
+    assert rows_of(store.manifests.read(), "unique_match_ids") == [(["M2", "M1", "M3", "lost"],)]
+    totals = (run.run_id, 3, 4, 2, 1, 1, result.manifest_location)
+    assert rows_of(store.run_totals.read()) == [totals]
     assert store.matches.read().count() == 3
 
 
-def test_each_player_run_keeps_its_own_copy_of_a_match(spark, store):
+def test_a_very_large_cohort_lists_every_id_in_order_and_passes_the_audits(spark, tmp_path):
+    count, store = 150_000, RawStore(spark, str(tmp_path))
+    played = spark.range(count).selectExpr(
+        "'ann' puuid", "string(id) match_id", "420 queue_id", "-id game_creation_ms", "'{}' payload"
+    )
+    service = replace(service_with(spark, "ann"), history=played, payloads=played)
+    ingest_cohort(service, store, Run.start(NOON), Cohort(matches_per_player=10**6))
+
+    parts, stored = store.manifests.read(), store.matches.read()
+    listed = [ids for _, ids in rows_of(parts, "part", "unique_match_ids")]
+    assert len(listed) == 3 and sum(listed, []) == list(map(str, range(count)))
+    assert rows_of(manifest_audit(parts, stored), "listed_ids", "verdict") == [(count, "ok")]
+    assert match_lineage(parts, stored, stored.limit(0)).where("listing_runs = 1").count() == count
+
+
+def test_a_run_without_matches_has_a_manifest_that_is_found_on_its_own(spark, store, tmp_path):
+    run = Run.start(NOON)
+    ingest_cohort(service_with(spark, "idle"), store, run)
+    (tmp_path / "ingestion-runs" / "ingest_date=2026-02-02" / "run_id=other.json").write_text("{}")
+    manifest = store.manifests.read(run.ingest_date, run.run_id)
+    assert rows_of(manifest, "unique_match_count", "unique_match_ids") == [(0, [])]
+
+
+def test_payloads_are_filtered_by_the_unseen_keys(spark, store, monkeypatch):
+    asked = []
+
+    def recording_filter(keys):
+        def narrow(table):
+            if table.columns == ["match_key", "payload"]:
+                asked.extend(rows_of(keys))
+            return joins.key_filter(keys)(table)
+
+        return narrow
+
+    monkeypatch.setattr(ingest, "key_filter", recording_filter)
+    ingest_cohort(service_with(spark, "ann"), store, Run.start(NOON))
+    assert asked == [("M2",)]
+
+
+def test_a_missing_payload_shows_when_payloads_are_attached(ask):
+    assert ask(
+        "attach_payloads",
+        ladder_entries=[("RANKED_SOLO_5x5", "GOLD", "I", 1, 1, "ann")],
+        match_history=[("ann", match_id, 420, 1) for match_id in ("M1", "M2", "M3")],
+        match_payloads=[("M1", "text"), ("M2", None)],
+    ) == [("M1", "text", "found"), ("M2", None, "missing"), ("M3", None, "missing")]
+
+
+def test_slices_planned_with_one_clock_all_keep_their_manifests(spark, store):
+    places = [("I", "ann"), ("II", "bob")]
+    entries = [("RANKED_SOLO_5x5", "GOLD", division, 1, 1, puuid) for division, puuid in places]
+    ladder, history = frame(spark, schemas.LADDER_ENTRIES, entries), service_with(spark).history
+    for division in ("I", "II", "II"):
+        write_page_manifests(ladder, history, store, NOON, LadderSlice(division=division))
+    planned = rows_of(store.planned_runs.read(), "unique_match_ids")
+    assert planned == [(["M2", "M1"],), (["M3", "M2"],)]
+    with pytest.raises(IngestionError, match="other matches"):
+        write_page_manifests(ladder, history.where("match_id != 'M1'"), store, NOON)
+
+
+def test_each_player_run_keeps_its_own_copy_of_a_match(spark, store, tmp_path):
     wishes = [(1, "Ann", "T", 1, NOON), (2, "Bob", "T", None, NOON)]
     requests = frame(spark, schemas.PLAYER_REQUESTS, wishes)
     for suffix in ("a", "b", "b"):
         ingest_players(service_with(spark), requests, store, Run.start(NOON, suffix))
-    assert rows_of(store.run_copies.read(), "run_id", "payload") == [
+    folders = sorted(path.name for path in tmp_path.glob("match-details/ingest_date=2026-02-02/*"))
+    assert folders == ["run_id=20260202T120000Z-a", "run_id=20260202T120000Z-b"]
+    copies = read_parquet(spark, str(tmp_path / "match-details"), schemas.BRONZE_RUN_COPIES)
+    assert rows_of(copies, "run_id", "payload") == [
         (f"20260202T120000Z-{suffix}", f"text of {m}") for suffix in "ab" for m in ("M2", "M3")
     ]
 
@@ -143,10 +212,8 @@ def test_retention_drops_only_superseded_copies_that_are_old_enough(spark, tmp_p
     assert rows_of(expired) == [("exactly 90 days",), ("tie a",)]
 
 
-@pytest.mark.parametrize(
-    "arguments", [{"page": LadderSlice()}, {"player_count": 0}, {"matches_per_player": 10**6}]
-)
-def test_a_cohort_is_small_and_from_one_page(arguments):
+@pytest.mark.parametrize("arguments", [{"page": LadderSlice()}, {"player_count": 0}])
+def test_a_cohort_has_players_from_one_page(arguments):
     with pytest.raises(ValueError, match="cohort"):
         Cohort(**arguments)
 

@@ -3,6 +3,7 @@
 import os
 import time
 from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -13,7 +14,7 @@ from matchlake.sources.filesystem import FileSystem
 from matchlake.sources.lease import exclusive_run
 from matchlake.sources.partitioned import PartitionedTable
 from matchlake.sources.raw_store import CreateOnlyTable
-from matchlake.sources.scratch import scratch_folder, shared_folder
+from matchlake.sources.scratch import scratch_folder, shared_folder, successive_tables
 from tests.builders import day, frame
 from tests.compare import rows_of
 from tests.faults import data_files, stopped_at
@@ -54,6 +55,21 @@ def test_a_writer_that_loses_the_race_keeps_only_what_is_still_new(spark, table,
     assert rows_of(table.read()) == [("a", 1), ("b", 1), ("c", 2)]
 
 
+def test_a_lost_race_over_other_keys_rewrites_nothing(spark, table, tmp_path, monkeypatch):
+    rename, staged = FileSystem.rename_if_free, set()
+
+    def overtaken(files, source, target):
+        monkeypatch.undo()
+        staged.update(data_files(Path(source)))
+        table.add(offer(spark, "ab", 1))
+        return rename(files, source, target)
+
+    monkeypatch.setattr(FileSystem, "rename_if_free", overtaken)
+    table.add(offer(spark, "c", 2))
+    assert data_files(tmp_path / "commit=2") == staged
+    assert rows_of(table.read()) == [("a", 1), ("b", 1), ("c", 2)]
+
+
 def test_simultaneous_writers_store_each_key_once(spark, table):
     writers = [partial(table.add, offer(spark, f"xy{number}", number)) for number in range(4)]
     in_parallel(spark, *writers)
@@ -115,3 +131,23 @@ def test_settings_are_put_back_after_a_failure(spark):
     with pytest.raises(KeyError), session_settings(spark, settings):
         raise KeyError
     assert spark.conf.getAll == before
+
+
+def test_a_setting_holds_until_the_last_of_overlapping_blocks_ends(spark):
+    name, before = "spark.sql.files.maxRecordsPerFile", spark.conf.getAll
+    first = session_settings(spark, {name: "5"})
+    first.__enter__()
+    with session_settings(spark, {name: "5"}):
+        first.__exit__(None, None, None)
+        assert spark.conf.get(name) == "5"
+    assert spark.conf.getAll == before
+
+
+def test_a_loop_keeps_only_its_latest_table(spark):
+    with successive_tables("counting") as store:
+        rows = spark.range(1)
+        for _ in range(3):
+            rows = store(rows.selectExpr("id + 1 AS id"))
+            assert len(list(Path(shared_folder(spark)).glob("*counting*"))) == 1
+        assert rows_of(rows) == [(3,)]
+    assert not list(Path(shared_folder(spark)).glob("*counting*"))
