@@ -17,6 +17,10 @@ from matchlake.sources.documents import PLAYER_FIELDS, player_entries
 _HEADER_COLUMNS = [name for name in schemas.SILVER_MATCHES if name != "match_id"]
 _FROM_OWN_DOCUMENT = ["game_date", "game_version", "game_duration_seconds"]
 
+# The least and the most valid seats that a five-against-five match may have.
+RosterBounds = tuple[int, int]
+EXACTLY_TEN = (FULL_ROSTER, FULL_ROSTER)
+
 
 def has_duration() -> Column:
     """Whether a document says that the match lasted any time at all."""
@@ -34,9 +38,11 @@ def has_combat_stats() -> Column:
     return F.coalesce(sound, F.lit(False))
 
 
-def passes_roster_rule(game_mode: Column, roster_size: Column) -> Column:
-    """A five-against-five match, or one of unknown mode, needs exactly ten valid seats."""
-    return F.coalesce(game_mode != CLASSIC_MODE, F.lit(False)) | (roster_size == FULL_ROSTER)
+def passes_roster_rule(
+    game_mode: Column, roster_size: Column, roster: RosterBounds = EXACTLY_TEN
+) -> Column:
+    """A five-against-five match, or one of unknown mode, needs the right number of valid seats."""
+    return F.coalesce(game_mode != CLASSIC_MODE, F.lit(False)) | roster_size.between(*roster)
 
 
 def seat_candidates(documents: DataFrame) -> DataFrame:
@@ -76,14 +82,14 @@ def best_per_seat(candidates: DataFrame) -> DataFrame:
     )
 
 
-def pool_candidates(candidates: DataFrame) -> DataFrame:
+def pool_candidates(candidates: DataFrame, roster: RosterBounds = EXACTLY_TEN) -> DataFrame:
     """One row per match id with its chosen ``header``, its ``players`` and its verdict.
 
     The array holds one element per seat, however many copies there were.
     """
     roster_size = F.size("players").cast("bigint")
     accepted = F.col("header").isNotNull() & passes_roster_rule(
-        F.col("header.game_mode"), roster_size
+        F.col("header.game_mode"), roster_size, roster
     )
     return (
         best_per_seat(candidates)
@@ -93,9 +99,9 @@ def pool_candidates(candidates: DataFrame) -> DataFrame:
     )
 
 
-def pool_matches(documents: DataFrame) -> DataFrame:
+def pool_matches(documents: DataFrame, roster: RosterBounds = EXACTLY_TEN) -> DataFrame:
     """Pool parsed documents. All silver tables and counts are read off this without a join."""
-    return pool_candidates(seat_candidates(documents))
+    return pool_candidates(seat_candidates(documents), roster)
 
 
 def match_rows(pooled: DataFrame) -> DataFrame:

@@ -1,11 +1,15 @@
 """Jobs that build, merge into and publish the silver tables."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.errors import NoDataError, NoValidMatchError
+from matchlake.errors import JobError, NoDataError, NoValidMatchError
+from matchlake.game import FULL_ROSTER
 from matchlake.operators import quarantine, silver
-from matchlake.operators.joins import stack
+from matchlake.operators.joins import key_filter, lookup, stack
 from matchlake.session import in_parallel
 from matchlake.sources import catalog, schemas
 from matchlake.sources.documents import parse_documents
@@ -78,18 +82,20 @@ def quarantine_entries(raw: DataFrame, path: str, mode: str = "error") -> DataFr
     return _write_by_reason(quarantine.rejected_entries(raw), path, mode)
 
 
-def replace_matches(pooled: DataFrame, tables: SilverTables) -> DataFrame:
+def replace_matches(
+    pooled: DataFrame, tables: SilverTables, dates: Collection[date | None] | None = None
+) -> DataFrame:
     """Make both tables agree with the pooled matches, withdrawing those that are not accepted.
 
     Each table works out its own differences, so a rerun after a stop between the two finds
     nothing to do in the first and completes the second. Returns the ``action`` per match:
-    'inserted', 'updated' or 'unchanged'.
+    'inserted', 'updated' or 'unchanged'. If ``dates`` are given, no others are looked at.
     """
-    match_ids = pooled.select("match_id")
+    ids = pooled.select("match_id")
     changes = in_parallel(
         pooled.sparkSession,
-        lambda: tables.matches.replace_groups(match_ids, silver.match_rows(pooled)),
-        lambda: tables.participants.replace_groups(match_ids, silver.participant_rows(pooled)),
+        lambda: tables.matches.replace_groups(ids, silver.match_rows(pooled), dates),
+        lambda: tables.participants.replace_groups(ids, silver.participant_rows(pooled), dates),
     )
     action = (
         F.when(~F.bool_or("existed"), "inserted")
@@ -109,6 +115,28 @@ def upsert_silver(raw: DataFrame, tables: SilverTables) -> DataFrame:
     return replace_matches(materialize(accepted, "fetched-matches"), tables)
 
 
+def reparse_quarantine(path: str, tables: SilverTables, roster: silver.RosterBounds) -> DataFrame:
+    """Admit the documents quarantined at ``path`` that pass a widened roster rule.
+
+    Only the copies of matches that failed the old rule are parsed. They leave the quarantine
+    last, so a rerun after a stop completes the work. Returns the ``source_key`` of each admitted.
+    """
+    if not roster[0] <= FULL_ROSTER <= roster[1]:
+        raise JobError("A rule that rejects a full roster needs a full rebuild of silver.")
+    held = PartitionedTable(tables.matches.spark, path, schemas.QUARANTINED_DOCUMENTS, "reason")
+    documents = held.read_for_update()
+    refused = documents.where(F.col("reason") == "bad_roster")
+    passing = refused.where(F.col("roster_size").between(*roster)).select("match_id")
+    copies = lookup(key_filter(passing)(documents), passing, ["match_id"], "left_semi")
+    pooled = silver.pool_matches(parse_documents(copies.select("source_key", "payload")), roster)
+    accepted = materialize(pooled.where("accepted"), "admitted-matches")
+    admitted = accepted.select("header.source_key")
+    if not admitted.isEmpty():
+        replace_matches(accepted, tables)
+        held.rewrite(refused.join(admitted, "source_key", "left_anti"), may_empty=["bad_roster"])
+    return admitted
+
+
 def load_tables(tables: dict[str, PartitionedTable]) -> None:
     """Create or replace named tables over their folders; none if any folder has no data."""
     for table in tables.values():

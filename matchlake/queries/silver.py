@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.errors import NoValidMatchError, OutputExistsError
-from matchlake.operators.joins import stack
+from matchlake.functions.text import null_if_empty
+from matchlake.game import FULL_ROSTER
+from matchlake.operators.joins import lookup, stack
 from matchlake.operators.silver import match_rows, participant_rows, pool_matches
 from matchlake.plans import transform
 from matchlake.queries import common_sql as sql
@@ -16,8 +18,8 @@ from matchlake.sources import catalog, schemas
 from matchlake.sources.documents import parse_documents
 from matchlake.sources.partitioned import PartitionedTable
 from matchlake.sources.raw_input import read_json_files, write_json_files
-from matchlake.sources.scratch import checkpoint, scratch_folder
-from matchlake.sources.tables import read_table, single_row
+from matchlake.sources.scratch import checkpoint, materialize, scratch_folder
+from matchlake.sources.tables import read_parquet, read_table, single_row
 
 
 def scan_match_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,3 +245,48 @@ SELECT source_key AS match_key, entry_index,
        nullif(e.match_id, '') AS match_id, e.participant_id, nullif(e.puuid, '') AS puuid
 FROM player_entries e LEFT JOIN winners w USING (source_key, entry_index)
 WHERE w.match_id IS NULL OR w.match_id NOT IN (SELECT match_id FROM accepted)"""
+
+
+def reparse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each document when the roster rule comes to accept nine seats too."""
+    raw, tables = raw_documents(spark, data_dir), scratch_silver(spark)
+    path = scratch_folder(spark, "quarantine")
+    with suppress(NoValidMatchError):
+        transform.bronze_to_silver(raw, tables)
+    before = transform.quarantine_documents(raw, path).select("source_key", "reason")
+    before = materialize(before.toDF("source_key", "old_reason"), "reasons")
+    transform.reparse_quarantine(path, tables, roster=(FULL_ROSTER - 1, FULL_ROSTER))
+    after = read_parquet(spark, path, schemas.QUARANTINED_DOCUMENTS).select("source_key", "reason")
+
+    named = parse_documents(raw, player_columns=None)
+    documents = (
+        named.select("source_key", null_if_empty("match_id").alias("match_id"))
+        .join(before, "source_key", "left")
+        .join(after.toDF("source_key", "new_reason"), "source_key", "left")
+        .withColumn("supplied", F.when(F.isnull("new_reason"), F.col("match_id")))
+    )
+    matches = tables.matches_with_totals().withColumnRenamed("match_id", "supplied")
+    status = (
+        F.when(F.isnull("old_reason"), "kept")
+        .when(F.isnull("new_reason"), "admitted")
+        .otherwise("quarantined")
+    )
+    return lookup(documents, matches, ["supplied"], "left").select(
+        F.col("source_key").alias("match_key"),
+        status.alias("status"),
+        *("old_reason", "new_reason", "match_id", "game_date", "players", "assists"),
+    )
+
+
+REPARSE_QUARANTINE_SQL = f"""
+WITH {sql.STORED_SILVER_CTES}, refused AS ({QUARANTINE_DOCUMENTS_SQL})
+SELECT d.source_key AS match_key,
+       CASE WHEN reason IS NULL THEN 'kept' WHEN c.match_id IS NULL THEN 'quarantined'
+            ELSE 'admitted' END AS status,
+       reason AS old_reason, if(c.match_id IS NULL, reason, NULL) AS new_reason,
+       nullif(d.match_id, '') AS match_id, c.game_date, c.roster_size AS players,
+       if(c.match_id IS NULL, NULL, (SELECT CAST(coalesce(sum(assists), 0) AS BIGINT)
+                                     FROM winners WHERE match_id = c.match_id)) AS assists
+FROM docs d LEFT JOIN refused ON match_key = d.source_key
+LEFT JOIN (SELECT * FROM chosen WHERE game_mode <> 'CLASSIC' OR roster_size IN (9, 10)) c
+    ON c.source_key = d.source_key"""

@@ -89,13 +89,21 @@ class PartitionedTable:
     def has_data(self) -> bool:
         return any(name.endswith(".parquet") for name in self._files.data_files(self.path))
 
-    def read(self) -> DataFrame:
-        """The rows of the Parquet files, with the partition column from the folder names."""
-        if not self.exists():
+    def read(self, partitions: Collection | None = None) -> DataFrame:
+        """The rows of the Parquet files, with the partition column from the folder names.
+
+        If ``partitions`` are given, no other folder is even listed.
+        """
+        if partitions is None:
+            folders = [self.path] if self.exists() else []
+        else:
+            present = set(map(self._folder_name, partitions)) & set(self._files.names(self.path))
+            folders = [f"{self.path}/{name}" for name in sorted(present)]
+        if not folders:
             return empty_table(self.spark, self.columns)
         reader = self.spark.read.schema(ddl(self.columns)).option("pathGlobFilter", "*.parquet")
         with session_settings(self.spark, _LIST_WITHOUT_JOB if is_local(self.spark) else {}):
-            return reader.parquet(self.path).select(*self.columns)
+            return reader.option("basePath", self.path).parquet(*folders).select(*self.columns)
 
     def check_writable(self, mode: str) -> None:
         """Refuse an unknown mode, and an existing table unless it may be overwritten."""
@@ -119,14 +127,14 @@ class PartitionedTable:
             only_present_partitions=True,
         )
 
-    def read_for_update(self) -> DataFrame:
+    def read_for_update(self, partitions: Collection | None = None) -> DataFrame:
         """Like ``read``, after finishing any rewrite that a stopped run left halfway."""
         for name in self._files.names(self.path, "_rewrite-*"):
             staged = f"{self.path}/{name}"
             markers = self._files.names(staged)
             if "ready" in markers and "applied" not in markers:
                 self._publish(staged)
-        return self.read()
+        return self.read(partitions)
 
     def rewrite(self, rows: DataFrame, may_empty: Collection = ()) -> None:
         """Like ``overwrite_partitions``, for rows that are derived from ``read_for_update``.
@@ -139,19 +147,21 @@ class PartitionedTable:
             rows.select(*self.columns).write.parquet(f"{staged}/rows")
             filled = partition_values(self._staged(staged), self.partition) if may_empty else ()
             for value in set(may_empty).difference(filled):
-                folder = f"{self.partition}={NULL_PARTITION if value is None else value}"
-                self._files.touch(f"{staged}/emptied/{folder}")
+                self._files.touch(f"{staged}/emptied/{self._folder_name(value)}")
             self._files.touch(f"{staged}/ready")
             self._publish(staged)
 
-    def replace_groups(self, groups: DataFrame, rows: DataFrame) -> DataFrame:
+    def replace_groups(
+        self, groups: DataFrame, rows: DataFrame, partitions: Collection | None = None
+    ) -> DataFrame:
         """Make ``rows`` the only rows of the groups whose keys ``groups`` lists.
 
         A group may shrink, vanish or move. Only partitions in which a row really differs are
         rewritten, so repeating the call writes nothing. Returns, per group and partition,
-        whether it ``existed`` before and whether it ``changed``.
+        whether it ``existed`` before and whether it ``changed``. A caller that knows all the
+        ``partitions`` in which the groups were or will be spares the search through the others.
         """
-        table = self.read_for_update()
+        table = self.read_for_update(partitions)
         stored = rows_of_groups(table, groups, self.partition)
         changes = checkpoint(
             stack(stored.withColumn("old", F.lit(1)), rows.withColumn("new", F.lit(1)))
@@ -168,6 +178,9 @@ class PartitionedTable:
             self.rewrite(merged.where(in_partitions(self.partition, touched)), may_empty=touched)
         return changes
 
+    def _folder_name(self, value: object) -> str:
+        return f"{self.partition}={NULL_PARTITION if value is None else value}"
+
     def _staged(self, staged: str) -> DataFrame:
         return read_parquet(self.spark, f"{staged}/rows", self.columns)
 

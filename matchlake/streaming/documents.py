@@ -1,11 +1,13 @@
 """Streams of raw documents: into the create-only store, and into silver."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matchlake.operators import silver
 from matchlake.plans.run_copies import first_unseen_copies, land_copies
 from matchlake.plans.transform import SilverTables, replace_matches
 from matchlake.sources.documents import parse_documents
+from matchlake.sources.partitioned import partition_values
 from matchlake.sources.raw_input import keyed_payloads
 from matchlake.sources.raw_store import RawStore
 from matchlake.sources.scratch import materialized
@@ -20,8 +22,9 @@ def land_arrivals(copies: DataFrame, store: RawStore, checkpoint: str) -> None:
     """
 
     def land(batch: DataFrame, _: int) -> None:
+        additions = store.matches.from_now_on()
         with materialized(first_unseen_copies(batch, store), "first-copies") as chosen:
-            land_copies(batch, chosen, store)
+            land_copies(batch, chosen, additions)
 
     drain(copies, checkpoint, land)
 
@@ -31,7 +34,8 @@ def update_silver(copies: DataFrame, tables: SilverTables, checkpoint: str) -> N
 
     Each batch is parsed once and its best candidate per seat is kept beside the checkpoint,
     those of rejected matches too. The matches it touches are then pooled anew from all their
-    candidates, which can complete one, move it to another date or withdraw it.
+    candidates, which can complete one, move it to another date or withdraw it. The candidates
+    also name every date that those matches ever had, so no other silver partition is read.
     """
     spark = copies.sparkSession
 
@@ -39,8 +43,10 @@ def update_silver(copies: DataFrame, tables: SilverTables, checkpoint: str) -> N
         best = silver.best_per_seat(silver.seat_candidates(parse_documents(keyed_payloads(batch))))
         candidates = AppendedTable(spark, f"{checkpoint}/candidates", dict(best.dtypes))
         candidates.append(best.where("header IS NOT NULL OR player IS NOT NULL"), batch_id)
-        pooled = silver.pool_candidates(candidates.touched_by(batch_id, "match_id"))
-        with materialized(pooled, "revised-matches") as revised:
-            replace_matches(revised, tables)
+        with materialized(candidates.touched_by(batch_id, "match_id"), "candidates") as touched:
+            both_dates = F.explode(F.array("header.game_date", "player.game_date")).alias("date")
+            dates = partition_values(touched.select(both_dates), "date")
+            with materialized(silver.pool_candidates(touched), "revised-matches") as revised:
+                replace_matches(revised, tables, dates)
 
     drain(copies, checkpoint, revise)

@@ -7,7 +7,9 @@ from matchlake.operators.gold import GOLD_KEY, GOLD_TOTALS, gold_input, group_to
 from matchlake.operators.joins import stack
 from matchlake.sources.schemas import GOLD_CHAMPION_PERFORMANCE
 from matchlake.streaming.runner import drain_updates
-from matchlake.streaming.running_totals import RunningTotals, rows_so_far
+from matchlake.streaming.running_totals import RunningTotals, first_arrivals
+
+_SIGHTING = ("is_seat", "match_id", "participant_id", *GOLD_KEY)
 
 
 class LiveGold:
@@ -22,18 +24,23 @@ class LiveGold:
 
     def update(self, participants: DataFrame, checkpoint: str) -> None:
         """Work in the rows that have arrived. Unlike in the batch job, a repeat counts once."""
-        seats = rows_so_far(gold_input(participants, "participant_id"))
-        drain_updates(seats, checkpoint, lambda rows, batch: self._totals.add(_gains(rows), batch))
+        news = first_arrivals(_sightings(gold_input(participants, "participant_id")), _SIGHTING)
+        drain_updates(news, checkpoint, lambda rows, batch: self._totals.add(_gains(rows), batch))
 
 
-def _gains(rows: DataFrame) -> DataFrame:
-    """What the touched matches contribute now, less what they did before.
+def _sightings(seats: DataFrame) -> DataFrame:
+    """Each row twice: as a seat, and as its match's appearance in its gold group.
 
-    Taking whole matches keeps ``matches_played`` exact when their rows come in several batches.
+    Remembering both keeps ``matches_played`` exact when a match's rows come in several batches.
     """
-    before = group_totals(rows.where(~F.col("is_new")))
-    taken_back = before.withColumns({name: -F.col(name) for name in GOLD_TOTALS})
-    return stack(group_totals(rows), taken_back)
+    both = seats.withColumn("is_seat", F.explode(F.lit([True, False])))
+    return both.withColumn("participant_id", F.when(F.col("is_seat"), F.col("participant_id")))
+
+
+def _gains(news: DataFrame) -> DataFrame:
+    seats = group_totals(news.where("is_seat")).drop("matches_played")
+    matches = news.where("NOT is_seat").groupBy(*GOLD_KEY)
+    return stack(seats, matches.agg(F.count("*").alias("matches_played")))
 
 
 def _merge(groups: GroupedData) -> DataFrame:

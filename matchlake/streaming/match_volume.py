@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.times import utc_date
 from matchlake.streaming.runner import drain_updates
-from matchlake.streaming.running_totals import RunningTotals, rows_so_far
+from matchlake.streaming.running_totals import RunningTotals, first_arrivals
 
 LATE_AFTER = timedelta(hours=48)
 
@@ -30,21 +30,17 @@ class MatchVolume:
         timed = matches.where(F.col("game_created_at").isNotNull()).select(
             "match_id", "queue_id", "game_created_at", "game_duration_seconds", "loaded_at"
         )
-        seen = rows_so_far(timed)
-        drain_updates(seen, checkpoint, lambda rows, batch: self._totals.add(_gains(rows), batch))
+        news = first_arrivals(timed, ["match_id"])
+        drain_updates(news, checkpoint, lambda rows, batch: self._totals.add(_gains(rows), batch))
 
 
 def _gains(rows: DataFrame) -> DataFrame:
     # Subtracting timestamps would follow the session's clock changes; microseconds do not.
     delay = F.unix_micros("loaded_at") - F.unix_micros("game_created_at")
-    windows = (
-        rows.where("is_new")
-        .groupBy(F.window("game_created_at", "3 hours", "1 hour"), "queue_id")
-        .agg(
-            F.count("*").alias("matches"),
-            F.sum("game_duration_seconds").alias("total_duration_seconds"),
-            F.count_if(delay > LATE_AFTER // timedelta(microseconds=1)).alias("late_matches"),
-        )
+    windows = rows.groupBy(F.window("game_created_at", "3 hours", "1 hour"), "queue_id").agg(
+        F.count("*").alias("matches"),
+        F.sum("game_duration_seconds").alias("total_duration_seconds"),
+        F.count_if(delay > LATE_AFTER // timedelta(microseconds=1)).alias("late_matches"),
     )
     return windows.select(
         F.col("window.start").alias("window_start"),

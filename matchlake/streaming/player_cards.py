@@ -1,11 +1,13 @@
 """A current card for every player: totals and latest games, from rows that arrive in any order."""
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlake.errors import JobError
+from matchlake.operators.joins import stack
 from matchlake.operators.ordering import top_per_group
-from matchlake.streaming.runner import drain_updates
-from matchlake.streaming.running_totals import RunningTotals, rows_so_far
+from matchlake.streaming.runner import AppendedTable, drain_updates
+from matchlake.streaming.running_totals import first_arrivals
 
 RECENT_GAMES = 20
 
@@ -19,16 +21,20 @@ _CARD = {
         "array<struct<game_date:date,match_id:string,participant_id:int,"
         "champion_id:bigint,summoner_name:string,won:boolean>>"
     ),
-    "bucket": "int",
 }
 
 
 class PlayerCards:
-    """The stored cards, spread over ``buckets`` folders by account. That number must not change."""
+    """The stored cards: a snapshot, and the changed players of each batch since, merged on read.
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
-        self._cards = RunningTotals(spark, path, _CARD, ["puuid"], "bucket", _merge)
-        self._buckets = buckets
+    A batch writes only its own players. A new snapshot is taken once the changes have as many rows
+    as the old one, so over time the cost of that, too, follows the batches. Older folders are no
+    longer read and can be given an expiry rule.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._changes = AppendedTable(spark, f"{path}/changes", _CARD)
+        self._snapshots = AppendedTable(spark, f"{path}/snapshots", _CARD)
 
     def read(self) -> DataFrame:
         """Totals, the latest game and a letter per recent game: W won, L lost, ? unknown."""
@@ -36,7 +42,7 @@ class PlayerCards:
         letters = F.transform(
             "recent.won", lambda won: F.when(won, "W").when(~won, "L").otherwise("?")
         )
-        return self._cards.read().select(
+        return _merged(*self._stored()).select(
             "puuid",
             "games",
             "wins",
@@ -50,10 +56,18 @@ class PlayerCards:
     def update(self, participants: DataFrame, checkpoint: str) -> None:
         """Fold arriving player rows into the cards. Rows without a date are left out."""
         dated = participants.where(F.col("game_date").isNotNull()).select("puuid", *_GAME)
-        drain_updates(rows_so_far(dated).where("is_new"), checkpoint, self._add_games)
+        news = first_arrivals(dated, ["match_id", "participant_id"])
+        drain_updates(news, checkpoint, self._add_games)
+
+    def _stored(self) -> tuple[DataFrame, DataFrame]:
+        taken_at = max(self._snapshots.batch_ids(), default=-1)
+        since = [batch_id for batch_id in self._changes.batch_ids() if batch_id > taken_at]
+        return self._snapshots.read([taken_at]), self._changes.read(since)
 
     def _add_games(self, games: DataFrame, batch_id: int) -> None:
         """Counts and latest games are reduced in each task, even for the busiest account."""
+        if batch_id < max(self._changes.batch_ids(), default=0):
+            raise JobError("The player cards were built from another checkpoint.")
         totals = games.groupBy("puuid").agg(
             F.count("*").alias("games"), F.count_if("won").alias("wins")
         )
@@ -63,12 +77,15 @@ class PlayerCards:
             .groupBy("puuid")
             .agg(F.collect_list(F.struct(*_GAME)).alias("recent"))
         )
-        bucket = F.pmod(F.hash("puuid"), F.lit(self._buckets))
-        self._cards.add(totals.join(latest, "puuid").withColumn("bucket", bucket), batch_id)
+        self._changes.append(totals.join(latest, "puuid"), batch_id)
+        snapshot, changes = self._stored()
+        if changes.count() >= snapshot.count():
+            self._snapshots.append(_merged(snapshot, changes), batch_id)
 
 
-def _merge(players: GroupedData) -> DataFrame:
+def _merged(*cards: DataFrame) -> DataFrame:
     latest_first = F.sort_array(F.flatten(F.collect_list("recent")), asc=False)
+    players = stack(*cards).groupBy("puuid")
     return players.agg(
         F.sum("games").alias("games"),
         F.sum("wins").alias("wins"),

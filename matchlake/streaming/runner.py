@@ -4,14 +4,15 @@ No stream here has a watermark. Matches arrive months late and must still count,
 never evicted; it lives in RocksDB, on disk, instead of on the executors' heaps.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlake.operators.joins import key_filter
 from matchlake.session import is_local, session_settings
 from matchlake.sources.filesystem import FileSystem
-from matchlake.sources.partitioned import PartitionedTable, rows_of_groups, write_partitioned
+from matchlake.sources.partitioned import PartitionedTable, write_partitioned
 from matchlake.sources.schemas import Columns, ddl
 from matchlake.sources.tables import read_parquet
 
@@ -86,14 +87,22 @@ class AppendedTable:
         self._table = PartitionedTable(spark, path, {**columns, "batch_id": "bigint"}, "batch_id")
         self._partition_by = (*partition_by, "batch_id")
 
-    def read(self) -> DataFrame:
-        return self._table.read().drop("batch_id")
+    def read(self, batch_ids: Collection[int] | None = None) -> DataFrame:
+        """All rows, or those of some batches if the table has no other partitions."""
+        return self._table.read(batch_ids).drop("batch_id")
+
+    def batch_ids(self) -> list[int]:
+        """The batches that have appended rows to a table without other partitions."""
+        files = FileSystem(self._table.spark, self._table.path)
+        return [int(name.partition("=")[2]) for name in files.names(self._table.path, "batch_id=*")]
 
     def touched_by(self, batch_id: int, key: str) -> DataFrame:
-        """The rows, from any batch, of the keys that one batch appended."""
-        rows = self._table.read()
-        keys = rows.where(F.col("batch_id") == batch_id).select(key).distinct()
-        return rows_of_groups(rows, keys, "batch_id").drop("batch_id")
+        """The rows, from any batch, of the keys that one batch appended.
+
+        Files whose range of keys lies outside the batch's are skipped by their statistics.
+        """
+        keys = self.read([batch_id]).select(key).distinct()
+        return key_filter(keys)(self.read()).join(keys, key, "left_semi")
 
     def before(self, batch_id: int) -> DataFrame:
         """What earlier batches appended, without any leftovers of a first try at this one."""

@@ -1,48 +1,35 @@
 """Totals over a feed that delivers rows late and more than once.
 
-Spark's state remembers the rows of each match, which tells new rows from repeats. What the new
+Spark's state remembers the keys that have arrived, which tells new rows from repeats. What the new
 rows contribute is then added to a stored table, exactly once per batch.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.errors import JobError
 from matchlake.operators.joins import stack
-from matchlake.sources.partitioned import PartitionedTable, in_partitions, partition_values
+from matchlake.sources.partitioned import PartitionedTable, partition_values
 from matchlake.sources.schemas import Columns
 from matchlake.sources.scratch import materialized
 
 
-def rows_so_far(stream: DataFrame) -> DataFrame:
-    """For each match that a batch touches, all its distinct rows and whether each ``is_new``.
+def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The first row to arrive for each ``key``. The state holds each key once, and nothing else.
 
-    This is an aggregate rather than ``dropDuplicates`` because only an aggregate folds copies
-    before the shuffle, and because it keeps one state entry per match instead of one per seat.
-    In a stream ``current_timestamp`` is the time of the batch, so it marks what came with it.
+    A stream cannot aggregate before its shuffle without state, so each task folds its identical
+    rows in Arrow. A flood of copies then does not all go to the one task that owns their key.
     """
-    row = F.struct(*[name for name in stream.columns if name != "match_id"]).alias("row")
-    marked = F.transform(
-        "sightings",
-        lambda sighting: F.struct(
-            sighting["row"].alias("row"), (sighting["batch_time"] == F.col("now")).alias("is_new")
-        ),
-    )
-    # Sorted, a row's earlier sightings come before the one from this batch.
-    first_sightings = F.filter(
-        "marked", lambda item, index: ~item["row"].eqNullSafe(F.get("marked", index - 1)["row"])
-    )
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy("match_id")
-        .agg(F.collect_set(F.struct(row, "batch_time")).alias("sightings"))
-        .withColumn("now", F.current_timestamp())
-        .withColumn("marked", F.sort_array(marked))
-        .select("match_id", F.inline(first_sightings))
-        .select("match_id", "row.*", "is_new")
-    )
+
+    def fold_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from rows.aggregate([]).to_batches()
+
+    return stream.mapInArrow(fold_copies, stream.schema).dropDuplicates(list(key))
 
 
 class RunningTotals:
@@ -71,8 +58,7 @@ class RunningTotals:
         """Rewrite the partitions with gains. Rows carry the batch id, so a repeat is skipped."""
         with materialized(gains, "gains") as staged_gains:
             touched = partition_values(staged_gains, self._table.partition)
-            table = self._table.read_for_update()
-            stored = table.where(in_partitions(self._table.partition, touched))
+            stored = self._table.read_for_update(touched)
             (last_batch_id,) = stored.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()
             if last_batch_id > batch_id:
                 raise JobError(f"{self._table.path} was built from another checkpoint.")

@@ -17,6 +17,7 @@ from matchlake.streaming.match_volume import MatchVolume
 from matchlake.streaming.player_cards import PlayerCards
 from matchlake.streaming.quality_gate import QualityGate
 from matchlake.streaming.runner import AppendedTable, read_arrivals
+from matchlake.streaming.running_totals import first_arrivals
 from tests import builders as build
 from tests.builders import NOON, day, document, entries, match_row, run_copy, seat
 from tests.compare import rows_of
@@ -108,6 +109,52 @@ def test_gold_counts_rows_and_matches_once_across_batches(spark, tmp_path, seats
     assert rows_of(table.read(), "player_games", "matches_played", "wins") == [(3, 2, 2)]
 
 
+def test_the_state_holds_each_key_once_however_often_it_is_delivered(seats, progress):
+    def deliver_and_measure():
+        seats.deliver(*[seat("M1", 1), seat("M1", 2, participant_id=None)] * 500)
+        news = first_arrivals(seats.stream, ["match_id", "participant_id"]).writeStream
+        query = news.trigger(availableNow=True).start(format="noop", checkpointLocation=progress)
+        query.awaitTermination()
+        (state,) = query.lastProgress.stateOperators
+        dropped = state.customMetrics["numDroppedDuplicateRows"]
+        return state.numRowsTotal, state.numRowsUpdated, dropped
+
+    assert [deliver_and_measure(), deliver_and_measure()] == [(2, 2, 0), (2, 0, 2)]
+
+
+def test_a_small_batch_neither_reads_nor_writes_other_dates(spark, tmp_path, copies, seats):
+    tables = SilverTables(spark, str(tmp_path / "lake"))
+    gold = LiveGold(spark, str(tmp_path / "lake" / "gold"))
+
+    def deliver_day(offset):
+        created = build.NOON_MS + offset * build.DAY_MS
+        copies.deliver(run_copy(f"c{offset}", "key", document(f"M{offset}", gameCreation=created)))
+        seats.deliver(seat(f"M{offset}", 1, game_date=day(offset)))
+        documents.update_silver(copies.stream, tables, str(tmp_path / "silver progress"))
+        gold.update(seats.stream, str(tmp_path / "gold progress"))
+
+    deliver_day(0)
+    first_day = list(tmp_path.glob(f"lake/*/game_date={day(0)}/part-*"))
+    for path in first_day:
+        path.write_text("spoilt by the test, so that reading it would fail")
+    deliver_day(1)
+    assert len(first_day) == 3 and all(path.exists() for path in first_day)
+    assert rows_of(tables.matches.read([day(1)]), "match_id") == [("M1",)]
+
+
+def test_a_small_batch_writes_only_the_cards_of_its_players(spark, tmp_path, seats, progress):
+    folder = tmp_path / "cards"
+    cards = PlayerCards(spark, str(folder))
+    seats.deliver(*[seat("M1", number) for number in range(1, 11)])
+    cards.update(seats.stream, progress)
+    before = data_files(folder)
+    seats.deliver(seat("M2", 1, won=False))
+    cards.update(seats.stream, progress)
+    (written,) = data_files(folder) ^ before
+    assert pq.read_metadata(folder / written).num_rows == 1
+    assert rows_of(cards.read(), "games", "recent_results")[-2:] == [(1, "W"), (2, "LW")]
+
+
 def test_a_late_match_reopens_its_windows(spark, tmp_path, headers, progress):
     table = MatchVolume(spark, str(tmp_path / "windows"))
     run = partial(table.update, headers.stream, progress)
@@ -143,7 +190,7 @@ def test_a_late_game_takes_its_proper_place_on_the_card(spark, tmp_path, seats,
     cards = PlayerCards(spark, str(tmp_path / "cards"))
     latest = seat("M3", 1, game_date=day(3), summoner_name=None)
     seats.deliver(seat("M1", 1, won=None), latest)
-    with stopped_at(PartitionedTable, "rewrite", after=True):
+    with stopped_at(AppendedTable, "append", after=True):
         cards.update(seats.stream, progress)
     seats.deliver(seat("M2", 1, game_date=day(1), won=False), latest)
     cards.update(seats.stream, progress)
