@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from matchlake.errors import IngestionError, JobError
 from matchlake.operators.discovery import DEFAULT_COHORT, WHOLE_LADDER, Cohort, LadderSlice
-from matchlake.plans import ingest, publish, run_copies, transform
+from matchlake.plans import ingest, publish, run_copies, transform, upkeep
 from matchlake.plans.ingest import MatchService
 from matchlake.plans.refresh import refresh
 from matchlake.plans.runs import Run
@@ -24,7 +24,7 @@ from matchlake.sources.filesystem import FileSystem
 from matchlake.sources.partitioned import WRITE_MODES, PartitionedTable
 from matchlake.sources.raw_input import read_raw_input
 from matchlake.sources.raw_store import RawStore
-from matchlake.sources.tables import read_parquet, read_table, single_row
+from matchlake.sources.tables import read_parquet, read_table, read_tables, single_row
 from matchlake.streaming import documents, whole_matches
 from matchlake.streaming.live_gold import LiveGold
 from matchlake.streaming.match_volume import MatchVolume
@@ -52,14 +52,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _ingest_cohort(spark: SparkSession, args: Arguments) -> None:
     """Store the recent ranked matches of the first players of one ladder page."""
     service, store = MatchService.read(spark, args.data), _store(spark, args)
-    _print(ingest.ingest_cohort(service, store, _run(args), _cohort(args)).totals)
+    _print(ingest.ingest_cohort(service, store, _run(args), _cohort(args)).summary())
 
 
 def _ingest_ladder(spark: SparkSession, args: Arguments) -> None:
     """Store the recent ranked matches of a whole ladder, tier or division."""
     service, store = MatchService.read(spark, args.data), _store(spark, args)
     result = ingest.ingest_ladder(service, store, _run(args), _slice(args), args.matches_per_player)
-    _print(result.totals)
+    _print(result.summary())
 
 
 def _ingest_players(spark: SparkSession, args: Arguments) -> None:
@@ -94,8 +94,20 @@ def _expire_copies(spark: SparkSession, args: Arguments) -> None:
     _print(report.agg(*[F.sum(name).alias(name) for name in figures]).first().asDict())
 
 
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite the small appends of the create-only store as few large files."""
+    _print({"dates": upkeep.compact(RawStore(spark, args.store), args.target_bytes)})
+
+
+def _repair(spark: SparkSession, args: Arguments) -> None:
+    """Write a new store in which lost and broken documents are restored."""
+    names = ("bronze_matches", "run_manifests", "bronze_run_copies", "match_payloads")
+    tables = read_tables(spark, args.data, *names)
+    _print(_counts(upkeep.repair(*tables, RawStore(spark, args.output), _run(args)), "source"))
+
+
 def _transform(spark: SparkSession, args: Arguments) -> None:
-    """Build both silver tables from a raw table, a JSON file or a folder of JSON files."""
+    """Build both silver tables from a raw table, a JSON file, or a folder or glob of them."""
     raw, tables = read_raw_input(spark, args.input), SilverTables(spark, args.output)
     _print(transform.bronze_to_silver(raw, tables, args.mode))
 
@@ -115,6 +127,12 @@ def _quarantine(spark: SparkSession, args: Arguments) -> None:
     _print(_counts(transform.quarantine_entries(raw, entries_path, args.mode), "reason"))
 
 
+def _reparse(spark: SparkSession, args: Arguments) -> None:
+    """Admit the quarantined documents that pass a widened roster rule to silver."""
+    path, tables = f"{args.input}/documents", SilverTables(spark, args.output)
+    _print({"admitted": transform.reparse_quarantine(path, tables, tuple(args.roster)).count()})
+
+
 def _upsert(spark: SparkSession, args: Arguments) -> None:
     """Merge newly fetched documents into existing silver tables."""
     raw, tables = read_raw_input(spark, args.input), SilverTables(spark, args.output)
@@ -150,7 +168,7 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Ingest the cohort, rebuild and load silver, then rebuild and test gold."""
     service, store = MatchService.read(spark, args.data), _store(spark, args)
     result = refresh(service, store, args.output, _run(args), _cohort(args))
-    _print({**result.ingestion.totals, **result.silver_counts})
+    _print({**result.ingestion.summary(), **result.silver_counts})
 
 
 def _stream_landing(spark: SparkSession, args: Arguments) -> None:
@@ -281,6 +299,8 @@ _OPTIONS = {
     "--resume": {"type": Run, "metavar": "RUN_ID", "help": "finish a run that was stopped"},
     "--player": {"nargs": 2, "metavar": ("NAME", "TAG"), "help": "one player's public name"},
     "--count": {"type": int, "help": "how many of that player's matches, 1 to 5 (default: 3)"},
+    "--target-bytes": {"type": int, "default": upkeep.TARGET_FILE_BYTES, "help": "per file"},
+    "--roster": {"required": True, "nargs": 2, "type": int, "metavar": ("LEAST", "MOST")},
     "--ladder": {"default": WHOLE_LADDER.queue_type, "help": "default: %(default)s"},
     "--tier": {"help": "default: %(default)s"},
     "--division": {"help": "default: %(default)s"},
@@ -311,9 +331,12 @@ def _parser() -> argparse.ArgumentParser:
     add("ingest-players", _ingest_players, *run, "--player", "--count")
     add("merge-copies", _merge_copies, "--input", *store)
     add("expire-copies", _expire_copies, *in_out, "--clock")
+    add("compact", _compact, "--store", "--target-bytes")
+    add("repair", _repair, "--data", "--output", "--clock", "--resume")
     add("transform", _transform, *in_out, "--mode")
     add("teams", _teams, *in_out, "--mode")
     add("quarantine", _quarantine, *in_out, "--mode")
+    add("reparse", _reparse, *in_out, "--roster")
     add("upsert", _upsert, *in_out)
     add("load", _load, "--input")
     add("gold", _gold, *in_out)

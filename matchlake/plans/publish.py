@@ -17,6 +17,7 @@ from matchlake.operators.gold import (
 from matchlake.operators.joins import stack
 from matchlake.operators.quality import GOLD_TESTS, SILVER_TESTS
 from matchlake.sources.catalog import GOLD_TABLE, SILVER_PARTICIPANTS_TABLE, replace_table
+from matchlake.sources.filesystem import FileSystem
 from matchlake.sources.partitioned import PartitionedTable, in_partitions, partition_values
 from matchlake.sources.scratch import checkpoint
 
@@ -34,9 +35,15 @@ class QualityReport:
         return {(row.table_name, row.check_name): row.failures for row in failed}
 
     def write_offenders(self, folder: str) -> None:
-        """Write each failed test's rows to ``<folder>/<table>/<test>``."""
-        for table, check in self.failures():
-            self.offenders[table, check].write.parquet(f"{folder}/{table}/{check}")
+        """Write each failed test's rows to ``<table>/<test>`` in a run's own ``folder``.
+
+        A repeated run replaces what it wrote before, also for tests that now pass.
+        """
+        files, failures = FileSystem(self.summary.sparkSession, folder), self.failures()
+        for (table, check), rows in self.offenders.items():
+            path = f"{folder}/{table}/{check}"
+            if (table, check) in failures or files.exists(path):
+                rows.write.parquet(path, mode="overwrite")
 
     def raise_on_failure(self) -> None:
         failed = [f"{table}.{check} ({rows})" for (table, check), rows in self.failures().items()]

@@ -64,8 +64,9 @@ def test_a_refresh_survives_a_stop_and_fails_on_bad_data(spark, run, data):
     assert rows_of(spark.sql(question)) == [(1, 0.0)] * 5 + [(1, 1.0)] * 5
     assert run("sql", "--input", data / "lake", question)[1].count("|1.0") == 5
 
-    status, printed = run(*command)
-    assert status == 1 and "silver_participants.not_null_won (1)" in printed
+    for _ in ("first try", "retry under the same run id"):
+        status, printed = run(*command, "--clock", "2026-02-02")
+        assert status == 1 and "silver_participants.not_null_won (1)" in printed
     (offenders,) = (data / "lake" / "test_failures").glob("*/silver_participants/not_null_won")
     assert rows_of(spark.read.parquet(str(offenders)), "match_id") == [("M2",)]
 
@@ -80,7 +81,8 @@ def test_requests_that_cannot_be_served_are_reported(run, data):
 def test_repeating_a_scheduled_command_is_the_same_run(run, data):
     command = ("ingest-cohort", "--data", data, "--store", data / "raw", "--clock", "2026-02-02")
     status, printed = run(*command)
-    assert status == 0 and "uploaded_new=2" in printed
+    assert status == 0 and "players=2, unique_match_count=2, uploaded_new=2" in printed
+    assert (data / "raw" / printed.partition("manifest_location=")[2].strip()).is_dir()
     assert run(*command) == (0, printed)
 
 
