@@ -1,40 +1,56 @@
 """Exact percentile ranks and quantiles, without sorting a whole group in one task.
 
-Values are put into logarithmic bins, the more of them the larger their group. A small histogram
-says how many rows lie in lower bins, and a window inside each bin counts the rest.
+Equal values are folded into one count before any shuffle. The counts are sorted in slices of even
+size, whatever the distribution, and each row looks its running total up.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.joins import lookup
+from matchlake.operators.ordering import SlicedGroups
 from matchlake.sources.scratch import checkpoint, materialize
 
-# Magnitudes below this share the bins next to zero.
-_RESOLUTION = 1e-6
-
 
 def cumulative_counts(
-    frame: DataFrame,
-    keys: Sequence[str],
-    values: Sequence[str],
-    weight: str | None = None,
-    rows_per_bin: int = 100_000,
+    frame: DataFrame, keys: Sequence[str], values: Sequence[str], weight: str | None = None
 ) -> DataFrame:
     """For each value column, add ``<value>_at_or_below`` and the group's ``<value>_total``.
 
     Rows count once, or ``weight`` times. A null value is not counted and has no place itself.
-    ``rows_per_bin`` is met if a group's values spread over a factor of about three.
+    The value columns must have a common type.
     """
     frame = checkpoint(frame)
-    sizes = frame.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_bin).alias("_steps"))
-    sizes = materialize(sizes, "group-sizes")
-    count = F.col(weight) if weight else F.lit(1)
-    if sizes.where(F.col("_steps") > 1).isEmpty():
-        return _within_groups(frame, keys, values, count)
-    return _within_bins(lookup(frame, sizes, keys), keys, values, count).drop("_steps")
+    counts = value_counts(frame, keys, values, weight)
+    places = materialize(counts.running_total("_through", F.col("_count")).rows, "places")
+    totals = places.groupBy(*keys).agg(
+        *[
+            F.max(F.when(F.col("_column") == name, F.col("_through"))).alias(f"{name}_total")
+            for name in values
+        ]
+    )
+    ranked = lookup(frame, totals, keys, "left")
+    for name in values:
+        own = places.where(F.col("_column") == name).select(*keys, "_value", "_through")
+        ranked = lookup(ranked, own.toDF(*keys, name, f"{name}_at_or_below"), [*keys, name], "left")
+    added = [f"{name}_{figure}" for name in values for figure in ("at_or_below", "total")]
+    return ranked.select(*frame.columns, *added)
+
+
+def value_counts(
+    frame: DataFrame, keys: Sequence[str], values: Sequence[str], weight: str | None = None
+) -> SlicedGroups:
+    """The ``_count`` of each ``_value`` per group and ``_column``, in ascending order."""
+    counts = (
+        frame.withColumn("_rows", F.col(weight) if weight else F.lit(1))
+        .unpivot([*keys, "_rows"], list(values), "_column", "_value")
+        .where(F.isnotnull("_value"))
+        .groupBy(*keys, "_column", "_value")
+        .agg(F.sum("_rows").alias("_count"))
+    )
+    return SlicedGroups.of(counts, ["_column", *keys], ["_value"])
 
 
 def percentile_rank(value: str) -> Column:
@@ -46,60 +62,3 @@ def quantile(value: str, percent: int) -> Column:
     """An aggregate after ``cumulative_counts``: the least value that ``percent`` do not exceed."""
     reached = F.col(f"{value}_at_or_below") * 100 >= F.col(f"{value}_total") * percent
     return F.min(F.when(reached, F.col(value)))
-
-
-def _within_groups(
-    frame: DataFrame, keys: Sequence[str], values: Sequence[str], count: Column
-) -> DataFrame:
-    """When no group is larger than a bin may be, plain windows do."""
-    group = Window.partitionBy(*keys)
-    for name in values:
-        known = F.when(F.isnotnull(name), count)
-        frame = frame.withColumns(
-            {
-                f"{name}_at_or_below": F.sum(known).over(group.orderBy(name)),
-                f"{name}_total": F.sum(known).over(group),
-            }
-        )
-    return frame
-
-
-def _within_bins(
-    frame: DataFrame, keys: Sequence[str], values: Sequence[str], count: Column
-) -> DataFrame:
-    histograms = materialize(_histograms(frame, keys, values, count), "histograms")
-    # A bin of equal values, such as all zeros, needs no sorting and is spread over tasks.
-    salt = F.when(F.col("_all_equal"), F.pmod(F.hash(*frame.columns), F.col("_steps")))
-    for name in values:
-        histogram = histograms.where(F.col("_column") == name)
-        in_bin = F.sum(count).over(Window.partitionBy(*keys, "_bin", salt).orderBy(name))
-        place = F.col("_below") + F.when(F.col("_all_equal"), F.col("_count")).otherwise(in_bin)
-        frame = lookup(frame.withColumn("_bin", _bin(name)), histogram, [*keys, "_bin"]).select(
-            *frame.columns,
-            place.alias(f"{name}_at_or_below"),
-            F.col("_total").alias(f"{name}_total"),
-        )
-    return frame
-
-
-def _bin(name: str) -> Column:
-    value = F.col(name).cast("double")
-    return F.signum(value) * F.ceil(F.log1p(F.abs(value) / _RESOLUTION) * F.col("_steps"))
-
-
-def _histograms(
-    sized: DataFrame, keys: Sequence[str], values: Sequence[str], count: Column
-) -> DataFrame:
-    """Per group, value column and bin: the rows in it, below it and in the whole group."""
-    group = Window.partitionBy(*keys, "_column")
-    return (
-        sized.withColumn("_rows", count)
-        .unpivot([*keys, "_steps", "_rows"], list(values), "_column", "_value")
-        .groupBy(*keys, "_column", _bin("_value").alias("_bin"))
-        .agg(
-            F.sum(F.when(F.isnotnull("_value"), F.col("_rows"))).alias("_count"),
-            F.min("_value").eqNullSafe(F.max("_value")).alias("_all_equal"),
-        )
-        .withColumn("_below", F.sum("_count").over(group.orderBy("_bin")) - F.col("_count"))
-        .withColumn("_total", F.sum("_count").over(group))
-    )

@@ -7,7 +7,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from matchlake.analytics import timelines
-from matchlake.operators.distribution import cumulative_counts
+from matchlake.operators import joins
+from matchlake.operators.distribution import cumulative_counts, value_counts
 from matchlake.operators.joins import lookup
 from matchlake.operators.ordering import SlicedGroups, number_runs
 from matchlake.queries.index import all_queries
@@ -94,8 +95,7 @@ def test_slicing_changes_no_result(spark, awkward_dir, many_slices, monkeypatch,
     assert_same_result(query(spark, awkward_dir), run_sql(awkward_dir, sql_of(query)))
 
 
-@pytest.mark.parametrize("rows_per_bin", [7, 1000])
-def test_cumulative_counts_are_exact_with_hot_ties(events, rows_per_bin):
+def test_cumulative_counts_are_exact_with_hot_ties(events, many_slices):
     rows = rows_of(events)
 
     def counts(row, column):
@@ -105,10 +105,31 @@ def test_cumulative_counts_are_exact_with_hot_ties(events, rows_per_bin):
             return None, total
         return sum(peer[1] for peer in peers if peer[column] <= row[column]), total
 
-    result = cumulative_counts(events, ["key"], ["value", "flag"], "time", rows_per_bin)
+    result = cumulative_counts(events, ["key"], ["value", "flag"], "time")
     assert rows_of(result) == [(*row, *counts(row, 3), *counts(row, 2)) for row in rows]
 
 
+@pytest.mark.parametrize(
+    ("value", "at_or_below"),
+    [("greatest(id, 29999)", "value + 1"), ("5184000 + id", "value - 5183999")],
+    ids=["a third tied", "a narrow range far from zero"],
+)
+def test_one_large_group_is_counted_in_even_slices(spark, many_slices, value, at_or_below):
+    rows = spark.range(90_000).selectExpr("'only' AS key", f"{value} AS value")
+    counted = cumulative_counts(rows, ["key"], ["value"])
+    exact = counted.where(f"value_at_or_below = {at_or_below} AND value_total = 90000")
+    assert exact.count() == 90_000
+    slices = value_counts(rows, ["key"], ["value"]).rows.groupBy(F.spark_partition_id()).count()
+    assert max(rows_of(slices, "count")) < (2 * 90_000 / 37,)
+
+
+def test_too_many_keys_to_broadcast_still_filter_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 500)
+    passed = joins.key_filter(spark.range(0, 100_000, 100))(spark.range(100_000))
+    assert passed.where("id % 100 = 0").count() == 1000
+    assert passed.count() < 5000
+
+
 def test_a_lookup_in_an_aggregate_splits_the_hot_key(one_third_hot):
     joined = lookup(one_third_hot, one_third_hot.groupBy("key").count(), ["key"])
     assert joined.toArrow().num_rows == 90_000
