@@ -4,80 +4,87 @@ Team 100 wins with probability ``1 / (1 + exp(-x))``, where x is a side effect p
 its five champions minus those of the other five.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.errors import JobError
 from matchlake.game import FULL_ROSTER, TEAM_SIZE
 from matchlake.models.evaluation import probability_quality, report_quality
-from matchlake.models.matrices import champion_index, summed_matrix, symmetric_inverse
 from matchlake.operators.rosters import dated_matches, decided_lineups
 from matchlake.sources.scratch import checkpoint
-from matchlake.sources.tables import single_row
 
 # Champion effects are small. Expecting them within about 0.2 of zero helps on short seasons.
 PREDICTION_PENALTY = 25.0
 
 _MAX_NEWTON_STEPS = 50
-# Newton's method squares the error, so after a step this small the next would change nothing.
-_FINAL_STEP = 1e-6
-_STORED_MODEL = "side double, champion_ids array<bigint>, effects array<double>"
+_FINAL_STEP = 1e-7
+# Each step is solved to this share of the gradient at first, and more finely as that shrinks.
+_COARSE_SOLVE, _FINE_SOLVE = 0.1, 1e-4
+# The side effect is stored under a null id.
+_STORED_MODEL = "champion_id bigint, effect double"
 
 
 @dataclass(frozen=True)
 class DraftModel:
-    """The advantage of being team 100, and each champion's effect, in log odds."""
+    """The advantage of being team 100, and the effect of each of the sorted ids, in log odds."""
 
     side: float
-    champion_ids: list[int]
-    effects: list[float]
+    champion_ids: np.ndarray
+    effects: np.ndarray
 
     @classmethod
     def fit(cls, drafts: DataFrame, penalty: float = 1.0) -> Self:
         """Maximise the log-likelihood minus ``penalty / 2`` times the summed squared effects.
 
-        Newton's method gets there to full precision in about five passes over the matches,
-        where a first-order solver would need dozens.
+        Newton's method gets there to full precision. Its steps are solved by conjugate gradients,
+        one pass over the matches each, so nothing larger than the model itself is ever collected.
         """
         rows = drafts.select(_picks().alias("picks"), "team_100_won")
-        champions = champion_index(rows, F.col("picks"))
-        weights = np.zeros(len(champions) + 1)
+        champions = np.sort(rows.select(F.explode("picks")).distinct().toArrow()[0].to_numpy())
+        weights, last_step = np.zeros(len(champions) + 1), 1.0
         for _ in range(_MAX_NEWTON_STEPS):
-            curvature, slope = _likelihood_derivatives(rows, champions, weights)
-            ridge = penalty * np.eye(len(weights))
-            step = symmetric_inverse(curvature + ridge) @ (slope - penalty * weights)
-            weights = weights + step
-            if np.abs(step).max() < _FINAL_STEP:
-                return cls(float(weights[-1]), champions.tolist(), weights[:-1].tolist())
+            derivatives = partial(_penalised_derivatives, rows, champions, penalty, weights)
+            step = _newton_step(derivatives, np.clip(last_step, _FINE_SOLVE, _COARSE_SOLVE))
+            weights, last_step = weights + step, np.abs(step).max()
+            if last_step < _FINAL_STEP:
+                return cls(float(weights[-1]), champions, weights[:-1])
         raise JobError(f"Champion effects did not settle in {_MAX_NEWTON_STEPS} steps.")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        return cls(*spark.read.schema(_STORED_MODEL).parquet(path).first())
+        stored = spark.read.schema(_STORED_MODEL).parquet(path).toArrow().sort_by("champion_id")
+        effects = stored["effect"].to_numpy()
+        return cls(float(effects[-1]), stored["champion_id"][:-1].to_numpy(), effects[:-1])
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        single_row(spark, vars(self), _STORED_MODEL).write.parquet(path)
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The model as rows of ``champion_id`` and ``effect``."""
+        ids = pa.array([*self.champion_ids.tolist(), None], pa.int64())
+        columns = {"champion_id": ids, "effect": np.append(self.effects, self.side)}
+        return spark.createDataFrame(pa.table(columns))
 
-    def effect(self, champion_id: Column) -> Column:
-        """A champion's effect; zero for one that the model has not seen."""
-        effects = F.map_from_arrays(
-            F.lit(np.array(self.champion_ids, dtype=np.int64)), F.lit(np.array(self.effects))
-        )
-        return F.coalesce(F.try_element_at(effects, champion_id.cast("bigint")), F.lit(0.0))
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.table(spark).write.parquet(path)
 
     def win_probability(self) -> Column:
-        """The chance that team 100 wins, for rows with the champions of both teams."""
-        first, second = (
-            F.aggregate(team, F.lit(0.0), lambda total, champion: total + self.effect(champion))
-            for team in ("team_100", "team_200")
-        )
-        return 1 / (1 + F.exp(second - first - self.side))
+        """The chance that team 100 wins a complete draft. An unknown champion has no effect."""
+        ids, effects = pa.array(self.champion_ids, pa.int64()), np.append(self.effects, 0.0)
+
+        @F.arrow_udf("double")
+        def strength(teams: pa.Array) -> pa.Array:
+            places = pc.index_in(teams.flatten(), ids).fill_null(-1).to_numpy()
+            rows = teams.value_parent_indices().to_numpy()
+            return pa.array(np.bincount(rows, effects[places], len(teams)), pa.float64())
+
+        return 1 / (1 + F.exp(strength("team_200") - strength("team_100") - self.side))
 
 
 def complete_drafts(participants: DataFrame) -> DataFrame:
@@ -93,7 +100,8 @@ def champion_strength(participants: DataFrame) -> DataFrame:
         drafts.select(F.explode(_picks()).alias("champion_id"))
         .groupBy("champion_id")
         .agg(F.count("*").alias("games"))
-        .withColumn("odds_ratio", F.exp(model.effect(F.col("champion_id"))))
+        .join(model.table(drafts.sparkSession), "champion_id")
+        .select("champion_id", "games", F.exp("effect").alias("odds_ratio"))
         .withColumn("side_odds_ratio", F.exp(F.lit(model.side)))
     )
 
@@ -121,21 +129,51 @@ def _picks() -> Column:
     return F.concat("team_100", "team_200")
 
 
-def _likelihood_derivatives(
-    rows: DataFrame, champions: np.ndarray, weights: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The negated Hessian and the gradient at ``weights``, whose last entry is the side effect."""
-    size = len(weights)
-    signs = np.repeat([1.0, -1.0], TEAM_SIZE)
-
-    def of_batch(batch: pa.RecordBatch) -> np.ndarray:
-        picks = champions.searchsorted(batch["picks"].flatten().to_numpy()).reshape(-1, FULL_ROSTER)
-        design = np.zeros((len(picks), size))
-        np.add.at(design, (np.arange(len(picks))[:, None], picks), signs)
-        design[:, -1] = 1
-        chance = 1 / (1 + np.exp(-design @ weights))
-        surprise = batch["team_100_won"].to_numpy(zero_copy_only=False) - chance
-        return design.T @ np.column_stack([design * (chance * (1 - chance))[:, None], surprise])
-
-    both = summed_matrix(rows, (size, size + 1), of_batch)
-    return both[:, :-1], both[:, -1]
+def _newton_step(derivatives: Callable[..., np.ndarray], precision: float) -> np.ndarray:
+    """Solve curvature times step equals slope, by conjugate gradients scaled by the diagonal."""
+    residual, diagonal, _ = derivatives()
+    step, direction = np.zeros_like(residual), residual / diagonal
+    error = first_error = residual @ direction
+    while error > precision**2 * first_error:
+        bent = derivatives(direction)[-1]
+        length = error / (direction @ bent)
+        step, residual = step + length * direction, residual - length * bent
+        previous, error = error, residual @ (residual / diagonal)
+        direction = residual / diagonal + error / previous * direction
+    return step
+
+
+def _penalised_derivatives(
+    rows: DataFrame,
+    champions: np.ndarray,
+    penalty: float,
+    weights: np.ndarray,
+    direction: np.ndarray | None = None,
+) -> np.ndarray:
+    """At ``weights``: the slope, about the curvature's diagonal, and curvature times direction.
+
+    The last entry of each is the side effect's.
+    """
+    direction = np.zeros_like(weights) if direction is None else direction
+    signs = np.append(np.repeat([1.0, -1.0], TEAM_SIZE), 1.0)
+
+    def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            picks = champions.searchsorted(batch["picks"].flatten().to_numpy())
+            terms = np.insert(picks.reshape(-1, FULL_ROSTER), FULL_ROSTER, len(champions), axis=1)
+            chance = 0.5 + 0.5 * np.tanh(weights[terms] @ signs / 2)
+            variance = chance * (1 - chance)
+            shares = (
+                np.outer(batch["team_100_won"].to_numpy(zero_copy_only=False) - chance, signs),
+                np.outer(variance, signs**2),
+                np.outer(variance * (direction[terms] @ signs), signs),
+            )
+            used, places = np.unique(terms.ravel(), return_inverse=True)
+            sums = [np.bincount(places, share.ravel()) for share in shares]
+            yield pa.record_batch([used, *sums], ["term", "slope", "diagonal", "bent"])
+
+    sums = rows.mapInArrow(sum_task, "term bigint, slope double, diagonal double, bent double")
+    terms, *totals = sums.groupBy("term").sum("slope", "diagonal", "bent").toArrow().columns
+    derivatives = penalty * np.stack([-weights, np.ones_like(weights), direction])
+    derivatives[:, terms.to_numpy()] += [total.to_numpy() for total in totals]
+    return derivatives

@@ -31,7 +31,8 @@ def assess_accounts(
     """One row per account with ``min_games`` five-against-five games among humans.
 
     ``performance``   mean standard score against all games on the same champion and position
-    ``tier_score``    how far that lies above the tier's median, in robust standard deviations
+    ``tier_score``    how far that lies above the tier's median, in robust standard deviations;
+                      null in the top tier
     ``change_score``  the strongest before-and-after difference in style, as a t statistic
     ``change_week``   the week in which the later style begins
 
@@ -73,18 +74,24 @@ def _human_games(participants: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def _weekly_totals(games: DataFrame) -> DataFrame:
-    """Per account and week: games, summed ``merit``, and the moments of each style statistic."""
+    """Per account and week: games, summed ``merit``, and the moments of each style statistic.
+
+    Every statistic is a standard score among the games on the same champion and position, so a
+    change of role or champion is no change of style.
+    """
     peers = ("champion_id", "team_position")
     norms = games.groupBy(*peers).agg(
-        *[F.avg(name).alias(f"{name}_mean") for name in _MERITS],
-        *[F.sqrt(F.var_pop(name) + _LEAST_VARIANCE).alias(f"{name}_spread") for name in _MERITS],
-    )
-    merit = sum(
-        sign * (F.col(name) - F.col(f"{name}_mean")) / F.col(f"{name}_spread")
-        for name, sign in _MERITS.items()
+        *[F.avg(name).alias(f"{name}_mean") for name in _STATISTICS],
+        *[(F.var_pop(name) + _LEAST_VARIANCE).alias(f"{name}_variance") for name in _STATISTICS],
     )
+    standard_scores = {
+        name: (F.col(name) - F.col(f"{name}_mean")) / F.sqrt(f"{name}_variance")
+        for name in _STATISTICS
+    }
+    merit = sum(sign * F.col(name) for name, sign in _MERITS.items())
     return (
         lookup(games, materialize(norms, "peer-norms"), peers)
+        .withColumns(standard_scores)
         .groupBy("puuid", "week")
         .agg(
             F.count("*").alias("games"),
@@ -96,16 +103,21 @@ def _weekly_totals(games: DataFrame) -> DataFrame:
 
 
 def _with_tier_score(players: DataFrame) -> DataFrame:
-    """Quartiles describe a tier, so that the accounts being sought do not shift the yardstick."""
+    """Quartiles describe a tier, so that the accounts being sought do not shift the yardstick.
+
+    Of several tiers, the one that plays best is the top, where nobody can be ranked too low.
+    """
     tiers = (
         players.where(~F.col("tier").isin(AMBIGUOUS_TIER, UNLISTED_TIER))
         .groupBy("tier")
         .agg(F.percentile_approx("performance", [0.25, 0.5, 0.75]).alias("quartiles"))
     )
     lower, median, upper = (F.col("quartiles")[index] for index in range(3))
+    tiers = materialize(tiers, "tiers")
+    top_tier = tiers.agg(F.when(F.count("*") > 1, F.max_by("tier", median))).scalar()
     # The second term is the luck in a mean of few games.
     spread = F.sqrt(((upper - lower) / _NORMAL_QUARTILE_RANGE) ** 2 + 0.5 / F.col("games"))
-    joined = lookup(players, tiers, ["tier"], "left")
+    joined = lookup(players, tiers.where(~F.col("tier").eqNullSafe(top_tier)), ["tier"], "left")
     return joined.withColumn("tier_score", (F.col("performance") - median) / spread)
 
 

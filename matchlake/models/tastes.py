@@ -1,20 +1,18 @@
 """What a player's choice of champions says: who is like them, and what they might play next."""
 
-from collections.abc import Iterator
 from datetime import date
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.ratios import whole_quotient
 from matchlake.models.evaluation import Quality, report_quality
-from matchlake.models.matrices import champion_index, summed_matrix, symmetric_inverse
-from matchlake.operators.joins import stack
-from matchlake.operators.ordering import numbered
-from matchlake.operators.rosters import distinct_seats
-from matchlake.sources.scratch import checkpoint
+from matchlake.operators.joins import lookup, stack
+from matchlake.operators.ordering import numbered, top_per_group
+from matchlake.operators.rosters import combinations, distinct_seats
+from matchlake.sources.scratch import checkpoint, materialize
 
 
 def champion_profiles(participants: DataFrame) -> DataFrame:
@@ -90,61 +88,50 @@ def similar_players(
     )
 
 
-def recommend_champions(profiles: DataFrame, count: int = 5, shrinkage: float = 2.0) -> DataFrame:
+def recommend_champions(
+    profiles: DataFrame, count: int = 5, favourites: int = 16, neighbours: int = 30
+) -> DataFrame:
     """For each player, the ``count`` unplayed champions that suit their taste best.
 
-    Each champion's log game count is predicted from those of all others by ridge regression, in
-    closed form (Steck, 2019). Training is one pass for the co-occurrence matrix and scoring one
-    more, with no shuffle of the players. ``shrinkage`` is relative to the mean diagonal.
+    A taste is the log game counts of a player's ``favourites``, scaled to unit length. Champions
+    are alike if the same players favour them, and each favourite lends its weight to that many
+    ``neighbours``. Popular champions fill any places that are left, with a score of zero.
     """
-    index = champion_index(profiles, F.col("champions"))
-    size = len(index)
-
-    def interest(batch: pa.RecordBatch) -> np.ndarray:
-        rows = batch["champions"].value_parent_indices().to_numpy()
-        columns = index.searchsorted(batch["champions"].flatten().to_numpy())
-        matrix = np.zeros((batch.num_rows, size))
-        matrix[rows, columns] = np.log1p(batch["games"].flatten().to_numpy())
-        return matrix
-
-    def co_occurrence(batch: pa.RecordBatch) -> np.ndarray:
-        matrix = interest(batch)
-        return matrix.T @ matrix
-
-    gram = summed_matrix(profiles.select("champions", "games"), (size, size), co_occurrence)
-    precision = symmetric_inverse(gram + shrinkage * np.trace(gram) / max(size, 1) * np.eye(size))
-    weights = -precision / np.diag(precision)
-
-    def best_unplayed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            played = interest(batch)
-            scores = np.where(played > 0, -np.inf, played @ weights)
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-            players, ranks = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
-            yield pa.record_batch(
-                {
-                    "puuid": batch["puuid"].take(players),
-                    "recommendation_rank": (ranks + 1).astype(np.int32),
-                    "champion_id": index[best[players, ranks]],
-                    "score": scores[players, best[players, ranks]],
-                }
-            )
-
-    return profiles.mapInArrow(
-        best_unplayed, "puuid string, recommendation_rank int, champion_id bigint, score double"
+    interest = F.transform(F.slice("games", 1, favourites), lambda games: F.log1p(games))
+    length = F.sqrt(F.aggregate(interest, F.lit(0.0), lambda total, each: total + each * each))
+
+    def weighted(champion: Column, amount: Column) -> Column:
+        return F.struct(champion.alias("favourite"), (amount / F.col("length")).alias("weight"))
+
+    taste = F.zip_with(F.slice("champions", 1, favourites), interest, weighted).alias("taste")
+    tastes = profiles.withColumn("length", length).select("puuid", "champions", taste)
+    alike = materialize(_alike_champions(tastes.select("taste"), neighbours), "alike-champions")
+    suggested = (
+        lookup(tastes.select("puuid", "champions", F.inline("taste")), alike, ["favourite"])
+        .where(~F.array_contains("champions", F.col("champion_id")))
+        .select("puuid", "champion_id", (F.col("weight") * F.col("cosine")).alias("score"))
     )
+    popular = most_popular_unplayed(profiles, count).withColumn("score", F.lit(0.0))
+    offers = stack(suggested, popular).groupBy("puuid", "champion_id")
+    scored = offers.agg(F.round(F.sum("score"), 9).alias("score"))
+    best_first = [F.desc("score"), "champion_id"]
+    best = top_per_group(scored, ["puuid"], best_first, count, "recommendation_rank")
+    return best.select("puuid", "recommendation_rank", "champion_id", "score")
 
 
 def most_popular_unplayed(profiles: DataFrame, count: int = 5) -> DataFrame:
     """The baseline to beat: for each player, the unplayed champions that most others play."""
+    reach = F.size("champions") + count
     by_popularity = F.sort_array(F.collect_list(F.struct(-F.col("count"), "champion_id")))
     ranking = (
         profiles.select(F.explode("champions").alias("champion_id"))
         .groupBy("champion_id")
         .count()
+        .orderBy(F.desc("count"), "champion_id")
+        .limit(profiles.agg(F.max(reach)).first()[0] or 0)
         .agg(by_popularity["champion_id"])
     )
-    unplayed = F.slice(F.array_except("ranking", "champions"), 1, count)
+    unplayed = F.slice(F.array_except(F.slice("ranking", 1, reach), "champions"), 1, count)
     ranked = profiles.withColumn("ranking", ranking.scalar())
     return ranked.select("puuid", F.explode(unplayed).alias("champion_id"))
 
@@ -166,3 +153,22 @@ def train_and_recommend(participants: DataFrame, cutoff: date, folder: str) -> D
     quality = held_out_hits(recommended, most_popular_unplayed(profiles), later)
     report_quality(participants.sparkSession, quality, f"{folder}/quality")
     return recommended
+
+
+def _alike_champions(tastes: DataFrame, neighbours: int) -> DataFrame:
+    """Each ``favourite`` with its nearest champions, by the ``cosine`` of players' weights."""
+    lengths = tastes.select(F.inline("taste")).groupBy("favourite")
+    lengths = lengths.agg(F.sqrt(F.sum(F.col("weight") ** 2)))
+    pair = F.array("one.favourite", "other.favourite").alias("pair")
+    products = (
+        combinations(tastes, "taste", "one", "other")
+        .groupBy(pair)
+        .agg(F.sum(F.col("one.weight") * F.col("other.weight")).alias("cosine"))
+        .select(F.explode(F.array("pair", F.reverse("pair"))).alias("pair"), "cosine")
+        .selectExpr("pair[0] AS favourite", "pair[1] AS champion_id", "cosine")
+    )
+    for side in ("favourite", "champion_id"):
+        products = lookup(products, lengths.toDF(side, "length"), [side])
+        products = products.withColumn("cosine", F.col("cosine") / F.col("length")).drop("length")
+    nearest_first = [F.desc(F.round("cosine", 9)), "champion_id"]
+    return top_per_group(products, ["favourite"], nearest_first, neighbours, "place").drop("place")

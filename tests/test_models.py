@@ -65,6 +65,30 @@ def test_champion_effects_are_the_penalised_maximum(spark, awkward_dir):
     assert design.T @ surprise == approx(weights, abs=1e-9)
 
 
+def test_the_champion_models_take_thousands_of_champions(spark, tmp_path):
+    picks = np.random.default_rng(5).permutation(np.arange(12_000) % 6000).reshape(-1, 10)
+    seats = [
+        build.seat(f"M{number}", place, champion_id=champion, game_date=build.day(number // 1000))
+        | {"puuid": f"p{(number + place) % 700}", "won": (place <= 5) == (number % 3 == 0)}
+        for number, lineup in enumerate(picks.tolist())
+        for place, champion in enumerate(lineup, 1)
+    ]
+    players, matches = build.players(spark, seats), build.matches(spark, seats)
+
+    strength = draft.champion_strength(players).toPandas().sort_values("champion_id")
+    effects, signs = np.log(strength.odds_ratio.to_numpy()), np.repeat([1, -1], 5)
+    lead = effects[picks] @ signs + np.log(strength.side_odds_ratio[0])
+    surprise = (np.arange(len(picks)) % 3 == 0) - 1 / (1 + np.exp(-lead))
+    slopes = np.bincount(picks.ravel(), np.outer(surprise, signs).ravel())
+    assert len(effects) == 6000 and slopes == approx(effects, abs=1e-9)
+
+    scored = draft.train_and_score(players, matches, build.day(1), str(tmp_path / "draft"))
+    assert scored.where("win_probability > 0 AND win_probability < 1").count() == 200
+    offers = tastes.train_and_recommend(players, build.day(2), str(tmp_path / "tastes"))
+    offered = set(rows_of(offers, "puuid", "champion_id"))
+    assert len(offered - {(row["puuid"], row["champion_id"]) for row in seats}) == 5 * 700
+
+
 def test_ratings_equal_a_plain_loop_over_the_weeks(spark, awkward_dir):
     rating, peak, games = defaultdict(lambda: 1500.0), defaultdict(lambda: 1500.0), Counter()
     dated = [row for row in lineups(awkward_dir, "puuid") if row[0]]
@@ -193,21 +217,28 @@ def test_playstyles_are_tight_and_distances_true(spark, season, sample_dir, tmp_
     assert rows_of(centres, "cluster_id") == [(number,) for number in range(8)]
 
 
-def test_a_planted_expert_and_a_handed_over_account_stand_out(spark):
+def test_an_expert_and_a_new_owner_stand_out_but_not_a_new_role_or_the_very_best(spark):
     dice = Random(11)
-    accounts = ["expert", "handed over", *[f"ordinary {number}" for number in range(38)]]
+    accounts = ["expert", "handed over", "new role", *[f"ordinary {n}" for n in range(29)]]
+    skills = {"expert": 2, "the very best": 3, **{f"strong {n}": 1.3 for n in range(7)}}
+    tiers = dict.fromkeys(skills, "TOP") | dict.fromkeys(accounts, "GOLD")
+    accounts = list(tiers)
     match_rows, seats = [], []
     for number in range(200):
         match_rows.append(build.match_row(f"M{number}", game_date=build.day(number // 5)))
-        for place, puuid in enumerate(dice.sample(accounts, 10), start=1):
+        lineup = dice.sample(accounts, 10)
+        lineup.sort(key=lambda puuid: (puuid == "new role") * (1 if number >= 105 else -1))
+        for place, puuid in enumerate(lineup, start=1):
             row = build.seat(f"M{number}", place, puuid=puuid)
+            if row["team_position"] == "UTILITY":
+                row |= {"vision_score": 80, "lane_minions_killed": 30}
             for name in positions.STATISTICS:
-                skill = 2 if puuid == "expert" and name != "deaths" else 1
+                skill = skills.get(puuid, 1) if name != "deaths" else 1
                 row[name] = round(row[name] * skill * dice.lognormvariate(0, 0.3))
             if puuid == "handed over" and number // 5 >= 21:
                 row["vision_score"] *= 4
             seats.append(row)
-    ladder = [("RANKED_SOLO_5x5", "GOLD", "I", 1, n, puuid) for n, puuid in enumerate(accounts)]
+    ladder = [("RANKED_SOLO_5x5", tiers[p], "I", 1, n, p) for n, p in enumerate(accounts)]
 
     result = suspicious.assess_accounts(
         build.players(spark, seats),
