@@ -1,31 +1,37 @@
 """Which fields and value types the raw documents hold, including those no schema declares."""
 
 import json
-from collections import Counter
+import re
 from collections.abc import Iterator
-from functools import lru_cache
+from contextlib import suppress
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.operators.joins import lookup
-from matchlake.sources.scratch import checkpoint
+from matchlake.operators.joins import lookup, stack
+from matchlake.sources.documents import SEAL, evaluated_once, sealed
+from matchlake.sources.scratch import materialize, materialized
 
 _FIELD = ("game_version", "field_path", "json_type")
+_LEAVES = "array<struct<field_path: string, json_type: string>>"
+_WALK = f"struct<nodes: array<struct<path: string, value: variant>>, leaves: {_LEAVES}>"
+# The levels that Spark's variant functions walk; match documents have six.
+_VARIANT_DEPTH = 8
 
 
 def field_census(stored: DataFrame) -> DataFrame:
     """Per game version, field path and JSON type: how many leaves and documents have it.
 
     A path reads like ``info.participants[].kills``. Payloads that are not one JSON object are
-    left out; nothing else is validated.
+    left out; nothing else is validated. Of a key that an object repeats, the last value counts.
     """
-    counts = checkpoint(
-        _count_leaves(stored)
-        .groupBy(*_FIELD)
-        .agg(F.sum("leaves").alias("leaves"), F.sum("documents").alias("document_count"))
-    )
+    with materialized(walk_variants(stored), "leaves") as walked:
+        documents = stack(
+            walked.where(F.isnull("unwalked")).drop("unwalked"),
+            _walk_texts(walked.select("unwalked").dropna()),
+        )
+        counts = materialize(_count_leaves(documents), "fields")
     versions = counts.where(F.isnull("field_path")).select(
         "game_version", F.col("document_count").alias("version_documents")
     )
@@ -36,77 +42,128 @@ def field_census(stored: DataFrame) -> DataFrame:
     )
 
 
-def _count_leaves(stored: DataFrame) -> DataFrame:
-    """Partial counts per batch of documents. A row without a path counts the documents.
+def walk_variants(stored: DataFrame) -> DataFrame:
+    """Each document's ``game_version`` and ``leaves``, found level by level within its own row.
 
-    No Spark expression descends to an unknown depth, so the walk is Python. It runs where the
-    documents are read, and only these counts are shuffled. Most documents have the same outline,
-    so outlines are counted and each distinct one is spelled out as paths only once.
+    The text of one that is deeper, or that the variant type refuses, is left in ``unwalked``.
     """
+    envelope = F.try_parse_json(sealed(F.col("payload")))
+    parts = F.try_variant_get(envelope, f"$.{SEAL}", "array<variant>")
+    is_whole = (F.size("parts") == 2) & F.try_variant_get(F.get("parts", 1), f"$.{SEAL}", "boolean")
+    start = F.struct(F.array(_node(F.lit(""), F.col("root"))), F.array()).cast(_WALK)
+    walk = F.aggregate(F.sequence(F.lit(0), F.lit(_VARIANT_DEPTH)), start, _next_level)
+    version = F.try_variant_get("root", "$.info.gameVersion", "variant")
+    named_version = F.when(_json_type(version) == "string", version.try_cast("string"))
+    is_done = F.isnotnull("root") & (F.size("walk.nodes") == 0)
+    return (
+        stored.where(F.col("payload").rlike(r"^\s*\{"))
+        .select("payload", evaluated_once(parts).alias("parts"))
+        .select("payload", evaluated_once(F.when(is_whole, F.get("parts", 0))).alias("root"))
+        .withColumn("walk", evaluated_once(walk))
+        .select(
+            named_version.alias("game_version"),
+            "walk.leaves",
+            F.when(~is_done, F.col("payload")).alias("unwalked"),
+        )
+    )
+
+
+def _node(path: Column, value: Column) -> Column:
+    return F.struct(path.alias("path"), value.alias("value"))
+
+
+def _next_level(walk: Column, _: Column) -> Column:
+    """Replace the containers among the nodes by their children, and add the rest to the leaves."""
+
+    def children(node: Column) -> Column:
+        members = F.map_entries(node["value"].try_cast("map<string, variant>"))
+        elements = node["value"].try_cast("array<variant>")
+        return F.coalesce(
+            F.transform(members, lambda m: _node(F.concat_ws(".", node["path"], m.key), m.value)),
+            F.transform(elements, lambda each: _node(F.concat(node["path"], F.lit("[]")), each)),
+        )
+
+    def as_leaf(node: Column, below: Column) -> Column:
+        leaf = F.struct(F.substr(node["path"], F.lit(2)), _json_type(node["value"]))
+        return F.when(below.isNull(), leaf)
+
+    def split(opened: Column) -> Column:
+        leaves = F.array_compact(F.zip_with(walk["nodes"], opened, as_leaf)).cast(_LEAVES)
+        return F.struct(F.flatten(F.array_compact(opened)), F.concat(walk["leaves"], leaves))
+
+    # Mapping over an array of one element names a value, so that it is computed only once.
+    return F.transform(F.array(F.transform(walk["nodes"], children)), split)[0].cast(_WALK)
+
+
+def _json_type(value: Column) -> Column:
+    names = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
+    by_type = F.create_map(*(F.lit(text) for pair in names.items() for text in pair))
+    return F.coalesce(F.try_element_at(by_type, F.schema_of_variant(value)), F.lit("number"))
+
+
+def _walk_texts(texts: DataFrame) -> DataFrame:
+    """The same for the few texts that are left: broken, very deep, or with a repeated key."""
     json_types = {str: "string", float: "number", bool: "boolean", type(None): "null"}
+    pieces = re.compile(r'[][{}]|(?:"(?:[^"\\]++|\\.)*+"?|[^][{}"]++)++', re.DOTALL)
 
     def reject(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON.")
 
-    def outlines(payloads: list[str]) -> Iterator[tuple[str | None, frozenset]]:
-        for payload in filter(None, payloads):
-            try:
-                document = json.loads(payload, parse_int=float, parse_constant=reject)
-            except (ValueError, RecursionError):
-                continue
-            match document:
-                case {"info": {"gameVersion": str(version)}}:
-                    yield version, outline(document)
-                case dict():
-                    yield None, outline(document)
-
-    def outline(document: dict) -> frozenset:
-        """How often each container occurs, by its path and its members' names and types."""
-        containers, pending = Counter(), [((), document)]
+    def containers_of(text: str) -> list:
+        """Each container parsed on its own, with ``[n]`` standing for the one at index ``n``."""
+        containers, unclosed = [], [["["]]
+        for piece in (*pieces.findall(text), "]"):
+            if piece in ("[", "{"):
+                unclosed.append([])
+            unclosed[-1].append(piece)
+            if piece in ("]", "}"):
+                flat = "".join(unclosed.pop())
+                containers.append(json.loads(flat, parse_int=float, parse_constant=reject))
+                if unclosed:
+                    unclosed[-1].append(f"[{len(containers) - 1}]")
+        if unclosed or len(containers.pop()) != 1:
+            raise ValueError("The text is not one complete value.")
+        return containers
+
+    def walk(containers: list) -> dict:
+        def opened(value: object) -> object:
+            return containers[int(value[0])] if isinstance(value, list) else value
+
+        version, leaves, pending = None, [], [("", containers[-1])]
         while pending:
-            path, container = pending.pop()
-            if isinstance(container, dict):
-                names, members = tuple(container), container.values()
+            path, value = pending.pop()
+            if isinstance(value, dict):
+                pending += [(f"{path}.{name}", opened(member)) for name, member in value.items()]
+            elif isinstance(value, list):
+                pending += [(f"{path}[]", opened(element)) for element in value]
             else:
-                names, members = (None,) * len(container), container
-            kinds = tuple(map(type, members))
-            containers[path, names, kinds] += 1
-            if dict in kinds or list in kinds:
-                pending += [
-                    ((*path, name), member)
-                    for name, member in zip(names, members)
-                    if isinstance(member, dict | list)
-                ]
-        return frozenset(containers.items())
-
-    def leaves_of(containers: frozenset) -> Counter:
-        leaves = Counter()
-        for (path, names, kinds), count in containers:
-            for name, kind in zip(names, kinds):
-                if kind in json_types:
-                    steps = ["[]" if step is None else f".{step}" for step in (*path, name)]
-                    leaves["".join(steps)[1:], json_types[kind]] += count
-        return leaves
-
-    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelled_out = lru_cache(maxsize=1024)(leaves_of)
-        for batch in batches:
-            leaves, documents = Counter(), Counter()
-            for (version, shape), alike in Counter(outlines(batch["payload"].to_pylist())).items():
-                documents[version, None, None] += alike
-                for (path, json_type), count in spelled_out(shape).items():
-                    leaves[version, path, json_type] += count * alike
-                    documents[version, path, json_type] += alike
-            if documents:
                 # JSON can escape half a surrogate pair, which UTF-8 cannot hold.
-                texts = [
-                    pa.array([text and text.encode(errors="replace") for text in part], pa.string())
-                    for part in zip(*documents)
-                ]
-                counts = [[leaves[field] for field in documents], list(documents.values())]
-                yield pa.record_batch([*texts, *counts], [*_FIELD, "leaves", "documents"])
-
-    return stored.select("payload").mapInArrow(
-        count_batches,
-        "game_version string, field_path string, json_type string, leaves long, documents long",
+                leaves.append((path[1:].encode(errors="replace"), json_types[type(value)]))
+        match opened(containers[-1].get("info")):
+            case {"gameVersion": str(name)}:
+                version = name.encode(errors="replace")
+        return {"game_version": version, "leaves": leaves}
+
+    def walk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leaf = pa.struct({"field_path": pa.string(), "json_type": pa.string()})
+        schema = pa.schema({"game_version": pa.string(), "leaves": pa.list_(leaf)})
+        for batch in batches:
+            documents = []
+            for text in batch[0].to_pylist():
+                with suppress(ValueError, IndexError):
+                    documents.append(walk(containers_of(text)))
+            yield pa.RecordBatch.from_pylist(documents, schema)
+
+    return texts.mapInArrow(walk_batches, f"game_version string, leaves {_LEAVES}")
+
+
+def _count_leaves(documents: DataFrame) -> DataFrame:
+    """Counts per field, summed before the shuffle. A row without a path counts the documents."""
+    one = F.lit(1)
+    sightings = stack(
+        documents.select("game_version", F.inline("leaves"), one.alias("leaf")),
+        documents.select("game_version", F.inline(F.array_distinct("leaves")), one.alias("once")),
+        documents.select("game_version", one.alias("once")),
     )
+    counts = [F.count("leaf").alias("leaves"), F.count("once").alias("document_count")]
+    return sightings.groupBy(*_FIELD).agg(*counts)

@@ -1,5 +1,7 @@
 """Reading match documents. The damaged texts are made up for these tests."""
 
+import codecs
+import gzip
 import json
 
 import pytest
@@ -20,6 +22,7 @@ def test_only_one_complete_object_is_readable(spark):
     unreadable = [
         *("", " ", "null", "7", '"text"', "<html></html>", "{'info': {}}", '{"info": NaN}'),
         *(text[:-1], text[:200], text + "}", text + " x", text * 2, f"{text},{text}", f"[{text}]"),
+        *(text + '],"x":[1', text + '],"envelope_closed":true} junk', text + ",{}]}", text + ","),
     ]
     parsed = parse_documents(raw(spark, *readable, *unreadable))
     assert [row[1:] for row in rows_of(parsed, "source_key", "readable", "match_id")] == [
@@ -42,6 +45,14 @@ def test_a_bad_number_spoils_nothing_but_itself(spark):
     ]
 
 
+def test_a_repeated_key_does_not_stop_conversion(spark):
+    text = document(participants=[entry(1, kills="7", win="true")], queueId="420")
+    repeats = '"z": 1, "z": 2, '
+    payloads = [text.replace(field, repeats + field) for field in ('"info"', '"queueId"', '"win"')]
+    parsed = player_entries(parse_documents(raw(spark, *payloads)))
+    assert rows_of(parsed, "queue_id", "kills", "won") == [(420, 7, True)] * 3
+
+
 def test_identifiers_lose_plain_spaces_only(spark):
     player = entry(1, puuid=" \tp ", championName=" Kappa\u00a0 ", summonerName=" N ", win="true")
     parsed = parse_documents(raw(spark, document(" M1 ", gameMode=" X ", participants=[player])))
@@ -70,6 +81,25 @@ def test_a_file_that_is_not_text_is_merely_unreadable(spark, tmp_path):
     assert rows_of(parse_documents(read_raw_input(spark, str(tmp_path))), "readable") == [(False,)]
 
 
+def test_a_glob_selects_plain_compressed_and_marked_files(spark, tmp_path):
+    text = document().encode()
+    contents = {
+        "a/plain.json": text,
+        "a/marked.json": codecs.BOM_UTF8 + text,
+        "b/packed.json.gz": gzip.compress(codecs.BOM_UTF8 + text),
+        "b/cut off.json.gz": gzip.compress(text)[:40],
+        "b/blank.json.gz": gzip.compress(b" "),
+        "b/left out.tmp": text,
+    }
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    found = read_raw_input(spark, f"{tmp_path}/*/*.{{json,json.gz}}")
+    assert rows_of(found, "payload") == [(None,), *[(document(),)] * 3]
+    with pytest.raises(NoDataError):
+        read_raw_input(spark, f"{tmp_path}/*/*.xml")
+
+
 def test_input_may_be_one_file_or_either_raw_table(spark, tmp_path):
     (tmp_path / "one.json").write_text(document())
     copies = frame(spark, schemas.BRONZE_RUN_COPIES, [run_copy("name", "key", "{}")])
@@ -100,3 +130,14 @@ def test_the_field_census_reaches_any_depth(spark):
         ("1", "a[][].b", "null", 1, 1, 0.5),
         ("1", "info.gameVersion", "string", 2, 2, 1.0),
     ]
+
+
+def test_the_field_census_counts_very_deep_documents_and_repeated_keys(spark):
+    depth = 30_000
+    deep = '{"info": {"gameVersion": "1"}, "d": %s"]"%s}' % ("[" * depth, "]" * depth)
+    payloads = [deep, '{"z": 1, "z": {"y": [null]}}', deep[:-1], deep + "}", '{"a": [1}]', "{} {}"]
+    assert rows_of(field_census(raw(spark, *payloads))) == [
+        (None, "z.y[]", "null", 1, 1, 1.0),
+        ("1", "d" + "[]" * depth, "string", 1, 1, 1.0),
+        ("1", "info.gameVersion", "string", 1, 1, 1.0),
+    ]
