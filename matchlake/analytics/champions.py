@@ -10,6 +10,7 @@ from matchlake.functions.times import each_date
 from matchlake.operators import rosters
 from matchlake.operators.gold import commonest_name
 from matchlake.operators.rosters import distinct_matches, distinct_seats, seats_in
+from matchlake.sources.scratch import materialize
 
 RELEASE = r"^([0-9]{1,4})\.([0-9]{1,4})\."
 
@@ -165,16 +166,16 @@ def lane_matchups(participants: DataFrame) -> DataFrame:
 def synergy(participants: DataFrame) -> DataFrame:
     """Per pair of champions, their win rate as teammates against the mean of their own rates."""
     teams = rosters.team_champions(participants)
-    alone = (
-        teams.select(F.explode("champions").alias("champion"), "won")
-        .groupBy("champion")
-        .agg((F.count_if("won") / F.count("*")).alias("rate"))
-    )
-    pairs = (
+    # Paired with null, which sorts first, a champion is counted on its own in the same pass.
+    teams = teams.withColumn("champions", F.array_append("champions", F.lit(None).cast("bigint")))
+    counts = (
         rosters.combinations(teams, "champions", "champion_a", "champion_b")
         .groupBy("champion_a", "champion_b")
         .agg(*win_counts("teams"))
     )
+    counts = materialize(counts, "pairs")
+    alone = counts.where(F.isnull("champion_a")).select("champion_b", "win_rate")
+    pairs = counts.where(F.isnotnull("champion_a"))
     expected = (F.col("rate_a") + F.col("rate_b")) / 2
     return (
         pairs.join(alone.toDF("champion_a", "rate_a"), "champion_a")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.rosters import combinations, distinct_seats, team_champions
+from matchlake.sources.scratch import materialize
 
 # A sketch keeps 2**14 hashes: 128 KB, exact up to that many players and within about 1% beyond.
 SKETCH_SIZE_LOG2 = 14
@@ -77,6 +78,7 @@ def frequent_trios(participants: DataFrame, one_in: int = 5000) -> DataFrame:
         .groupBy(*trio)
         .agg(F.count("*").alias("estimated_teams"))
     )
+    counts = materialize(counts, "trios")
     return counts.withColumn(
         "total_occurrences", counts.agg(F.sum("estimated_teams")).scalar()
     ).where(F.col("estimated_teams") * one_in >= F.col("total_occurrences"))

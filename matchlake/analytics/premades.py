@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from matchlake.game import MAX_SEATS
 from matchlake.operators.graph import connected_components
 from matchlake.operators.joins import lookup, stack
+from matchlake.operators.ordering import numbered
 from matchlake.operators.rosters import combinations, rosters
 from matchlake.sources.scratch import materialize
 
 _PAIR = ("puuid_a", "puuid_b")
+_TEAM = ("match_id", "team_id")
 # Pairs and activity ask for the same rosters, so that Spark shuffles them only once.
 _SEAT = ("puuid", "team_id", "won")
 
@@ -22,17 +24,12 @@ def duos(
     """Teammates in at least ``min_matches`` matches and ``min_share`` of the less active one's."""
     together = F.col("matches_together")
     pairs = (
-        _meetings(participants, min_matches)
+        _meetings(participants, min_matches, min_share)
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("matches_together"), F.count_if("won").alias("wins_together"))
         .where(together >= min_matches)
     )
-    activity = (
-        rosters(participants, *_SEAT)
-        .select(F.explode(F.array_distinct("seats.puuid")).alias("puuid"))
-        .groupBy("puuid")
-        .count()
-    )
+    activity = _activity(participants)
     for side in "ab":
         pairs = lookup(pairs, activity.toDF(f"puuid_{side}", f"matches_{side}"), [f"puuid_{side}"])
     fewer = F.least("matches_a", "matches_b")
@@ -54,7 +51,7 @@ def groups(pairs: DataFrame) -> DataFrame:
     return lookup(members, sizes, ["group_id"]).join(partners, "puuid")
 
 
-def _meetings(participants: DataFrame, min_matches: int) -> DataFrame:
+def _meetings(participants: DataFrame, min_matches: int, min_share: Fraction) -> DataFrame:
     """One row per match and pair of teammates, at least for pairs that can reach ``min_matches``.
 
     Pairs are listed only in matches that are checked to have no more than the game's seats, so
@@ -66,7 +63,18 @@ def _meetings(participants: DataFrame, min_matches: int) -> DataFrame:
     oversized = unusual.select("match_id").distinct()
     regular = _seat_pairs(lookup(participants, oversized, ["match_id"], "left_anti"))
     rest = lookup(participants, oversized, ["match_id"], "left_semi")
-    return stack(regular, _oversized_meetings(rest, regular.select(*_PAIR), min_matches))
+    members = _team_members(rest, _activity(participants))
+    candidates = stack(regular.select(*_PAIR), _possible_duos(members, min_matches, min_share))
+    return stack(regular, _meetings_of(candidates.distinct(), members))
+
+
+def _activity(participants: DataFrame) -> DataFrame:
+    return (
+        rosters(participants, *_SEAT)
+        .select(F.explode(F.array_distinct("seats.puuid")).alias("puuid"))
+        .groupBy("puuid")
+        .agg(F.count("*").alias("matches"))
+    )
 
 
 def _seat_pairs(participants: DataFrame) -> DataFrame:
@@ -83,28 +91,52 @@ def _seat_pairs(participants: DataFrame) -> DataFrame:
     )
 
 
-def _oversized_meetings(rows: DataFrame, known_pairs: DataFrame, min_matches: int) -> DataFrame:
-    """Meetings in matches of any size, found by looking up the pairs that could matter.
+def _team_members(rows: DataFrame, activity: DataFrame) -> DataFrame:
+    """Each account of each team, with its ``matches`` in all and its ``teams`` among these rows."""
+    members = rows.dropna(subset=["team_id"]).groupBy(*_TEAM, "puuid")
+    members = materialize(members.agg(F.bool_or("won").alias("won")), "oversized-teams")
+    teams = members.groupBy("puuid").agg(F.count("*").alias("teams")).join(activity, "puuid")
+    return materialize(lookup(members, teams, ["puuid"]), "oversized-teams")
 
-    Such a pair has either met in a regular match too, or both are in enough oversized ones.
-    """
-    team = ["match_id", "team_id"]
-    members = rows.dropna(subset=["team_id"]).groupBy(*team, "puuid").agg(F.bool_or("won"))
-    members = materialize(members.toDF(*team, "puuid", "won"), "oversized-teams")
 
-    def side(frame: DataFrame, name: str) -> DataFrame:
-        return frame.toDF(*team, f"puuid_{name}", f"won_{name}")
+def _possible_duos(members: DataFrame, min_matches: int, min_share: Fraction) -> DataFrame:
+    """The pairs that could be a duo by these teams alone, found with a prefix filter.
 
-    often_there = members.groupBy("puuid").count().where(F.col("count") >= min_matches)
-    regulars = lookup(members, often_there, ["puuid"], "left_semi")
-    own_pairs = side(regulars, "a").join(side(regulars, "b"), team).where("puuid_a < puuid_b")
+    The less active account needs a certain number of shared teams. Leaving out one fewer than
+    that, its largest, it must still meet its partner in one of the others.
+    """
+    regulars = members.where(F.col("teams") >= min_matches)
+    sizes = regulars.groupBy(*_TEAM).agg(F.count("*").alias("size"))
+    by_size = numbered(lookup(regulars, sizes, _TEAM), ["puuid"], ["size", *_TEAM], "place")
+    this_and_larger = F.col("teams") - F.col("place") + 1
+    probes = by_size.where(
+        (this_and_larger >= min_matches)
+        & (this_and_larger * min_share.denominator >= F.col("matches") * min_share.numerator)
+    )
+    account = F.struct("matches", "puuid")
+    met = lookup(
+        probes.select(*_TEAM, account.alias("own")),
+        regulars.select(*_TEAM, account.alias("other")),
+        _TEAM,
+    ).where("own < other")
+    both = ("own.puuid", "other.puuid")
+    return met.select(F.least(*both), F.greatest(*both)).toDF(*_PAIR)
+
+
+def _meetings_of(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Where the pairs met. Only the teams of the account that is in fewer are gone through."""
+    teams = members.select("puuid", "teams").distinct()
+    for side in "ab":
+        pairs = lookup(pairs, teams.toDF(f"puuid_{side}", f"teams_{side}"), [f"puuid_{side}"])
+    accounts = F.when(F.col("teams_a") <= F.col("teams_b"), F.array(*_PAIR))
+    accounts = accounts.otherwise(F.array(*reversed(_PAIR)))
+    pairs = pairs.select(*_PAIR, accounts[0].alias("rarer"), accounts[1].alias("busier"))
+    seats = members.select(*_TEAM, "puuid", "won")
+    visits = lookup(pairs, seats.toDF(*_TEAM, "rarer", "rarer_won"), ["rarer"])
     return (
-        stack(known_pairs, own_pairs.select(*_PAIR))
-        .distinct()
-        .join(side(members, "a"), "puuid_a")
-        .join(side(members, "b"), [*team, "puuid_b"])
+        lookup(visits, seats.toDF(*_TEAM, "busier", "busier_won"), [*_TEAM, "busier"])
         .groupBy("match_id", *_PAIR)
-        .agg(_both_won(F.col("won_a"), F.col("won_b")))
+        .agg(_both_won(F.col("rarer_won"), F.col("busier_won")))
     )
 
 

@@ -4,8 +4,6 @@ Rows that agree in their key are copies, so only the key and the columns in use
 Copies are folded before the shuffle; what is left of a match is one row per seat.
 """
 
-from itertools import pairwise
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -105,11 +103,12 @@ def decided_lineups(participants: DataFrame, member: str) -> DataFrame:
 def combinations(frame: DataFrame, members: str, *names: str) -> DataFrame:
     """One row per ascending choice of ``len(names)`` distinct elements of the array ``members``.
 
-    Meant for the seats of one team or match, which the game limits to sixteen: five teammates
-    give ten pairs or ten trios, so the rows grow in step with the input.
+    Meant for the seats of one team or match: five teammates give ten pairs or ten trios. Each
+    member is combined only with those after it, so no row is made just to be dropped.
     """
-    for previous, name in pairwise((None, *names)):
-        frame = frame.withColumn(name, F.explode(members))
-        if previous:
-            frame = frame.where(F.col(previous) < F.col(name))
+    frame = frame.withColumn(members, F.sort_array(F.array_distinct(members)))
+    for name in names:
+        chosen = frame.select("*", F.posexplode(members).alias("_index", name))
+        later = F.slice(members, F.col("_index") + 2, F.size(members))
+        frame = chosen.withColumn(members, later).drop("_index")
     return frame.drop(members)

@@ -65,7 +65,7 @@ FROM (SELECT *, CAST(kills AS BIGINT) + assists AS takedowns, if(deaths = 0, 1,
 
 
 def safe_divide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player row's kills per death, which is null rather than an error without deaths."""
+    """Each player row's kills per death to four decimals; null, not an error, without deaths."""
     ratio = rounded_ratio(F.col("kills"), F.col("deaths"), 4)
     return _per_seat(spark, data_dir, kills_per_death=ratio)
 

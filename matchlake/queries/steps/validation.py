@@ -181,7 +181,10 @@ SILVER_RUN_SUMMARY_SQL = BRONZE_TO_SILVER_SQL
 
 def count_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many documents and player entries the raw store holds."""
-    return silver_run_summary(spark, data_dir).select("raw_matches", "raw_participants")
+    return parse_documents(raw_documents(spark, data_dir), player_columns=()).agg(
+        F.count("*").alias("raw_matches"),
+        F.coalesce(F.sum(F.array_size("players")), F.lit(0)).alias("raw_participants"),
+    )
 
 
 COUNT_RAW_SQL = f"SELECT raw_matches, raw_participants FROM ({SILVER_RUN_SUMMARY_SQL})"

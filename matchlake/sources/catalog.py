@@ -14,6 +14,13 @@ SILVER_MATCHES_TABLE = "silver_matches"
 SILVER_PARTICIPANTS_TABLE = "silver_participants"
 GOLD_TABLE = "gold_champion_performance"
 
+_DATA_SUFFIX = ".parquet"
+# A glob cannot negate a suffix, only list the places at which a name can depart from it.
+_OTHER_FILES = "{%s}" % ",".join(
+    f"*[^{letter}]{_DATA_SUFFIX[place:]},{_DATA_SUFFIX[place - 1 :]}"
+    for place, letter in enumerate(_DATA_SUFFIX, 1)
+)
+
 
 def replace_table(frame: DataFrame, name: str, folder: str) -> DataFrame:
     """Store a frame under ``<folder>/<name>`` as the named table, and return that table."""
@@ -26,22 +33,31 @@ def replace_table(frame: DataFrame, name: str, folder: str) -> DataFrame:
 def register_table(table: PartitionedTable, name: str) -> None:
     """Create or replace a named table over a partitioned folder, without copying any rows.
 
-    Partitions are discovered from the folder names rather than listed in the catalog, because
-    only then does Spark apply the filter that keeps marker files out.
+    The partitions are listed in the catalog, so a query opens only the folders it needs. Spark
+    then reads every visible file in them, though. If there are stray marker files, the partitions
+    are instead discovered from the folder names, which lets a filter keep the markers out.
     """
-    spark = table.spark
-    location = FileSystem(spark, table.path).qualify(table.path)
+    spark, files = table.spark, FileSystem(table.spark, table.path)
+    location = files.qualify(table.path)
     create = f"""
         CREATE TABLE IDENTIFIER(:name) ({ddl(table.columns)})
-        USING parquet OPTIONS (pathGlobFilter '*.parquet')
+        USING parquet OPTIONS (pathGlobFilter '*{_DATA_SUFFIX}')
         PARTITIONED BY (`{table.partition}`)
         LOCATION :location
     """
     if _managed_location(spark, name) == location:
         raise OutputExistsError(f"Replacing {name} would delete {location}, which it manages.")
+    others = files.names(table.path, f"{table.partition}=*/{_OTHER_FILES}")
+    is_tidy = all(other.startswith(("_", ".")) for other in others)
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
-    with session_settings(spark, {"spark.sql.hive.manageFilesourcePartitions": "false"}):
+    settings = {
+        "spark.sql.hive.manageFilesourcePartitions": str(is_tidy),
+        "spark.sql.hive.gatherFastStats": "false",
+    }
+    with session_settings(spark, settings):
         spark.sql(create, {"name": name, "location": location})
+        if is_tidy:
+            spark.catalog.recoverPartitions(name)
 
 
 def _managed_location(spark: SparkSession, name: str) -> str | None:

@@ -3,12 +3,19 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from matchlake.analytics.premades import duos
+from matchlake.analytics.schema_drift import walk_variants
 from matchlake.operators import silver
+from matchlake.plans.transform import load_tables
 from matchlake.queries.index import all_queries
 from matchlake.queries.inputs import raw_documents
+from matchlake.session import session_settings
 from matchlake.sources.documents import parse_documents
-from tests.compare import plan_of
+from matchlake.sources.partitioned import PartitionedTable
+from tests.builders import day, frame, players, seat
+from tests.compare import plan_of, rows_of
 
 # The most shuffles that each query may take, small ones included.
 SHUFFLE_BUDGET = {
@@ -39,7 +46,9 @@ def test_reports_stay_in_the_jvm_and_within_their_shuffles(plan, name):
 def test_silver_parses_each_document_once_and_reduces_before_shuffling(spark, sample_dir):
     documents = parse_documents(raw_documents(spark, sample_dir(0.001)))
     text = plan_of(silver.participant_rows(silver.pool_matches(documents)))
-    assert text.count("from_json(") == 1
+    always = [line for line in text.splitlines() if "from_json(" in line and "ELSE" not in line]
+    assert "".join(always).count("from_json(") == 1
+    assert re.search(r"WHEN isnull\(strict#\d+\.misfit\) THEN strict#\d+\.\w+ ELSE", text)
     assert text.count("- Exchange ") == 2
     assert "Join" not in text
     assert text.rindex("- Exchange ") < text.rindex("partial_min(player")
@@ -55,3 +64,36 @@ def test_match_lists_are_filtered_at_the_scan_and_cut_before_the_shuffle(plan):
     text = plan("recent_matches_per_player")
     assert "EqualTo(queue_id,420)" in text
     assert re.search(r"WindowGroupLimit .*, 20, Partial", text)
+
+
+def test_raw_counts_take_one_shuffle_of_one_row_per_task(plan):
+    assert plan("count_raw").count("- Exchange ") == 1
+
+
+@pytest.mark.parametrize("name", ["champion_synergy", "approx_frequent_trios"])
+def test_pair_and_trio_reports_work_from_their_stored_counts(plan, name):
+    assert "match_id" not in plan(name)
+
+
+def test_the_field_census_walks_sound_documents_in_the_jvm_and_in_place(spark, sample_dir):
+    walked = walk_variants(raw_documents(spark, sample_dir(0.001)))
+    assert not re.search("Python|Arrow|Exchange", plan_of(walked))
+    left = walked.select(F.col("unwalked").alias("payload"))
+    assert parse_documents(left, player_columns=None).where("readable").isEmpty()
+
+
+def test_teammates_in_oversized_matches_are_looked_up_from_the_rarer_account(spark):
+    text = plan_of(duos(players(spark, [seat("M1", 17), seat("M1", 18), seat("M2", 1)])))
+    assert re.search(r"Join \[coalesce\(rarer", text)
+
+
+def test_a_named_table_lists_only_the_partitions_that_a_query_needs(spark, tmp_path):
+    columns = {"value": "int", "game_date": "date"}
+    folder = PartitionedTable(spark, str(tmp_path / "table"), columns)
+    folder.write(frame(spark, columns, [(1, day(0)), (2, day(1)), (3, None)]))
+    load_tables({"pruned": folder})
+    assert spark.sql("SHOW PARTITIONS pruned").count() == 3
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        text = plan_of(spark.table("pruned").where(F.col("game_date") == day(1)))
+    assert f"(1 paths)[file:{folder.path}/game_date={day(1)}]" in text
+    assert rows_of(spark.table("pruned").where("game_date IS NULL")) == [(3, None)]
