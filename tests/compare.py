@@ -12,8 +12,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from matchlake.sources.schemas import INPUT_TABLES
-
 
 def sql_of(query: Callable) -> str | None:
     """The statement that stands beside a query, if there is one."""
@@ -22,10 +20,9 @@ def sql_of(query: Callable) -> str | None:
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(statement).arrow().read_all()
 
 
