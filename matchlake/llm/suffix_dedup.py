@@ -91,7 +91,7 @@ def remove_repeats(
         (F.struct(*carry) if carry else F.lit(None).cast("int")).alias("carried"),
     )
     covered = _repeated_ranges(texts, search).groupBy(*_TEXT)
-    covered = covered.agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    covered = covered.agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
     schema = (
         "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary, "
         f"carried {texts.schema['carried'].dataType.simpleString()}"
