@@ -13,9 +13,6 @@ from matchlake.operators.joins import lookup, stack
 from matchlake.sources.documents import SEAL, evaluated_once, sealed
 from matchlake.sources.scratch import materialize, materialized
 
-_FIELD = ("game_version", "field_path", "json_type")
-_LEAVES = "array<struct<field_path: string, json_type: string>>"
-_WALK = f"struct<nodes: array<struct<path: string, value: variant>>, leaves: {_LEAVES}>"
 # The levels that Spark's variant functions walk; match documents have six.
 _VARIANT_DEPTH = 8
 
@@ -45,12 +42,13 @@ def field_census(stored: DataFrame) -> DataFrame:
 def walk_variants(stored: DataFrame) -> DataFrame:
     """Each document's ``game_version`` and ``leaves``, found level by level within its own row.
 
-    The text of one that is deeper, or that the variant type refuses, is left in ``unwalked``.
+    A leaf reads like ``number.info.gameId``. The text of a document that is deeper, or that the
+    variant type refuses, is left in ``unwalked``.
     """
     envelope = F.try_parse_json(sealed(F.col("payload")))
     parts = F.try_variant_get(envelope, f"$.{SEAL}", "array<variant>")
     is_whole = (F.size("parts") == 2) & F.try_variant_get(F.get("parts", 1), f"$.{SEAL}", "boolean")
-    start = F.struct(F.array(_node(F.lit(""), F.col("root"))), F.array()).cast(_WALK)
+    start = _walk(F.array(_node(F.lit(""), F.col("root"))), F.array().cast("array<string>"))
     walk = F.aggregate(F.sequence(F.lit(0), F.lit(_VARIANT_DEPTH)), start, _next_level)
     version = F.try_variant_get("root", "$.info.gameVersion", "variant")
     named_version = F.when(_json_type(version) == "string", version.try_cast("string"))
@@ -72,6 +70,10 @@ def _node(path: Column, value: Column) -> Column:
     return F.struct(path.alias("path"), value.alias("value"))
 
 
+def _walk(nodes: Column, leaves: Column) -> Column:
+    return F.struct(nodes.alias("nodes"), leaves.alias("leaves"))
+
+
 def _next_level(walk: Column, _: Column) -> Column:
     """Replace the containers among the nodes by their children, and add the rest to the leaves."""
 
@@ -84,15 +86,14 @@ def _next_level(walk: Column, _: Column) -> Column:
         )
 
     def as_leaf(node: Column, below: Column) -> Column:
-        leaf = F.struct(F.substr(node["path"], F.lit(2)), _json_type(node["value"]))
-        return F.when(below.isNull(), leaf)
+        return F.when(below.isNull(), F.concat(_json_type(node["value"]), node["path"]))
 
     def split(opened: Column) -> Column:
-        leaves = F.array_compact(F.zip_with(walk["nodes"], opened, as_leaf)).cast(_LEAVES)
-        return F.struct(F.flatten(F.array_compact(opened)), F.concat(walk["leaves"], leaves))
+        leaves = F.array_compact(F.zip_with(walk["nodes"], opened, as_leaf))
+        return _walk(F.flatten(F.array_compact(opened)), F.concat(walk["leaves"], leaves))
 
     # Mapping over an array of one element names a value, so that it is computed only once.
-    return F.transform(F.array(F.transform(walk["nodes"], children)), split)[0].cast(_WALK)
+    return F.transform(F.array(F.transform(walk["nodes"], children)), split)[0]
 
 
 def _json_type(value: Column) -> Column:
@@ -138,15 +139,14 @@ def _walk_texts(texts: DataFrame) -> DataFrame:
                 pending += [(f"{path}[]", opened(element)) for element in value]
             else:
                 # JSON can escape half a surrogate pair, which UTF-8 cannot hold.
-                leaves.append((path[1:].encode(errors="replace"), json_types[type(value)]))
+                leaves.append(f"{json_types[type(value)]}{path}".encode(errors="replace"))
         match opened(containers[-1].get("info")):
             case {"gameVersion": str(name)}:
                 version = name.encode(errors="replace")
         return {"game_version": version, "leaves": leaves}
 
     def walk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leaf = pa.struct({"field_path": pa.string(), "json_type": pa.string()})
-        schema = pa.schema({"game_version": pa.string(), "leaves": pa.list_(leaf)})
+        schema = pa.schema({"game_version": pa.string(), "leaves": pa.list_(pa.string())})
         for batch in batches:
             documents = []
             for text in batch[0].to_pylist():
@@ -154,16 +154,18 @@ def _walk_texts(texts: DataFrame) -> DataFrame:
                     documents.append(walk(containers_of(text)))
             yield pa.RecordBatch.from_pylist(documents, schema)
 
-    return texts.mapInArrow(walk_batches, f"game_version string, leaves {_LEAVES}")
+    return texts.mapInArrow(walk_batches, "game_version string, leaves array<string>")
 
 
 def _count_leaves(documents: DataFrame) -> DataFrame:
     """Counts per field, summed before the shuffle. A row without a path counts the documents."""
-    one = F.lit(1)
-    sightings = stack(
-        documents.select("game_version", F.inline("leaves"), one.alias("leaf")),
-        documents.select("game_version", F.inline(F.array_distinct("leaves")), one.alias("once")),
-        documents.select("game_version", one.alias("once")),
+    # After all leaves come the distinct ones again, and a null for the document itself.
+    sightings = F.posexplode(F.concat("leaves", F.array_distinct("leaves"), F.array(F.lit(None))))
+    listed = documents.select("game_version", F.size("leaves").alias("size"), sightings)
+    counts = listed.groupBy("game_version", "col").agg(
+        F.count_if(F.col("pos") < F.col("size")).alias("leaves"),
+        F.count_if(F.col("pos") >= F.col("size")).alias("document_count"),
     )
-    counts = [F.count("leaf").alias("leaves"), F.count("once").alias("document_count")]
-    return sightings.groupBy(*_FIELD).agg(*counts)
+    leaf = F.split("col", r"\.", 2)
+    names = [leaf[1].alias("field_path"), leaf[0].alias("json_type")]
+    return counts.select("game_version", *names, "leaves", "document_count")
