@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matchlake.analytics.ladder import AMBIGUOUS_TIER, UNLISTED_TIER, with_ladder_tier
 from matchlake.functions.metrics import STYLE_STATISTICS, log_rate
 from matchlake.functions.times import week_start
-from matchlake.game import BOT, CLASSIC_MODE
+from matchlake.game import BOT, CLASSIC_MODE, POSITIONS
 from matchlake.operators.joins import lookup
 from matchlake.operators.rosters import dated_matches, is_full_length, rosters
 from matchlake.sources.scratch import checkpoint, materialize
@@ -22,7 +22,7 @@ _LEAST_VARIANCE = 1e-3
 
 def assess_accounts(
     participants: DataFrame,
-    matches: DataFrame,
+    matches: DataFrame | None,
     ladder: DataFrame,
     min_games: int = 10,
     tier_threshold: float = 3.0,
@@ -33,10 +33,12 @@ def assess_accounts(
     ``performance``   mean standard score against all games on the same champion and position
     ``tier_score``    how far that lies above the tier's median, in robust standard deviations;
                       null in the top tier
-    ``change_score``  the strongest before-and-after difference in style, as a t statistic
+    ``change_score``  the strongest before-and-after difference in style: the length of the
+                      vector of t statistics
     ``change_week``   the week in which the later style begins
 
-    An account is ``suspicious`` if it is ``above_tier`` or its ``style_changed``.
+    An account is ``suspicious`` if it is ``above_tier`` or its ``style_changed``. A season may
+    come without ``matches``, champions or gold; it is then judged by what its player rows hold.
     """
     weeks = checkpoint(_weekly_totals(checkpoint(_human_games(participants, matches))))
     players = (
@@ -58,9 +60,15 @@ def assess_accounts(
     )
 
 
-def _human_games(participants: DataFrame, matches: DataFrame) -> DataFrame:
+def _human_games(participants: DataFrame, matches: DataFrame | None) -> DataFrame:
     """Log rates per seat. Matches with computer players flatter everyone and are left out."""
-    classic = dated_matches(matches.where(F.col("game_mode") == CLASSIC_MODE))
+    if matches is None:
+        positioned = participants.where(F.col("team_position").isin(*POSITIONS))
+        classic = positioned.groupBy("match_id").agg(F.min("game_date").alias("game_date")).dropna()
+    else:
+        classic = dated_matches(matches.where(F.col("game_mode") == CLASSIC_MODE))
+    unrecorded = {"champion_id", "gold_earned"}.difference(participants.columns)
+    participants = participants.withColumns(dict.fromkeys(unrecorded, F.lit(0)))
     identity = ("puuid", "champion_id", "team_position")
     return (
         rosters(participants, *identity, "game_duration_seconds", *_STATISTICS)
@@ -128,16 +136,16 @@ def _strongest_change(weeks: DataFrame, min_games: int) -> DataFrame:
     games, before = F.sum("games").over(season), F.sum("games").over(earlier)
     after = games - before
 
-    def t_statistic(name: str) -> Column:
+    def squared_shift(name: str) -> Column:
         mean_before = F.sum(name).over(earlier) / before
         mean_after = (F.sum(name).over(season) - F.sum(name).over(earlier)) / after
         explained = before * mean_before**2 + after * mean_after**2
         variance = (F.sum(f"{name}_squares").over(season) - explained) / games + _LEAST_VARIANCE
-        shift = F.abs(mean_after - mean_before) / F.sqrt(variance)
-        # With many games a slight drift is significant too, but it is no change of style.
-        return F.when(shift >= 1, shift / F.sqrt(1 / before + 1 / after)).otherwise(0.0)
+        return (mean_after - mean_before) ** 2 / variance
 
-    strongest = F.greatest(*[t_statistic(name) for name in STYLE_STATISTICS])
+    shift = F.sqrt(sum(map(squared_shift, STYLE_STATISTICS)))
+    # With many games a slight drift is significant too, but it is no change of style.
+    strongest = F.when(shift >= 1, shift / F.sqrt(1 / before + 1 / after)).otherwise(0.0)
     testable = (before >= min_games) & (after >= min_games)
     return (
         weeks.select("puuid", "week", F.when(testable, strongest).alias("score"))

@@ -1,12 +1,14 @@
 """Ratings, predictions and groupings learned from the warehouse tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchlake.models import churn, draft, playstyles, positions, ratings, suspicious, tastes
+from matchlake.operators.joins import stack
 from matchlake.queries.inputs import warehouse_matches, warehouse_players
 from matchlake.queries.season import HOLDOUT_DATE
 from matchlake.sources.scratch import scratch_folder
-from matchlake.sources.tables import read_table
+from matchlake.sources.tables import has_table, read_table
 
 
 def champion_strength(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +59,16 @@ def playstyle_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suspicious_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every regular account, flagged if it plays far above its tier or changed style abruptly."""
-    players, matches = warehouse_players(spark, data_dir), warehouse_matches(spark, data_dir)
+    """Each season's regular accounts, flagged if far above their tier or abruptly changed."""
     ladder = read_table(spark, data_dir, "ladder_entries")
-    return suspicious.assess_accounts(players, matches, ladder)
+    seasons = {
+        "warehouse": (warehouse_players(spark, data_dir), warehouse_matches(spark, data_dir)),
+    }
+    if has_table(spark, data_dir, "summer_participants"):
+        seasons["summer"] = (read_table(spark, data_dir, "summer_participants"), None)
+    return stack(
+        *[
+            suspicious.assess_accounts(*tables, ladder).withColumn("season", F.lit(name))
+            for name, tables in seasons.items()
+        ]
+    )

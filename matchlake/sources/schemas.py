@@ -136,6 +136,14 @@ WAREHOUSE_PARTICIPANTS = {
     "game_date": "date",
     "loaded_at": "timestamp",
 }
+SUMMER_PARTICIPANTS = {
+    name: WAREHOUSE_PARTICIPANTS[name]
+    for name in (
+        *("match_id", "participant_id", "puuid", "team_id", "team_position", "won"),
+        *("kills", "deaths", "assists", "lane_minions_killed", "neutral_minions_killed"),
+        *("damage_to_champions", "vision_score", "game_duration_seconds", "game_date"),
+    )
+}
 
 GOLD_CHAMPION_PERFORMANCE = {
     "game_date": "date",
@@ -163,6 +171,7 @@ INPUT_TABLES = {
     "run_manifests": RUN_MANIFESTS,
     "warehouse_matches": WAREHOUSE_MATCHES,
     "warehouse_participants": WAREHOUSE_PARTICIPANTS,
+    "summer_participants": SUMMER_PARTICIPANTS,
 }
 
 

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlake.sources.filesystem import FileSystem
 from matchlake.sources.schemas import INPUT_TABLES, Columns, ddl
 
 
@@ -14,6 +15,11 @@ def read_parquet(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     return spark.read.schema(ddl(columns)).parquet(path)
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds an optional input table."""
+    return FileSystem(spark, data_dir).exists(f"{data_dir}/{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, with its declared schema."""
     return read_parquet(spark, f"{data_dir}/{name}.parquet", INPUT_TABLES[name])

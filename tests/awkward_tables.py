@@ -211,4 +211,5 @@ def _warehouse_tables(dice: _Dice) -> dict[str, list]:
     return {
         "warehouse_matches": dice.with_repeats(match_rows),
         "warehouse_participants": dice.with_repeats(seats),
+        "summer_participants": seats,
     }
