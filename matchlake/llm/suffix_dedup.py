@@ -166,7 +166,9 @@ def _join_hashes(left: np.ndarray, right: np.ndarray, reach: int) -> np.ndarray:
     return left * np.uint64(pow(int(GOLDEN_RATIO), reach, 1 << 64)) + right
 
 
-def _anchor_changes(data: np.ndarray, search: RepeatSearch) -> tuple[np.ndarray, np.ndarray]:
+def _stretch_begins(
+    data: np.ndarray, text_starts: np.ndarray, search: RepeatSearch
+) -> tuple[np.ndarray, np.ndarray]:
     """The windows of ``data`` at which a stretch begins, and their anchors.
 
     If the anchor's substring comes again within a stretch, the stretch may repeat itself. It is
@@ -180,6 +182,8 @@ def _anchor_changes(data: np.ndarray, search: RepeatSearch) -> tuple[np.ndarray,
         hashes = scramble(_slide(part, gram, _join_hashes))
         least = _slide(hashes, grams_per_window, lambda left, right, _: np.minimum(left, right))
         opens = run_starts(least)
+        first, end = text_starts.searchsorted([offset, offset + len(opens)])
+        opens[text_starts[first:end] - offset] = True
         again = np.flatnonzero((hashes[grams_per_window - 1 :] == least) & ~opens)
         in_new_run = run_starts(np.flatnonzero(opens).searchsorted(again))
         opens[again[in_new_run | run_starts(again // _PERIODIC_STRETCH)]] = True
@@ -195,18 +199,18 @@ def _find_stretches(search: RepeatSearch, batches: Batches) -> Batches:
         data, offsets = flat_bytes(batch["utf8"])
         if len(data) < search.min_bytes:
             continue
-        changes, anchors = _anchor_changes(data, search)
-        begins = np.union1d(changes, offsets[offsets < len(data)])
+        begins, anchors = _stretch_begins(data, offsets, search)
         rows = offsets.searchsorted(begins, "right") - 1
         ends = np.append(begins[1:], len(data)) + search.min_bytes - 1
         ends = np.minimum(ends, offsets[rows + 1])
-        begins, ends, rows = np.stack([begins, ends, rows])[:, ends - begins >= search.min_bytes]
+        has_window = ends - begins >= search.min_bytes
+        begins, ends, rows = begins[has_window], ends[has_window], rows[has_window]
         content = memoryview(data)
         digests = [xxh3_64_intdigest(content[a:b]) for a, b in zip(begins.tolist(), ends.tolist())]
         yield pa.record_batch(
             {
                 **{name: batch[name].take(rows) for name in _TEXT},
-                "anchor": anchors[changes.searchsorted(begins, "right") - 1].view(np.int64),
+                "anchor": anchors[has_window].view(np.int64),
                 "digest": np.array(digests, np.uint64).view(np.int64),
                 "start": (begins - offsets[rows]).astype(np.int32),
                 "length": (ends - begins).astype(np.int32),

@@ -67,8 +67,14 @@ def test_random_texts_full_of_chance_repeats(spark, search):
     assert_matches_counting(spark, list(enumerate(texts + texts[:5])), search)
 
 
+def test_a_text_that_opens_by_repeating_itself(spark):
+    rows = [(n, (f"word{n} " * 60)[: 205 + n % 100] + prose(n, 5) + " ") for n in range(400)]
+    assert_matches_counting(spark, rows, RepeatSearch())
+
+
 def test_a_passage_in_a_third_of_all_texts_is_split_over_shards(spark):
-    rows = [(n, prose(n, 40) + prose(-1, 60) * (n % 3 == 0) + prose(n + 500, 40)) for n in range(150)]
+    passage = prose(999, 60)
+    rows = [(n, prose(n, 40) + passage * (n % 3 == 0) + prose(n + 500, 40)) for n in range(150)]
     assert_matches_counting(spark, rows, RepeatSearch(crowd_bytes=3000))
 
 
