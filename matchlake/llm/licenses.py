@@ -4,8 +4,9 @@ A block matches a template if it holds a given share of the template's distinct
 ordered by how many blocks of the whole corpus hold them, rarest first, and the prefix, length and
 positional filters of Xiao et al. (2008) rule out nearly all pairs before any set is intersected.
 
-Blocks are windows of words that overlap by half, so a notice lies whole in one of them however its
-lines are wrapped. A word that is in no template cannot add to a containment, and is left out.
+A block is a sentence, however its lines are wrapped. A long one is covered by windows that overlap
+by half, so that a notice lies whole in one of them. A word that is in no template cannot add to a
+containment, and is left out.
 """
 
 import math
@@ -22,6 +23,7 @@ from matchlake.llm.batches import (
     Batches,
     binary_array,
     document_id,
+    flat_bytes,
     list_array,
     map_batches,
     run_starts,
@@ -51,8 +53,9 @@ _INDEX = {
 class Catalogue:
     """Pairs of a wording and its label. ``phrases`` must stand word for word.
 
-    A block must hold ``containment`` of one of the ``templates``. A block starts at every
-    ``stride`` words and is twice as long, so no template may have more words than that.
+    A block must hold ``containment`` of one of the ``templates``. One starts at every ``stride``
+    words of a sentence and is up to twice as long, so a template is one sentence of at most
+    ``stride`` words. Sentences end at ``.``, ``!`` or ``?`` before white space.
     """
 
     phrases: Sequence[tuple[str, str]] = PHRASES
@@ -163,7 +166,7 @@ def _scan(catalogue: Catalogue, batches: Batches) -> Batches:
                 "doc_id": batch["doc_id"],
                 "n_words": np.diff(words.text_cuts),
                 "mentions": _mentions(tokens, words.text_cuts, catalogue),
-                "blocks": _blocks(tokens, words, catalogue),
+                "blocks": _blocks(tokens, _sentence_cuts(batch["utf8"], words), words, catalogue),
             }
         )
 
@@ -182,11 +185,18 @@ def _mentions(tokens: np.ndarray, text_cuts: np.ndarray, catalogue: Catalogue) -
     return _by_text(starts, "label", labels, text_cuts)
 
 
-def _blocks(tokens: np.ndarray, words: Words, catalogue: Catalogue) -> pa.Array:
+def _sentence_cuts(texts: pa.Array, words: Words) -> np.ndarray:
+    data, _ = flat_bytes(texts)
+    marks = np.flatnonzero(np.logical_or.reduce([data[:-1] == mark for mark in b".!?"]))
+    ends = marks[data[marks + 1] <= ord(" ")]
+    return sorted_distinct(np.concatenate([words.text_cuts, words.starts.searchsorted(ends)]))
+
+
+def _blocks(tokens: np.ndarray, sentence_cuts: np.ndarray, words: Words, catalogue: Catalogue):
     at = np.flatnonzero(tokens >= 0)
-    text_starts = words.text_cuts[words.texts()[at]]
-    latest = at - (at - text_starts) % catalogue.stride
-    block_starts = np.stack([latest, np.maximum(latest - catalogue.stride, text_starts)])
+    sentence_starts = sentence_cuts[sentence_cuts.searchsorted(at, "right") - 1]
+    latest = at - (at - sentence_starts) % catalogue.stride
+    block_starts = np.stack([latest, np.maximum(latest - catalogue.stride, sentence_starts)])
     size = len(catalogue.vocabulary)
     starts, members = np.divmod(sorted_distinct((block_starts * size + tokens[at]).ravel()), size)
     opens = np.flatnonzero(run_starts(starts))

@@ -25,11 +25,13 @@ class Words:
     """Runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case.
 
     ``cuts`` divides ``letters`` into words, and ``text_cuts`` divides the words into texts.
+    ``starts`` has the offset of each word among the bytes of all texts.
     """
 
     letters: np.ndarray
     cuts: np.ndarray
     text_cuts: np.ndarray
+    starts: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> Self:
@@ -41,7 +43,8 @@ class Words:
         continues[offsets] = False
         starts = np.flatnonzero(inside & ~continues[:-1])
         lasts = np.flatnonzero(inside & ~continues[1:])
-        return cls(lowered[inside], offsets_of(lasts + 1 - starts), starts.searchsorted(offsets))
+        cuts = offsets_of(lasts + 1 - starts)
+        return cls(lowered[inside], cuts, starts.searchsorted(offsets), starts)
 
     def texts(self) -> np.ndarray:
         """For each word, the number of its text in the batch."""

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import product
 
 import pytest
 
@@ -16,17 +17,18 @@ def words_of(text: str | None) -> list[str]:
 
 def plain_mentions(words: list[str], catalogue: Catalogue) -> list[tuple]:
     phrases = [(words_of(phrase), label) for phrase, label in catalogue.phrases]
-    places = range(len(words))
-    return sorted((at, name) for at in places for p, name in phrases if words[at : at + len(p)] == p)
+    places = product(range(len(words)), phrases)
+    return sorted((at, label) for at, (run, label) in places if words[at : at + len(run)] == run)
 
 
-def plain_matches(words: list[str], catalogue: Catalogue) -> list[tuple]:
-    found = []
-    for wording, label in catalogue.templates:
-        wanted = set(words_of(wording))
-        for at in range(0, len(words), catalogue.stride):
+def plain_matches(text: str | None, catalogue: Catalogue) -> list[tuple]:
+    templates = [(set(words_of(wording)), label) for wording, label in catalogue.templates]
+    found, before = [], 0
+    for words in map(words_of, re.split(r"(?<=[.!?])[\x00-\x20]", text or "")):
+        for at, (wanted, label) in product(range(0, len(words), catalogue.stride), templates):
             share = len(wanted.intersection(words[at : at + 2 * catalogue.stride])) / len(wanted)
-            found += [(at, label, share)] * (share >= catalogue.containment)
+            found += [(before + at, label, share)] * (share >= catalogue.containment)
+        before += len(words)
     return sorted(found)
 
 
@@ -36,8 +38,8 @@ def assert_matches_plain_scan(spark, rows, catalogue):
         for row in scan_licenses(documents(spark, rows), catalogue).collect()
     ]
     expected = [
-        (doc_id, len(words), plain_mentions(words, catalogue), plain_matches(words, catalogue))
-        for doc_id, words in ((doc_id, words_of(text)) for doc_id, text in rows)
+        (doc_id, len(words), plain_mentions(words, catalogue), plain_matches(text, catalogue))
+        for (doc_id, text), words in zip(rows, (words_of(text) for _, text in rows))
     ]
     assert ordered(found) == ordered(expected)
 
@@ -75,6 +77,7 @@ def test_the_closest_of_similar_notices_is_marked(spark):
     notices = {
         "cc-by-nc": "Licensed under CC BY-NC 4.0.",
         "cc-by": "Licensed under CC BY 4.0.",
+        "apache": "Komm mit! Licensed under the Apache License, Version 2.0. Mit Dank.",
         "gpl": gnu.format("General"),
         "lgpl": gnu.format("Lesser General"),
     }
