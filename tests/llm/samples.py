@@ -66,4 +66,4 @@ def least_reachable(ids: list, links: list[tuple[int, int]]) -> list:
             merged = classes[left] | classes[right]
             for row in merged:
                 classes[row] = merged
-    return [min((ids[row] for row in rows if ids[row] is not None), default=None) for rows in classes]
+    return [min({ids[row] for row in rows} - {None}, default=None) for rows in classes]

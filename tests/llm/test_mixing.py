@@ -3,7 +3,6 @@
 import random
 from collections import defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
 from matchlake.llm.mixing import cyclic_weights, document_sizes, mix_place, plan_mix, with_copies
@@ -49,7 +48,7 @@ def test_thresholds_take_the_best_prefix_and_budgets_are_nested(spark):
 
 def test_odd_rows(spark):
     rows = [
-        *[(1, None, "a"), (2, "", None), (3, " a\x0bb c\n", "a"), (None, "x y", None)],
+        *[(1, None, "a"), (2, "", None), (3, " a\x0bb\xa0c\n", "a"), (None, "x y", None)],
         *[(4, "w " * 300_000, "b"), (5, "p q r", "b"), (5, "p q r", "b")],
     ]
     found = mixed(document_sizes(table(spark, rows, "doc_id long, text string, source string")))

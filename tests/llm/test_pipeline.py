@@ -45,7 +45,7 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, corpus)
     clean = [row for row in distinct if row.doc_id not in (303, 304)]
     assert ordered(trimmed) == ordered([*clean, (303, "Before||after", None, None, 13)])
     assert set(mixed) <= set(trimmed) and max(Counter(mixed).values()) == 2
-    assert ordered(unpacked(pieces, 2048)) == ordered(encoded(row[:2] for row in mixed))
+    assert ordered(unpacked(pieces, 2048)) == ordered(encoded([row[:2] for row in mixed]))
     assert ordered(corpus_pipeline.run(spark, corpus).collect()) == ordered(pieces)
 
 

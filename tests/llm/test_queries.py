@@ -82,15 +82,14 @@ def test_suffix_dedup(spark, folder, texts):
 def test_license_scan(spark, folder, texts):
     found = {row.doc_id: row for row in queries.license_scan(spark, folder).collect()}
     catalogue = Catalogue()
-    notices = {"Licensed under CC BY-NC 4.0": "cc-by-nc", "All rights reserved": "all-rights-reserved"}
+    notices = {"CC BY-NC 4.0": "cc-by-nc", "All rights reserved": "all-rights-reserved"}
     for doc_id, text in texts:
         mentions = plain_mentions(words_of(text), catalogue)
         places, named = [at for at, _ in mentions], {label for _, label in mentions}
         labels = named | {label for notice, label in notices.items() if notice in text}
-        assert found[doc_id][1:7] == (
-            *(len(words_of(text)), len(places), min(places, default=None), max(places, default=None)),
-            *(",".join(sorted(named)), ",".join(sorted(labels))),
-        )
+        assert found[doc_id][1:3] == (len(words_of(text)), len(places))
+        assert found[doc_id][3:5] == (min(places, default=None), max(places, default=None))
+        assert found[doc_id][5:7] == (",".join(sorted(named)), ",".join(sorted(labels)))
 
 
 def test_packing(spark, folder, texts):

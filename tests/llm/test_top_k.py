@@ -1,5 +1,7 @@
 """The Voronoi join against scoring every pair."""
 
+from operator import mul
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ def by_all_pairs(queries, data, k):
 
     results = []
     for query_id, query in usable(queries):
-        scores = [(sum(a * b for a, b in zip(query, v)), i) for i, v in usable(data) if i != query_id]
+        scores = [(sum(map(mul, query, v)), i) for i, v in usable(data) if i != query_id]
         scores = sorted((-max(1 - 2**63, min(score, 2**63 - 1)), i) for score, i in scores)
         results += [(query_id, rank, i, -score) for rank, (score, i) in enumerate(scores[:k], 1)]
     return ordered(results)

@@ -35,7 +35,8 @@ def test_hosts_paths_and_the_longest_rule(spark):
     }
     rows = [(number or None, url, None) for number, url in enumerate(cases)] * 2
     found = judged(spark, rows)
-    assert ordered(row[:5] for row in found.collect()) == ordered((n, *cases[u]) for n, u, _ in rows)
+    expected = [(page_id, *cases[url]) for page_id, url, _ in rows]
+    assert ordered(row[:5] for row in found.collect()) == ordered(expected)
     assert "Python" not in plan_of(found) and "Arrow" not in plan_of(found)
 
 
@@ -70,7 +71,7 @@ def test_scores_solve_the_personalised_pagerank_equations(spark):
     linked = np.random.default_rng(5).random((20, 20)) < 0.15
     linked[:, 0], linked[7] = True, False
     links = spark.createDataFrame(np.argwhere(linked).astype(str).tolist(), ["source", "target"])
-    seeds = spark.createDataFrame([("1", "allow"), ("2", "allow"), ("3", "block")], ["host", "verdict"])
+    seeds = spark.createDataFrame(zip("123", ("allow", "allow", "block")), ["host", "verdict"])
     found = judge_hosts(links, seeds, Propagation(damping=0.3, tolerance=1e-5)).collect()
     for name, edges, sources in (("trust", linked, [1, 2]), ("distrust", linked.T, [3])):
         moves = edges / np.maximum(1, edges.sum(axis=1, keepdims=True))
