@@ -19,6 +19,8 @@ WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
 _SLICE = "_slice"
 _PLACE = "_place"
+# ``monotonically_increasing_id`` counts a partition's rows in its low 33 bits.
+_PLACES_PER_SLICE = 2**33
 
 
 def top_per_group(
@@ -84,6 +86,17 @@ class SlicedGroups:
 
     def running_total(self, name: str, amount: Column) -> Self:
         """Add the sum of a non-null ``amount`` from the start of the group through each row."""
+        so_far = F.sum(amount).over(self._window.rowsBetween(Window.unboundedPreceding, 0))
+        return self._continued(name, amount, so_far)
+
+    def row_numbers(self, name: str) -> Self:
+        """Number each group's rows from 1. A single group needs no window, and so no shuffle."""
+        if self.keys:
+            return self.running_total(name, F.lit(1))
+        return self._continued(name, F.lit(1), F.col(_PLACE) % _PLACES_PER_SLICE + 1)
+
+    def _continued(self, name: str, amount: Column, so_far: Column) -> Self:
+        """Add a total ``so_far`` within the slice to the ``amount`` of the group's earlier ones."""
         earlier_slices = (
             Window.partitionBy(*self.keys)
             .orderBy(_SLICE)
@@ -97,7 +110,6 @@ class SlicedGroups:
         )
         # Only the first group of a slice can have begun earlier: at most one row per slice.
         joined = lookup(self.sliced, F.broadcast(carried), [*self.keys, _SLICE], "left")
-        so_far = F.sum(amount).over(self._window.rowsBetween(Window.unboundedPreceding, 0))
         total = so_far + F.coalesce("_carried", F.lit(0))
         return replace(self, sliced=joined.withColumn(name, total).drop("_carried"))
 
@@ -124,7 +136,7 @@ Groups = WholeGroups | SlicedGroups
 
 def numbered(frame: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number the rows of each group, or of the whole frame, from 1 without gaps."""
-    return SlicedGroups.of(frame, keys, order).running_total(name, F.lit(1)).rows
+    return SlicedGroups.of(frame, keys, order).row_numbers(name).rows
 
 
 def number_runs(groups: Groups, value: str) -> Groups:

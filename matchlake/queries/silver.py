@@ -1,6 +1,7 @@
 """From raw documents to the silver tables, and what is rejected on the way."""
 
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from matchlake.operators.silver import match_rows, participant_rows, pool_matche
 from matchlake.plans import transform
 from matchlake.queries import common_sql as sql
 from matchlake.queries.inputs import raw_documents, scratch_silver
-from matchlake.session import MANY_SMALL_FILES, session_settings
+from matchlake.session import MANY_SMALL_FILES, in_parallel, session_settings
 from matchlake.sources import catalog, schemas
 from matchlake.sources.documents import parse_documents
 from matchlake.sources.partitioned import PartitionedTable
@@ -179,10 +180,11 @@ def load_silver_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         catalog.SILVER_MATCHES_TABLE: "warehouse_matches",
         catalog.SILVER_PARTICIPANTS_TABLE: "warehouse_participants",
     }
-    folders = {}
+    folders, writes = {}, []
     for name, source in sources.items():
         folders[name] = PartitionedTable(spark, f"{root}/{name}", schemas.INPUT_TABLES[source])
-        folders[name].write(read_table(spark, data_dir, source))
+        writes.append(partial(folders[name].write, read_table(spark, data_dir, source)))
+    in_parallel(spark, *writes)
     transform.load_tables(folders)
     transform.load_tables(folders)
 
