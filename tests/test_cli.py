@@ -84,6 +84,8 @@ def test_repeating_a_scheduled_command_is_the_same_run(run, data):
     assert status == 0 and "players=2, unique_match_count=2, uploaded_new=2" in printed
     assert (data / "raw" / printed.partition("manifest_location=")[2].strip()).is_dir()
     assert run(*command) == (0, printed)
+    assert run("compact", "--store", data / "raw") == (0, "dates=1\n")
+    assert run(*command) == (0, printed)
 
 
 def test_a_query_can_be_saved(spark, run, awkward_dir, tmp_path):

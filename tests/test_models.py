@@ -15,7 +15,7 @@ from matchlake.queries import models
 from matchlake.queries.common_sql import GAMES_CTE, SEATS_CTE
 from matchlake.queries.inputs import warehouse_matches, warehouse_players
 from matchlake.queries.season import HOLDOUT_DATE
-from matchlake.sources.schemas import LADDER_ENTRIES
+from matchlake.sources.schemas import LADDER_ENTRIES, SUMMER_PARTICIPANTS
 from tests import builders as build
 from tests.compare import rows_of, run_sql, sql_rows
 
@@ -217,7 +217,8 @@ def test_playstyles_are_tight_and_distances_true(spark, season, sample_dir, tmp_
     assert rows_of(centres, "cluster_id") == [(number,) for number in range(8)]
 
 
-def test_an_expert_and_a_new_owner_stand_out_but_not_a_new_role_or_the_very_best(spark):
+@pytest.mark.parametrize("summer", [False, True])
+def test_an_expert_and_a_new_owner_stand_out_but_not_a_new_role_or_the_very_best(spark, summer):
     dice = Random(11)
     accounts = ["expert", "handed over", "new role", *[f"ordinary {n}" for n in range(29)]]
     skills = {"expert": 2, "the very best": 3, **{f"strong {n}": 1.3 for n in range(7)}}
@@ -229,7 +230,7 @@ def test_an_expert_and_a_new_owner_stand_out_but_not_a_new_role_or_the_very_best
         lineup = dice.sample(accounts, 10)
         lineup.sort(key=lambda puuid: (puuid == "new role") * (1 if number >= 105 else -1))
         for place, puuid in enumerate(lineup, start=1):
-            row = build.seat(f"M{number}", place, puuid=puuid)
+            row = build.seat(f"M{number}", place, puuid=puuid, game_date=build.day(number // 5))
             if row["team_position"] == "UTILITY":
                 row |= {"vision_score": 80, "lane_minions_killed": 30}
             for name in positions.STATISTICS:
@@ -241,8 +242,8 @@ def test_an_expert_and_a_new_owner_stand_out_but_not_a_new_role_or_the_very_best
     ladder = [("RANKED_SOLO_5x5", tiers[p], "I", 1, n, p) for n, p in enumerate(accounts)]
 
     result = suspicious.assess_accounts(
-        build.players(spark, seats),
-        build.matches(spark, match_rows),
+        build.frame(spark, SUMMER_PARTICIPANTS, seats) if summer else build.players(spark, seats),
+        None if summer else build.matches(spark, match_rows),
         build.frame(spark, LADDER_ENTRIES, ladder),
     ).toPandas()
     flagged = result[result.suspicious].set_index("puuid")

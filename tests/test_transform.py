@@ -3,7 +3,14 @@
 import pytest
 
 from matchlake.errors import NoDataError, NoValidMatchError, OutputExistsError
-from matchlake.plans.transform import SilverTables, bronze_to_silver, load_tables, upsert_silver
+from matchlake.plans.transform import (
+    SilverTables,
+    bronze_to_silver,
+    load_tables,
+    quarantine_documents,
+    reparse_quarantine,
+    upsert_silver,
+)
 from matchlake.sources.partitioned import PartitionedTable
 from tests.builders import DAY_MS, NOON_MS, day, document, entries, frame, raw
 from tests.compare import rows_of
@@ -78,6 +85,30 @@ def test_upsert_moves_matches_spares_other_dates_and_survives_a_stop(spark, tabl
     assert data_files(tmp_path) == merged
 
 
+def test_a_wider_roster_rule_admits_from_the_quarantine_once(spark, tables, tmp_path):
+    documents = raw(
+        spark,
+        *[on_day("whole", 0), on_day("whole", 0, participants=entries(9))],
+        on_day("halves", 1, participants=entries(5)),
+        on_day("eight", 1, participants=entries(8)),
+        on_day("halves", 1, participants=entries(9)[4:], gameDuration=0),
+    )
+    bronze_to_silver(documents, tables)
+    untouched, path = data_files(tmp_path), str(tmp_path / "quarantine")
+    quarantine_documents(documents, path)
+    with stopped_at(PartitionedTable, "replace_groups", when=lambda t, *_: t is tables.matches):
+        reparse_quarantine(path, tables, (9, 10))
+    assert rows_of(reparse_quarantine(path, tables, (9, 10))) == [("key-0002",)]
+
+    totals = rows_of(tables.matches_with_totals(), "match_id", "players")
+    assert totals == [("halves", 9), ("whole", 10)]
+    held = rows_of(spark.read.parquet(path), "match_id", "reason")
+    assert held == [("eight", "bad_roster"), ("halves", "bad_duration"), ("whole", "duplicate")]
+    final = data_files(tmp_path)
+    assert reparse_quarantine(path, tables, (9, 10)).isEmpty()
+    assert untouched < final == data_files(tmp_path)
+
+
 def test_a_load_replaces_ignores_markers_and_needs_data(spark, tmp_path):
     columns = {"value": "int", "game_date": "date"}
     folder = PartitionedTable(spark, str(tmp_path / "table"), columns)
