@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return the columns of ``documents`` and drop any others. Null texts count
-as empty, null ids and sources as values like any other, and no rows in give no rows out.
+as empty, null ids and sources as values like any other, long texts are judged whole, and no rows in
+give no rows out.
 """
 
 import argparse
@@ -21,18 +22,28 @@ from matchlake.sources.scratch import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model fitted on the folder's labelled documents rejects."""
+    """Drop what a model fitted on the folder's labelled documents rejects.
+
+    Empty texts stay, and repeated rows stay or go together.
+    """
     scored = score_toxicity(docs.select(*DOCUMENT_COLUMNS), recipe.toxicity_model(spark, sf_dir))
     return scored.where("predicted = 0").select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each class of near duplicates, once."""
+    """Keep the document with the least id of each class of near duplicates, once.
+
+    All null, empty and blank texts form one class.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every repeat of 200 bytes. A document that loses all of its text goes."""
+    """Cut out every repeat of 200 bytes. A document that loses all of its text goes.
+
+    Repeated rows repeat each other's passages. Null and empty texts pass unchanged, no character
+    is cut in half, and ``n_chars`` follows a text that changes.
+    """
     marked = docs.select(*DOCUMENT_COLUMNS, F.isnull("text").alias("was_null"))
     carry = ["lang", "source", "n_chars", "was_null"]
     cut = remove_repeats(marked, whole_characters=True, carry=carry)
@@ -48,14 +59,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the mix takes it: never, once or twice."""
+    """Return each document as often as the mix takes it: never, once or twice.
+
+    Repeats keep their ``doc_id``. Rows that share an id and a source share their fate.
+    """
     mixed = with_copies(docs.select(*DOCUMENT_COLUMNS), recipe.mix_plan(document_sizes(docs)))
     repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
     return mixed.select(*DOCUMENT_COLUMNS, repeats).select(*DOCUMENT_COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return the pieces of the training sequences, with their token ids."""
+    """Return the pieces of the training sequences, with their token ids.
+
+    Every row is packed, repeated or not. A null or empty text is just the end token.
+    """
     return recipe.packed_pieces(docs)
 
 
