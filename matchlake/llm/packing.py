@@ -17,7 +17,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.llm.batches import (
@@ -78,10 +78,10 @@ def pack_documents(
     bytes_through = F.sum(F.length("utf8") + 1).over(
         in_order.rowsBetween(Window.unboundedPreceding, 0)
     )
-    block = F.shiftleft("shard", _SHARD_SHIFT) + F.floor(bytes_through / packing.block_bytes)
+    first_block = F.shiftleft(F.col("shard").cast("long"), _SHARD_SHIFT)
+    block = first_block + F.floor(bytes_through / packing.block_bytes)
     blocks = (
-        texts.withColumn("shard", _shard_of_id(texts, packing.shard_documents))
-        .repartition("shard")
+        _in_shards(texts, packing.shard_documents)
         .withColumn("copy", F.row_number().over(same_id) - 1)
         .withColumn("block", block)
         .sortWithinPartitions("shard", "copy", "doc_id")
@@ -128,8 +128,11 @@ def best_cuts(places: list[int], penalties: list[int], window: int) -> list[int]
     return [places[at] for at in reversed(chosen)]
 
 
-def _shard_of_id(texts: DataFrame, shard_documents: int) -> Column:
-    """Ranges of ids, with bounds from a bounded sample that depends only on the ids themselves."""
+def _in_shards(texts: DataFrame, shard_documents: int) -> DataFrame:
+    """One partition per ``shard``, a range of ids. The bounds depend only on the ids themselves.
+
+    They come from a sample of about 16 ids per shard, and there are at most ``MAX_SHARDS``.
+    """
     count = texts.count()
     shards = min(math.ceil(count / shard_documents), MAX_SHARDS)
     one_in = max(1, count // max(1, shards * _SAMPLES_PER_SHARD))
@@ -138,11 +141,12 @@ def _shard_of_id(texts: DataFrame, shard_documents: int) -> Column:
     first_ids = ids[_SAMPLES_PER_SHARD : shards * _SAMPLES_PER_SHARD : _SAMPLES_PER_SHARD]
     bounds = texts.sparkSession.sparkContext.broadcast(first_ids)
 
-    @F.arrow_udf("long")
+    @F.arrow_udf("int")
     def shard(ids: pa.Array) -> pa.Array:
-        return pa.array(bounds.value.searchsorted(ids.fill_null(-(1 << 63)).to_numpy(), "right"))
+        nulls_first = ids.fill_null(np.iinfo(np.int64).min).to_numpy()
+        return pa.array(bounds.value.searchsorted(nulls_first, "right"), pa.int32())
 
-    return shard("doc_id")
+    return texts.withColumn("shard", shard("doc_id")).repartitionById(len(first_ids) + 1, "shard")
 
 
 def _cut_places(
