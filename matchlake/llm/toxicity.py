@@ -27,7 +27,7 @@ from matchlake.llm.batches import (
     utf8,
 )
 from matchlake.llm.words import GOLDEN_RATIO, Words, scramble
-from matchlake.sources.scratch import materialized
+from matchlake.sources.scratch import materialize, materialized
 
 HASH_BITS = 22
 REJECT_FROM = 0.5
@@ -86,7 +86,9 @@ def fit_toxicity(
         .agg(F.max("toxic").alias("toxic"))
         .join(documents.select(document_id()), "doc_id", "left_semi")
     )
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_examples)
+    known = materialize(known.withColumn("draw", F.xxhash64("doc_id")), "labels")
+    thinned = known.where(F.col("draw") % max(1, known.count() // (2 * training.max_examples)) == 0)
+    chosen = thinned.orderBy("draw", "doc_id").limit(training.max_examples)
     texts = documents.select(document_id(), utf8(F.lower("text")))
     examples = texts.join(F.broadcast(chosen), "doc_id").distinct()
     examples = examples.select(F.xxhash64("utf8", "doc_id").alias("order"), "utf8", "toxic")
@@ -94,8 +96,8 @@ def fit_toxicity(
         size = stored.agg(F.sum(F.length("utf8"))).first()[0] or 1
         shards = math.ceil(size / training.shard_bytes)
         dealt = (
-            stored.withColumn("shard", F.pmod("order", F.lit(shards)))
-            .repartition(4 * shards, "shard")
+            stored.withColumn("shard", F.pmod("order", F.lit(shards)).cast("int"))
+            .repartitionById(shards, "shard")
             .sortWithinPartitions("shard", "order")
         )
         fitted = map_batches(dealt, partial(_fit_shards, training), "feature int, weight double")
