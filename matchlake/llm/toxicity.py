@@ -163,39 +163,45 @@ def _margins(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
 
 
 def _fit_shards(training: Training, batches: Batches) -> Batches:
+    """Two passes over a shard's texts, so that only the features that can matter are ever held."""
     for _, shard in each_group(batches, "shard"):
-        examples = []
-        for part in text_slices(shard.to_batches()):
-            owners, features = _distinct_features(_hashed_features(part["utf8"]))
-            examples += np.split(features, owners.searchsorted(np.arange(1, part.num_rows)))
-        weights = _follow_the_leader(examples, shard["toxic"].to_pylist(), training)
-        used = np.append(np.flatnonzero(weights[:_INTERCEPT]), _INTERCEPT).astype(np.int32)
-        yield pa.record_batch({"feature": used, "weight": weights[used].astype(np.float64)})
+        labels = shard["toxic"].to_pylist()
+        values = _feature_values(_examples(shard), labels, training)
+        examples = [features[values[features] > 0] for features in _examples(shard)]
+        features, weights = _follow_the_leader(examples, labels, values, training)
+        yield pa.record_batch({"feature": features.astype(np.int32), "weight": weights.tolist()})
 
 
-def _feature_values(examples: list[np.ndarray], labels: list[bool], training: Training):
+def _examples(shard: pa.Table) -> Iterator[np.ndarray]:
+    """Each text's distinct features in ascending order, the intercept last."""
+    for part in text_slices(shard.to_batches()):
+        owners, features = _distinct_features(_hashed_features(part["utf8"]))
+        for own in np.split(features, owners.searchsorted(np.arange(1, part.num_rows))):
+            yield np.append(own, np.int32(_INTERCEPT))
+
+
+def _feature_values(examples: Iterator[np.ndarray], labels: list[bool], training: Training):
     """How much more often toxic texts hold each feature than clean ones, as a log ratio.
 
     Scaling by it (Wang and Manning, 2012) lets a few hundred examples find the telling words.
-    The last value is the intercept's.
     """
-    counts = np.zeros((2, _INTERCEPT + 1), np.float32)
-    for features, label in zip(examples, labels):
-        counts[int(label), features] += 1
     toxic_share = (sum(labels) + 1) / (len(labels) + 2)
-    clean = counts[0] / (1 - toxic_share) + training.smoothing
-    values = np.log((counts[1] / toxic_share + training.smoothing) / clean).clip(min=0)
+    rates = np.full((2, _INTERCEPT + 1), training.smoothing, np.float32)
+    for features, label in zip(examples, labels):
+        rates[int(label), features] += 1 / (toxic_share if label else 1 - toxic_share)
+    values = np.log(np.divide(rates[1], rates[0], out=rates[1]))
     values[_FIRST_PHRASE:] *= training.phrase_value
     values[_INTERCEPT] = 1
     return values
 
 
 def _follow_the_leader(
-    examples: list[np.ndarray], labels: list[bool], training: Training
-) -> np.ndarray:
-    """FTRL-proximal, one example at a time. The last weight is the unconstrained intercept."""
-    values = _feature_values(examples, labels, training)
-    examples = [np.append(features[values[features] > 0], _INTERCEPT) for features in examples]
+    examples: list[np.ndarray], labels: list[bool], values: np.ndarray, training: Training
+) -> tuple[np.ndarray, np.ndarray]:
+    """FTRL-proximal, one example at a time. Returns the features with a weight, and the weights.
+
+    The intercept comes last everywhere, and is neither shrunk nor kept from being negative.
+    """
     pulls, squares = np.zeros((2, _INTERCEPT + 1), np.float32)
 
     def solved(pull: np.ndarray, root: np.ndarray) -> np.ndarray:
@@ -210,4 +216,5 @@ def _follow_the_leader(
             gradient = value * (0.5 + 0.5 * math.tanh((weights * value).sum() / 2) - label)
             squares[at] = grown = root * root + gradient * gradient
             pulls[at] = pull + gradient - (np.sqrt(grown) - root) / training.alpha * weights
-    return solved(pulls, np.sqrt(squares)) * values
+    used = np.append(np.flatnonzero(pulls[:_INTERCEPT] < -training.l1), _INTERCEPT)
+    return used, solved(pulls[used], np.sqrt(squares[used])) * values[used]
