@@ -1,19 +1,18 @@
 """Token ids from a ``tokenizers`` file, with repeated words looked up instead of encoded again."""
 
-import json
 from array import array
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from matchlake.llm.batches import flat_bytes, offsets_of, ranges
-from matchlake.llm.words import Fragments
+from matchlake.llm.batches import flat_bytes
+from matchlake.llm.fragments import FragmentCache
 
 SENTENCE_MARKS = (".", "!", "?")
 
-_CACHED_FRAGMENTS = 400_000
 _SPACE_SYMBOL = "\N{LATIN CAPITAL LETTER G WITH DOT ABOVE}"
 
 _BYTES = np.arange(256)
@@ -36,8 +35,8 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
-        self.by_word = _is_plain_byte_level(json.loads(definition))
-        self.encode_fragment = lru_cache(_CACHED_FRAGMENTS * self.by_word)(self._encode_fragment)
+        self.by_word = _is_plain_byte_level(self.tokenizer)
+        self.cache = FragmentCache(self._encode_fragment)
         shown = [self.tokenizer.decode([at]) for at in range(self.tokenizer.get_vocab_size())]
         self.ends_line = np.array([token.endswith("\n") for token in shown])
         self.ends_in_mark = np.array([token.endswith(SENTENCE_MARKS) for token in shown])
@@ -46,13 +45,9 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all UTF-8 ``texts`` in a row, and the offsets that divide them."""
         data, offsets = flat_bytes(texts)
-        fragments = Fragments.of(data, offsets, _word_ends(data) & self.by_word)
-        encoded = list(map(self.encode_fragment, fragments.distinct))
-        sizes = np.fromiter(map(len, encoded), np.int64) // 4
-        lengths = sizes[fragments.codes]
-        places = ranges(offsets_of(sizes)[fragments.codes], lengths)
-        ids = np.frombuffer(b"".join(encoded), np.uint32)[places]
-        return ids, offsets_of(lengths)[fragments.text_cuts]
+        encoded, text_cuts = self.cache.look_up(data, offsets, _word_ends(data) & self.by_word)
+        ids, fragment_cuts = flat_bytes(encoded)
+        return ids.view(np.uint32), fragment_cuts[text_cuts] // 4
 
     def sentence_ends(self, ids: np.ndarray) -> np.ndarray:
         """The offsets after each line break, and after each sentence mark that a space follows."""
@@ -80,16 +75,16 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     return visible & _IS_SPACE[following] | _IS_LETTER[here] & _IS_PUNCTUATION[following]
 
 
-def _is_plain_byte_level(definition: dict) -> bool:
-    def is_unaffected(token: dict) -> bool:
-        content = np.frombuffer(f"a{token['content']}".encode(), np.uint8)
-        strips = token["lstrip"] or token["rstrip"] or token["single_word"]
-        return not strips and not _word_ends(content).any()
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    def is_unaffected(token: AddedToken) -> bool:
+        content = np.frombuffer(f"a{token.content}".encode(), np.uint8)
+        return not (token.lstrip or token.rstrip or token.single_word or _word_ends(content).any())
 
-    splitter = definition["pre_tokenizer"] or {}
-    wanted = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+    splitter = tokenizer.pre_tokenizer
     return (
-        definition["normalizer"] is None
-        and all(splitter.get(name) == value for name, value in wanted.items())
-        and all(map(is_unaffected, definition["added_tokens"]))
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and all(map(is_unaffected, tokenizer.get_added_tokens_decoder().values()))
     )

@@ -8,6 +8,7 @@ For a vocabulary that was trained as BPE, a second recurrence over the same matc
 of its own merge rule, so that the two can be compared.
 """
 
+from array import array
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import pairwise
@@ -31,13 +32,12 @@ from matchlake.llm.batches import (
     text_slices,
     utf8,
 )
-from matchlake.llm.words import Fragments
+from matchlake.llm.fragments import FragmentCache
 
 # A character without a piece scores this much below the worst piece.
 UNKNOWN_PENALTY = 10.0
 WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
-_CACHED_FRAGMENTS = 300_000
 _CACHED_PAIRS = 200_000
 _SLICE_BYTES = 4 << 20
 
@@ -108,7 +108,7 @@ class TokenCounter:
         for opener in (*map(chr, range(128)), WORD_MARK):
             if not (self.byte_fallback or opener in self.known):
                 self.separable[:, opener.encode()[0]] = False
-        self.count_fragment = lru_cache(_CACHED_FRAGMENTS)(self._count_fragment)
+        self.cache = FragmentCache(self._count_fragment)
         self.stay_apart = lru_cache(_CACHED_PAIRS)(self._stay_apart)
 
     def count(self, texts: list[bytes]) -> list[np.ndarray]:
@@ -117,17 +117,17 @@ class TokenCounter:
         data, offsets = flat_bytes(pa.array(prepared, pa.string()))
         opens, mark = data < 128, WORD_MARK.encode()
         opens[:-2] |= (data[:-2] == mark[0]) & (data[1:-1] == mark[1]) & (data[2:] == mark[2])
-        fragments = Fragments.of(data, offsets, self.separable[data[:-1], data[1:]] & opens[1:])
-        found = map(self.count_fragment, fragments.distinct)
-        counts = np.fromiter(found, np.dtype((np.int64, (len(self.recurrences),))))
-        return [np.diff(offsets_of(own[fragments.codes])[fragments.text_cuts]) for own in counts.T]
+        cut_after = self.separable[data[:-1], data[1:]] & opens[1:]
+        found, text_cuts = self.cache.look_up(data, offsets, cut_after)
+        counts = flat_bytes(found)[0].view(np.int32).reshape(-1, len(self.recurrences))
+        return [np.diff(offsets_of(own)[text_cuts]) for own in counts.T]
 
-    def _count_fragment(self, fragment: bytes) -> tuple[int, ...]:
+    def _count_fragment(self, fragment: bytes) -> bytes:
         text = fragment.decode()
         matches = list(self.automaton.iter(text))
         if not self.known.issuperset(text):
             matches = sorted(matches + self._unknowns(text), key=lambda match: match[0])
-        return tuple([recurrence(matches, len(text)) for recurrence in self.recurrences])
+        return array("i", [count(matches, len(text)) for count in self.recurrences]).tobytes()
 
     def _unknowns(self, text: str) -> list[Match]:
         """Matches for the characters without a piece. Zero tokens stand for one per run."""

@@ -63,26 +63,3 @@ class Words:
         powers = np.cumprod(np.full(lengths.max(), GOLDEN_RATIO))
         places = np.arange(len(self.letters)) - np.repeat(self.cuts[:-1], lengths)
         return scramble(np.add.reduceat(powers[places] * self.letters, self.cuts[:-1]))
-
-
-@dataclass(frozen=True)
-class Fragments:
-    """Texts cut at places that no token spans, so that each distinct part is tokenized once.
-
-    ``codes`` gives every fragment's index in ``distinct``; ``text_cuts`` divides them into texts.
-    """
-
-    distinct: list[bytes]
-    codes: np.ndarray
-    text_cuts: np.ndarray
-
-    @classmethod
-    def of(cls, data: np.ndarray, offsets: np.ndarray, cut_after: np.ndarray) -> Self:
-        """``cut_after`` has a flag for every byte but the last."""
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = cut_after
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        encoded = binary_array(data, cuts).dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        return cls(distinct, encoded.indices.to_numpy(), cuts.searchsorted(offsets))

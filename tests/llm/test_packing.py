@@ -12,14 +12,15 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from matchlake.llm.encoding import Encoder
+from matchlake.llm.fragments import FragmentCache
 from matchlake.llm.inputs import tokenizer_file
 from matchlake.llm.packing import Packing, assemble_sequences, best_cuts, pack_documents
 from matchlake.llm.recipe import PACKING_TOKENIZER
+from tests.compare import plan_of
 from tests.llm.samples import documents, odd_texts, ordered, prose
 
-AWKWARD_PARTS = st.sampled_from(
-    [*" \n\t\r\x0b\x1c\x85\xa0    　.,!'7aZéà語", "'s", " the", "<|endoftext|>"]
-)
+SPACES = " \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2029\u205f\u3000"
+AWKWARD_PARTS = st.sampled_from([*SPACES, *".,!'7aZéà語", "'s", " the", "<|endoftext|>"])
 
 
 def unpacked(pieces, window: int) -> list[tuple]:
@@ -37,7 +38,8 @@ def unpacked(pieces, window: int) -> list[tuple]:
 
 def encoded(rows) -> list[tuple]:
     tokenizer = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
-    return [(i, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]) for i, text in rows]
+    encodings = tokenizer.encode_batch([text or "" for _, text in rows], add_special_tokens=False)
+    return [(doc_id, [*encoding.ids, 1]) for (doc_id, _), encoding in zip(rows, encodings)]
 
 
 def packed(frame, packing=Packing()):
@@ -85,6 +87,7 @@ def test_odd_texts_come_back_whole_and_reruns_agree(spark):
 def test_order_is_kept_and_cuts_fall_after_sentences_with_little_padding(spark):
     rows = [(n * n, prose(n, 100 + 37 * n % 900)) for n in range(200)]
     frame = packed(documents(spark, rows[::-1]), Packing(shard_documents=70))
+    assert plan_of(frame).count("Exchange") == 1
     pieces = frame.collect()
     assert unpacked(pieces, 2048) == encoded(rows)
     tokenizer = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
@@ -102,3 +105,13 @@ def test_order_is_kept_and_cuts_fall_after_sentences_with_little_padding(spark):
 def test_a_power_of_two_is_not_padded(spark, count, lengths):
     sequences = assemble_sequences(packed(documents(spark, [(n, None) for n in range(count)])))
     assert [len(row.ids) // 4 for row in sequences.collect()] == lengths
+
+
+def test_a_full_cache_keeps_the_most_used_fragments():
+    computed = []
+    cache = FragmentCache(lambda fragment: computed.append(fragment) or fragment.upper(), 2)
+    for text in (b"abbccc", b"cbad"):
+        data = np.frombuffer(text, np.uint8)
+        values, _ = cache.look_up(data, np.array([0, len(text)]), np.ones(len(text) - 1, bool))
+        assert b"".join(values.to_pylist()) == text.upper()
+    assert computed == [b"a", b"b", b"c", b"a", b"d"]
