@@ -34,7 +34,7 @@ _SLACK = 1e-9
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A task gets about ``group_rows`` queries and ``slice_rows`` data rows.
+    """A task gets about ``group_rows`` queries and at most about ``slice_rows`` data rows.
 
     There are as many pivots as the square root of the data rows, up to ``max_pivots``. That number
     bounds all that is collected and broadcast: a sample of 16 rows per pivot, and the summaries.
@@ -84,7 +84,9 @@ def replicate(
     queries, data = _with_cells(queries, shared_pivots), _with_cells(data, shared_pivots)
 
     query_cells = _Cells.of(queries, len(pivots), partitioning.group_rows)
-    data_cells = _Cells.of(data, len(pivots), partitioning.slice_rows)
+    even_share = count // int(data.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slice_rows = min(partitioning.slice_rows, max(_ROWS_AT_ONCE, even_share))
+    data_cells = _Cells.of(data, len(pivots), slice_rows)
     floors = _floors(pivots, query_cells, data, k)
     join = context.broadcast(_Join(pivots, query_cells, data_cells, floors, k))
     routed = "group long, slice long, vec_id long, cell int, vector array<long>"
@@ -174,10 +176,11 @@ class _Join:
             tied = (scores == best[active, :1]) & (scores > _LOWEST)
             asker, row = np.nonzero((scores > best[active, :1]) | tied & (tied.cumsum(1) <= self.k))
             found.append(np.stack([active[asker], data_ids[rows][row], scores[asker, row]]))
-        asker, ids, scores = found = np.concatenate(found, axis=1)
-        asker, ids, scores = found = found[:, np.lexsort((ids, -scores, asker))]
-        asker, ids, scores = found[:, np.arange(len(asker)) - asker.searchsorted(asker) < self.k]
-        return pa.table({"query_id": query_ids[asker], "vec_id": ids, "score": scores})
+        askers, ids, scores = np.concatenate(found, axis=1)
+        order = np.lexsort((ids, -scores, askers))
+        ranks = np.arange(len(order)) - askers[order].searchsorted(askers[order])
+        contenders = pa.table({"query_id": query_ids[askers], "vec_id": ids, "score": scores})
+        return contenders.take(order[ranks < self.k])
 
 
 def _usable(rows: DataFrame) -> DataFrame:
