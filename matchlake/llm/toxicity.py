@@ -4,10 +4,13 @@ The model is fitted by FTRL-proximal (McMahan et al., 2013). Every feature has i
 rate, so rare slurs learn as fast as common words, and the L1 term leaves nearly all weights at
 exactly zero, so that what is broadcast is a short list. No weight is negative, so an insult
 cannot be hidden by padding it with harmless text.
+
+Words also count by their stems, so that an insult is known in endings that no label showed. Hashes
+are wide and a text is as toxic as its worst passage, so that mere length makes no text toxic.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,6 +25,8 @@ from matchlake.llm.batches import (
     each_group,
     expose_package,
     map_batches,
+    offsets_of,
+    run_starts,
     sorted_distinct,
     text_slices,
     utf8,
@@ -29,15 +34,25 @@ from matchlake.llm.batches import (
 from matchlake.llm.words import GOLDEN_RATIO, Words, scramble
 from matchlake.sources.scratch import materialize, materialized
 
-HASH_BITS = 22
+HASH_BITS = 40
 REJECT_FROM = 0.5
+PASSAGE_WORDS = 1024
 
 # The words that make a phrase feature, as offsets: pairs, triples and pairs with a gap.
 PHRASE_SHAPES = ((0, 1), (0, 1, 2), (0, 2), (0, 3))
+# A stem is a word's first characters. Two equal ones within the gap make a skip-gram of their own.
+STEM_LENGTHS = (3, 4, 5, 6)
+STEM_GAP = 128
 
-# Single words hash below this index and phrases above it, so the many phrases cannot drown them.
+# Words and stems hash below this index, and phrases above it.
 _FIRST_PHRASE = 1 << (HASH_BITS - 1)
 _INTERCEPT = 1 << HASH_BITS
+_SIEVE_SLOTS = 1 << 20
+# No text has as many words, so a word's number fits into these low bits of a sort key.
+_WORD_NUMBER = np.uint64((1 << 30) - 1)
+
+# For each occurrence of a feature, the number of its first word and the feature's hash.
+Occurrences = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -46,16 +61,17 @@ class Training:
 
     At most ``max_examples`` labelled documents are used, chosen by a hash of their id. They are
     dealt into shards of about ``shard_bytes``; each shard is fitted by one task, and the weights
-    are averaged. A phrase counts as ``phrase_value`` of a word, so it gets a weight only where
-    its words alone do not explain the labels.
+    are averaged; the model holds the ``max_weights`` largest. A phrase counts as ``phrase_value``
+    of a word, so it gets a weight only where its words alone do not explain the labels.
     """
 
     max_examples: int = 50_000
+    max_weights: int = 1 << 20
     shard_bytes: int = 24 << 20
     epochs: int = 6
     alpha: float = 1.5
     beta: float = 1.0
-    l1: float = 3.0
+    l1: float = 4.0
     l2: float = 0.0
     smoothing: float = 2.0
     phrase_value: float = 0.5
@@ -63,7 +79,7 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The non-zero weights, at most ``2 ** HASH_BITS`` of them, and the intercept."""
+    """The features that have a weight, in ascending order; their weights; and the intercept."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -100,10 +116,12 @@ def fit_toxicity(
             .repartitionById(shards, "shard")
             .sortWithinPartitions("shard", "order")
         )
-        fitted = map_batches(dealt, partial(_fit_shards, training), "feature int, weight double")
+        fitted = map_batches(dealt, partial(_fit_shards, training), "feature long, weight double")
         mean = (F.sum(F.col("weight").cast("decimal(18, 9)")) / shards).cast("double")
-        averaged = fitted.groupBy("feature").agg(mean.alias("weight")).toArrow().sort_by("feature")
-    features, weights = averaged["feature"].to_numpy(), averaged["weight"].to_numpy()
+        averaged = fitted.groupBy("feature").agg(mean.alias("weight"))
+        largest = averaged.orderBy(F.col("feature") != _INTERCEPT, F.desc("weight"), "feature")
+        kept = largest.limit(training.max_weights + 1).toArrow().sort_by("feature")
+    features, weights = kept["feature"].to_numpy(), kept["weight"].to_numpy()
     bias = float(weights[-1]) if len(weights) else -1.0
     return ToxicityModel(features[:-1], weights[:-1].astype(np.float32), bias)
 
@@ -111,19 +129,19 @@ def fit_toxicity(
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """The input rows with a ``score`` from 0 to 1 for the whole ``text``, and ``predicted``.
 
-    There is no shuffle. Null and empty texts get the score of the intercept, repeated rows stay
-    repeated, and input columns named ``score`` or ``predicted`` are replaced.
+    Every passage of ``PASSAGE_WORDS`` words is scored, and the highest counts. There is no shuffle.
+    Null and empty texts get the score of the intercept, repeated rows stay repeated, and input
+    columns named ``score`` or ``predicted`` are replaced.
     """
     expose_package(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        weights = np.zeros(1 << HASH_BITS, np.float32)
-        weights[shared.value.features] = shared.value.weights
+        index, weights = _FeatureIndex(shared.value.features), shared.value.weights
         for texts in batches:
-            parts = text_slices([pa.record_batch({"utf8": texts})])
-            margins = np.concatenate([_margins(part["utf8"], weights) for part in parts])
+            parts = _words_in([pa.record_batch({"utf8": texts})])
+            margins = np.concatenate([_margins(words, index, weights) for words in parts])
             yield pa.array(0.5 + 0.5 * np.tanh((margins + shared.value.bias) / 2))
 
     # Declared non-deterministic, or a filter on the score would evaluate it a second time.
@@ -131,78 +149,127 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= REJECT_FROM).cast("int"))
 
 
-def _hashed_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For words and then each phrase shape: every occurrence's text and feature index."""
-    words = Words.of(texts)
-    hashes, owners = words.hashes(), words.texts()
-    to_half_range = np.uint64(65 - HASH_BITS)
-    yield owners, (hashes >> to_half_range).view(np.int64)
+class _FeatureIndex:
+    """A sorted list of features. A sieve on their low bits spares most others the search."""
+
+    def __init__(self, features: np.ndarray):
+        self.features = np.append(features, _INTERCEPT)
+        self.sieve = np.zeros(_SIEVE_SLOTS, bool)
+        self.sieve[features & (_SIEVE_SLOTS - 1)] = True
+
+    def find(self, words: Words, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of a word's owner and a listed feature's place, in order."""
+        sieved = []
+        for at, features in _hashed_features(words):
+            passed = np.flatnonzero(self.sieve.take(features & (_SIEVE_SLOTS - 1)))
+            sieved.append((at[passed], features[passed]))
+        owners, features = _distinct_features(sieved, owners)
+        places = self.features.searchsorted(features)
+        listed = self.features[places] == features
+        return owners[listed], places[listed]
+
+
+def _words_in(batches: Batches) -> Iterator[Words]:
+    return (Words.of(part["utf8"]) for part in text_slices(batches))
+
+
+def _hashed_features(words: Words) -> Iterator[Occurrences]:
+    """Words, then the stems of each length with their skip-grams, then each shape of phrase."""
+
+    def narrowed(hashes: np.ndarray) -> np.ndarray:
+        return (scramble(hashes) >> np.uint64(65 - HASH_BITS)).view(np.int64)
+
+    hashes, texts = words.hashes(), words.texts()
+    yield np.arange(len(hashes)), narrowed(hashes)
+    for at, stems in words.stems(STEM_LENGTHS):
+        yield at, narrowed(stems)
+        keys = np.sort(stems & ~_WORD_NUMBER | at.view(np.uint64))
+        pairs = np.flatnonzero(np.diff(keys) <= STEM_GAP)
+        first, second = (keys[[pairs, pairs + 1]] & _WORD_NUMBER).view(np.int64)
+        inside = texts[first] == texts[second]
+        yield first[inside], narrowed(keys[pairs[inside]] | _WORD_NUMBER)
     for number, shape in enumerate(PHRASE_SHAPES, 1):
         count = max(0, len(hashes) - shape[-1])
         phrases = np.full(count, number, np.uint64)
         for offset in shape:
             phrases = phrases * GOLDEN_RATIO + hashes[offset : offset + count]
-        inside = owners[:count] == owners[shape[-1] :]
-        features = (scramble(phrases[inside]) >> to_half_range).view(np.int64) + _FIRST_PHRASE
-        yield owners[:count][inside], features
+        at = np.flatnonzero(texts[:count] == texts[shape[-1] :])
+        yield at, narrowed(phrases[at]) + _FIRST_PHRASE
 
 
-def _distinct_features(occurrences) -> tuple[np.ndarray, np.ndarray]:
-    """A feature counts once per text, however often it occurs there."""
-    keys = sorted_distinct(np.concatenate([text << HASH_BITS | at for text, at in occurrences]))
-    return keys >> HASH_BITS, (keys & ((1 << HASH_BITS) - 1)).astype(np.int32)
+def _distinct_features(
+    occurrences: Iterable[Occurrences], owners: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """A feature counts once per owner of its first word, however often it occurs there."""
+    keys = [owners[at] << HASH_BITS | features for at, features in occurrences]
+    keys = sorted_distinct(np.concatenate(keys))
+    return keys >> HASH_BITS, keys & (_INTERCEPT - 1)
 
 
-def _margins(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
-    weighted = []
-    for owners, features in _hashed_features(texts):
-        hits = np.flatnonzero(weights.take(features) != 0)
-        weighted.append((owners[hits], features[hits]))
-    owners, features = _distinct_features(weighted)
-    return np.bincount(owners, weights[features], len(texts))
+def _margins(words: Words, index: _FeatureIndex, weights: np.ndarray) -> np.ndarray:
+    """For each text, the highest sum of weights among its passages."""
+    texts, passage_cuts = words.texts(), offsets_of(np.diff(words.text_cuts) // PASSAGE_WORDS + 1)
+    within = np.arange(len(texts)) - words.text_cuts[texts]
+    passages, places = index.find(words, passage_cuts[texts] + within // PASSAGE_WORDS)
+    sums = np.bincount(passages, weights[places], passage_cuts[-1])
+    return np.maximum.reduceat(sums, passage_cuts[:-1])
 
 
 def _fit_shards(training: Training, batches: Batches) -> Batches:
-    """Two passes over a shard's texts, so that only the features that can matter are ever held."""
+    """The toxic texts are read first, so that only the features that can matter are ever held."""
     for _, shard in each_group(batches, "shard"):
-        labels = shard["toxic"].to_pylist()
-        values = _feature_values(_examples(shard), labels, training)
-        examples = [features[values[features] > 0] for features in _examples(shard)]
-        features, weights = _follow_the_leader(examples, labels, values, training)
-        yield pa.record_batch({"feature": features.astype(np.int32), "weight": weights.tolist()})
-
-
-def _examples(shard: pa.Table) -> Iterator[np.ndarray]:
-    """Each text's distinct features in ascending order, the intercept last."""
-    for part in text_slices(shard.to_batches()):
-        owners, features = _distinct_features(_hashed_features(part["utf8"]))
-        for own in np.split(features, owners.searchsorted(np.arange(1, part.num_rows))):
-            yield np.append(own, np.int32(_INTERCEPT))
-
-
-def _feature_values(examples: Iterator[np.ndarray], labels: list[bool], training: Training):
+        index = _FeatureIndex(_shared_features(shard.filter(shard["toxic"])))
+        examples, labels = list(_examples(shard, index)), shard["toxic"].to_pylist()
+        values = _feature_values(index.features, examples, labels, training)
+        examples = [places[values[places] > 0] for places in examples]
+        places, weights = _follow_the_leader(examples, labels, values, training)
+        yield pa.record_batch({"feature": index.features[places], "weight": weights.tolist()})
+
+
+def _shared_features(texts: pa.Table) -> np.ndarray:
+    """The features that two texts or more hold. Any other could only memorise its one text."""
+    found = [
+        _distinct_features(_hashed_features(words), words.texts())[1]
+        for words in _words_in(texts.to_batches())
+    ]
+    features = np.concatenate([np.empty(0, np.int64), *found])
+    features.sort()
+    return sorted_distinct(features[~run_starts(features)])
+
+
+def _examples(shard: pa.Table, index: _FeatureIndex) -> Iterator[np.ndarray]:
+    """The places of each text's listed features in ascending order, the intercept last."""
+    for words in _words_in(shard.to_batches()):
+        texts, places = index.find(words, words.texts())
+        for own in np.split(places, texts.searchsorted(np.arange(1, len(words.text_cuts) - 1))):
+            yield np.append(own, len(index.features) - 1).astype(np.int32)
+
+
+def _feature_values(
+    features: np.ndarray, examples: list[np.ndarray], labels: list[bool], training: Training
+) -> np.ndarray:
     """How much more often toxic texts hold each feature than clean ones, as a log ratio.
 
     Scaling by it (Wang and Manning, 2012) lets a few hundred examples find the telling words.
     """
     toxic_share = (sum(labels) + 1) / (len(labels) + 2)
-    rates = np.full((2, _INTERCEPT + 1), training.smoothing, np.float32)
-    for features, label in zip(examples, labels):
-        rates[int(label), features] += 1 / (toxic_share if label else 1 - toxic_share)
-    values = np.log(np.divide(rates[1], rates[0], out=rates[1]))
-    values[_FIRST_PHRASE:] *= training.phrase_value
-    values[_INTERCEPT] = 1
+    rates = np.full((2, len(features)), training.smoothing, np.float32)
+    for places, label in zip(examples, labels):
+        rates[int(label), places] += 1 / (toxic_share if label else 1 - toxic_share)
+    values = np.log(rates[1] / rates[0])
+    values[features >= _FIRST_PHRASE] *= training.phrase_value
+    values[-1] = 1
     return values
 
 
 def _follow_the_leader(
     examples: list[np.ndarray], labels: list[bool], values: np.ndarray, training: Training
 ) -> tuple[np.ndarray, np.ndarray]:
-    """FTRL-proximal, one example at a time. Returns the features with a weight, and the weights.
+    """FTRL-proximal, one example at a time. Returns the places with a weight, and the weights.
 
     The intercept comes last everywhere, and is neither shrunk nor kept from being negative.
     """
-    pulls, squares = np.zeros((2, _INTERCEPT + 1), np.float32)
+    pulls, squares = np.zeros((2, len(values)), np.float32)
 
     def solved(pull: np.ndarray, root: np.ndarray) -> np.ndarray:
         shrunk = (-pull - training.l1).clip(min=0)
@@ -216,5 +283,5 @@ def _follow_the_leader(
             gradient = value * (0.5 + 0.5 * math.tanh((weights * value).sum() / 2) - label)
             squares[at] = grown = root * root + gradient * gradient
             pulls[at] = pull + gradient - (np.sqrt(grown) - root) / training.alpha * weights
-    used = np.append(np.flatnonzero(pulls[:_INTERCEPT] < -training.l1), _INTERCEPT)
+    used = np.append(np.flatnonzero(pulls[:-1] < -training.l1), len(values) - 1)
     return used, solved(pulls[used], np.sqrt(squares[used])) * values[used]

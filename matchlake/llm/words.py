@@ -1,13 +1,15 @@
 """Splitting a batch of texts into words without a Python object per word."""
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from matchlake.llm.batches import binary_array, flat_bytes, offsets_of, owners_of
+from matchlake.llm.batches import binary_array, flat_bytes, offsets_of, owners_of, ranges
 
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
@@ -57,9 +59,24 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit polynomial hash of each word, the same in every process."""
+        return scramble(np.diff(self._running_hash[self.cuts]))
+
+    def stems(self, lengths: Iterable[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length: the words with that many characters or more, and a hash of the first."""
+        characters = np.flatnonzero(np.append(self.letters >> 6 != 0b10, True))
+        firsts = characters.searchsorted(self.cuts)
+        for length in lengths:
+            words = np.flatnonzero(np.diff(firsts) >= length)
+            begins, ends = self.cuts[words], characters[firsts[words] + length]
+            yield words, scramble(self._running_hash[ends] - self._running_hash[begins] + length)
+
+    @cached_property
+    def _running_hash(self) -> np.ndarray:
+        """Sums whose differences hash a word, or any beginning of it."""
         lengths = np.diff(self.cuts)
-        if not len(lengths):
-            return np.empty(0, np.uint64)
-        powers = np.cumprod(np.full(lengths.max(), GOLDEN_RATIO))
-        places = np.arange(len(self.letters)) - np.repeat(self.cuts[:-1], lengths)
-        return scramble(np.add.reduceat(powers[places] * self.letters, self.cuts[:-1]))
+        powers = np.cumprod(np.full(lengths.max(initial=0), GOLDEN_RATIO))
+        terms = powers[ranges(np.zeros_like(lengths), lengths)]
+        terms *= self.letters
+        sums = np.zeros(len(terms) + 1, np.uint64)
+        np.cumsum(terms, out=sums[1:])
+        return sums

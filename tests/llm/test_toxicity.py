@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from matchlake.llm.toxicity import Training, fit_toxicity, score_toxicity
+from matchlake.llm.toxicity import PASSAGE_WORDS, Training, fit_toxicity, score_toxicity
 from tests.compare import plan_of
 from tests.llm.samples import documents, odd_texts, ordered, prose, table
 
@@ -19,12 +19,17 @@ def labelled_text(number: int) -> tuple[str, int]:
     return f"{prose(number, 15)} {phrase} {prose(number + 5000, 15)}", int(toxic)
 
 
-def fitted(spark, numbers, training=Training()):
-    texts = documents(spark, [(number, labelled_text(number)[0]) for number in numbers])
-    labels = [(number, labelled_text(number)[1]) for number in numbers]
+def fitted(spark, numbers, training=Training(), example=labelled_text):
+    texts = documents(spark, [(number, example(number)[0]) for number in numbers])
+    labels = [(number, example(number)[1]) for number in numbers]
     return fit_toxicity(texts, table(spark, labels, "doc_id long, toxic int"), training)
 
 
+def scores_of(spark, model, *texts: str) -> list[float]:
+    scored = score_toxicity(documents(spark, list(enumerate(texts))), model)
+    return [score for _, score in sorted(scored.select("doc_id", "score").collect())]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return fitted(spark, range(900), Training(shard_bytes=80_000))
@@ -49,6 +54,31 @@ def test_odd_texts_are_scored_whole_and_without_a_shuffle(spark, model):
     assert "Exchange" not in plan_of(scored)
 
 
+def test_an_insult_is_known_in_endings_that_no_label_showed(spark):
+    def inflected(number: int) -> tuple[str, int]:
+        toxic = number % 3 == 0
+        return f"{prose(number, 20)} {'грэлк' if toxic else 'гросс'}{number}", int(toxic)
+
+    model = fitted(spark, range(150), example=inflected)
+    rude, polite = scores_of(spark, model, "Грэлками!", "Гроссами!")
+    assert rude > 0.5 > polite
+
+
+def test_length_alone_adds_nothing_to_a_score(spark, model):
+    many_words = " ".join(f"x{number}" for number in range(500_000))
+    far_apart = "wet sock " + "calm " * PASSAGE_WORDS + "grelk"
+    empty, long, *parts, both = scores_of(
+        spark, model, "", many_words, "wet sock", "grelk", far_apart
+    )
+    assert long == empty
+    assert both == max(parts)
+
+
+def test_a_model_holds_no_more_weights_than_allowed(spark, model):
+    small = fitted(spark, range(900), Training(shard_bytes=80_000, max_weights=3))
+    assert sorted(small.weights) == sorted(model.weights)[-3:] and small.bias == model.bias
+
+
 def test_the_sample_is_bounded_and_independent_of_row_order(spark):
     training = Training(max_examples=150)
     one, other = fitted(spark, range(600), training), fitted(spark, range(599, -1, -1), training)
@@ -56,6 +86,10 @@ def test_the_sample_is_bounded_and_independent_of_row_order(spark):
     assert one.bias != fitted(spark, range(600)).bias
 
 
+def test_with_only_clean_labels_nothing_is_rejected(spark):
+    assert max(scores_of(spark, fitted(spark, [1, 2, 4]), "grelk", "")) < 0.5
+
+
 def test_without_usable_labels_nothing_is_rejected(spark):
     texts = documents(spark, [(1, "grelk"), (None, "grelk")])
     labels = table(spark, [(1, None), (None, 1), (2, 1)], "doc_id long, toxic int")
