@@ -8,6 +8,9 @@ spanning forest, never its pairs.
 A label too large for a few tiles is first hashed into buckets by random hyperplanes, in enough
 independent bands that a pair at the threshold shares a bucket all but certainly. A pair is counted
 in the first band that it shares. A crowded bucket is tiled like a label, so nothing is capped.
+
+Tiles over a large group of near copies would be quadratic in number. Such a group is a *clique*:
+its own links are counted, and its members are compared only with the vectors outside it.
 """
 
 import math
@@ -16,17 +19,20 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.llm import binary_codes
 from matchlake.llm.batches import Batches, binary_array, flat_bytes, list_array, map_batches
+from matchlake.llm.cliques import Cliques
 from matchlake.llm.components import Forest, with_component_id
 from matchlake.llm.vectors import is_finite, matrix, norms
 from matchlake.operators.joins import lookup, stack
 from matchlake.sources.scratch import materialize
 
 _BUCKET = ["label", "width", "band", "bucket"]
+_CLIQUE = ["label", "width", "clique"]
 _TILES_WITHOUT_BANDS = 8
 _PAIRS_AT_ONCE = 4096
 
@@ -37,12 +43,14 @@ class PairSearch:
 
     ``sigmas`` is the width of the estimates' confidence bound. ``miss`` bounds the chance that a
     linked pair shares no bucket. A tile compares ``tile_rows`` vectors with as many others.
+    Cliques are sought in at most ``sample_rows`` vectors; one that they miss is tiled in full.
     """
 
     threshold: float = 0.98
     sigmas: float = 8.0
     miss: float = 1e-9
     tile_rows: int = 2048
+    sample_rows: int = 2048
 
     def __post_init__(self):
         if not 0 < self.threshold < 1:
@@ -78,7 +86,7 @@ def embedding_components(embeddings: DataFrame, search: PairSearch = PairSearch(
         lambda key, tile: _link_tile(tile, key[-2].as_py(), key[-1].as_py(), search),
         "node long, root long, n_links long",
     )
-    found = materialize(found, "links")
+    found = materialize(stack(found, _clique_links(coded)), "links")
 
     twins = coded.select("node", "digest", (F.col("copies") - 1).alias("n_links"))
     nodes = stack(twins, found.drop("root")).groupBy("node")
@@ -96,33 +104,72 @@ def embedding_components(embeddings: DataFrame, search: PairSearch = PairSearch(
 
 
 def _coded_vectors(rows: DataFrame, search: PairSearch) -> DataFrame:
-    """Each distinct vector of a label as a ``node``, stored with its code, factor and buckets."""
+    """Each distinct vector of a label as a ``node``, stored with code, factor, clique, buckets."""
     distinct = rows.groupBy("label", F.size("embedding").alias("width"), "digest").agg(
         F.first("embedding").alias("embedding"), F.count("*").alias("copies")
     )
     sizes = distinct.groupBy("label", "width").agg(F.count("*").alias("label_rows"))
-    sized = lookup(distinct, materialize(sizes, "labels"), ["label", "width"])
-    schema = f"{sized.schema.toNullable().toDDL()}, code binary, factor double, buckets array<long>"
-    coded = map_batches(sized, partial(_encode, search), schema)
+    sizes = materialize(sizes, "labels")
+    sized = lookup(distinct, sizes, ["label", "width"])
+    cliques = rows.sparkSession.sparkContext.broadcast(_find_cliques(rows, sizes, search))
+    added = "code binary, factor double, clique long, buckets array<long>"
+    schema = f"{sized.schema.toNullable().toDDL()}, {added}"
+    coded = map_batches(sized, partial(_encode, search, cliques), schema)
     return materialize(coded.withColumn("node", F.monotonically_increasing_id()), "codes")
 
 
+def _find_cliques(rows: DataFrame, sizes: DataFrame, search: PairSearch) -> Cliques:
+    """The groups of near copies that, going by a sample, would overfill a tile."""
+    count = sizes.agg(F.sum("label_rows")).first()[0] or 1
+    thinned = rows.where(F.col("digest.b") % math.ceil(count / search.sample_rows) == 0)
+    sample = thinned.dropDuplicates(["digest"]).orderBy("digest").limit(search.sample_rows)
+    sample = sample.select(F.size("embedding").alias("width"), "embedding").toArrow()
+    return Cliques.of(sample, search.threshold, max(2, search.tile_rows * len(sample) / count))
+
+
+def _clique_links(coded: DataFrame) -> DataFrame:
+    """For each member of a clique: its links with the other members, and the least of them."""
+    members = coded.where("clique > 0").select(*_CLIQUE, "node", "copies")
+    totals = members.groupBy(*_CLIQUE)
+    totals = totals.agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
+    others = (F.col("total") - F.col("copies")).alias("n_links")
+    return lookup(members, totals, _CLIQUE).select("node", "root", others)
+
+
+def _crowded_buckets(banded: DataFrame, tile_rows: int) -> DataFrame:
+    """For buckets beyond one tile: the ``parts`` in all, and how many of them are ``mixed``.
+
+    The others hold the bucket's ``main`` clique, the largest if that overfills a tile.
+    """
+    groups = banded.groupBy(*_BUCKET, "clique").count()
+    large = F.when((F.col("clique") > 0) & (F.col("count") > tile_rows), F.col("count"))
+    own = F.coalesce(F.max(large), F.lit(0))
+    mixed = F.greatest(F.ceil((F.sum("count") - own) / tile_rows), F.lit(1))
+    buckets = groups.groupBy(*_BUCKET).agg(
+        F.max_by("clique", large).alias("main"),
+        mixed.alias("mixed"),
+        (mixed + F.ceil(own / tile_rows)).alias("parts"),
+    )
+    return materialize(buckets.where("parts > 1"), "buckets")
+
+
 def _tiles(coded: DataFrame, search: PairSearch) -> DataFrame:
-    """Every vector in each of its buckets, once for each pair of parts that includes its own."""
+    """Every vector in each of its buckets, once for each part that its own has to meet."""
     banded = coded.select("*", F.posexplode("buckets").alias("band", "bucket"))
-    parts = banded.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / search.tile_rows).alias("parts"))
-    crowded = materialize(parts.where("parts > 1"), "buckets")
+    mixed, parts, in_main = F.col("mixed"), F.col("parts"), F.col("clique") == F.col("main")
+    part = F.when(in_main, mixed + F.pmod("digest.a", parts - mixed))
+    met = F.when(in_main, mixed).otherwise(parts)
     return (
-        lookup(banded, crowded, _BUCKET, "left")
-        .fillna({"parts": 1})
-        .withColumn("part", F.pmod("digest.a", "parts"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        lookup(banded, _crowded_buckets(banded, search.tile_rows), _BUCKET, "left")
+        .fillna({"mixed": 1, "parts": 1})
+        .withColumn("part", part.otherwise(F.pmod("digest.a", mixed)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
         .select(
             *_BUCKET,
             F.least("part", "other").alias("low"),
             F.greatest("part", "other").alias("high"),
             F.slice("buckets", 1, F.col("band")).alias("earlier_buckets"),
-            *("part", "node", "copies", "code", "factor", "embedding"),
+            *("part", "node", "copies", "code", "factor", "clique", "embedding"),
         )
     )
 
@@ -132,33 +179,36 @@ def _hyperplanes(width: int, count: int) -> np.ndarray:
     return np.random.default_rng([binary_codes.SEED, count]).normal(size=(width, count))
 
 
-def _encode(search: PairSearch, batches: Batches) -> Batches:
+def _encode(search: PairSearch, cliques: Broadcast, batches: Batches) -> Batches:
     for batch in batches:
         sizes = batch["label_rows"].to_numpy().tolist()
         shapes = np.column_stack([batch["width"], [search.banding(rows) for rows in sizes]])
         for shape in np.unique(shapes, axis=0):
             (width, bands, bits), rows = shape.tolist(), batch.filter((shapes == shape).all(axis=1))
             vectors = matrix(rows["embedding"])
-            codes, factors = binary_codes.encode(vectors / norms(vectors)[:, None])
+            units = vectors / norms(vectors)[:, None]
+            codes, factors = binary_codes.encode(units)
             planes = np.hsplit(_hyperplanes(width, bands * bits), bands)
             buckets = [(vectors @ band > 0) @ (1 << np.arange(bits)) for band in planes]
             steps = np.arange(len(vectors) + 1)
             added = [
                 binary_array(codes.ravel(), steps * codes.shape[1]),
                 factors,
+                cliques.value.numbers(units),
                 list_array(np.stack(buckets, axis=1).ravel(), steps * bands),
             ]
-            names = [*rows.column_names, "code", "factor", "buckets"]
+            names = [*rows.column_names, "code", "factor", "clique", "buckets"]
             yield pa.record_batch([*rows.columns, *added], names)
 
 
 def _link_tile(tile: pa.Table, low: int, high: int, search: PairSearch) -> pa.Table:
     """For the vectors with a link in this tile: how many, and the root of their tree."""
     vectors, earlier = matrix(tile["embedding"]).astype(float), matrix(tile["earlier_buckets"])
-    lengths, copies = norms(vectors), tile["copies"].to_numpy()
+    lengths, copies, cliques = norms(vectors), tile["copies"].to_numpy(), tile["clique"].to_numpy()
     forest, counts = Forest(len(vectors)), np.zeros(len(vectors), np.int64)
     for left, right in _doubtful_pairs(tile, vectors / lengths[:, None], low, high, search):
         is_new = (earlier[left] != earlier[right]).all(axis=1)
+        is_new &= (cliques[left] == 0) | (cliques[left] != cliques[right])
         left, right = left[is_new], right[is_new]
         products = np.einsum("ij,ij->i", vectors[left], vectors[right])
         close = products / (lengths[left] * lengths[right]) >= search.threshold

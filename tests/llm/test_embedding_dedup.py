@@ -4,8 +4,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from matchlake.llm import binary_codes
+from matchlake.llm import binary_codes, embedding_dedup
 from matchlake.llm.embedding_dedup import PairSearch, embedding_components
 from tests.llm.samples import least_reachable, ordered, table
 
@@ -19,6 +20,15 @@ def unit_rows(values):
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
+def assert_matches_all_pairs(spark, points, labels, search):
+    units, ids = unit_rows(points.astype(float)), list(range(len(points)))
+    links = np.argwhere(np.triu((units @ units.T >= 0.98) & (labels[:, None] == labels), 1))
+    counts, classes = Counter(links.ravel().tolist()), least_reachable(ids, links.tolist())
+    expected = [(n, counts[n], classes[n], classes[n] == n) for n in ids]
+    rows = list(zip(ids, points.tolist(), labels.tolist()))
+    assert components(spark, rows, search) == ordered(expected)
+
+
 @pytest.mark.parametrize("tile_rows", [2048, 40, 24], ids=["one tile", "many tiles", "bands"])
 def test_links_and_classes_are_those_of_all_pairs(spark, tile_rows):
     chance = np.random.default_rng(3)
@@ -26,13 +36,25 @@ def test_links_and_classes_are_those_of_all_pairs(spark, tile_rows):
     points = (centres + chance.normal(0, 0.13, centres.shape)).astype(np.float32)
     points[::11] = points[0]
     labels = (np.arange(300) % 5 == 4).astype(int)
-    units = unit_rows(points.astype(float))
-    links = np.argwhere(np.triu((units @ units.T >= 0.98) & (labels[:, None] == labels), 1))
-    counts = Counter(links.ravel().tolist())
-    classes = least_reachable(list(range(300)), links.tolist())
-    expected = [(n, counts[n], classes[n], classes[n] == n) for n in range(300)]
-    rows = list(zip(range(300), points.tolist(), labels.tolist()))
-    assert components(spark, rows, PairSearch(tile_rows=tile_rows)) == ordered(expected)
+    assert_matches_all_pairs(spark, points, labels, PairSearch(tile_rows=tile_rows))
+
+
+@pytest.mark.parametrize("count", [240, 1500], ids=["tiles", "bands"])
+def test_near_copies_are_counted_exactly_without_meeting_each_other(spark, monkeypatch, count):
+    """A third of the vectors lie close together, some on their fringe and the rest anywhere."""
+    chance, place = np.random.default_rng(5), np.arange(count)
+    noise = np.select([place % 3 == 0, place % 50 == 1], [0.03, 0.2], 100)
+    points = (1 + noise[:, None] * chance.normal(size=(count, 16))).astype(np.float32)
+    points[3:30:3] = points[0]
+    made, make = [], embedding_dedup._tiles
+    monkeypatch.setattr(embedding_dedup, "_tiles", lambda *a: made.append(make(*a)) or made[0])
+    search = PairSearch(tile_rows=32, sample_rows=100)
+    assert_matches_all_pairs(spark, points, (place % 20 == 9).astype(int), search)
+
+    own_parts = made[0].where("label = 0 AND clique = 1").groupBy("band", "bucket", "low", "high")
+    tiles = own_parts.agg(F.count_distinct("part").alias("parts"), F.count("*").alias("rows"))
+    assert tiles.count() > 1
+    assert tiles.where(f"parts > 1 AND rows > {search.tile_rows}").isEmpty()
 
 
 def test_odd_rows(spark):
