@@ -9,7 +9,7 @@ tokenized once and solved exactly in one task; the price is one open window per
 """
 
 import math
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -17,7 +17,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.llm.batches import (
@@ -31,10 +31,13 @@ from matchlake.llm.batches import (
     utf8,
 )
 from matchlake.llm.encoding import encoder_for
+from matchlake.operators.joins import lookup, stack
+from matchlake.operators.ordering import SlicedGroups
+from matchlake.sources.scratch import materialize
 
 MAX_SHARDS = 1 << 17
 PIECES = (
-    "doc_id long, copy int, start long, length long, doc_tokens long, "
+    "doc_id long, copy long, start long, length long, doc_tokens long, "
     "sequence_id long, offset long, ids binary"
 )
 
@@ -70,7 +73,8 @@ def pack_documents(
 
     A null or empty text is just ``end_id``, and a long one spans sequences. Rows that share an id
     are all packed, numbered by ``copy`` from 0; later copies follow after the other documents of
-    their shard, not next to the first. Null ids come first. Other columns are ignored.
+    their shard, not next to the first. Null ids come first. An id with more rows than a shard holds
+    is dealt over further shards, after all others. Other columns are ignored.
     """
     texts = documents.select(document_id(), utf8(F.col("text")))
     same_id = Window.partitionBy("shard", "doc_id").orderBy("utf8")
@@ -82,7 +86,7 @@ def pack_documents(
     block = first_block + F.floor(bytes_through / packing.block_bytes)
     blocks = (
         _in_shards(texts, packing.shard_documents)
-        .withColumn("copy", F.row_number().over(same_id) - 1)
+        .withColumn("copy", F.coalesce("copy", F.row_number().over(same_id) - 1))
         .withColumn("block", block)
         .sortWithinPartitions("shard", "copy", "doc_id")
     )
@@ -129,13 +133,42 @@ def best_cuts(places: list[int], penalties: list[int], window: int) -> list[int]
 
 
 def _in_shards(texts: DataFrame, shard_documents: int) -> DataFrame:
-    """One partition per ``shard``, a range of ids. The bounds depend only on the ids themselves.
-
-    They come from a sample of about 16 ids per shard, and there are at most ``MAX_SHARDS``.
+    """One partition per ``shard``. The rows of an id that needs several have their ``copy``."""
+
+    def shards_for(rows: int) -> int:
+        return min(math.ceil(rows / shard_documents), MAX_SHARDS)
+
+    ids = texts.groupBy("doc_id").count().withColumn("hot", F.col("count") > shard_documents)
+    rows = Counter(dict(ids.groupBy("hot").sum("count").collect()))
+    dealt, ranged, spare = [], max(1, shards_for(rows[False])), shards_for(rows[True])
+    if spare:
+        hot_ids = materialize(ids.where("hot").select("doc_id"), "ids")
+        copies = _numbered_copies(lookup(texts, hot_ids, ["doc_id"]), shard_documents, spare)
+        shard = ranged + F.pmod(F.hash("doc_id", "copy"), F.lit(spare))
+        dealt.append(copies.withColumn("shard", shard))
+        texts = lookup(texts, hot_ids, ["doc_id"], "left_anti")
+    unnumbered = F.lit(None).cast("long").alias("copy")
+    dealt.append(texts.select("*", unnumbered, _id_range(texts, rows[False], ranged)))
+    return stack(*dealt).repartitionById(ranged + spare, "shard")
+
+
+def _numbered_copies(texts: DataFrame, run_length: int, tasks: int) -> DataFrame:
+    """Number the rows of each id in many tasks. Equal rows travel as runs of their numbers."""
+    distinct = texts.groupBy("doc_id", "utf8").count()
+    in_order = SlicedGroups.of(distinct, ["doc_id"], [F.sha2("utf8", 256)])
+    counted = in_order.running_total("end", F.col("count")).rows
+    firsts = F.sequence(F.col("end") - F.col("count"), F.col("end") - 1, F.lit(run_length))
+    runs = counted.withColumn("first", F.explode(firsts)).repartition(tasks, "doc_id", "first")
+    numbers = F.sequence("first", F.least(F.col("first") + run_length, "end") - 1)
+    return runs.select("doc_id", "utf8", F.explode(numbers).alias("copy"))
+
+
+def _id_range(texts: DataFrame, count: int, shards: int) -> Column:
+    """The ``shard`` of a row, a range of ids. The bounds depend only on the ids themselves.
+
+    They come from a sample of about 16 ids per shard, of which there are at most ``MAX_SHARDS``.
     """
-    count = texts.count()
-    shards = min(math.ceil(count / shard_documents), MAX_SHARDS)
-    one_in = max(1, count // max(1, shards * _SAMPLES_PER_SHARD))
+    one_in = max(1, count // (shards * _SAMPLES_PER_SHARD))
     sample = texts.select("doc_id").dropna().where(F.xxhash64("doc_id") % one_in == 0).distinct()
     ids = np.sort(sample.toArrow()["doc_id"].to_numpy())
     first_ids = ids[_SAMPLES_PER_SHARD : shards * _SAMPLES_PER_SHARD : _SAMPLES_PER_SHARD]
@@ -146,7 +179,7 @@ def _in_shards(texts: DataFrame, shard_documents: int) -> DataFrame:
         nulls_first = ids.fill_null(np.iinfo(np.int64).min).to_numpy()
         return pa.array(bounds.value.searchsorted(nulls_first, "right"), pa.int32())
 
-    return texts.withColumn("shard", shard("doc_id")).repartitionById(len(first_ids) + 1, "shard")
+    return shard("doc_id").alias("shard")
 
 
 def _cut_places(

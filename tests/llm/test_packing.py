@@ -1,6 +1,6 @@
 """Packing as a round trip, its cuts against the quadratic program, and the cached encoder."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate, pairwise
 from pathlib import Path
 
@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from matchlake.llm.encoding import Encoder
@@ -84,6 +85,19 @@ def test_odd_texts_come_back_whole_and_reruns_agree(spark):
     assert ordered(again) == ordered(pieces)
 
 
+def test_an_id_with_a_third_of_the_rows_is_spread_over_shards(spark):
+    rows = [(n, prose(n, 9)) for n in range(300)]
+    rows += [(None, prose(n, 7)) for n in range(300)] + [(5, "The same row again.")] * 300
+    packing = Packing(window=64, shard_documents=50)
+    frame = packed(documents(spark, rows), packing).withColumn("task", F.spark_partition_id())
+    pieces = frame.collect()
+    assert ordered(unpacked(pieces, 64)) == ordered(encoded(rows))
+    assert {piece.copy for piece in pieces if piece.doc_id == 5} == set(range(301))
+    assert max(Counter(piece.task for piece in pieces if piece.start == 0).values()) <= 100
+    again = packed(documents(spark, rows[::-1]).repartition(7), packing).collect()
+    assert ordered(again) == ordered(piece[:-1] for piece in pieces)
+
+
 def test_order_is_kept_and_cuts_fall_after_sentences_with_little_padding(spark):
     rows = [(n * n, prose(n, 100 + 37 * n % 900)) for n in range(200)]
     frame = packed(documents(spark, rows[::-1]), Packing(shard_documents=70))
