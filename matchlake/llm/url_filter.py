@@ -3,6 +3,10 @@
 Trust is a personalised PageRank that starts at trusted hosts and follows links. Distrust starts at
 blocked hosts and follows links backwards, because a host answers for where it links, not for who
 links to it. All of it is DataFrame code, with one row per pair of hosts however many pages link.
+
+Distrust is divided among the hosts that link to a blocked one, so a large link farm dilutes it.
+Exposure also flows backwards, but each host takes the mean over its own links, however many others
+link to the same place. It enters no seed, so linking to a trusted host exposes nobody.
 """
 
 from collections.abc import Sequence
@@ -18,6 +22,7 @@ from matchlake.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
+_SCORES = _TRUST, _DISTRUST, _EXPOSURE = "trust", "distrust", "exposure"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""<[aA](?=\s)[^<>]*?\s(?i:href\s*=\s*+["']?\s*(?:https?:)?)//([^/?#"'<>\s]+)"""
 
@@ -32,7 +37,7 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class Propagation:
-    """Every seed starts with a mass of one, so ``threshold`` does not depend on the graph's size.
+    """Every seed starts with a mass of one. ``threshold`` applies to distrust and to exposure.
 
     A host keeps ``1 - damping`` of what reaches it and passes the rest on. That is repeated until
     no host receives more than ``tolerance``, or ``max_steps`` times.
@@ -108,47 +113,54 @@ def host_links(pages: DataFrame) -> DataFrame:
 def judge_hosts(
     links: DataFrame, seeds: DataFrame, propagation: Propagation = Propagation()
 ) -> DataFrame:
-    """``trust``, ``distrust`` and ``verdict`` for each ``host`` that a seed's mass reaches.
+    """``trust``, ``distrust``, ``exposure`` and ``verdict`` for each ``host`` that mass reaches.
 
     Seeds keep their verdict, and one listed both ways is blocked. Any other host is blocked if its
-    distrust reaches the threshold and exceeds its trust. Mass at a host without links ends there.
+    distrust or its exposure reaches the threshold and exceeds its trust. Mass at a host without
+    links ends there.
     """
     seeds = seeds.where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK))
-    seeds = seeds.groupBy("host").agg(F.max(F.col("verdict") == BLOCK).alias("backwards"))
-    arrived = [materialize(seeds.select("*", F.lit(1.0).alias("mass")), "mass")]
-    steps = _steps(materialize(links.select("source", "target").dropna().distinct(), "links"))
+    seeds = seeds.groupBy("host").agg(F.max(F.col("verdict") == BLOCK).alias("seed_blocked"))
+    started = F.when(F.col("seed_blocked"), F.lit([_DISTRUST, _EXPOSURE]))
+    started = F.explode(started.otherwise(F.lit([_TRUST]))).alias("score")
+    arrived = [materialize(seeds.select("*", started, F.lit(1.0).alias("mass")), "mass")]
+    links = materialize(links.select("source", "target").dropna().distinct(), "links")
+    steps = _steps(links, arrived[0])
     for _ in range(propagation.max_steps):
         if arrived[-1].where(F.col("mass") > propagation.tolerance).isEmpty():
             break
         passed = F.sum(F.col("mass") * F.col("share") * propagation.damping).alias("mass")
-        onward = lookup(steps, arrived[-1], ["host", "backwards"])
-        onward = onward.groupBy(F.col("next").alias("host"), "backwards").agg(passed)
+        onward = lookup(steps, arrived[-1], ["host", "score"])
+        onward = onward.groupBy(F.col("next").alias("host"), "score").agg(passed)
         arrived.append(materialize(onward, "mass"))
 
-    def kept(backwards: bool) -> Column:
-        mass = F.when(F.col("backwards") == backwards, F.col("mass")).otherwise(0.0)
-        return F.round(F.sum(mass) * (1 - propagation.damping), 12)
+    def kept(score: str) -> Column:
+        mass = F.when(F.col("score") == score, F.col("mass")).otherwise(0.0)
+        return F.round(F.sum(mass) * (1 - propagation.damping), 12).alias(score)
 
-    masses = stack(arrived[0].withColumn("seed_blocked", F.col("backwards")), *arrived[1:])
-    scores = masses.groupBy("host").agg(
-        kept(False).alias("trust"),
-        kept(True).alias("distrust"),
-        F.max("seed_blocked").alias("seed_blocked"),
-    )
-    suspect = (F.col("distrust") >= propagation.threshold) & (F.col("distrust") > F.col("trust"))
+    masses = stack(*arrived).groupBy("host")
+    scores = masses.agg(*map(kept, _SCORES), F.max("seed_blocked").alias("seed_blocked"))
+    suspicion = F.greatest(_DISTRUST, _EXPOSURE)
+    suspect = (suspicion >= propagation.threshold) & (suspicion > F.col(_TRUST))
     verdict = F.when(F.coalesce("seed_blocked", suspect), BLOCK).otherwise(ALLOW)
-    return scores.select("host", "trust", "distrust", verdict.alias("verdict"))
+    return scores.select("host", *_SCORES, verdict.alias("verdict"))
+
+
+def _steps(links: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Every link once per ``score``, with the ``share`` of its host's mass that takes it."""
 
+    def shared_by(end: str) -> DataFrame:
+        return lookup(links, links.groupBy(end).agg((1 / F.count("*")).alias("share")), [end])
 
-def _steps(links: DataFrame) -> DataFrame:
-    """Every link in both directions, with the ``share`` of its host's mass that takes it."""
-    names = ("host", "next", "backwards")
+    outgoing, incoming = shared_by("source"), shared_by("target")
+    unseeded = lookup(outgoing, seeds.selectExpr("host AS source"), ["source"], "left_anti")
+    names = ("host", "next", "share", "score")
     steps = stack(
-        links.select("source", "target", F.lit(False)).toDF(*names),
-        links.select("target", "source", F.lit(True)).toDF(*names),
+        outgoing.select("source", "target", "share", F.lit(_TRUST)).toDF(*names),
+        incoming.select("target", "source", "share", F.lit(_DISTRUST)).toDF(*names),
+        unseeded.select("target", "source", "share", F.lit(_EXPOSURE)).toDF(*names),
     )
-    shares = steps.groupBy("host", "backwards").agg((1 / F.count("*")).alias("share"))
-    return materialize(lookup(steps, shares, ["host", "backwards"]), "steps")
+    return materialize(steps, "steps")
 
 
 def _addresses(pages: DataFrame) -> DataFrame:

@@ -80,5 +80,32 @@ def test_scores_solve_the_personalised_pagerank_equations(spark):
         assert [scores.get(host, 0) for host in range(20)] == pytest.approx(expected, abs=1e-4)
 
 
+def hosts_of(spark, links, blocked=("casino",), trusted=()):
+    seeds = [(host, "block") for host in blocked] + [(host, "allow") for host in trusted]
+    found = judge_hosts(
+        table(spark, links, "source string, target string"),
+        table(spark, seeds, "host string, verdict string"),
+    )
+    return {row.host: row for row in found.collect()}
+
+
+@pytest.mark.parametrize("size", [13, 5000])
+def test_a_link_farm_is_blocked_whatever_its_size(spark, size):
+    links = [(f"farm{number}", "casino") for number in range(size)]
+    links += [(f"feeder{number}", f"farm{number}") for number in range(size)]
+    hosts = hosts_of(spark, links)
+    assert sum(host in hosts and hosts[host].verdict == "block" for host, _ in links) == 2 * size
+
+
+def test_faint_trust_saves_no_farm_host_and_bystanders_stay_allowed(spark):
+    links = [(f"farm{number}", "casino") for number in range(5000)]
+    links += [("portal", host) for host in ("casino", "farm0", *map(str, range(98)))]
+    links += [("library", "portal"), ("library", "casino"), ("reader", "library")]
+    hosts = hosts_of(spark, links, trusted=["library"])
+    blocked = {host for host, row in hosts.items() if row.verdict == "block"}
+    assert hosts["farm0"].trust > hosts["farm0"].distrust
+    assert len(blocked) == 5001 and "farm0" in blocked and not blocked & {"portal", "reader"}
+
+
 def test_no_rows_give_no_rows(spark):
     assert judged(spark, []).collect() == []
