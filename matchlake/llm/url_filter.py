@@ -40,13 +40,17 @@ class Propagation:
     """Every seed starts with a mass of one. ``threshold`` applies to distrust and to exposure.
 
     A host keeps ``1 - damping`` of what reaches it and passes the rest on. That is repeated until
-    no host receives more than ``tolerance``, or ``max_steps`` times.
+    all the mass still under way could add no more than ``tolerance`` to any score. It shrinks by
+    ``damping`` or faster, so the steps grow only with the logarithm of the number of seeds.
     """
 
     damping: float = 0.85
     threshold: float = 0.01
     tolerance: float = 1e-3
-    max_steps: int = 50
+
+    def __post_init__(self) -> None:
+        if not (0 <= self.damping < 1 and self.tolerance > 0):
+            raise ValueError("Propagation ends only if 0 <= damping < 1 and tolerance > 0.")
 
 
 def filter_pages(
@@ -126,9 +130,7 @@ def judge_hosts(
     arrived = [materialize(seeds.select("*", started, F.lit(1.0).alias("mass")), "mass")]
     links = materialize(links.select("source", "target").dropna().distinct(), "links")
     steps = _steps(links, arrived[0])
-    for _ in range(propagation.max_steps):
-        if arrived[-1].where(F.col("mass") > propagation.tolerance).isEmpty():
-            break
+    while _under_way(arrived[-1]) > propagation.tolerance:
         passed = F.sum(F.col("mass") * F.col("share") * propagation.damping).alias("mass")
         onward = lookup(steps, arrived[-1], ["host", "score"])
         onward = onward.groupBy(F.col("next").alias("host"), "score").agg(passed)
@@ -146,6 +148,15 @@ def judge_hosts(
     return scores.select("host", *_SCORES, verdict.alias("verdict"))
 
 
+def _under_way(arrived: DataFrame) -> float:
+    """A bound on what any host can still gain, in any score, from the mass that just arrived.
+
+    All trust or distrust may yet meet at one host. Exposure is averaged, so its peak bounds it.
+    """
+    bound = F.when(F.col("score") == _EXPOSURE, F.max("mass")).otherwise(F.sum("mass"))
+    return max((mass for _, mass in arrived.groupBy("score").agg(bound).collect()), default=0.0)
+
+
 def _steps(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """Every link once per ``score``, with the ``share`` of its host's mass that takes it."""
 

@@ -107,5 +107,36 @@ def test_faint_trust_saves_no_farm_host_and_bystanders_stay_allowed(spark):
     assert len(blocked) == 5001 and "farm0" in blocked and not blocked & {"portal", "reader"}
 
 
+@pytest.mark.parametrize("score", ["trust", "distrust"])
+def test_mass_that_fans_out_widely_and_joins_again_arrives(spark, score):
+    seed, gate, hub, size = 0, 1, 2, 1003
+    moves = np.zeros((size, size))
+    moves[seed, gate], moves[gate, 3:], moves[3:, hub] = 1, 1 / 1000, 1
+    expected = 0.15 * np.linalg.solve(np.eye(size) - 0.85 * moves.T, np.eye(size)[seed])
+    links = np.argwhere(moves if score == "trust" else moves.T).astype(str).tolist()
+    if score == "trust":
+        hosts = hosts_of(spark, links, blocked=[], trusted=[str(seed)])
+    else:
+        # The gate mostly links elsewhere, so that exposure cannot keep the propagation going.
+        links += [(str(gate), f"other{number}") for number in range(900)]
+        hosts = hosts_of(spark, links, blocked=[str(seed)])
+    scores = {int(host): row[score] for host, row in hosts.items()}
+    assert [scores.get(host, 0) for host in range(size)] == pytest.approx(list(expected), abs=1e-9)
+    assert hosts[str(hub)].verdict == ("allow" if score == "trust" else "block")
+
+
+def test_the_mass_of_many_seeds_is_followed_down_a_long_chain(spark):
+    seeds = [f"seed{number}" for number in range(1000)]
+    links = [(seed, "1") for seed in seeds] + [(str(n), str(n + 1)) for n in range(1, 52)]
+    trust = {host: row.trust for host, row in hosts_of(spark, links, [], seeds).items()}
+    assert trust.get("52", 0) == pytest.approx(1000 * 0.15 * 0.85**52)
+
+
 def test_no_rows_give_no_rows(spark):
     assert judged(spark, []).collect() == []
+
+
+@pytest.mark.parametrize("settings", [{"damping": 1}, {"tolerance": 0}])
+def test_a_propagation_that_might_never_end_is_refused(settings):
+    with pytest.raises(ValueError):
+        Propagation(**settings)
