@@ -11,7 +11,7 @@ from matchlake.functions.ratios import whole_quotient
 from matchlake.models.evaluation import Quality, report_quality
 from matchlake.operators.joins import lookup, stack
 from matchlake.operators.ordering import numbered, top_per_group
-from matchlake.operators.rosters import combinations, distinct_seats
+from matchlake.operators.rosters import distinct_seats
 from matchlake.sources.scratch import checkpoint, materialize
 
 
@@ -88,32 +88,28 @@ def similar_players(
     )
 
 
-def recommend_champions(
-    profiles: DataFrame, count: int = 5, favourites: int = 16, neighbours: int = 30
-) -> DataFrame:
+def recommend_champions(profiles: DataFrame, count: int = 5, block_size: int = 256) -> DataFrame:
     """For each player, the ``count`` unplayed champions that suit their taste best.
 
-    A taste is the log game counts of a player's ``favourites``, scaled to unit length. Champions
-    are alike if the same players favour them, and each favourite lends its weight to that many
-    ``neighbours``. Popular champions fill any places that are left, with a score of zero.
+    A taste is the log game counts of all a player's champions, scaled to unit length. Champions
+    are alike if the same players favour them, and each played one lends its weight to all that
+    are like it. Popular champions fill any places that are left, with a score of zero.
+    ``block_size`` only spreads the work on a long profile over tasks, and changes no score.
     """
-    interest = F.transform(F.slice("games", 1, favourites), lambda games: F.log1p(games))
-    length = F.sqrt(F.aggregate(interest, F.lit(0.0), lambda total, each: total + each * each))
-
-    def weighted(champion: Column, amount: Column) -> Column:
-        return F.struct(champion.alias("favourite"), (amount / F.col("length")).alias("weight"))
-
-    taste = F.zip_with(F.slice("champions", 1, favourites), interest, weighted).alias("taste")
-    tastes = profiles.withColumn("length", length).select("puuid", "champions", taste)
-    alike = materialize(_alike_champions(tastes.select("taste"), neighbours), "alike-champions")
-    suggested = (
-        lookup(tastes.select("puuid", "champions", F.inline("taste")), alike, ["favourite"])
-        .where(~F.array_contains("champions", F.col("champion_id")))
-        .select("puuid", "champion_id", (F.col("weight") * F.col("cosine")).alias("score"))
+    blocks = materialize(_taste_blocks(profiles, block_size), "tastes")
+    alike = materialize(_alike_champions(blocks), "alike-champions")
+    weights = blocks.select("puuid", F.inline("taste"))
+    suggested = lookup(weights, alike, ["favourite"]).select(
+        "puuid", "champion_id", (F.col("weight") * F.col("cosine")).alias("score")
     )
     popular = most_popular_unplayed(profiles, count).withColumn("score", F.lit(0.0))
-    offers = stack(suggested, popular).groupBy("puuid", "champion_id")
-    scored = offers.agg(F.round(F.sum("score"), 9).alias("score"))
+    played = weights.selectExpr("puuid", "favourite AS champion_id", "true AS played")
+    scored = (
+        stack(suggested, popular, played)
+        .groupBy("puuid", "champion_id")
+        .agg(F.round(F.sum("score"), 9).alias("score"), F.max("played").alias("played"))
+        .where(F.isnull("played"))
+    )
     best_first = [F.desc("score"), "champion_id"]
     best = top_per_group(scored, ["puuid"], best_first, count, "recommendation_rank")
     return best.select("puuid", "recommendation_rank", "champion_id", "score")
@@ -155,20 +151,39 @@ def train_and_recommend(participants: DataFrame, cutoff: date, folder: str) -> D
     return recommended
 
 
-def _alike_champions(tastes: DataFrame, neighbours: int) -> DataFrame:
-    """Each ``favourite`` with its nearest champions, by the ``cosine`` of players' weights."""
-    lengths = tastes.select(F.inline("taste")).groupBy("favourite")
+def _taste_blocks(profiles: DataFrame, block_size: int) -> DataFrame:
+    """Each player's whole ``taste``, in numbered blocks of ``favourite`` and ``weight``."""
+    squares = F.aggregate("games", F.lit(0.0), lambda total, games: total + F.log1p(games) ** 2)
+
+    def weighted(champion: Column, games: Column) -> Column:
+        weight = F.log1p(games) / F.col("length")
+        return F.struct(champion.alias("favourite"), weight.alias("weight"))
+
+    def block_after(skipped: Column) -> Column:
+        parts = (F.slice(name, skipped + 1, block_size) for name in ("champions", "games"))
+        return F.zip_with(*parts, weighted)
+
+    blocks = F.transform(F.sequence(F.lit(0), F.size("games"), F.lit(block_size)), block_after)
+    measured = profiles.withColumn("length", F.sqrt(squares))
+    return measured.select("puuid", F.posexplode(blocks).alias("block", "taste"))
+
+
+def _alike_champions(blocks: DataFrame) -> DataFrame:
+    """Each ``favourite`` with all champions that share a player, and their weights' ``cosine``."""
+    lengths = blocks.select(F.inline("taste")).groupBy("favourite")
     lengths = lengths.agg(F.sqrt(F.sum(F.col("weight") ** 2)))
-    pair = F.array("one.favourite", "other.favourite").alias("pair")
+    # Pairs of blocks are small until multiplied out, so Spark must not merge their tasks by size.
+    tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     products = (
-        combinations(tastes, "taste", "one", "other")
-        .groupBy(pair)
-        .agg(F.sum(F.col("one.weight") * F.col("other.weight")).alias("cosine"))
-        .select(F.explode(F.array("pair", F.reverse("pair"))).alias("pair"), "cosine")
-        .selectExpr("pair[0] AS favourite", "pair[1] AS champion_id", "cosine")
+        lookup(blocks, blocks.toDF("puuid", "other_block", "others"), ["puuid"])
+        .repartition(tasks, "puuid", "block", "other_block")
+        .select(F.inline("taste"), "others")
+        .select("favourite", "weight", F.inline("others").alias("champion_id", "other_weight"))
+        .where(F.col("favourite") != F.col("champion_id"))
+        .groupBy("favourite", "champion_id")
+        .agg(F.sum(F.col("weight") * F.col("other_weight")).alias("cosine"))
     )
     for side in ("favourite", "champion_id"):
         products = lookup(products, lengths.toDF(side, "length"), [side])
         products = products.withColumn("cosine", F.col("cosine") / F.col("length")).drop("length")
-    nearest_first = [F.desc(F.round("cosine", 9)), "champion_id"]
-    return top_per_group(products, ["favourite"], nearest_first, neighbours, "place").drop("place")
+    return products

@@ -161,6 +161,26 @@ def test_churn_is_predicted_without_seeing_the_future(season, sample_dir, tmp_pa
     )
 
 
+def test_recommendations_weigh_whole_profiles_and_all_alike_champions(spark):
+    random = np.random.default_rng(3)
+    shares = np.array([0.95, 0.9, *[0.1] * 30, *[0.02] * 8])[:, None]
+    games = random.integers(1, 9, (40, 300)) * (random.random((40, 300)) < shares)
+    rows = [
+        (str(player), np.flatnonzero(counts).tolist(), counts[counts > 0].tolist())
+        for player, counts in enumerate(games)
+    ]
+    profiles = spark.createDataFrame(rows, "puuid string, champions array<long>, games array<long>")
+    result = tastes.recommend_champions(profiles).toPandas().sort_values("recommendation_rank")
+
+    weights = np.log1p(games) / np.linalg.norm(np.log1p(games), axis=1, keepdims=True)
+    columns = weights / np.linalg.norm(weights, axis=0)
+    expected = np.where(games > 0, -1, weights @ columns.T @ columns)
+    for player, scores in enumerate(expected):
+        offers = result[result.puuid == str(player)]
+        assert list(offers.score) == approx(sorted(scores, reverse=True)[:5], abs=1e-8)
+        assert list(offers.score) == approx(scores[offers.champion_id], abs=1e-8)
+
+
 def test_recommendations_are_unplayed_and_beat_popularity(season, sample_dir, tmp_path):
     result = tastes.train_and_recommend(season[0], HOLDOUT_DATE, str(tmp_path)).toPandas()
     rows = distinct_seats(sample_dir(0.01)).dropna(subset=["champion_id", "game_date"])
