@@ -50,6 +50,8 @@ _INTERCEPT = 1 << HASH_BITS
 _SIEVE_SLOTS = 1 << 20
 # No text has as many words, so a word's number fits into these low bits of a sort key.
 _WORD_NUMBER = np.uint64((1 << 30) - 1)
+# Weights are summed as whole multiples of this, so no rounding carries from one text to the next.
+_WEIGHT_UNIT = 2.0**-32
 
 # For each occurrence of a feature, the number of its first word and the feature's hash.
 Occurrences = tuple[np.ndarray, np.ndarray]
@@ -129,9 +131,9 @@ def fit_toxicity(
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """The input rows with a ``score`` from 0 to 1 for the whole ``text``, and ``predicted``.
 
-    Every passage of ``PASSAGE_WORDS`` words is scored, and the highest counts. There is no shuffle.
-    Null and empty texts get the score of the intercept, repeated rows stay repeated, and input
-    columns named ``score`` or ``predicted`` are replaced.
+    A passage of ``PASSAGE_WORDS`` words starts at every word, and the highest score counts. There
+    is no shuffle. Null and empty texts get the score of the intercept, repeated rows stay repeated,
+    and input columns named ``score`` or ``predicted`` are replaced.
     """
     expose_package(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
@@ -159,11 +161,21 @@ class _FeatureIndex:
 
     def find(self, words: Words, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a word's owner and a listed feature's place, in order."""
-        sieved = []
+        return self._listed(*_distinct_features(self._sieved(words), owners))
+
+    def locate(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The first word and the place of each occurrence of a listed feature, ordered by place."""
+        at, places = self._listed(*map(np.concatenate, zip(*self._sieved(words))))
+        span = words.text_cuts[-1] + 1
+        places, at = np.divmod(sorted_distinct(places * span + at), span)
+        return at, places
+
+    def _sieved(self, words: Words) -> Iterator[Occurrences]:
         for at, features in _hashed_features(words):
             passed = np.flatnonzero(self.sieve.take(features & (_SIEVE_SLOTS - 1)))
-            sieved.append((at[passed], features[passed]))
-        owners, features = _distinct_features(sieved, owners)
+            yield at[passed], features[passed]
+
+    def _listed(self, owners: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         places = self.features.searchsorted(features)
         listed = self.features[places] == features
         return owners[listed], places[listed]
@@ -207,12 +219,23 @@ def _distinct_features(
 
 
 def _margins(words: Words, index: _FeatureIndex, weights: np.ndarray) -> np.ndarray:
-    """For each text, the highest sum of weights among its passages."""
-    texts, passage_cuts = words.texts(), offsets_of(np.diff(words.text_cuts) // PASSAGE_WORDS + 1)
-    within = np.arange(len(texts)) - words.text_cuts[texts]
-    passages, places = index.find(words, passage_cuts[texts] + within // PASSAGE_WORDS)
-    sums = np.bincount(passages, weights[places], passage_cuts[-1])
-    return np.maximum.reduceat(sums, passage_cuts[:-1])
+    """For each text, the highest sum of weights among its passages, wherever they start.
+
+    An occurrence adds its weight to the passages that hold it and no earlier one of its feature.
+    Those start in one range of words, so a running total gives all sums at once. No weight is
+    negative, so the highest is found where an occurrence starts a passage.
+    """
+    at, places = index.locate(words)
+    texts = words.texts()[at]
+    after_previous = np.where(run_starts(places), 0, np.roll(at, 1) + 1)
+    earliest = np.maximum.reduce([at - PASSAGE_WORDS + 1, words.text_cuts[texts], after_previous])
+    units = np.rint(weights[places] / _WEIGHT_UNIT).astype(np.int64)
+    changes = np.zeros(words.text_cuts[-1] + 1, np.int64)
+    np.add.at(changes, earliest, units)
+    np.subtract.at(changes, at + 1, units)
+    highest = np.zeros(len(words.text_cuts) - 1, np.int64)
+    np.maximum.at(highest, texts, changes.cumsum()[at])
+    return highest * _WEIGHT_UNIT
 
 
 def _fit_shards(training: Training, batches: Batches) -> Batches:

@@ -1,5 +1,7 @@
 """Held-out accuracy of the toxicity model. Its texts and insults are made up for the tests."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -74,6 +76,23 @@ def test_length_alone_adds_nothing_to_a_score(spark, model):
     assert both == max(parts)
 
 
+def test_a_passage_scores_the_same_wherever_it_stands(spark, model):
+    strict = replace(model, bias=model.bias - 8)
+    for gap in (3, PASSAGE_WORDS - 3):
+        passage = "wet sock " + "calm " * gap + "grelk"
+        leads = (0, 1, 300, *range(PASSAGE_WORDS - 6, PASSAGE_WORDS + 1), 2 * PASSAGE_WORDS - 2)
+        texts = ["calm " * lead + passage + " calm" * 600 for lead in leads]
+        first, second, *placed = scores_of(spark, strict, "wet sock", "grelk", *texts)
+        assert min(placed) == max(placed) > 0.5 > max(first, second)
+
+
+def test_a_repeated_insult_counts_once_and_only_for_its_own_text(spark, model):
+    texts = ["grelk", "", "calm", "grelk " + "calm " * 200 + "grelk", "grelk"]
+    scored = score_toxicity(documents(spark, list(enumerate(texts))).coalesce(1), model)
+    once, empty, calm, twice, again = (row.score for row in sorted(scored.collect()))
+    assert once == twice == again > calm == empty
+
+
 def test_a_model_holds_no_more_weights_than_allowed(spark, model):
     small = fitted(spark, range(900), Training(shard_bytes=80_000, max_weights=3))
     assert sorted(small.weights) == sorted(model.weights)[-3:] and small.bias == model.bias
