@@ -1,6 +1,7 @@
 """Players who queue together on purpose, as pairs and as circles of friends."""
 
 from fractions import Fraction
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from matchlake.operators.ordering import numbered
 from matchlake.operators.rosters import combinations, rosters
 from matchlake.sources.scratch import materialize
 
+# Teams of five give two pairs per player row, so a task counts about half a million pairs.
+ROWS_PER_TASK = 250_000
+
 _PAIR = ("puuid_a", "puuid_b")
 _TEAM = ("match_id", "team_id")
 # Pairs and activity ask for the same rosters, so that Spark shuffles them only once.
@@ -23,8 +27,11 @@ def duos(
 ) -> DataFrame:
     """Teammates in at least ``min_matches`` matches and ``min_share`` of the less active one's."""
     together = F.col("matches_together")
+    tasks = _counting_tasks(participants)
+    # Most pairs meet once, so counting before the shuffle would fill memory and fold little.
     pairs = (
         _meetings(participants, min_matches, min_share)
+        .repartition(tasks, *_PAIR)
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("matches_together"), F.count_if("won").alias("wins_together"))
         .where(together >= min_matches)
@@ -51,6 +58,12 @@ def groups(pairs: DataFrame) -> DataFrame:
     return lookup(members, sizes, ["group_id"]).join(partners, "puuid")
 
 
+def _counting_tasks(participants: DataFrame) -> int:
+    """Enough tasks that the pairs which each has to hold do not grow with the table."""
+    cores = participants.sparkSession.sparkContext.defaultParallelism
+    return max(cores, ceil(participants.count() / ROWS_PER_TASK))
+
+
 def _meetings(participants: DataFrame, min_matches: int, min_share: Fraction) -> DataFrame:
     """One row per match and pair of teammates, at least for pairs that can reach ``min_matches``.
 
@@ -78,16 +91,26 @@ def _activity(participants: DataFrame) -> DataFrame:
 
 
 def _seat_pairs(participants: DataFrame) -> DataFrame:
-    one, other = F.col("one"), F.col("other")
+    """Each match's teammates. An account's seats are folded first, so no pair comes up twice."""
+
+    def account(puuid: Column) -> Column:
+        seats = F.filter("seats", lambda seat: seat["puuid"] == puuid)
+        wins = F.filter("seats", lambda seat: seat["won"] & (seat["puuid"] == puuid))
+        return F.struct(
+            puuid.alias("puuid"), seats["team_id"].alias("teams"), wins["team_id"].alias("won_in")
+        )
+
+    accounts = F.transform(F.array_distinct("seats.puuid"), account)
+    # As a plain column, the list would be worked out anew for each filter that follows.
+    matches = rosters(participants, *_SEAT).select(F.explode(F.array(accounts)).alias("accounts"))
     return (
-        combinations(rosters(participants, *_SEAT), "seats", "one", "other")
-        .where((one["team_id"] == other["team_id"]) & (one["puuid"] != other["puuid"]))
-        .groupBy(
-            "match_id",
-            F.least(one["puuid"], other["puuid"]).alias("puuid_a"),
-            F.greatest(one["puuid"], other["puuid"]).alias("puuid_b"),
+        combinations(matches, "accounts", "one", "other")
+        .where(F.arrays_overlap("one.teams", "other.teams"))
+        .select(
+            F.col("one.puuid").alias("puuid_a"),
+            F.col("other.puuid").alias("puuid_b"),
+            F.arrays_overlap("one.won_in", "other.won_in").alias("won"),
         )
-        .agg(_both_won(one["won"], other["won"]))
     )
 
 
@@ -136,9 +159,5 @@ def _meetings_of(pairs: DataFrame, members: DataFrame) -> DataFrame:
     return (
         lookup(visits, seats.toDF(*_TEAM, "busier", "busier_won"), [*_TEAM, "busier"])
         .groupBy("match_id", *_PAIR)
-        .agg(_both_won(F.col("rarer_won"), F.col("busier_won")))
+        .agg(F.bool_or(F.col("rarer_won") & F.col("busier_won")).alias("won"))
     )
-
-
-def _both_won(one: Column, other: Column) -> Column:
-    return F.bool_or(one & other).alias("won")

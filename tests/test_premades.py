@@ -1,6 +1,10 @@
+import re
+
+import pytest
+
 from matchlake.analytics.premades import duos
 from tests.builders import players, seat
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 
 
 def team(match_id, *accounts, first_seat=1, **changes):
@@ -14,6 +18,24 @@ def repeatedly(times, *accounts, **changes):
     return [row for n in range(times) for row in team(f"{accounts} {n}", *accounts, **changes)]
 
 
+def season(spark, rows, first_seat=1):
+    return spark.range(rows).selectExpr(
+        "string(id DIV 10) AS match_id",
+        f"int(id % 10 + {first_seat}) AS participant_id",
+        "string(id % 1009) AS puuid",
+        "int(id % 2) AS team_id",
+        "id % 2 = 0 AS won",
+    )
+
+
+def tasks_that_hold_pairs(plan):
+    """For each aggregation by pair, the size of the shuffle that feeds it, or 0 without one."""
+    by_pair = r"puuid_a#\d+, puuid_b#\d+"
+    aggregation = rf"(?:.*Aggregate\(keys=\[{by_pair}\].*\n)+"
+    shuffle = rf"(?:.*Exchange hashpartitioning\({by_pair}, (\d+)\))?"
+    return [int(tasks or 0) for tasks in re.findall(f"(?m)^{aggregation}{shuffle}", plan)]
+
+
 def test_both_thresholds_are_inclusive_and_a_match_counts_once(spark):
     rows = [
         *repeatedly(5, "a", "b", "b") + repeatedly(20, "a") + repeatedly(30, "b"),
@@ -34,3 +56,27 @@ def test_an_oversized_match_counts_without_listing_its_pairs(spark):
         *team("crowded", *"abcdef", *crowd, won=False),
     ]
     assert rows_of(duos(players(spark, rows))) == [("a", "b", 5, 5, 5, 4), ("e", "f", 5, 5, 5, 4)]
+
+
+def test_a_pair_on_both_teams_meets_once_and_wins_only_on_a_shared_team(spark):
+    matches = [
+        [("a", 100, True), ("b", 100, True), ("a", 200, True), ("b", 200, True)],
+        [("a", 100, True), ("b", 100, False), ("a", 200, False), ("b", 200, True)],
+        [("a", 100, None), ("b", 100, True), ("a", None, True), ("b", None, True)],
+        [("b", 100, False), ("b", 100, True), ("a", None, False), ("a", 100, True)],
+        [("a", 100, None), ("b", 100, None)],
+        [("a", 100, True), ("a", None, True), ("b", None, True)],
+    ]
+    rows = [
+        seat(f"M{match}", number, puuid=puuid, team_id=team_id, won=won)
+        for match, seats in enumerate(matches)
+        for number, (puuid, team_id, won) in enumerate(seats, start=1)
+    ]
+    assert rows_of(duos(players(spark, rows * 2))) == [("a", "b", 5, 6, 6, 2)]
+
+
+@pytest.mark.parametrize(("rows", "tasks"), [(2_000_000, 8), (20_000_000, 80)])
+def test_pairs_are_held_only_in_tasks_whose_number_grows_with_the_table(spark, rows, tasks):
+    plan = plan_of(duos(season(spark, rows)))
+    assert tasks_that_hold_pairs(plan) == [tasks]
+    assert not re.search(r"Aggregate\(keys=\[match_id#\d+,", plan)
