@@ -14,7 +14,7 @@ from matchlake.sources.documents import parse_documents
 from matchlake.sources.lease import exclusive_run
 from matchlake.sources.partitioned import in_partitions
 from matchlake.sources.raw_store import RawStore
-from matchlake.sources.scratch import materialize
+from matchlake.sources.scratch import materialize, materialized
 
 TARGET_FILE_BYTES = 128 * 2**20
 WRITE_ORDER = ("ingested_at", "match_key")
@@ -27,14 +27,16 @@ def compact(store: RawStore, target_bytes: int = TARGET_FILE_BYTES) -> int:
     no longer read afterwards, but are not deleted. Returns the number of dates rewritten.
     """
     with exclusive_run(store.spark, store.root):
-        rows = store.matches.stored_files()
-        spans = rows.groupBy("ingest_date").agg(F.min("commit"), F.max("commit")).collect()
-        last_commit = max((last for _, _, last in spans), default=0)
-        done = {day: commit for day, (commit, _) in store.matches.compacted(last_commit).items()}
-        due = [day for day, first, last in spans if not first == last == done.get(day)]
-        if due:
-            rows = rows.where(in_partitions("ingest_date", due))
-            store.matches.replace_dates(_in_large_files(rows, target_bytes), last_commit)
+        compactions = {commit for commit, _ in store.matches.compacted().values()}
+        is_compacted = in_partitions("commit", compactions)
+        rows = store.matches.stored_files().drop("file_name")
+        # Opening the small files is most of the work, so they are read once, into a working copy.
+        with materialized(rows.where(~is_compacted), "appends") as appends:
+            due = dict(appends.groupBy("ingest_date").agg(F.max("commit")).collect())
+            if due:
+                earlier = rows.where(is_compacted & in_partitions("ingest_date", due))
+                large = _in_large_files(stack(earlier, appends), target_bytes)
+                store.matches.replace_dates(large, max([*compactions, *due.values()]))
         return len(due)
 
 

@@ -1,10 +1,10 @@
 """The raw layer: folders that only ever grow, and in which the first write of a key wins."""
 
 import re
-from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from math import inf
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from matchlake.functions.text import MANIFEST_NAME, RUN_FOLDER_NAME
 from matchlake.sources import schemas
 from matchlake.sources.filesystem import FileSystem
-from matchlake.sources.partitioned import in_partitions, write_partitioned
+from matchlake.sources.partitioned import write_partitioned
 from matchlake.sources.tables import empty_table
 
 
@@ -80,7 +80,7 @@ class CreateOnlyTable:
         """The table's own rows with their ``commit``, ``ingest_date`` and ``file_name``."""
         return self._scan(self._commits())
 
-    def compacted(self, as_of: int) -> dict[date, tuple[int, int]]:
+    def compacted(self, as_of: float = inf) -> dict[date, tuple[int, int]]:
         """Per date: its latest compaction up to a commit, and the last commit that it replaces."""
         files, latest = FileSystem(self.spark, self.path), {}
         for marker in files.modified_at(self.path, "commit=*/_replaces.*"):
@@ -119,14 +119,24 @@ class CreateOnlyTable:
         if not commits:
             return empty_table(self.spark, {**columns, "file_name": "string"})
         reader = self.spark.read.format(self.file_format).schema(schemas.ddl(columns))
-        rows = reader.load([self._folder(commit) for commit in commits], basePath=self.path)
-        replaced = defaultdict(list)
-        for day, (_, through) in self.compacted(max(commits)).items():
-            replaced[through].append(day)
-        for through, days in replaced.items():
-            rows = rows.where((F.col("commit") > through) | ~in_partitions("ingest_date", days))
+        rows = reader.load(self._current_folders(commits), basePath=self.path)
         return rows.withColumn("file_name", F.col("_metadata.file_path"))
 
+    def _current_folders(self, commits: list[int]) -> list[str]:
+        """The commits without the dates that a compaction replaced, whose files are not listed."""
+        files, compacted = FileSystem(self.spark, self.path), self.compacted(max(commits))
+        replaced = {f"ingest_date={day}": through for day, (_, through) in compacted.items()}
+        last_replaced = max(replaced.values(), default=0)
+        folders = []
+        for commit in commits:
+            folder = self._folder(commit)
+            if commit > last_replaced:
+                folders.append(folder)
+            else:
+                dates = files.names(folder, "ingest_date=*")
+                folders += [f"{folder}/{name}" for name in dates if commit > replaced.get(name, 0)]
+        return folders
+
     def _read(self, commits: list[int]) -> DataFrame:
         rows = self._scan(commits).select(*self.columns)
         if self.inherited is not None:

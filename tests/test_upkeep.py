@@ -1,14 +1,16 @@
 """Compacting and repairing the raw store. The damaged payloads are made up for these tests."""
 
-from datetime import timedelta
+from datetime import UTC, timedelta
 from itertools import groupby
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from matchlake.plans.runs import Run
 from matchlake.plans.upkeep import compact, repair
-from matchlake.sources import schemas
+from matchlake.session import session_settings
+from matchlake.sources import run_files, schemas
 from matchlake.sources.filesystem import FileSystem
 from matchlake.sources.raw_input import read_raw_input
 from matchlake.sources.raw_store import CreateOnlyTable, RawStore
@@ -75,6 +77,63 @@ def test_the_compaction_query_numbers_each_date_in_one_file(ask):
     assert ask("compact_raw_store") == []
 
 
+def test_the_compaction_query_starts_from_a_file_per_run_and_date(ask):
+    documents = [
+        (f"M{n}", ("run", "", None)[n % 3], NOON + timedelta(days=n % 2), "") for n in range(30)
+    ]
+    rows = ask("compact_raw_store", bronze_matches=documents)
+    assert [row[:2] for row in rows] == sorted(row[:2] for row in documents)
+    start = Path(rows[0][-1].removeprefix("file:")).parents[2] / "commit=1"
+    runs = [pq.ParquetFile(start / name).read()["run_id"] for name in data_files(start)]
+    assert [(len(run), len(run.unique())) for run in runs] == [(5, 1)] * 6
+
+
+@pytest.mark.parametrize("remote", [False, True])
+def test_run_files_keep_every_row_and_split_a_large_run(spark, tmp_path, monkeypatch, remote):
+    folder = str(tmp_path)
+    if remote:
+        spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.runs.link./raw", f"file:{folder}")
+        folder = "viewfs://runs/raw"
+    runs = ["small", "small", None, None, "", *["large"] * 60]
+    rows = [(f"M{n}", run, NOON + timedelta(days=n % 2), "é" * n) for n, run in enumerate(runs)]
+    documents = frame(spark, schemas.BRONZE_MATCHES, rows)
+    monkeypatch.setattr(run_files, "DOCUMENTS_PER_FILE", 10)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        run_files.write_run_files(documents, f"{folder}/matches/commit=1")
+    assert rows_of(RawStore(spark, folder).matches.read()) == rows_of(documents)
+    for name in data_files(tmp_path):
+        file = pq.ParquetFile(tmp_path / name).read()
+        (time,) = file["ingested_at"].unique().to_pylist()
+        assert f"ingest_date={time.astimezone(UTC).date()}" in name
+        assert len(file["run_id"].unique()) == 1 and file.num_rows < 20
+
+
+def test_compaction_does_not_go_back_to_the_small_files(store, monkeypatch):
+    land(store, "a")
+    land(store, "b", 1)
+    small, read_again = set(store.matches.read().inputFiles()), []
+    replace_dates = CreateOnlyTable.replace_dates
+
+    def watched(table, rows, through_commit):
+        read_again.append(small & set(rows.inputFiles()))
+        replace_dates(table, rows, through_commit)
+
+    monkeypatch.setattr(CreateOnlyTable, "replace_dates", watched)
+    compact(store)
+    assert read_again == [set()]
+
+
+def test_readers_do_not_list_the_files_that_compaction_replaced(store):
+    land(store, "a")
+    land(store, "x", 1)
+    compact(store)
+    land(store, "y", 1)
+    compact(store)
+    land(store, "b")
+    assert keys_per_file(store) == ["a", "b", "xy"]
+    assert len(store.matches.read().inputFiles()) == 3
+
+
 def test_repair_prefers_the_first_sound_copy_and_survives_a_stop(spark, store):
     held = {"fine": document("fine"), "cut": "{", "wrong": document("other"), "hopeless": ""}
     stored = [*((key, "run", NOON, text) for key, text in held.items()), ("hand", None, NOON, "{")]
