@@ -30,7 +30,7 @@ def duos(
     tasks = _counting_tasks(participants)
     # Most pairs meet once, so counting before the shuffle would fill memory and fold little.
     pairs = (
-        _meetings(participants, min_matches, min_share)
+        _meetings(participants, min_matches, min_share, tasks)
         .repartition(tasks, *_PAIR)
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("matches_together"), F.count_if("won").alias("wins_together"))
@@ -64,7 +64,9 @@ def _counting_tasks(participants: DataFrame) -> int:
     return max(cores, ceil(participants.count() / ROWS_PER_TASK))
 
 
-def _meetings(participants: DataFrame, min_matches: int, min_share: Fraction) -> DataFrame:
+def _meetings(
+    participants: DataFrame, min_matches: int, min_share: Fraction, tasks: int
+) -> DataFrame:
     """One row per match and pair of teammates, at least for pairs that can reach ``min_matches``.
 
     Pairs are listed only in matches that are checked to have no more than the game's seats, so
@@ -78,7 +80,8 @@ def _meetings(participants: DataFrame, min_matches: int, min_share: Fraction) ->
     rest = lookup(participants, oversized, ["match_id"], "left_semi")
     members = _team_members(rest, _activity(participants))
     candidates = stack(regular.select(*_PAIR), _possible_duos(members, min_matches, min_share))
-    return stack(regular, _meetings_of(candidates.distinct(), members))
+    candidates = candidates.repartition(tasks, *_PAIR).distinct()
+    return stack(regular, _meetings_of(candidates, members))
 
 
 def _activity(participants: DataFrame) -> DataFrame:

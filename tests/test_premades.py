@@ -80,3 +80,8 @@ def test_pairs_are_held_only_in_tasks_whose_number_grows_with_the_table(spark, r
     plan = plan_of(duos(season(spark, rows)))
     assert tasks_that_hold_pairs(plan) == [tasks]
     assert not re.search(r"Aggregate\(keys=\[match_id#\d+,", plan)
+
+
+def test_one_odd_seat_number_does_not_gather_the_pairs_in_fewer_tasks(spark):
+    participants = season(spark, 1_000_000).union(season(spark, 1, first_seat=17))
+    assert tasks_that_hold_pairs(plan_of(duos(participants))) == [5, 5]
