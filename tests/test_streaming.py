@@ -6,6 +6,7 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from matchlake.plans.transform import SilverTables
 from matchlake.sources import schemas
@@ -212,3 +213,43 @@ def test_the_gate_knows_repeats_from_earlier_batches(spark, tmp_path, seats, pro
         ("duplicate", 4),
         ("null_champion_id", 1),
     ]
+
+
+def test_the_gate_passes_over_a_batch_at_most_four_times(spark, tmp_path, seats, progress):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted():
+        reads.add(1)
+        return True
+
+    rows = [seat("M1", 1), seat("M1", 1), seat("M1", 2, won=None), seat("M1", 3)]
+    seats.deliver(*rows)
+    gate = QualityGate(spark, str(tmp_path / "gate"))
+    gate.admit(seats.stream.where(counted.asNondeterministic()()), progress)
+    assert len(rows) <= reads.value <= 4 * len(rows)
+
+
+def test_the_gate_judges_null_keys_faulty_copies_and_no_rows(spark, tmp_path, seats, progress):
+    gate = QualityGate(spark, str(tmp_path / "gate"))
+    no_match, no_seat = seat(None, 1, game_date=None), seat("M1", 1, participant_id=None)
+    faulty, blank = seat("M1", 2, won=None), seat("", 1, puuid="")
+    differing = [seat("M2", 1), seat("M2", 1, game_version=None)]
+    first = [no_match, no_seat, no_seat, faulty, faulty, faulty, blank, *differing]
+    for delivery in (first, [], [no_match, no_match, faulty]):
+        seats.deliver(*delivery)
+        gate.admit(seats.stream, progress)
+
+    assert rows_of(gate.clean.read(), "match_id", "participant_id") == [("", 1), ("M2", 1)]
+    assert rows_of(gate.quarantine.read(), "match_id", "participant_id", "verdict", "copies") == [
+        (None, 1, "duplicate", 2),
+        (None, 1, "null_match_id", 1),
+        ("M1", None, "duplicate", 1),
+        ("M1", None, "null_participant_id", 1),
+        ("M1", 2, "duplicate", 1),
+        ("M1", 2, "duplicate", 2),
+        ("M1", 2, "null_won", 1),
+        ("M2", 1, "duplicate", 1),
+        ("M2", 1, "duplicate", 1),
+        ("M2", 1, "null_game_version", 1),
+    ]
