@@ -1,6 +1,6 @@
 """Jobs that build, merge into and publish the silver tables."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,11 +45,19 @@ class SilverTables:
         return joined.fillna(0, ["players", "assists"])
 
 
-def bronze_to_silver(raw: DataFrame, tables: SilverTables, mode: str = "error") -> dict[str, int]:
+def bronze_to_silver(
+    raw: DataFrame,
+    tables: SilverTables,
+    mode: str = "error",
+    after_write: Callable[[DataFrame], None] | None = None,
+) -> dict[str, int]:
     """Validate raw documents, write the match and player tables, and return the six counts.
 
     The documents are read and parsed once. Nothing is written if no match survives, or if mode
     is ``error`` and either table exists. Mode ``overwrite`` replaces both tables whole.
+
+    ``after_write`` gets the pooled matches, so that a further output needs no second pass over
+    the documents. They are removed when it returns, so it must store what it wants to keep.
     """
     for table in tables.by_name().values():
         table.check_writable(mode)
@@ -63,6 +71,8 @@ def bronze_to_silver(raw: DataFrame, tables: SilverTables, mode: str = "error")
             lambda: tables.matches.write(silver.match_rows(pooled), mode),
             lambda: tables.participants.write(silver.participant_rows(pooled), mode),
         )
+        if after_write:
+            after_write(pooled)
     return counts
 
 

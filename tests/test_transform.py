@@ -51,6 +51,20 @@ def test_overwrite_replaces_everything_but_never_with_nothing(spark, tables, tmp
     ]
 
 
+def test_a_further_output_gets_the_documents_that_the_run_chose(spark, tables):
+    # The broken and empty payloads are made up for the test.
+    odd = ["{broken", "", None, document(None), document("short", participants=entries(9))]
+    documents = raw(spark, *odd, document("M1", gameDuration=0), document("M1"), document("M1"))
+    chosen = []
+
+    def keep_sources(pooled):
+        chosen.extend(rows_of(pooled.where("accepted"), "match_id", "header.source_key"))
+
+    counts = bronze_to_silver(documents, tables, after_write=keep_sources)
+    assert chosen == [("M1", "key-0006")]
+    assert (counts["raw_matches"], counts["silver_matches"]) == (8, 1)
+
+
 def test_upsert_moves_matches_spares_other_dates_and_survives_a_stop(spark, tables, tmp_path):
     stored = [on_day("same", 0), on_day("spoilt", 0), on_day("moves", None), on_day("shrinks", 2)]
     bronze_to_silver(raw(spark, *stored, on_day("neighbour", 2)), tables)
